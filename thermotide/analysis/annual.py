@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from thermotide.datasets import ANOMALY, SEA_LEVEL, TEMPERATURE, WORLD
 from thermotide.functions.measures import LEVEL_SOURCES, finite, finite_level, is_within
+from thermotide.operators.joins import lookup_join, measured_lookup
 from thermotide.operators.series import year_end_value
-from thermotide.operators.skew import lookup_join, measured_lookup
 from thermotide.operators.stack import stack_datasets
 from thermotide.sources.inputs import Inputs
 
@@ -62,7 +62,18 @@ def with_world(rows: DataFrame, anomalies: DataFrame, how: str) -> DataFrame:
     return lookup_join(rows, lookup, ["year"], how)
 
 
-class Series(Inputs):
+def yearly_means(anomalies: DataFrame) -> DataFrame:
+    """The ``yearly_mean`` of all entities' anomalies, ready to be joined on ``year``."""
+    return measured_lookup(anomalies.groupBy("year").agg(F.avg("anomaly").alias("yearly_mean")))
+
+
+def with_departures(anomalies: DataFrame, means: DataFrame) -> DataFrame:
+    """Add each anomaly's ``departure`` from the :func:`yearly_means`."""
+    joined = lookup_join(anomalies, means, ["year"])
+    return joined.withColumn("departure", F.col("anomaly") - F.col("yearly_mean"))
+
+
+class CleanSeries(Inputs):
     """The clean series of the staging tables in a folder of input tables."""
 
     def anomalies(self) -> DataFrame:

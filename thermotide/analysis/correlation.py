@@ -45,8 +45,8 @@ def without_trend(pairs: DataFrame, min_pairs: int = 10, min_steps: int = 3) ->
     entity, series = Window.partitionBy("entity"), by_year("entity")
 
     def residual(value: str) -> Column:
-        centred_year = F.col("year") - F.avg("year").over(entity)
-        return F.col(value) - F.avg(value).over(entity) - slope(value, "year", entity) * centred_year
+        trend = slope(value, "year", entity) * (F.col("year") - F.avg("year").over(entity))
+        return F.col(value) - F.avg(value).over(entity) - trend
 
     def step(value: str) -> Column:
         return F.when(change("year", series) == 1, change(value, series))
@@ -56,6 +56,7 @@ def without_trend(pairs: DataFrame, min_pairs: int = 10, min_steps: int = 3) ->
         return F.when(spread >= NEGLIGIBLE_SPREAD, pearson(x, y))
 
     steps = F.count("level_step")
+    step_correlation = F.when(steps >= min_steps, correlation("anomaly_step", "level_step"))
     return (
         pairs.select(
             "entity",
@@ -67,9 +68,7 @@ def without_trend(pairs: DataFrame, min_pairs: int = 10, min_steps: int = 3) ->
             F.count("*").alias("pair_count"),
             correlation("anomaly_residual", "level_residual").alias("residual_correlation"),
             steps.alias("step_count"),
-            F.when(steps >= min_steps, correlation("anomaly_step", "level_step")).alias(
-                "step_correlation"
-            ),
+            step_correlation.alias("step_correlation"),
         )
         .where(F.col("pair_count") >= min_pairs)
     )
@@ -84,14 +83,14 @@ def by_lag(
     lags come from one window, after the last shuffle.
     """
     series = by_year("entity")
-    warm_year = F.struct(F.col("year").alias("anomaly_year"), "anomaly")
-    earlier = F.array(*(F.lag("warm_year", back).over(series) for back in range(max_lag + 1)))
+    dated_anomaly = F.struct(F.col("year").alias("anomaly_year"), "anomaly")
+    earlier = F.array(*(F.lag("dated_anomaly", back).over(series) for back in range(max_lag + 1)))
     lag = F.col("year") - F.col("anomaly_year")
     strongest = Window.partitionBy("entity").orderBy(F.round("correlation", 9).desc(), "lag_years")
     is_best = (F.row_number().over(strongest) == 1) & F.col("correlation").isNotNull()
     return (
         anomalies.join(levels, ["entity", "year"], "full")
-        .withColumn("warm_year", warm_year)
+        .withColumn("dated_anomaly", dated_anomaly)
         .withColumn("earlier", earlier)
         .where(F.col("level").isNotNull())
         .select("entity", "year", "level", F.inline("earlier"))
@@ -144,7 +143,11 @@ def confidence_interval(
     resamples: int = 1000,
     min_pairs: int = 30,
 ) -> DataFrame:
-    """A bootstrap interval for the correlation. Resampling whole blocks of years keeps their memory."""
+    """A bootstrap interval for the correlation.
+
+    Successive years resemble each other, so whole blocks of them are resampled. Single years would
+    give too narrow an interval.
+    """
     bootstrap = partial(block_bootstrap, block=block, resamples=resamples, coverage=coverage)
     bounds = per_series(bootstrap, "lower_bound double, upper_bound double")
     return (

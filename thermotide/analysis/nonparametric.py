@@ -20,7 +20,7 @@ def kendall_tau(x: np.ndarray, y: np.ndarray) -> tuple[float]:
 
 
 def mann_kendall(years: np.ndarray, values: np.ndarray) -> tuple[float, int, float]:
-    """Sen's slope, rising minus falling pairs, and the variance of that count, allowing for ties."""
+    """Sen's slope, rising minus falling pairs, and that count's variance, allowing for ties."""
 
     def spread(size):
         return size * (size - 1.0) * (2 * size + 5)

@@ -1,4 +1,7 @@
-"""Ready-made statistics on the staging tables in a folder of input tables."""
+"""Ready-made statistics on the staging tables in a folder of input tables.
+
+They start from the clean series of :mod:`thermotide.analysis.annual`.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.analysis import correlation, sea_level, summaries, warming
-from thermotide.analysis.annual import Series
+from thermotide.analysis.annual import CleanSeries
 from thermotide.datasets import DATASETS, SEA_LEVEL, TEMPERATURE
 from thermotide.operators.stack import stack_datasets
 from thermotide.plans.marts import annual_indicator_values, temperature_facts
@@ -14,39 +17,48 @@ from thermotide.sources.inputs import Inputs
 
 
 def temperature_sea_level_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each entity's sea level follows its temperature, and by how many mm per degree."""
-    return correlation.by_period(Series(spark, data_dir).pairs())
+    """How closely each entity's sea level follows its temperature, and by how many mm a degree.
+
+    There is one row for all years and one for 1993 to 2020. Figures need at least three years.
+    """
+    return correlation.by_period(CleanSeries(spark, data_dir).pairs())
 
 
 def detrended_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether temperature and sea level move together beyond their shared upward trend."""
-    return correlation.without_trend(Series(spark, data_dir).pairs())
+    """Whether temperature and sea level move together beyond their shared upward trend.
+
+    The trend is removed in two ways: by subtracting a line, and by taking year-to-year steps.
+    """
+    return correlation.without_trend(CleanSeries(spark, data_dir).pairs())
 
 
 def lagged_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many years, up to 20, each entity's sea level trails its temperature."""
-    series = Series(spark, data_dir)
+    """By how many years each entity's sea level trails its temperature.
+
+    There is one row for each lag from 0 to 20, and ``is_best`` marks the strongest correlation.
+    """
+    series = CleanSeries(spark, data_dir)
     return correlation.by_lag(series.anomalies(), series.levels())
 
 
 def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link between temperature and sea level over successive 30-year periods."""
-    return correlation.rolling(Series(spark, data_dir).pairs())
+    """The link between temperature and sea level in the 30 years up to each year."""
+    return correlation.rolling(CleanSeries(spark, data_dir).pairs())
 
 
 def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link between temperature and sea level by ranks: Spearman's and Kendall's."""
-    return correlation.by_rank(Series(spark, data_dir).pairs())
+    """The link between temperature and sea level by ranks, which spikes don't distort."""
+    return correlation.by_rank(CleanSeries(spark, data_dir).pairs())
 
 
 def correlation_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% interval for each entity's correlation that respects year-to-year dependence."""
-    return correlation.confidence_interval(Series(spark, data_dir).pairs())
+    """A 95% interval for each entity's correlation, from resampled blocks of five years."""
+    return correlation.confidence_interval(CleanSeries(spark, data_dir).pairs())
 
 
 def indicator_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two of an entity's indicators, further datasets included."""
-    series = Series(spark, data_dir)
+    """The correlation of every two of an entity's indicators that share at least ten years."""
+    series = CleanSeries(spark, data_dir)
     is_further = ~F.col("indicator_name").isin([dataset.name for dataset in DATASETS])
     further = annual_indicator_values(series.indicator_readings().where(is_further))
     values = series.values().union(further).toDF("series", "entity", "year", "value")
@@ -54,18 +66,21 @@ def indicator_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def warming_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All entities ranked by how fast they warmed over the reporting period."""
-    return warming.rate_ranking(Series(spark, data_dir).anomalies())
+    """All entities ranked by their warming per decade from 1993 to 2020, against the world's."""
+    return warming.rate_ranking(CleanSeries(spark, data_dir).anomalies())
 
 
 def anomaly_spread_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each year's anomalies are distributed over all places: a band for the global line."""
-    return warming.spread_by_year(Series(spark, data_dir).anomalies())
+    """The 5th, 50th and 95th percentile of each year's anomalies: a band for the global line."""
+    return warming.spread_by_year(CleanSeries(spark, data_dir).anomalies())
 
 
 def warming_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test of each temperature series for a monotonic trend, with a robust slope."""
-    return warming.trend_test(Series(spark, data_dir).anomalies())
+    """The Mann-Kendall test of each temperature series for a monotonic trend, with Sen's slope.
+
+    A ``z_score`` beyond about 2 either way is unlikely to be chance.
+    """
+    return warming.trend_test(CleanSeries(spark, data_dir).anomalies())
 
 
 def warming_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,59 +90,59 @@ def warming_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def temperature_break_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likeliest abrupt shift in each temperature series, relative to the world."""
-    return warming.break_years(Series(spark, data_dir).anomalies())
+    """The year and size of the likeliest abrupt shift of each series against the world's."""
+    return warming.break_years(CleanSeries(spark, data_dir).anomalies())
 
 
 def annual_sea_level_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings of each year in brief, against the year-end value that the mart shows."""
+    """Count, mean and range of each year's readings, and how far the year-end level is off."""
     return sea_level.yearly_statistics(Inputs(spark, data_dir).staged(SEA_LEVEL))
 
 
 def sea_level_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's rate of sea-level rise, and whether it is speeding up."""
-    return sea_level.acceleration(Series(spark, data_dir).levels())
+    """Each entity's rate of sea-level rise and whether it is speeding up, given 30 years."""
+    return sea_level.acceleration(CleanSeries(spark, data_dir).levels())
 
 
 def deseasonalised_sea_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sea levels without each entity's seasonal cycle."""
-    return sea_level.without_seasons(Series(spark, data_dir).readings())
+    """Monthly sea levels without each entity's seasonal cycle, so that months can be compared."""
+    return sea_level.without_seasons(CleanSeries(spark, data_dir).readings())
 
 
 def trailing_year_sea_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sea-level readings smoothed by a trailing 365-day mean, whatever their cadence."""
-    return sea_level.trailing_days(Series(spark, data_dir).readings())
+    return sea_level.trailing_days(CleanSeries(spark, data_dir).readings())
 
 
 def readings_with_latest_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sea-level reading with the most recent annual anomaly of its entity."""
-    series = Series(spark, data_dir)
+    """Every sea-level reading with the most recent annual anomaly of its entity, if any."""
+    series = CleanSeries(spark, data_dir)
     return sea_level.with_latest_anomaly(series.readings(), series.anomalies())
 
 
 def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each entity's low, typical and extreme sea level."""
-    return sea_level.approximate_quantiles(Series(spark, data_dir).readings())
+    """Estimates of the 1st, 50th and 99th percentile of each entity's sea-level readings."""
+    return sea_level.approximate_quantiles(CleanSeries(spark, data_dir).readings())
 
 
 def rebased_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All series on the documented baselines: 1951 to 1980 for temperature, 1880 for sea level."""
-    return summaries.rebased(Series(spark, data_dir).values())
+    """All series on common baselines: 1951 to 1980 for temperature, 1880 for sea level."""
+    return summaries.rebased(CleanSeries(spark, data_dir).values())
 
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both indicators per entity and decade, with the change from the decade before."""
-    return summaries.by_decade(Series(spark, data_dir).values())
+    return summaries.by_decade(CleanSeries(spark, data_dir).values())
 
 
 def record_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years in which an entity set a new high in temperature or sea level."""
-    return summaries.new_highs(Series(spark, data_dir).values())
+    """The years in which an entity set a new high, each with the record that it broke."""
+    return summaries.new_highs(CleanSeries(spark, data_dir).values())
 
 
 def interpolate_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annual series with holes of up to five years filled by straight lines."""
-    return summaries.with_gaps_filled(Series(spark, data_dir).values())
+    """The annual series with holes of up to five years filled by straight lines, and marked."""
+    return summaries.with_gaps_filled(CleanSeries(spark, data_dir).values())
 
 
 def approx_reporting_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ def yearly_statistics(staged: DataFrame) -> DataFrame:
 
 
 def acceleration(levels: DataFrame, min_years: int = 30) -> DataFrame:
-    """From annual levels, the mean rate of rise, and the rate in 2000 and acceleration of a parabola.
+    """From annual levels, the mean rate of rise, and a parabola's rate in 2000 and acceleration.
 
     Time is centred on each entity's own mean year, which keeps the fit well conditioned.
     """
     time, square = F.col("time"), F.col("time") * F.col("time")
+    # The covariances of time, its square and the level, which make up the normal equations.
     tt, ts, ss = F.var_pop(time), F.covar_pop(time, square), F.var_pop(square)
     tl, sl = F.covar_pop(time, "level"), F.covar_pop(square, "level")
     linear = F.try_divide(tl * ss - sl * ts, tt * ss - ts * ts)
@@ -72,13 +73,13 @@ def without_seasons(readings: DataFrame, min_months: int = 4) -> DataFrame:
 def trailing_days(readings: DataFrame, days: int = 365) -> DataFrame:
     """For each day with readings, the mean of all readings of the last ``days`` days."""
     span = Window.partitionBy("entity").orderBy("day_number").rangeBetween(1 - days, 0)
+    count = F.sum("count").over(span)
+    mean = F.sum("total").over(span) / count
     return (
         readings.groupBy("entity", "day")
         .agg(F.count("*").alias("count"), F.sum("level").alias("total"))
         .withColumn("day_number", F.unix_date("day"))
-        .withColumns({"reading_count": F.sum("count").over(span), "total": F.sum("total").over(span)})
-        .withColumn("trailing_mean", F.col("total") / F.col("reading_count"))
-        .select("entity", "day", "reading_count", "trailing_mean")
+        .select("entity", "day", count.alias("reading_count"), mean.alias("trailing_mean"))
     )
 
 

@@ -12,6 +12,7 @@ WITH trends AS (
 )
 SELECT entity, n AS year_count, sen_slope, s_statistic,
     if(s_statistic = 0, 0,
-        (s_statistic - sign(s_statistic)) / sqrt((n * (n - 1) * (2 * n + 5) - ties) / 18)) AS z_score
+        (s_statistic - sign(s_statistic)) / sqrt((n * (n - 1) * (2 * n + 5) - ties) / 18)
+    ) AS z_score
 FROM trends JOIN sizes USING (entity)
 WHERE n >= 10

@@ -103,7 +103,10 @@ def reporting_entities(staged: DataFrame, dataset: Dataset) -> DataFrame:
     """
     year = F.col("year")
     periods = {"year": year, "decade": decade(year), "all": F.lit(0).cast("long")}
-    grains = [F.struct(F.lit(grain).alias("grain"), at.alias("period")) for grain, at in periods.items()]
+    grains = [
+        F.struct(F.lit(grain).alias("grain"), period.alias("period"))
+        for grain, period in periods.items()
+    ]
     merged = F.hll_union_agg("sketch")
     # Until it has been through a union, a sketch's estimate depends on the order of its rows.
     estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))

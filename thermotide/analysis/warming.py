@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from thermotide.analysis.annual import with_world
 from thermotide.analysis.nonparametric import mann_kendall
+from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.datasets import NOT_PLACES, REPORTING_PERIOD, WORLD
 from thermotide.functions.measures import present
 from thermotide.functions.statistics import slope
 from thermotide.functions.vectorised import as_arrays, per_series
 from thermotide.operators.order_statistics import rank_descending, summarise_with_quantiles
 from thermotide.operators.series import best_split
-from thermotide.session import materialise, materialise_observing
 
 # Degrees of warming that climate targets are stated in.
 THRESHOLDS = (1.0, 1.5, 2.0)
@@ -44,7 +44,7 @@ def rate_ranking(
 
 
 def spread_by_year(anomalies: DataFrame) -> DataFrame:
-    """Exact percentiles of each year's anomalies over all places, and how many exceed the world's."""
+    """Exact percentiles of each year's anomalies over all places, and how many top the world's."""
     anomalies = materialise(anomalies)
     places = with_world(anomalies.where(~F.col("entity").isin(*NOT_PLACES)), anomalies, "left")
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -71,9 +71,10 @@ def trend_test(anomalies: DataFrame, min_years: int = 10) -> DataFrame:
 
 
 def threshold_crossings(facts: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
-    """From the temperature mart, when each entity first reached a threshold and since when for good."""
+    """From the temperature mart, when each entity reached each threshold, first and for good."""
     reached = F.coalesce(F.col("peak") >= F.col("threshold"), F.lit(False))
-    last_miss = F.max(F.when(~reached, F.col("year"))).over(Window.partitionBy("entity", "threshold"))
+    series = Window.partitionBy("entity", "threshold")
+    last_miss = F.max(F.when(~reached, F.col("year"))).over(series)
     lasts = F.col("last_miss").isNull() | (F.col("year") > F.col("last_miss"))
     return (
         facts.groupBy("entity", "year")
@@ -90,7 +91,7 @@ def threshold_crossings(facts: DataFrame, thresholds: Sequence[float] = THRESHOL
 
 
 def break_years(anomalies: DataFrame, min_part: int = 10) -> DataFrame:
-    """The likeliest abrupt shift of each series against the world's, such as new instruments cause."""
+    """The likeliest abrupt shift of each series against the world's, as from new instruments."""
     others = with_world(anomalies.where(F.col("entity") != WORLD), anomalies, "inner")
     differences = others.withColumn("difference", F.col("anomaly") - F.col("world_anomaly"))
     splits = best_split(differences, ["entity"], "difference", min_part)

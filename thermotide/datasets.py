@@ -45,7 +45,7 @@ class Dataset:
     """One published dataset and the shape that it has in each layer.
 
     Attributes:
-        name: Short name, also the suffix of its staging table and its mart.
+        name: Short name, from which the names of its tables are made.
         schema: Columns of the lake copy and of the staging table.
         time: The column that, with ``entity``, is the natural key. Nothing enforces that key.
         headline: The measure that the mart reports.
@@ -62,6 +62,18 @@ class Dataset:
     published_as: Mapping[str, str]
     mart_schema: StructType
 
+    @property
+    def staging_name(self) -> str:
+        return f"stg_{self.name}"
+
+    @property
+    def mart_name(self) -> str:
+        return f"fact_{self.name}"
+
+    @property
+    def feed_name(self) -> str:
+        return f"{self.name}_updates"
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()

@@ -36,13 +36,15 @@ MISSING_TOKENS = (
 )
 
 # Spark's casts take more than these, such as '2.25d', '0x1p2' and '1994-06-01T00'.
-NUMBER_PATTERN = r"\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?))\s*+\z"
+_DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+NUMBER_PATTERN = rf"\A\s*+[+-]?+(?:{_DECIMAL}|(?i:inf|infinity))\s*+\z"
 DATE_PATTERN = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
 _LONG_LIMIT = 2.0**63
 
 
 def is_missing(cell: Column) -> Column:
+    """True for null and for exactly the ``MISSING_TOKENS``. Never null."""
     return cell.isNull() | cell.isin(*MISSING_TOKENS)
 
 
@@ -53,7 +55,7 @@ def to_label(cell: Column, missing_label: str | None = MISSING_LABEL) -> Column:
 
 def to_number(cell: Column) -> Column:
     """The nearest double, or null for a missing or junk cell. Never NaN."""
-    return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
+    return F.when(_is_plain(cell) | cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
 
 
 def to_whole_number(cell: Column) -> Column:
@@ -84,5 +86,14 @@ def is_bad_time(cell: Column, data_type: DataType) -> Column:
     return F.lit(False)
 
 
+def _is_plain(cell: Column) -> Column:
+    """True if the cast alone judges the cell rightly, which spares most cells the pattern.
+
+    Whatever the cast takes beyond the pattern is padded, ends in a letter or is hexadecimal.
+    """
+    ends_in_digit = F.substring(cell, -1, 1).between("0", "9")
+    return ends_in_digit & (cell >= "!") & ~cell.contains("x") & ~cell.contains("X")
+
+
 def _is_whole(number: Column) -> Column:
     return (number == F.rint(number)) & (number >= -_LONG_LIMIT) & (number < _LONG_LIMIT)

@@ -21,7 +21,10 @@ _CLOSED_CELL = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 def records(content: Column) -> Column:
     """The file's records as written, header first, without byte-order mark and empty lines."""
-    return F.regexp_extract_all(content, F.lit(rf"\G{_RECORD}"), 1)
+    by_pattern = F.regexp_extract_all(content, F.lit(rf"\G{_RECORD}"), 1)
+    by_line = F.array_remove(F.split(content, "\n"), "")
+    is_plain = ~content.contains('"') & ~content.contains("\r")
+    return F.when(is_plain & ~content.startswith(BYTE_ORDER_MARK), by_line).otherwise(by_pattern)
 
 
 def header(content: Column) -> Column:
@@ -33,9 +36,8 @@ def header(content: Column) -> Column:
 def cells(record: Column) -> Column:
     """The record's cells, without their enclosing quotes."""
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL_IN_RECORD})"))
-    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def has_open_quote(record: Column) -> Column:

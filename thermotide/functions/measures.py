@@ -1,4 +1,4 @@
-"""Which values of a measure count, and which series stands in for which."""
+"""Which values of a measure count, which series stands in for which, and how values are rounded."""
 
 from __future__ import annotations
 
@@ -29,9 +29,24 @@ def finite(name: str) -> Column:
 
 
 def is_within(name: str, limit: float) -> Column:
+    """True from minus to plus ``limit``, both included. False for NaN."""
     return F.col(name).between(-limit, limit)
 
 
 def finite_level() -> Column:
     """The level of a sea-level row: its finite blend, else its finite long series."""
     return F.coalesce(*map(finite, LEVEL_SOURCES))
+
+
+def rounded(name: str, places: int) -> Column:
+    """The measure rounded, halves away from zero, exactly as ``F.round`` does.
+
+    ``F.round`` goes through decimal text, which is slow. Plain arithmetic gives the same double
+    unless the value is huge or close to a half, so only those values are left to it.
+    """
+    scale = 10.0**places
+    scaled = F.col(name) * scale
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.49) & (F.abs(scaled) < 1e12)
+    # Adding zero turns a negative zero into a positive one.
+    return F.when(is_clear, nearest / scale + 0.0).otherwise(F.round(name, places))

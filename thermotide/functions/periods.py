@@ -13,8 +13,14 @@ FIRST_YEAR, LAST_YEAR = 1850, 2099
 CATCH_ALL_BUCKET = -1
 DECADE_BUCKETS = tuple(range(FIRST_YEAR, LAST_YEAR + 1, 10))
 
+# Durations in microseconds, the unit of Spark's timestamps.
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
+HOUR = 60 * MINUTE
+
 
 def calendar_year(day: Column | str = "day") -> Column:
+    """The year of a date, in the type that all tables keep years in."""
     return F.year(day).cast("long")
 
 
@@ -44,8 +50,7 @@ def buckets_between(first: int, last: int) -> list[int]:
 
 def utc_day(moment: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    micros_per_day = 86_400_000_000
-    return F.date_from_unix_date(floor_divide(F.unix_micros(moment), micros_per_day).cast("int"))
+    return F.date_from_unix_date(floor_divide(F.unix_micros(moment), 24 * HOUR).cast("int"))
 
 
 def floor_divide(whole: Column, divisor: int) -> Column:

@@ -29,15 +29,9 @@ def intercept(y: Column | str, x: Column | str, over: WindowSpec | None = None)
     return _framed(F.avg(y), over) - slope(y, x, over) * _framed(F.avg(x), over)
 
 
-def middle(ordered: Column) -> Column:
-    """Median of a sorted array; for an even length, the mean of the middle two."""
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
-
-
-def dot(x: Column, y: Column) -> Column:
-    """Dot product of two arrays of equal length."""
-    return F.aggregate(F.zip_with(x, y, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+def middle(ordered: Column, count: Column) -> Column:
+    """Median of the first ``count`` values of a sorted array; if even, of the middle two."""
+    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
 
 
 def _framed(aggregate: Column, over: WindowSpec | None) -> Column:

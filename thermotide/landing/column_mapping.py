@@ -1,100 +1,28 @@
 """Recognise the columns of a landed file by their values, whatever they are called.
 
-Each column is described by the share of its cells that have certain traits. A naive Bayes model
-learns from files with an intact header which shares are typical of which required column. Names
-and positions are never used as evidence.
+A naive Bayes model learns from the files with an intact header which shares of which traits are
+typical of each required column. Every file's columns then claim the roles that suit them, and the
+likeliest claims win.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise
 from thermotide.datasets import DATASETS, Dataset
-from thermotide.functions import cells, csv_text
-from thermotide.landing.parsing import per_dataset, with_headers
-from thermotide.operators.skew import lookup_join
-from thermotide.session import local_rows, materialise
-
-# A role is a column's place among the required ones, counted from 1. Any other column has role 0.
-EXTRA = 0
-ROLES = range(1, 1 + max(len(dataset.columns) for dataset in DATASETS))
+from thermotide.functions.linear_algebra import array_sum
+from thermotide.landing.column_traits import EXTRA, describe_columns
+from thermotide.landing.parsing import per_dataset
+from thermotide.sources.in_memory import local_rows
 
-# A share falls into one of these many steps: none, four quarters, all.
+# A share falls into one of this many steps: none, four quarters, all.
 STEPS = 6
-SMOOTHING = 0.1
-
-COLUMN = ["dataset", "file_id", "position", "found_name", "role"]
-
-
-def describe_columns(files: DataFrame) -> DataFrame:
-    """One row per column of each file that has records, with the ``steps`` of its traits.
-
-    ``role`` is what the header says, and null unless the header is intact.
-    """
-    values = materialise(_distinct_values(files))
-    path_value = ["dataset", "object_key", "cell"]
-    # Versions of a path share most values. A file is never counted as its own witness.
-    witnesses = values.groupBy(*path_value).agg(
-        *(
-            extreme(F.when(F.col("role") == role, F.col("file_id"))).alias(f"{name}_{role}")
-            for role in ROLES
-            for name, extreme in (("first", F.min), ("last", F.max))
-        )
-    )
-    cell, number, file_id = F.col("cell"), F.col("number"), F.col("file_id")
-    traits = [
-        cell.rlike(cells.DATE_PATTERN),
-        cell.rlike(r"\p{Ll}|\S \S"),
-        cell.rlike(r"\A[A-Z_0-9]{3,}\z"),
-        cell.rlike(r"\.\d\d"),
-        number.isNotNull(),
-        (number == F.rint(number)) & number.between(1000, 3000),
-        F.abs(number) < 10,
-        number < -1000,
-        F.col("is_mean"),
-        *((F.col(f"first_{role}") != file_id) | (F.col(f"last_{role}") != file_id) for role in ROLES),
-    ]
-    filled = F.when(~cells.is_missing(cell), F.col("count")).otherwise(0)
-    shares = [F.sum(filled) / F.sum("count")]
-    shares += [F.try_divide(F.sum(F.when(trait, filled)), F.sum(filled)) for trait in traits]
-    return (
-        lookup_join(values, witnesses, path_value)
-        .withColumn("number", cells.to_number(cell))
-        .groupBy(*COLUMN)
-        .agg(F.transform(F.array(*shares), _step).alias("steps"))
-    )
 
-
-def learn_roles(columns: DataFrame) -> DataFrame:
-    """The log-likelihood of each step of each trait, by dataset and role: a dozen rows at most."""
-    tallies = (
-        columns.where(F.col("role").isNotNull())
-        .select("dataset", "role", F.posexplode("steps").alias("trait", "step"))
-        .groupBy("dataset", "role", "trait", "step")
-        .count()
-        .collect()
-    )
-    counts = Counter({tuple(row[:4]): row["count"] for row in tallies})
-    trait_count = len({row.trait for row in tallies})
-    model = []
-    for dataset in DATASETS:
-        if not any(row.dataset == dataset.name for row in tallies):
-            continue
-        for role in range(len(dataset.columns) + 1):
-            examples = sum(counts[dataset.name, role, 0, step] for step in range(STEPS))
-            weights = [
-                math.log(counts[dataset.name, role, trait, step] + SMOOTHING)
-                - math.log(examples + SMOOTHING * STEPS)
-                for trait in range(trait_count)
-                for step in range(STEPS)
-            ]
-            model.append((dataset.name, role, weights))
-    schema = "dataset string, candidate int, weights array<double>"
-    return local_rows(columns.sparkSession, model, schema)
+# Every step is taken to have been seen this often, so that one surprise rules no role out.
+SMOOTHING = 0.1
 
 
 def map_columns(files: DataFrame) -> DataFrame:
@@ -105,69 +33,77 @@ def map_columns(files: DataFrame) -> DataFrame:
     mapped as well: a disagreement there hints at values under the wrong name. A dataset without
     any intact file has nothing to learn from and gives no rows.
     """
-    columns = materialise(describe_columns(files))
-    evidence = F.transform("steps", lambda step, trait: F.get("weights", trait * STEPS + step))
-    score = F.aggregate(evidence, F.lit(0.0), lambda total, weight: total + weight)
-    option = F.struct(F.exp(score).alias("likelihood"), "position", "found_name", "candidate")
-    options = (
-        columns.join(F.broadcast(learn_roles(columns)), "dataset")
-        .groupBy("dataset", "file_id", F.col("role").isNotNull().alias("header_intact"))
-        .agg(F.sort_array(F.collect_list(option), asc=False).alias("options"))
+    columns = materialise(describe_columns(files).withColumn("steps", F.transform("shares", _step)))
+    rated = columns.join(F.broadcast(learn_roles(columns)), "dataset").withColumn(
+        "likelihoods", F.transform("weights", _likelihood)
     )
-    rivals = F.filter("options", lambda rival: rival["position"] == F.col("position"))
-    total = F.aggregate(rivals["likelihood"], F.lit(0.0), lambda so_far, more: so_far + more)
+    chosen = F.coalesce("claimed_role", F.lit(EXTRA))
 
     def required_column(dataset: Dataset) -> Column:
-        return F.get(F.lit(dataset.required_columns), F.col("candidate") - 1)
+        return F.get(F.lit(dataset.required_columns), chosen - 1)
 
-    return options.select("*", F.inline(_assign(F.col("options")))).select(
+    return rated.join(_winning_claims(rated), ["file_id", "position"], "left").select(
         "file_id",
         "dataset",
         (F.col("position") + 1).cast("long").alias("column_no"),
         "found_name",
         per_dataset(required_column).alias("mapped_column"),
-        (F.col("likelihood") / total).alias("confidence"),
-        "header_intact",
+        (F.get("likelihoods", chosen) / array_sum(F.col("likelihoods"))).alias("confidence"),
+        F.col("role").isNotNull().alias("header_intact"),
     )
 
 
-def _distinct_values(files: DataFrame) -> DataFrame:
-    """How often each column holds each cell, and whether it is the mean of its record's numbers."""
-    numbers = F.array_compact(F.col("numbers"))
-    midpoint = F.when(F.size(numbers) > 2, (F.array_min(numbers) + F.array_max(numbers)) / 2)
-    found_name = F.get("header", "position")
-    return (
-        with_headers(files)
-        .select("*", F.posexplode(csv_text.records(F.col("content"))).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("cells", F.slice(csv_text.cells(F.col("record")), 1, F.size("header")))
-        .withColumn("numbers", F.transform("cells", cells.to_number))
-        .withColumn("midpoint", midpoint)
-        .select("*", F.posexplode("cells").alias("position", "cell"))
-        .withColumns(
-            {
-                "found_name": found_name,
-                "role": F.when(F.size("missing") == 0, F.array_position("required", found_name)),
-                "is_mean": F.abs(F.get("numbers", "position") - F.col("midpoint")) < 0.01,
-            }
-        )
-        .groupBy(*COLUMN, "object_key", "cell", "is_mean")
+def learn_roles(columns: DataFrame) -> DataFrame:
+    """One row per dataset with its ``weights``: log-likelihoods by role, trait and step.
+
+    Spark does the counting. The counts number at most roles times traits times steps.
+    """
+    tallies = (
+        columns.where(F.col("role").isNotNull())
+        .select("dataset", "role", F.posexplode("steps").alias("trait", "step"))
+        .groupBy("dataset", "role", "trait", "step")
         .count()
+        .collect()
     )
+    model = []
+    for dataset in DATASETS:
+        own = [tally[1:] for tally in tallies if tally.dataset == dataset.name]
+        if own:
+            role, trait, step, count = np.array(own).T
+            seen = np.full((len(dataset.columns) + 1, trait.max() + 1, STEPS), SMOOTHING)
+            seen[role, trait, step] += count
+            model.append((dataset.name, np.log(seen / seen.sum(axis=2, keepdims=True)).tolist()))
+    schema = "dataset string, weights array<array<array<double>>>"
+    return local_rows(columns.sparkSession, model, schema)
 
 
 def _step(share: Column) -> Column:
-    quarter = F.ceil(F.coalesce(share, F.lit(0)) * (STEPS - 2))
-    return F.when(share == 1, STEPS - 1).otherwise(quarter).cast("int")
+    return F.when(share == 1, STEPS - 1).otherwise(F.ceil(share * (STEPS - 2))).cast("int")
+
+
+def _likelihood(weights_of_role: Column) -> Column:
+    return F.exp(array_sum(F.zip_with(weights_of_role, "steps", F.get)))
+
+
+def _winning_claims(rated: DataFrame) -> DataFrame:
+    """The ``claimed_role`` of each column that gets one. A column claims what beats "extra"."""
+    claim = F.struct("likelihood", "position", "claimed_role")
+    return (
+        rated.select("*", F.posexplode("likelihoods").alias("claimed_role", "likelihood"))
+        .where(F.col("likelihood") > F.get("likelihoods", EXTRA))
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(claim), asc=False).alias("claims"))
+        .select("file_id", F.inline(_grant_in_order(F.col("claims"))))
+    )
 
 
-def _assign(options: Column) -> Column:
-    """Go through a file's options from the likeliest down, taking each that is still free."""
+def _grant_in_order(claims: Column) -> Column:
+    """Grant each claim whose column and role are both still free."""
 
-    def consider(taken: Column, option: Column) -> Column:
-        column_taken = F.array_contains(taken["position"], option["position"])
-        role_taken = F.array_contains(taken["candidate"], option["candidate"])
-        is_free = ~column_taken & ((option["candidate"] == EXTRA) | ~role_taken)
-        return F.when(is_free, F.concat(taken, F.array(option))).otherwise(taken)
+    def consider(granted: Column, claim: Column) -> Column:
+        column_taken = F.array_contains(granted["position"], claim["position"])
+        role_taken = F.array_contains(granted["claimed_role"], claim["claimed_role"])
+        with_claim = F.concat(granted, F.array(claim))
+        return F.when(column_taken | role_taken, granted).otherwise(with_claim)
 
-    return F.aggregate(options, F.slice(options, 1, 0), consider)
+    return F.aggregate(claims, F.slice(claims, 1, 0), consider)

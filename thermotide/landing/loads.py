@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise
 from thermotide.datasets import DATASETS, Dataset
 from thermotide.landing.parsing import (
     FILE_COLUMNS,
@@ -16,9 +18,9 @@ from thermotide.landing.parsing import (
     record_schema,
     with_headers,
 )
-from thermotide.operators.series import greatest_row
-from thermotide.operators.skew import measured_lookup
-from thermotide.session import materialise, side_by_side, together
+from thermotide.operators.joins import measured_lookup
+from thermotide.operators.selection import greatest_row, where_computed
+from thermotide.parallel import in_parallel, map_in_parallel
 from thermotide.sources.stores import Warehouse
 from thermotide.sources.tables import Table
 
@@ -28,6 +30,18 @@ ACCEPTED = "accepted"
 PATH = ["dataset", "object_key"]
 
 
+class Quarantine(NamedTuple):
+    """What a lenient load has set aside.
+
+    Attributes:
+        records: The stored ``quarantined_records``, with their reason and their original text.
+        files: The stored ``skipped_files``, whose headers made them unreadable.
+    """
+
+    records: DataFrame
+    files: DataFrame
+
+
 def verdicts(files: DataFrame) -> DataFrame:
     """Per file, the first reason for a strict load to reject it, or else its ``record_count``."""
     verdict = F.coalesce(
@@ -67,47 +81,37 @@ def load_last_good_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame
         loaded = staging_with_origin(warehouse, dataset).replace(good_records(chosen, dataset))
         log.info("%s: staged %d records", dataset.name, loaded)
 
-    side_by_side(warehouse.spark, load, DATASETS)
+    map_in_parallel(warehouse.spark, load, DATASETS)
     rejected = judged.where(F.col("verdict") != ACCEPTED).drop("record_count")
     return warehouse.store("rejected_files", rejected)
 
 
 def landed_records(warehouse: Warehouse, dataset: Dataset) -> Table:
+    """The good records of all versions of a dataset's files, typed."""
     return warehouse.table(f"landed_{dataset.name}", record_schema(dataset))
 
 
-def load_with_quarantine(warehouse: Warehouse, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Load the good records of every version into :func:`landed_records`; set the others aside.
-
-    Returns the stored ``quarantined_records``, which keep their original text, and the stored
-    ``skipped_files``, whose headers made them unreadable.
-    """
-    quarantined = (
-        checked_records(files)
-        .where(F.col("reason").isNotNull())
-        .select(
-            "file_id",
-            F.col("record_no").cast("long"),
-            "dataset",
-            "reason",
-            F.when(F.col("reason") == "bad_time", F.col("time_cell")).alias("time_cell"),
-            "record",
-        )
-    )
-    skipped = (
-        with_headers(files)
-        .select(*FILE_COLUMNS, header_fault().alias("reason"), "missing")
-        .where(F.col("reason").isNotNull())
+def load_with_quarantine(warehouse: Warehouse, files: DataFrame) -> Quarantine:
+    """Load the good records of every version into :func:`landed_records`; set the others aside."""
+    has_reason = F.col("reason").isNotNull()
+    bad_records = where_computed(checked_records(files), has_reason).select(
+        "file_id",
+        F.col("record_no").cast("long"),
+        "dataset",
+        "reason",
+        F.when(F.col("reason") == "bad_time", F.col("time_cell")).alias("time_cell"),
+        "record",
     )
+    headers = with_headers(files).select(*FILE_COLUMNS, header_fault().alias("reason"), "missing")
 
     def load(dataset: Dataset) -> None:
         loaded = landed_records(warehouse, dataset).replace(good_records(files, dataset))
         log.info("%s: loaded %d records", dataset.name, loaded)
 
-    quarantined, skipped, _ = together(
+    records, skipped, _ = in_parallel(
         warehouse.spark,
-        lambda: warehouse.store("quarantined_records", quarantined),
-        lambda: warehouse.store("skipped_files", skipped),
-        lambda: side_by_side(warehouse.spark, load, DATASETS),
+        lambda: warehouse.store("quarantined_records", bad_records),
+        lambda: warehouse.store("skipped_files", where_computed(headers, has_reason)),
+        lambda: map_in_parallel(warehouse.spark, load, DATASETS),
     )
-    return quarantined, skipped
+    return Quarantine(records, skipped)

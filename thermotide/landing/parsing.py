@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StructType
 
 from thermotide.datasets import DATASETS, LANDED_FILES_SCHEMA, Dataset, described
 from thermotide.functions import cells, csv_text
+from thermotide.operators.selection import where_computed
 
 FILE_COLUMNS = ("file_id", "dataset", "object_key", "landed_at")
 
@@ -77,13 +78,11 @@ def good_records(files: DataFrame, dataset: Dataset) -> DataFrame:
         field.name: cells.to_type(_cell(dataset, field.name), field.dataType)
         for field in dataset.schema
     }
-    return (
-        checked_records(files.where(F.col("dataset") == dataset.name))
-        .where((F.col("record_no") > 0) & F.col("reason").isNull())
-        .withColumns(typed)
-        .select(*record_schema(dataset).names)
-    )
+    records = checked_records(files.where(F.col("dataset") == dataset.name))
+    good = where_computed(records, (F.col("record_no") > 0) & F.col("reason").isNull())
+    return good.withColumns(typed).select(*record_schema(dataset).names)
 
 
 def _cell(dataset: Dataset, column: str) -> Column:
+    """A record's cell for a staging column, wherever its file has it; null if it is cut short."""
     return F.get("cells", F.get("places", dataset.columns.index(column)))

@@ -7,42 +7,58 @@ from pyspark.sql import DataFrame, SparkSession
 from thermotide.datasets import SEA_LEVEL, TEMPERATURE
 from thermotide.landing import column_mapping, headers, loads
 from thermotide.operators.stack import stack_datasets
+from thermotide.sources.extracts import spread
 from thermotide.sources.inputs import Inputs
 from thermotide.sources.stores import Warehouse
 
 
 def landed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's header against the columns that its dataset requires."""
+    """Each file's header against the columns that its dataset requires: missing and extra names.
+
+    Names must match exactly, in any order. Extra columns do no harm.
+    """
     return headers.check_headers(Inputs(spark, data_dir).landed_files())
 
 
 def source_column_renames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns that the publisher has renamed, judged by the headers."""
+    """For each required column that a file lacks, what the publisher probably renamed it to.
+
+    ``method`` says whether the name was found by its spelling, by its position, or not at all.
+    """
     return headers.find_renames(Inputs(spark, data_dir).landed_files())
 
 
 def column_mapping_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renamed and reordered columns, recognised by their values."""
-    return column_mapping.map_columns(Inputs(spark, data_dir).landed_files())
+    """Which required column each column of each file holds, judged by its values alone.
+
+    This also finds columns that were renamed and reordered at once, which no header can reveal.
+    """
+    return column_mapping.map_columns(_files_to_parse(spark, data_dir))
 
 
 def landed_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a strict load accepts each file, and if not, why."""
-    judged = loads.verdicts(Inputs(spark, data_dir).landed_files())
+    """Parse every file in full, and say whether a strict load accepts it and if not, why."""
+    judged = loads.verdicts(_files_to_parse(spark, data_dir))
     return judged.select("file_id", "dataset", "verdict", "record_count")
 
 
 def last_good_version_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both staging tables after loading each path's newest version that passes validation."""
+    """Load staging from each path's newest version that passes validation; both tables stacked.
+
+    A broken download thus never displaces a good one. Every row names its file and record.
+    """
     warehouse = Warehouse.scratch(spark)
-    loads.load_last_good_versions(warehouse, Inputs(spark, data_dir).landed_files())
+    loads.load_last_good_versions(warehouse, _files_to_parse(spark, data_dir))
     staged = stack_datasets(lambda dataset: loads.staging_with_origin(warehouse, dataset).read())
     labels = ["file_id", "record_no", "dataset", "entity", "code", "year", "day"]
     return staged.select(*labels, *TEMPERATURE.measures, *SEA_LEVEL.measures)
 
 
 def landed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that a lenient load of all files sets aside."""
-    files = Inputs(spark, data_dir).landed_files()
-    quarantined, _ = loads.load_with_quarantine(Warehouse.scratch(spark), files)
-    return quarantined.drop("record")
+    """Load the good records of all files, and return those set aside as malformed or mistimed."""
+    files = _files_to_parse(spark, data_dir)
+    return loads.load_with_quarantine(Warehouse.scratch(spark), files).records.drop("record")
+
+
+def _files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(Inputs(spark, data_dir).landed_files())

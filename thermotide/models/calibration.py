@@ -1,4 +1,4 @@
-"""Estimate the long sea-level series from the sparse one, for readings that have only the latter."""
+"""Estimate the long sea-level series from the sparse one, for readings that lack it."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from thermotide.datasets import LONG_SERIES, SEA_LEVEL, SPARSE_SERIES
 from thermotide.functions.measures import is_within
 from thermotide.models.evaluation import Evaluation, evaluate
+from thermotide.operators.joins import lookup_join
 from thermotide.operators.regression import PooledRegression
-from thermotide.operators.skew import lookup_join
 from thermotide.sources.stores import Warehouse
 
 # Years divisible by this are kept out of training, to test on.
@@ -30,12 +30,14 @@ def calibrate_sparse_series(staged: DataFrame, warehouse: Warehouse) -> Evaluati
     """
     limit, sparse = SEA_LEVEL.plausible_limit, F.col(SPARSE_SERIES)
     actual = F.when(is_within(LONG_SERIES, limit), F.col(LONG_SERIES))
-    considered = staged.where(F.col("day").isNotNull() & is_within(SPARSE_SERIES, limit)).withColumns(
+    is_usable = F.col("day").isNotNull() & is_within(SPARSE_SERIES, limit)
+    considered = staged.where(is_usable).withColumns(
         {"actual_level": actual, "gap": actual - sparse, "decades": (F.year("day") - 2000) / 10}
     )
     trains = F.col("actual_level").isNotNull() & (F.year("day") % HELD_OUT_EVERY != 0)
     weight = 1 / (1 + (F.col("gap") / DOUBTFUL_GAP_MM) ** 2)
-    model = warehouse.store("sparse_series_calibration", MODEL.fit(considered.where(trains), weight))
+    fitted = MODEL.fit(considered.where(trains), weight)
+    model = warehouse.store("sparse_series_calibration", fitted)
     predicted = sparse + F.coalesce(MODEL.prediction(), F.lit(0.0))
     rows = lookup_join(considered.where(~trains), model, ["entity"], "left").select(
         "entity", "day", SPARSE_SERIES, "actual_level", predicted.alias("predicted_level")

@@ -1,62 +1,98 @@
 """One sea-level curve from many local series with different zero points and spans.
 
-A level is modelled as an offset of its entity plus the composite level of its year. For given
-yearly levels the best offset is just a mean, so the offsets can be eliminated inside the tasks.
-What remains is one equation per year, however many entities there are.
+A level is modelled as an offset of its entity plus the composite level of its year. For a given
+curve the best offset is just a mean, so the offsets can be eliminated inside the tasks. What
+remains is one linear equation per year, however many entities there are:
+
+    entity_count * curve - overlap @ curve = departure
+
+``departure`` sums the year's levels less their entities' means. ``overlap @ curve`` sums, over the
+year's entities, the mean of the curve in each one's years.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise
 from thermotide.datasets import NOT_PLACES
+from thermotide.functions.linear_algebra import array_sum
 from thermotide.functions.vectorised import as_arrays
-from thermotide.operators.matrices import on_grid, sum_over_batches
-from thermotide.session import local_rows, materialise
+from thermotide.operators.matrices import conjugate_gradients, on_grid, sum_over_batches
+from thermotide.sources.in_memory import local_rows
 
-# The equations take eight bytes for every two distinct years: 200 MB at this limit.
-MAX_YEARS = 5000
+# Up to this many distinct years, one pass sums the whole overlap matrix (8 MB at most). Beyond it
+# the matrix is never formed, and each product with it is a pass of its own.
+MATRIX_YEARS = 1000
 
+Product = Callable[[np.ndarray], np.ndarray]
 
-def composite_curve(levels: DataFrame) -> DataFrame:
+
+def composite_curve(levels: DataFrame, matrix_years: int = MATRIX_YEARS) -> DataFrame:
     """The least-squares ``composite_level`` of each year, zero in the year with the most entities.
 
-    Years that no chain of shared entities ties to that year can't be placed, and have no row.
+    Aggregates such as the world are left out. Years that no chain of shared entities ties to the
+    zero year can't be placed, and have no row.
     """
     series = materialise(as_arrays(levels.where(~F.col("entity").isin(*NOT_PLACES)), "level"))
-    counts = series.select(F.explode("year").alias("year")).groupBy("year").count()
-    tally = sorted(counts.limit(MAX_YEARS + 1).collect())
-    if len(tally) > MAX_YEARS:
-        raise ValueError(f"Sea levels span more than {MAX_YEARS} distinct years; check their days.")
-    curve = _solve(series, *np.array(tally).T) if tally else []
+    by_year = (
+        series.withColumn("mean", array_sum(F.col("level")) / F.size("level"))
+        .select("mean", F.inline(F.arrays_zip("year", "level")))
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("entity_count"),
+            F.sum(F.col("level") - F.col("mean")).alias("departure"),
+        )
+    )
+    equations = sorted(by_year.collect())
+    curve = _solve(series, equations, matrix_years) if equations else []
     solved = local_rows(levels.sparkSession, curve, "year bigint, composite_level double")
-    return counts.withColumnRenamed("count", "entity_count").join(F.broadcast(solved), "year")
-
+    return by_year.drop("departure").join(solved, "year")
 
-def _solve(series: DataFrame, years: np.ndarray, counts: np.ndarray) -> list[tuple[int, float]]:
-    def equations(batch: pd.DataFrame) -> np.ndarray:
-        levels = on_grid(batch["year"], batch["level"], years)
-        has_level = (~np.isnan(levels)).astype(float)
-        overlap = has_level.T @ (has_level / has_level.sum(axis=1, keepdims=True))
-        departure = np.nansum(levels - np.nanmean(levels, axis=1, keepdims=True), axis=0)
-        return np.column_stack([overlap, departure])
 
-    summed = sum_over_batches(series.drop("entity"), equations, (len(years), len(years) + 1))
-    overlap, departure = summed[:, :-1], summed[:, -1]
+def _solve(series: DataFrame, equations: list[tuple], matrix_years: int) -> list[tuple[int, float]]:
+    years, counts, departures = map(np.array, zip(*equations, strict=True))
+    overlap = (_by_matrix if len(years) <= matrix_years else _by_passes)(series, years)
     is_anchor = years == years[counts.argmax()]
-    placed = _reachable(overlap > 0, is_anchor)
-    free = placed & ~is_anchor
-    curve = np.zeros(len(years))
-    curve[free] = np.linalg.solve((np.diag(counts) - overlap)[np.ix_(free, free)], departure[free])
-    return list(zip(years[placed].tolist(), curve[placed].tolist(), strict=True))
+    is_placed = _reachable(overlap, is_anchor)
+    is_free = is_placed & ~is_anchor
+    curve = conjugate_gradients(
+        lambda guess: is_free * (counts * guess - overlap(guess)), is_free * departures, counts
+    )
+    return list(zip(years[is_placed].tolist(), curve[is_placed].tolist(), strict=True))
+
+
+def _by_matrix(series: DataFrame, years: np.ndarray) -> Product:
+    def term(batch: pd.DataFrame) -> np.ndarray:
+        has_year = (~np.isnan(on_grid(batch["year"], batch["year"], years))).astype(float)
+        return has_year.T @ (has_year / has_year.sum(axis=1, keepdims=True))
+
+    return sum_over_batches(series.select("year"), term, (len(years), len(years))).dot
+
+
+def _by_passes(series: DataFrame, years: np.ndarray) -> Product:
+    def product(curve: np.ndarray) -> np.ndarray:
+        def term(batch: pd.DataFrame) -> np.ndarray:
+            total = np.zeros(len(years))
+            for own_years in batch["year"]:
+                places = np.searchsorted(years, own_years)
+                total[places] += curve[places].mean()
+            return total
+
+        return sum_over_batches(series.select("year"), term, years.shape)
+
+    return product
 
 
-def _reachable(linked: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _reachable(overlap: Product, start: np.ndarray) -> np.ndarray:
+    """The years that a chain of shared entities links to those of ``start``."""
     reached, frontier = start.copy(), start
     while frontier.any():
-        frontier = linked[frontier].any(axis=0) & ~reached
+        frontier = (overlap(frontier.astype(float)) > 0) & ~reached
         reached |= frontier
     return reached

@@ -1,4 +1,4 @@
-"""Judge predictions against a simple baseline, on values that the model never saw."""
+"""Compare predictions with a simple baseline, on values that the model never saw."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.session import materialise_observing
+from thermotide.checkpoints import materialise_observing
 
 log = logging.getLogger(__name__)
 

@@ -26,7 +26,7 @@ def surges(daily: DataFrame) -> DataFrame:
 
 
 def return_levels(daily: DataFrame, period_years: int = 100) -> DataFrame:
-    """Per entity, a Gumbel distribution of its surges and the surge that it expects once per period."""
+    """Per entity, a Gumbel distribution of its surges and the surge to expect once per period."""
     fit = per_series(gumbel_fit, "location double, scale double")
     reduced_variate = -math.log(-math.log(1 - 1 / period_years))
     varies = F.array_max("surge") - F.array_min("surge") > MIN_SPAN_MM

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise
 from thermotide.models.evaluation import Evaluation, evaluate
 from thermotide.operators.regression import PooledRegression
 from thermotide.operators.series import by_year, with_local_median
-from thermotide.session import materialise
 from thermotide.sources.stores import Warehouse
 
 LAST_TRAINING_YEAR = 2010

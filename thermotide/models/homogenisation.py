@@ -2,83 +2,58 @@
 
 Real climate is shared with similar places; a step that only one of them takes is artificial.
 Places count as similar when their year-to-year changes agree, which a step hardly alters. Each
-series is regressed on the median of its neighbours, and significant steps are taken out. Cleaner
-neighbours may uncover further steps, so this repeats until a pass finds none.
+series is regressed on a panel of its neighbours, and significant steps are taken out. Cleaner
+neighbours may uncover further steps, so this repeats, for just the series whose panel has changed,
+until a pass finds none.
 """
 
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from thermotide.analysis.annual import with_departures, yearly_means
+from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.functions.vectorised import as_arrays, per_series
-from thermotide.models.reconstruction import YEARS, with_departures
-from thermotide.operators.matrices import leading_directions, on_grid, sum_over_batches
+from thermotide.models.step_search import SPIKE_LIMIT, readjust
+from thermotide.operators.joins import lookup_join, measured_lookup
+from thermotide.operators.matrices import YEARS, leading_directions, on_grid, sum_over_batches
 from thermotide.operators.neighbours import nearest_neighbours
-from thermotide.operators.skew import lookup_join
-from thermotide.session import materialise, materialise_observing
+from thermotide.operators.selection import where_computed
+from thermotide.sources.in_memory import no_rows
 
 log = logging.getLogger(__name__)
 
-NEIGHBOURS = 8
+PANEL_SIZE = 8
 SIMILARITY_DIMENSIONS = 8
 
-# A series needs this many years to be tested, and a step this many between it and any other or an end.
+# Shorter series are neither tested nor used in panels.
 MIN_YEARS = 30
-MIN_SEGMENT = 5
-
-# A step counts if its F statistic and its size in °C reach these. The usual critical value of about
-# 10 assumes independent years; the residuals of neighbouring places drift.
-MIN_STATISTIC = 35.0
-MIN_SHIFT = 0.2
-
-# Changes and residuals beyond this many °C are spikes, and are limited to it.
-SPIKE_LIMIT = 1.0
 
 
 def homogenise(anomalies: DataFrame) -> DataFrame:
     """Every annual anomaly with its ``adjustment`` and the resulting ``homogenised_anomaly``.
 
     Earlier segments are moved onto the latest, so today's readings never change. ``is_break`` marks
-    the first year after each step. Series too short to be tested are returned as they are.
+    the first year after each step. Series that can't be tested are returned as they are.
     """
-    departures, _ = with_departures(materialise(anomalies))
-    unadjusted = F.array_repeat(F.lit(0.0), F.size("year"))
-    series = materialise(
-        as_arrays(departures, "anomaly", "departure").withColumn("adjustment", unadjusted)
-    )
+    anomalies = materialise(anomalies)
+    departures = with_departures(anomalies, yearly_means(anomalies))
+    series = materialise(as_arrays(departures, "anomaly", "departure"))
     links = materialise(_similar_entities(series.where(F.size("year") >= MIN_YEARS)))
-    open_links = links
-    # Steps keep their distance from one another, so there is room for only so many.
-    while True:
-        adjusted, seen = materialise_observing(_find_steps(series, open_links), size=F.count("*"))
-        log.info("Homogenisation adjusted %d series", seen["size"])
-        if not seen["size"]:
-            break
-        series = materialise(series.join(adjusted, "entity", "left_anti").unionByName(adjusted))
-        moved = adjusted.select(F.col("entity").alias("neighbour"))
-        affected = lookup_join(links, moved, ["neighbour"], "left_semi")
-        open_links = links.join(affected, "entity", "left_semi")
-    adjustment = F.get("adjustment", "position")
-    return series.select("*", F.posexplode("anomaly").alias("position", "value")).select(
-        "entity",
-        F.get("year", "position").alias("year"),
-        F.col("value").alias("temperature_anomaly"),
-        adjustment.alias("adjustment"),
-        (F.col("value") + adjustment).alias("homogenised_anomaly"),
-        F.coalesce(adjustment != F.get("adjustment", F.col("position") - 1), F.lit(False)).alias(
-            "is_break"
-        ),
-    )
+    return _as_rows(_with_adjustments(series, _adjust_until_stable(series, links)))
 
 
 def _similar_entities(series: DataFrame) -> DataFrame:
-    """Each entity's neighbours, by the leading principal components of its yearly changes."""
+    """Link each entity to its neighbours, by the principal components of its yearly changes.
+
+    It is linked to itself as well, so that one join can fetch both its own series and its panel.
+    """
 
     def changes(years: pd.Series, departures: pd.Series) -> np.ndarray:
         steps = np.diff(on_grid(years, departures, YEARS), axis=1)
@@ -88,85 +63,79 @@ def _similar_entities(series: DataFrame) -> DataFrame:
         matrix = changes(batch["year"], batch["departure"])
         return matrix.T @ matrix
 
+    summed = sum_over_batches(series.select("year", "departure"), products, (len(YEARS) - 1,) * 2)
+    _, directions = leading_directions(summed, SIMILARITY_DIMENSIONS)
+
     def components(years: pd.Series, departures: pd.Series) -> pd.Series:
         return pd.Series(list((changes(years, departures) @ directions).round(9)))
 
-    summed = sum_over_batches(series.select("year", "departure"), products, (len(YEARS) - 1,) * 2)
-    _, directions = leading_directions(summed, SIMILARITY_DIMENSIONS)
     vector = F.pandas_udf(components, "array<double>")("year", "departure")
-    vectors = materialise(series.select("entity", vector.alias("vector")))
-    return nearest_neighbours(vectors, NEIGHBOURS).select("entity", "neighbour")
+    vectors = series.select("entity", vector.alias("vector"))
+    itself = F.when(F.col("neighbour_rank") == 1, F.col("entity"))
+    linked = F.explode(F.array_compact(F.array("neighbour", itself)))
+    return nearest_neighbours(vectors, PANEL_SIZE).select("entity", linked.alias("neighbour"))
+
+
+def _adjust_until_stable(series: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``adjustment`` of each series that needs one.
+
+    Steps are never given up and keep their distance from one another, so the passes must end.
+    """
+    schema = StructType.fromDDL("entity string, adjustment array<double>")
+    adjustments, open_links = no_rows(series.sparkSession, schema), links
+    to_others = links.where(F.col("entity") != F.col("neighbour"))
+    while True:
+        tested = _find_steps(_with_adjustments(series, adjustments), open_links)
+        found, seen = materialise_observing(tested, series=F.count("*"))
+        log.info("Homogenisation adjusted %d series", seen["series"])
+        if not seen["series"]:
+            return adjustments
+        unchanged = adjustments.join(found, "entity", "left_anti")
+        adjustments = measured_lookup(unchanged.unionByName(found))
+        moved = found.select(F.col("entity").alias("neighbour"))
+        affected = lookup_join(to_others, moved, ["neighbour"], "left_semi")
+        open_links = measured_lookup(links.join(affected, "entity", "left_semi"))
+
+
+def _with_adjustments(series: DataFrame, adjustments: DataFrame) -> DataFrame:
+    none = F.array_repeat(F.lit(0.0), F.size("year"))
+    joined = series.join(adjustments, "entity", "left")
+    return joined.withColumn("adjustment", F.coalesce("adjustment", none))
 
 
 def _find_steps(series: DataFrame, links: DataFrame) -> DataFrame:
-    """The linked series in which new steps were found, with their new adjustments."""
-    current = F.zip_with("departure", "adjustment", lambda value, shift: value + shift)
-    witnesses = series.select(F.col("entity").alias("neighbour"), "year", current.alias("value"))
-    panels = (
-        lookup_join(links, witnesses, ["neighbour"])
-        .groupBy("entity")
-        .agg(F.collect_list(F.struct("year", "value")).alias("panel"))
+    """The new ``adjustment`` of each linked entity in whose series further steps are found."""
+    members = series.withColumnRenamed("entity", "neighbour")
+    is_own = F.col("entity") == F.col("neighbour")
+    yearly_mean = F.zip_with("anomaly", "departure", lambda anomaly, departure: anomaly - departure)
+    own = F.struct("year", yearly_mean.alias("mean"), "departure", "adjustment")
+    # Single precision is ample for a panel, and halves what is shuffled.
+    adjusted = F.zip_with("departure", "adjustment", lambda a, b: (a + b).cast("float"))
+    witness = F.struct("year", adjusted.alias("value"))
+    search = per_series(readjust, "adjustment array<double>")
+    found = search(
+        "own.year", "own.mean", "own.departure", "own.adjustment", "panel.year", "panel.value"
     )
-    readjust = partial(per_series(_readjust, "adjustment array<double>"), *series.columns[1:])
-    found = readjust("panel.year", "panel.value")["adjustment"]
-    # Exploding drops the nulls. A filter would be pushed down and run the search a second time.
-    return (
-        series.join(panels, "entity")
-        .withColumn("found", found)
-        .withColumn("adjustment", F.explode(F.array_compact(F.array("found"))))
-        .select(*series.columns)
+    tested = (
+        lookup_join(links, members, ["neighbour"])
+        .groupBy("entity")
+        .agg(
+            F.first(F.when(is_own, own), ignorenulls=True).alias("own"),
+            F.collect_list(F.when(~is_own, witness)).alias("panel"),
+        )
+        .select("entity", found["adjustment"].alias("adjustment"))
     )
+    return where_computed(tested, F.col("adjustment").isNotNull())
 
 
-def _readjust(
-    years: np.ndarray,
-    anomalies: np.ndarray,
-    departures: np.ndarray,
-    adjustment: np.ndarray,
-    panel_years: np.ndarray,
-    panel_values: np.ndarray,
-) -> tuple[np.ndarray | None]:
-    """One series' adjustment after adding all significant steps, or None if there are no new ones."""
-    size = len(years)
-    place = np.arange(size)
-    climate = [np.ones(size), anomalies - departures, _yearly_median(panel_years, panel_values, years)]
-    around = np.lib.stride_tricks.sliding_window_view(np.pad(departures, 2, mode="reflect"), 5)
-    smooth = np.median(around, axis=1)
-    target = departures.clip(smooth - SPIKE_LIMIT, smooth + SPIKE_LIMIT)
-    breaks = list(np.flatnonzero(np.diff(adjustment)) + 1)
-    known = len(breaks)
-    while True:
-        design = np.column_stack([*climate, *(place < each for each in breaks)])
-        is_free = np.abs(place[:, None] - [0, *breaks, size]).min(axis=1) >= MIN_SEGMENT
-        found = _significant_step(target, design, is_free)
-        if found is None:
-            break
-        breaks.append(found)
-    if len(breaks) == known:
-        return (None,)
-    shifts = np.linalg.lstsq(design, target)[0][len(climate) :].round(6)
-    # A step that has been found stays visible, or the next pass could find it anew.
-    shifts[shifts == 0] = 1e-6
-    return ((design[:, len(climate) :] @ -shifts).round(6) + 0.0,)
-
-
-def _significant_step(target: np.ndarray, design: np.ndarray, is_free: np.ndarray) -> int | None:
-    """Where a further step would improve the regression most, if it does so significantly."""
-    basis, strengths, _ = np.linalg.svd(design, full_matrices=False)
-    basis = basis[:, strengths > 1e-9 * strengths[0]]
-    residual = target - basis @ (basis.T @ target)
-    # For a step before each place: its product with the residual, and the part of it that is new.
-    pull = np.cumsum(residual) - residual
-    novelty = np.arange(len(target)) - ((np.cumsum(basis, axis=0) - basis) ** 2).sum(axis=1)
-    shift = pull / np.maximum(novelty, 1e-6)
-    explained = np.where(is_free & (np.abs(shift) >= MIN_SHIFT), pull * shift, 0)
-    best = explained.argmax()
-    noise = (residual @ residual - explained[best]) / (len(target) - basis.shape[1] - 1)
-    return best if explained[best] > MIN_STATISTIC * max(noise, 1e-12) else None
-
-
-def _yearly_median(years: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The median of several series, each centred first; 0 in the years that all of them lack."""
-    panel = np.sort(on_grid(years, [each - each.mean() for each in values], wanted), axis=0)
-    count, column = (~np.isnan(panel)).sum(axis=0), np.arange(len(wanted))
-    return np.nan_to_num((panel[(count - 1) // 2, column] + panel[count // 2, column]) / 2)
+def _as_rows(series: DataFrame) -> DataFrame:
+    adjustment = F.get("adjustment", "position")
+    adjustment_before = F.get("adjustment", F.col("position") - 1)
+    return series.select("*", F.posexplode("anomaly").alias("position", "value")).select(
+        "entity",
+        F.get("year", "position").alias("year"),
+        F.col("value").alias("temperature_anomaly"),
+        adjustment.alias("adjustment"),
+        (F.col("value") + adjustment).alias("homogenised_anomaly"),
+        F.coalesce(adjustment != adjustment_before, F.lit(False)).alias("is_break"),
+    )

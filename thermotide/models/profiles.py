@@ -9,10 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.datasets import REPORTING_PERIOD
-from thermotide.functions.statistics import dot, varies
+from thermotide.functions.linear_algebra import array_sum, dot
+from thermotide.functions.statistics import varies
 from thermotide.operators.matrices import gram, leading_directions
-from thermotide.session import local_rows, materialise, materialise_observing
+from thermotide.sources.in_memory import local_rows
 from thermotide.sources.stores import Warehouse
 
 PROFILE_YEARS = range(REPORTING_PERIOD[0], REPORTING_PERIOD[1] + 1)
@@ -28,7 +30,7 @@ def warming_profiles(anomalies: DataFrame, min_years: int = 20) -> DataFrame:
     Absent years are 0. Entities with too few years, or without any variation, have no profile.
     """
     rows = F.sort_array(F.collect_list(F.struct("year", "anomaly")))
-    total = F.aggregate("rows.anomaly", F.lit(0.0), lambda so_far, value: so_far + value)
+    mean = array_sum(F.col("rows.anomaly")) / F.size("rows")
     vector = F.transform(
         F.sequence(*(F.lit(year).cast("long") for year in REPORTING_PERIOD)),
         lambda year: F.coalesce(F.try_element_at("by_year", year) - F.col("mean"), F.lit(0.0)),
@@ -38,7 +40,7 @@ def warming_profiles(anomalies: DataFrame, min_years: int = 20) -> DataFrame:
         .groupBy("entity")
         .agg(rows.alias("rows"), ((F.count("*") >= min_years) & varies("anomaly")).alias("usable"))
         .where("usable")
-        .withColumns({"by_year": F.map_from_entries("rows"), "mean": total / F.size("rows")})
+        .withColumns({"by_year": F.map_from_entries("rows"), "mean": mean})
         .select("entity", vector.alias("vector"))
     )
 
@@ -51,8 +53,9 @@ def leading_pattern(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     profiles = materialise(profiles)
     _, directions = leading_directions(gram(profiles, "vector", len(PROFILE_YEARS)), 1)
     pattern = directions[:, 0].tolist()
-    by_year = list(zip(PROFILE_YEARS, pattern, strict=True))
-    warehouse.store("warming_pattern", local_rows(warehouse.spark, by_year, "year long, loading double"))
+    by_year = zip(PROFILE_YEARS, pattern, strict=True)
+    loadings = local_rows(warehouse.spark, by_year, "year bigint, loading double")
+    warehouse.store("warming_pattern", loadings)
     vector = F.col("vector")
     return profiles.withColumn("score", dot(vector, F.lit(pattern))).select(
         "entity",
@@ -75,10 +78,12 @@ def families(profiles: DataFrame, warehouse: Warehouse, count: int = 6, seed: in
     )
     in_order = F.sort_array(F.collect_list(F.struct("year", "mean_departure")))
     centres = means.groupBy("cluster").agg(in_order["mean_departure"].alias("centre"))
+    offset = F.col("offset")
+    # There are ``count`` centres, so they are small enough to broadcast.
     return (
         assigned.join(F.broadcast(centres), "cluster")
         .withColumn("offset", F.zip_with("vector", "centre", lambda own, mean: own - mean))
-        .select("entity", "cluster", dot(F.col("offset"), F.col("offset")).alias("squared_distance"))
+        .select("entity", "cluster", dot(offset, offset).alias("squared_distance"))
     )
 
 

@@ -1,9 +1,8 @@
-"""Sea level to 2100 under emission scenarios, by a chain of two empirical laws.
+"""Each entity's sea level to 2100 under the warming of each emission scenario.
 
-Warming is proportional to cumulative emissions (Matthews et al., 2009), and the sea rises at a rate
-that is linear in warming (Rahmstorf, 2007). The first law is fitted once, on yearly means over all
-entities. The second is fitted for every entity. This extrapolates the past: it knows nothing of
-ice sheets that collapse, and its bands cover statistical uncertainty only.
+The sea is taken to rise at a rate that is linear in global warming (Rahmstorf, 2007), and that law
+is fitted for every entity. This extrapolates the past: it knows nothing of ice sheets that
+collapse, and its bands cover statistical uncertainty only.
 """
 
 from __future__ import annotations
@@ -11,27 +10,39 @@ from __future__ import annotations
 from collections.abc import Mapping
 from statistics import NormalDist
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-from thermotide.functions.periods import FIRST_YEAR, LAST_YEAR
+from thermotide.datasets import ENTITY, YEAR, described
 from thermotide.models.forecasts import with_spike_weight
+from thermotide.models.scenarios import (
+    MIN_YEARS,
+    SCENARIOS,
+    Climate,
+    future_climates,
+    past_climate,
+    well_covered_means,
+)
 from thermotide.operators.regression import PooledRegression
-from thermotide.session import local_rows, together
+from thermotide.parallel import in_parallel
+from thermotide.sources.in_memory import local_rows, no_rows
 
 EMISSIONS_INDICATOR = "co2_emissions"
-HORIZON = 2100
-MIN_YEARS = 30
-
-# By what share emissions change from each year to the next.
-SCENARIOS = {"rapid_cuts": -0.06, "constant_emissions": 0.0, "continued_growth": 0.015}
 
-# ``heat`` is warming added up over time, in degree-decades; its coefficient is mm per that.
+# A rate that is linear in warming makes the level linear in accumulated warming and in time.
 MODEL = PooledRegression("level", {"heat": 5.0, "decades": 5.0})
 
-_PATH_SCHEMA = (
-    "scenario string, year bigint, warming double, heat double, heat_error double, decades double"
+PROJECTION_SCHEMA = StructType(
+    [
+        ENTITY,
+        described("scenario", StringType(), "How emissions develop"),
+        YEAR,
+        described("global_anomaly", DoubleType(), "Mean warming by then, in °C"),
+        described("projected_level", DoubleType(), "Expected level, in the entity's own mm"),
+        described("lower_level", DoubleType(), "Lower end of the band"),
+        described("upper_level", DoubleType(), "Upper end of the band"),
+    ]
 )
 
 
@@ -42,72 +53,47 @@ def project_sea_level(
     scenarios: Mapping[str, float] = SCENARIOS,
     coverage: float = 0.9,
 ) -> DataFrame:
-    """Per entity, scenario and tenth year to come: global warming, level, and a band around it.
+    """One row of ``PROJECTION_SCHEMA`` per entity, scenario and tenth year to come.
 
-    ``emissions`` holds an ``annual_value`` per entity and year, in any unit. Without any, emissions
-    are taken to have been constant. Entities need 30 annual levels.
+    ``emissions`` holds an ``annual_value`` per entity and year. Entities need 30 sound annual
+    levels, and nothing is projected from fewer than 30 years of anomalies.
     """
     spark = levels.sparkSession
-    warming, emitted = together(
-        spark, lambda: _yearly_means(anomalies, "anomaly"), lambda: _yearly_means(emissions, "annual_value")
+    warming, emitted = in_parallel(
+        spark,
+        lambda: well_covered_means(anomalies, "anomaly"),
+        lambda: well_covered_means(emissions, "annual_value"),
+    )
+    if len(warming.years) < MIN_YEARS:
+        return no_rows(spark, PROJECTION_SCHEMA)
+    past = local_rows(
+        spark,
+        ((climate.year, climate.heat, climate.decades) for climate in past_climate(warming)),
+        "year bigint, heat double, decades double",
     )
-    paths = local_rows(spark, _warming_paths(warming, emitted, scenarios), _PATH_SCHEMA)
-    past, future = paths.where("scenario IS NULL"), paths.where("scenario IS NOT NULL")
     history = with_spike_weight(levels).join(F.broadcast(past), "year")
-    fitted = MODEL.fit(history, F.col("spike_weight")).where(F.col("weight") >= MIN_YEARS)
     level = MODEL.prediction()
     variance = MODEL.prediction_variance() + (F.col("per_heat") * F.col("heat_error")) ** 2
     margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance)
     return (
-        fitted.withColumn("scenario", F.explode(F.lit(list(scenarios))))
-        .join(F.broadcast(future), "scenario")
-        .select(
-            "entity",
-            "scenario",
-            "year",
-            F.round("warming", 4).alias("global_anomaly"),
-            F.round(level, 2).alias("projected_level"),
-            F.round(level - margin, 2).alias("lower_level"),
-            F.round(level + margin, 2).alias("upper_level"),
+        MODEL.fit(history, F.col("spike_weight"))
+        .where(F.col("weight") >= MIN_YEARS)
+        .select("*", F.inline(_as_literal(future_climates(warming, emitted, scenarios))))
+        .withColumns(
+            {
+                "global_anomaly": F.round("warming", 4),
+                "projected_level": F.round(level, 2),
+                "lower_level": F.round(level - margin, 2),
+                "upper_level": F.round(level + margin, 2),
+            }
         )
+        .to(PROJECTION_SCHEMA)
     )
 
 
-def _yearly_means(annual: DataFrame, value: str) -> np.ndarray:
-    """Years and their means as two rows, at most 250 long, without years that only strays have."""
-    in_range = annual.where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
-    means = in_range.groupBy("year").agg(F.avg(value), F.count("*")).collect()
-    years, values, counts = np.array(sorted(means), dtype=float).reshape(-1, 3).T
-    return np.stack([years, values])[:, counts >= counts.max(initial=0) / 3]
-
-
-def _warming_paths(
-    warming: np.ndarray, emitted: np.ndarray, scenarios: Mapping[str, float]
-) -> list[tuple]:
-    """Rows of ``_PATH_SCHEMA``: every past year without a scenario, then each scenario's future."""
-    if warming.shape[1] < MIN_YEARS:
-        return []
-    first, now = int(warming[0, 0]), int(warming[0, -1])
-    past, future = np.arange(first, now + 1), np.arange(now + 1, HORIZON + 1)
-    observed = np.interp(past, *warming)
-    heat = (np.cumsum(observed) - observed.sum()) / 10
-
-    if not (emitted[1] > 0).any():
-        emitted = np.array([[now], [1.0]])
-    fitted = past >= min(emitted[0, 0], now - MIN_YEARS + 1)
-    yearly = np.interp(past[fitted], *emitted) / emitted[1].max()
-    line, covariance = np.polyfit(np.cumsum(yearly) - yearly.sum(), observed[fitted], 1, cov=True)
-
-    def rows(scenario: str | None, years: np.ndarray, *measures: np.ndarray) -> list[tuple]:
-        columns = (each.tolist() for each in (years, *measures, (years - now) / 10))
-        return [(scenario, *row) for row in zip(*columns, strict=True)]
+def _as_literal(futures: Mapping[str, list[Climate]]) -> Column:
+    def row(scenario: str, climate: Climate) -> Column:
+        fields = {"scenario": scenario, **climate._asdict()}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    paths = rows(None, past, observed, heat, np.zeros(len(past)))
-    for scenario, growth in scenarios.items():
-        to_come = np.cumsum(yearly[-5:].mean() * (1 + growth) ** (future - now))
-        design = np.column_stack([to_come, np.ones(len(future))])
-        summed = np.cumsum(design, axis=0) / 10
-        error = np.sqrt(np.abs((summed @ covariance * summed).sum(axis=1)))
-        shown = future % 10 == 0
-        paths += rows(scenario, future[shown], design[shown] @ line, summed[shown] @ line, error[shown])
-    return paths
+    return F.array(*(row(name, climate) for name in futures for climate in futures[name]))

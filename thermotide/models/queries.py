@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermotide.analysis.annual import Series
+from thermotide.analysis.annual import CleanSeries
 from thermotide.datasets import SEA_LEVEL
 from thermotide.models import forecasts, profiles, projection, reconstruction
 from thermotide.models.calibration import calibrate_sparse_series
@@ -18,74 +18,96 @@ from thermotide.models.homogenisation import homogenise
 from thermotide.models.robust_trend import huber_trends
 from thermotide.operators.neighbours import nearest_neighbours
 from thermotide.plans.marts import annual_indicator_values
-from thermotide.session import materialise
+from thermotide.sources.inputs import Inputs
 from thermotide.sources.stores import Warehouse
 
 
 def similar_warming_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every entity, the five others whose temperature history looks most like its own."""
-    return nearest_neighbours(materialise(_profiles(spark, data_dir)), count=5)
+    """For every entity, the five others whose anomalies of 1993 to 2020 look most like its own.
+
+    Likeness is the cosine of the mean-centred series. The search may miss a few true neighbours.
+    """
+    return nearest_neighbours(_profiles(spark, data_dir), count=5)
 
 
 def leading_warming_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each entity follows the temperature history that all share most strongly."""
+    """How far each entity follows the temperature history that all of them share most strongly."""
     return profiles.leading_pattern(_profiles(spark, data_dir), Warehouse.scratch(spark))
 
 
 def warming_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities in six families with similar temperature histories."""
+    """The entities in six families with similar temperature histories, found by k-means."""
     return profiles.families(_profiles(spark, data_dir), Warehouse.scratch(spark))
 
 
 def homogenise_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annual anomalies without the level shifts that similar series don't share."""
-    return homogenise(Series(spark, data_dir).anomalies())
+    """The annual anomalies without the level shifts that similar series don't share.
+
+    Such shifts come from new instruments or sites, and would otherwise pass for climate change.
+    """
+    return homogenise(CleanSeries(spark, data_dir).anomalies())
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's anomalies of 2011 to 2020, forecast from the years before."""
-    return forecasts.forecast_temperature(Series(spark, data_dir).anomalies()).rows
+    """Each entity's anomalies of 2011 to 2020, forecast from the 30 years before.
+
+    The actual values and the mean of those 30 years stand beside the forecast, for comparison.
+    """
+    return forecasts.forecast_temperature(CleanSeries(spark, data_dir).anomalies()).rows
 
 
 def reconstruct_missing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each entity's missing years, tested on a hidden tenth of the known ones."""
-    anomalies = Series(spark, data_dir).anomalies()
+    """Estimates of each entity's missing years from those that behave like it.
+
+    A tenth of the known years is hidden and estimated too, which shows how good the estimates are.
+    """
+    anomalies = CleanSeries(spark, data_dir).anomalies()
     return reconstruction.reconstruct(anomalies, reconstruction.every_tenth_year()).rows
 
 
 def robust_sea_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's sea-level trend over all its readings, barely affected by spikes."""
-    return huber_trends(Series(spark, data_dir).readings())
+    """Each entity's sea-level trend over all its readings, fitted so that spikes barely count."""
+    return huber_trends(CleanSeries(spark, data_dir).readings())
 
 
 def composite_sea_level_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All local sea-level series combined into one common curve."""
-    return composite_curve(Series(spark, data_dir).levels())
+    """All local sea-level series combined into one curve.
+
+    A plain mean would jump whenever a gauge with its own zero point starts or ends. This doesn't.
+    """
+    return composite_curve(CleanSeries(spark, data_dir).levels())
 
 
 def extreme_level_return_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far above its annual mean each entity's sea level climbs once in a hundred years."""
-    return return_levels(Series(spark, data_dir).daily_levels())
+    return return_levels(CleanSeries(spark, data_dir).daily_levels())
 
 
 def sea_level_from_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sea levels of 2011 to 2020, predicted from temperature and time."""
-    return forecasts.predict_sea_level(Series(spark, data_dir).pairs(), Warehouse.scratch(spark)).rows
+    """Sea levels of 2011 to 2020, predicted from temperature and time by a model of earlier years.
+
+    The actual levels and the last one known in 2010 stand beside the prediction, for comparison.
+    """
+    pairs = CleanSeries(spark, data_dir).pairs()
+    return forecasts.predict_sea_level(pairs, Warehouse.scratch(spark)).rows
 
 
 def fallback_series_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long sea-level series estimated from the sparse one, tested on every fifth year."""
-    staged = Series(spark, data_dir).staged(SEA_LEVEL)
+    """The long sea-level series estimated from the sparse one, tested on every fifth year.
+
+    This makes readings usable that the mart has to leave out, as they have only the sparse series.
+    """
+    staged = Inputs(spark, data_dir).staged(SEA_LEVEL)
     return calibrate_sparse_series(staged, Warehouse.scratch(spark)).rows
 
 
 def sea_level_projection_2100(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's sea level up to 2100 under three emission scenarios, with 90% bands."""
-    series = Series(spark, data_dir)
+    series = CleanSeries(spark, data_dir)
     is_emission = F.col("indicator_name") == projection.EMISSIONS_INDICATOR
     emissions = annual_indicator_values(series.indicator_readings().where(is_emission))
     return projection.project_sea_level(series.anomalies(), series.levels(), emissions)
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.warming_profiles(Series(spark, data_dir).anomalies())
+    return profiles.warming_profiles(CleanSeries(spark, data_dir).anomalies())

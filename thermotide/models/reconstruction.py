@@ -14,14 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.functions.periods import FIRST_YEAR, LAST_YEAR
+from thermotide.analysis.annual import with_departures, yearly_means
+from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.functions.vectorised import as_arrays, per_series
 from thermotide.models.evaluation import Evaluation, evaluate
-from thermotide.operators.matrices import leading_directions, on_grid, sum_over_batches
-from thermotide.operators.skew import lookup_join, measured_lookup
-from thermotide.session import materialise, materialise_observing
+from thermotide.operators.joins import lookup_join
+from thermotide.operators.matrices import YEARS, leading_directions, on_grid, sum_over_batches
 
-YEARS = np.arange(FIRST_YEAR, LAST_YEAR + 1)
 MIN_VISIBLE_YEARS = 30
 
 # Few entities can't support many patterns.
@@ -37,22 +36,17 @@ def every_tenth_year() -> Column:
     return F.pmod(F.pmod("year", 10) + F.length("entity"), 10) == 0
 
 
-def with_departures(anomalies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The anomalies with their ``yearly_mean`` and their ``departure`` from it, and those means."""
-    means = measured_lookup(anomalies.groupBy("year").agg(F.avg("anomaly").alias("yearly_mean")))
-    joined = lookup_join(anomalies, means, ["year"])
-    return joined.withColumn("departure", F.col("anomaly") - F.col("yearly_mean")), means
-
-
 def reconstruct(anomalies: DataFrame, hidden: Column) -> Evaluation:
     """Predict every year that others have and an entity lacks, treating ``hidden`` rows as lacking.
 
     The baseline is the year's mean plus the entity's mean departure.
     """
     anomalies = materialise(anomalies)
-    visible, means = with_departures(anomalies.where(~hidden))
+    visible, held_out = anomalies.where(~hidden), anomalies.where(hidden)
+    means = yearly_means(visible)
+    series = as_arrays(with_departures(visible, means), "departure")
     series, seen = materialise_observing(
-        as_arrays(visible, "departure").where(F.size("year") >= MIN_VISIBLE_YEARS), size=F.count("*")
+        series.where(F.size("year") >= MIN_VISIBLE_YEARS), size=F.count("*")
     )
     count = int(np.clip(seen["size"] // ENTITIES_PER_PATTERN, 2, MAX_PATTERNS))
     fill = per_series(
@@ -70,7 +64,7 @@ def reconstruct(anomalies: DataFrame, hidden: Column) -> Evaluation:
         "baseline_anomaly": baseline,
         "predicted_anomaly": baseline + F.col("regional"),
     }
-    rows = lookup_join(gaps, means, ["year"]).join(anomalies.where(hidden), ["entity", "year"], "left")
+    rows = lookup_join(gaps, means, ["year"]).join(held_out, ["entity", "year"], "left")
     rows = rows.withColumns(measures).select("entity", "year", *measures)
     return evaluate("reconstruction", rows, *measures)
 

@@ -13,18 +13,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.functions.statistics import intercept, slope
 from thermotide.functions.vectorised import per_series
-from thermotide.operators.series import greatest_row
-from thermotide.operators.skew import (
-    CROWDED_ROWS,
+from thermotide.operators.joins import (
     broadcast_if_small,
-    by_group_size,
-    key_bytes,
+    lookup_bytes,
     lookup_join,
     measured_lookup,
 )
-from thermotide.session import materialise, materialise_observing
+from thermotide.operators.selection import greatest_row
+from thermotide.operators.skew import CROWDED_ROWS, by_group_size
 
 # Residuals up to this many mm count squared, and larger ones only in proportion.
 ELBOW_MM = 20.0
@@ -98,42 +97,55 @@ def _fit_in_passes(readings: DataFrame) -> DataFrame:
     finished = []
     while True:
         best, seen = materialise_observing(
-            _best_trial(points, trials), open=F.count_if(improved), size=key_bytes(["entity", "lines"])
+            _best_trial(points, trials),
+            unfinished=F.count_if(improved),
+            size=lookup_bytes(["entity", "lines"]),
         )
         finished.append(best.where(~improved).select("entity", "reading_count", *_LINE))
-        if not seen["open"]:
+        if not seen["unfinished"]:
             return reduce(DataFrame.union, finished)
-        going_on = best.where(improved).select("entity", "lines", F.col("mean_loss").alias("last_loss"))
+        last_loss = F.col("mean_loss").alias("last_loss")
+        going_on = best.where(improved).select("entity", "lines", last_loss)
         trials = broadcast_if_small(going_on, seen["size"])
 
 
 def _best_trial(points: DataFrame, trials: DataFrame) -> DataFrame:
     """Each entity's best trial line, its ``gain`` over the last, and the ``lines`` to try next."""
-    time, residual = F.col("time"), F.col("residual")
-    inner = F.least(F.abs(residual), F.lit(ELBOW_MM))
-    weight = ELBOW_MM / F.greatest(F.abs(residual), F.lit(ELBOW_MM))
-    powers = (F.lit(1.0), time, time * time)
-    sums = {
-        "reading_count": F.count("*"),
-        "mean_loss": F.avg(inner * (F.abs(residual) - inner / 2)),
-        "pull": F.array(*(F.sum(weight * residual * power) for power in powers[:2])),
-        "inner": F.array(*(F.sum(F.when(weight == 1, power).otherwise(0)) for power in powers)),
-        "outer": F.array(*(F.sum(F.when(weight < 1, weight * power).otherwise(0)) for power in powers)),
-    }
+    on_line = F.col("level_in_2000") + F.col("time") * F.col("mm_per_year")
     measured = (
         lookup_join(points, trials, ["entity"])
         .select("*", F.posexplode("lines").alias("trial", "line"))
         .select("entity", "last_loss", "trial", "line.*", "time", "level")
-        .withColumn("residual", F.col("level") - F.col("level_in_2000") - time * F.col("mm_per_year"))
+        .withColumn("residual", F.col("level") - on_line)
         .groupBy("entity", "last_loss", "trial", "level_in_2000", "mm_per_year")
-        .agg(*(total.alias(name) for name, total in sums.items()))
+        .agg(*_sums_of_a_line())
         .withColumn("gain", F.col("last_loss") - F.col("mean_loss"))
     )
     best = greatest_row(measured, ["entity"], ["gain"])
     return best.withColumn("lines", F.transform(F.lit(list(DAMPINGS)), _damped_step))
 
 
+def _sums_of_a_line() -> list[Column]:
+    """A line's loss, its downhill ``pull``, and the curvature of ``inner`` and ``outer`` points."""
+    time, residual = F.col("time"), F.col("residual")
+    capped = F.least(F.abs(residual), F.lit(ELBOW_MM))
+    weight = ELBOW_MM / F.greatest(F.abs(residual), F.lit(ELBOW_MM))
+    powers = (F.lit(1.0), time, time * time)
+
+    def curvature(side: Column) -> Column:
+        return F.array(*(F.sum(F.when(side, weight * power).otherwise(0)) for power in powers))
+
+    return [
+        F.count("*").alias("reading_count"),
+        F.avg(capped * (F.abs(residual) - capped / 2)).alias("mean_loss"),
+        F.array(F.sum(weight * residual), F.sum(weight * residual * time)).alias("pull"),
+        curvature(weight == 1).alias("inner"),
+        curvature(weight < 1).alias("outer"),
+    ]
+
+
 def _damped_step(damping: Column) -> Column:
+    """The line after a Newton step, whose two equations are solved by Cramer's rule."""
     h0, h1, h2 = (F.col("inner")[power] + damping * F.col("outer")[power] for power in range(3))
     g0, g1 = F.col("pull")[0], F.col("pull")[1]
 

@@ -1,22 +1,69 @@
-"""Merge updates into rows, and find what differs between two states of a table."""
+"""Feeds of updates: which update counts, merging it into rows, and cutting a feed into batches."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.operators.series import greatest_row
-from thermotide.operators.skew import lookup_join
+from thermotide.checkpoints import materialise_observing
+from thermotide.datasets import Dataset
+from thermotide.functions.periods import year_bucket, year_of
+from thermotide.operators.joins import broadcast_if_small, lookup_bytes, lookup_join
+from thermotide.operators.selection import greatest_row
 
 # Of two updates to one key, the one that is greater in these columns wins, whenever it arrives.
 PRECEDENCE = ("published_at", "update_id")
 
 
+@dataclass(frozen=True)
+class Delta:
+    """Materialised rows that are about to enter a table, and how far they reach.
+
+    Attributes:
+        rows: The rows, each with the dataset's whole key.
+        buckets: The decade buckets that they fall into; none if there are no rows.
+        key_bytes: The measured size of their keys, which decides whether those are broadcast.
+    """
+
+    rows: DataFrame
+    dataset: Dataset
+    buckets: list[int]
+    key_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, dataset: Dataset) -> Delta:
+        rows, seen = materialise_observing(
+            rows,
+            buckets=F.collect_set(year_bucket(year_of(dataset))),
+            key_bytes=lookup_bytes(dataset.key),
+        )
+        return cls(rows, dataset, **seen)
+
+    @property
+    def is_empty(self) -> bool:
+        return not self.buckets
+
+    def touched(self, stored: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in this delta."""
+        return self._filter(stored, "left_semi")
+
+    def untouched(self, stored: DataFrame) -> DataFrame:
+        """The stored rows whose key doesn't occur in this delta."""
+        return self._filter(stored, "left_anti")
+
+    def _filter(self, stored: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(self.rows.select(*self.dataset.key), self.key_bytes)
+        return lookup_join(stored, keys, self.dataset.key, how)
+
+
 def has_key(keys: Sequence[str]) -> Column:
     """True for rows in which no key column is null."""
-    return F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    return reduce(and_, (F.col(key).isNotNull() for key in keys))
 
 
 def winning_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,28 +71,16 @@ def winning_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return greatest_row(updates.where(has_key(keys)), keys, PRECEDENCE)
 
 
-def merge_updates(
-    stored: DataFrame, winners: DataFrame, keys: Sequence[str], touched: DataFrame | None = None
-) -> DataFrame:
+def merge_updates(stored: DataFrame, winners: Delta) -> DataFrame:
     """``stored`` after each winner has replaced all rows of its key, unless one of them is newer.
 
     Both sides have the ``PRECEDENCE`` columns, null in rows that no update has touched yet. Merging
-    is commutative and idempotent, so late and replayed updates do no harm. ``touched`` may give the
-    winners' keys with a broadcast hint.
+    is commutative and idempotent, so late and replayed updates do no harm.
     """
-    if touched is None:
-        touched = winners.select(*keys)
     was_updated = F.col("update_id").isNotNull()
-    original = lookup_join(stored.where(~was_updated), touched, keys, "left_anti")
-    rivals = stored.where(was_updated).unionByName(winners)
-    return original.unionByName(greatest_row(rivals, keys, PRECEDENCE))
-
-
-def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows that occur more often on one side than on the other."""
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    balance = signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_balance"))
-    return balance.where(F.col("_balance") != 0).drop("_balance")
+    original = winners.untouched(stored.where(~was_updated))
+    rivals = stored.where(was_updated).unionByName(winners.rows)
+    return original.unionByName(greatest_row(rivals, winners.dataset.key, PRECEDENCE))
 
 
 def arrival_batches(
@@ -56,14 +91,20 @@ def arrival_batches(
     Yields each batch with its last instant, in microseconds since 1970. Pass that as ``since`` to
     resume. The instant itself is read again, as more updates may have arrived within it.
     """
+    if count < 1:
+        raise ValueError(f"A feed can't be cut into {count} batches.")
     received = F.col("received_at")
     if since is not None:
-        updates = updates.where(received >= F.timestamp_micros(F.lit(since)))
-    first, last = updates.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received))).first()
+        updates = updates.where(received >= _instant(since))
+    bounds = updates.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received)))
+    first, last = bounds.first()
     if first is None:
         return
     span = (last - first) // count + 1
     for start in range(first, last + 1, span):
         end = min(start + span - 1, last)
-        bounds = (F.timestamp_micros(F.lit(instant)) for instant in (start, end))
-        yield updates.where(received.between(*bounds)), end
+        yield updates.where(received.between(_instant(start), _instant(end))), end
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))

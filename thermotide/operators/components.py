@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.operators.skew import lookup_join
-from thermotide.session import materialise
+from thermotide.checkpoints import materialise
+from thermotide.operators.joins import lookup_join
 
 
 def least_connected(links: DataFrame) -> DataFrame:
-    """For two columns of linked nodes, each ``node`` with the least one of its component, ``root``.
+    """For two columns of linked nodes, each ``node`` with its component's least one, ``root``.
 
     The roots themselves have no row.
     """

@@ -13,6 +13,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.functions.periods import FIRST_YEAR, LAST_YEAR
+
+# The years that matrices over the calendar have a column for.
+YEARS = np.arange(FIRST_YEAR, LAST_YEAR + 1)
+
 
 def sum_over_batches(
     rows: DataFrame, term: Callable[[pd.DataFrame], np.ndarray], shape: tuple[int, ...]
@@ -42,13 +47,33 @@ def gram(vectors: DataFrame, column: str, width: int) -> np.ndarray:
 
 
 def leading_directions(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest eigenvalues and, as columns, their eigenvectors with the largest entry positive."""
+    """The greatest eigenvalues and, as columns, their eigenvectors, largest entry positive."""
     strengths, directions = np.linalg.eigh(symmetric)
     strengths, directions = strengths[::-1][:count], directions[:, ::-1][:, :count]
     largest = np.abs(directions).round(12).argmax(axis=0)
     return strengths, directions * np.sign(directions[largest, np.arange(len(strengths))])
 
 
+def conjugate_gradients(
+    product: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve ``product(x) = target`` for a positive definite matrix that is known by its products.
+
+    ``diagonal`` is roughly the matrix's own, and speeds up convergence.
+    """
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    error = residual @ direction
+    tolerated = error * 1e-28
+    while error > tolerated:
+        image = product(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        last_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / last_error * direction
+    return solution
+
+
 def on_grid(years: pd.Series, values: pd.Series, grid: np.ndarray) -> np.ndarray:
     """A batch of series as a matrix with a column for each year of ``grid``; NaN where absent."""
     rows = np.repeat(np.arange(len(years)), [len(each) for each in years])

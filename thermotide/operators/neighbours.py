@@ -1,38 +1,33 @@
 """Each entity's nearest others by cosine similarity, without comparing all with all.
 
-Vectors are filed under the nearest of about sqrt(n) centres and look for neighbours under their
-few nearest centres. How many centres that takes is not a fixed guess: it is measured against the
-exact answer for a sample. Similarities themselves are always exact.
+Every vector is filed as a candidate under its nearest centre, and sent as a query to its few
+nearest centres. Spark brings both together in tiles of bounded size, each of which keeps only the
+best matches of its queries. A true neighbour may be missed; the similarities themselves are exact.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from thermotide.functions.statistics import dot
-from thermotide.operators.skew import lookup_join
-from thermotide.session import local_rows, materialise_observing
+from thermotide.checkpoints import materialise, materialise_observing
+from thermotide.functions.linear_algebra import dot
+from thermotide.operators.centres import Centres, most_similar
+from thermotide.operators.joins import lookup_join
+from thermotide.operators.selection import first_rows, where_computed
+from thermotide.sources.in_memory import local_rows, no_rows
 
 log = logging.getLogger(__name__)
 
-# These bound all that is collected or broadcast.
-MAX_CENTRES = 16_384
-SAMPLES_PER_CENTRE = 8
-TRIAL_QUERIES = 400
-
-# A centre's work is cut into tiles of about this many candidates and queries.
+# A centre's work is cut into tiles of about this many candidates and this many queries.
 TILE_ROWS = 20_000
 
-# Similarities are computed this many at a time.
-_BLOCK_CELLS = 4_000_000
+RESULT_COLUMNS = "entity string, neighbour_rank bigint, neighbour string, similarity double"
 
 
 def nearest_neighbours(
@@ -40,89 +35,93 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each ``entity`` with a non-zero ``vector``, ``count`` others, or all if there are fewer.
 
-    Returns ``entity``, ``neighbour_rank``, ``neighbour`` and ``similarity``. About ``recall`` of
-    them are true nearest neighbours. ``vectors`` is read twice, so materialise it if it is costly.
+    Returns the ``RESULT_COLUMNS``. A share of about ``recall`` of the rows are true nearest
+    neighbours. Equally similar neighbours are ranked by name.
     """
-    vector = F.col("vector")
-    points = (
-        vectors.withColumn("length", F.sqrt(dot(vector, vector)))
-        .where(F.col("length") > 0)
-        .select("entity", F.transform(vector, lambda x: x / F.col("length")).alias("vector"))
-        .withColumn("point", F.md5(vector.cast("string")))
-    )
-    # Equal vectors search once, and only as many of them are candidates as can ever be needed.
-    wanted = count + 1
+    points = materialise(_unit_points(vectors))
+    # An entity is among its own best matches, so one more is needed.
+    matches = count + 1
+    # Of equal vectors only one searches, and only as many are candidates as can ever be needed.
     candidates, seen = materialise_observing(
-        _first_rows(points, "point", [F.col("entity")], wanted), size=F.count("*")
+        first_rows(points, "point", [F.col("entity")], matches), size=F.count("*")
     )
     if seen["size"] == 0:
-        schema = "entity string, neighbour_rank bigint, neighbour string, similarity double"
-        return local_rows(vectors.sparkSession, [], schema)
-    matches = _search(candidates, seen["size"], wanted, recall, tile_rows)
-    nearest = (
-        _first_rows(matches, "point", [F.desc("similarity"), F.col("neighbour")], wanted)
+        return no_rows(vectors.sparkSession, StructType.fromDDL(RESULT_COLUMNS))
+    found = _search(candidates, seen["size"], matches, recall, tile_rows)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity")))
+    best = (
+        first_rows(found, "point", [F.desc("similarity"), F.col("neighbour")], matches)
         .groupBy("point")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "similarity"))).alias("best"))
+        .agg(in_order.alias("matches"))
     )
-    others = F.slice(F.filter("best", lambda match: match["neighbour"] != F.col("entity")), 1, count)
+    others = F.filter("matches", lambda match: match["neighbour"] != F.col("entity"))
     return (
-        lookup_join(points.drop("vector"), nearest, ["point"])
-        .select("entity", F.posexplode(others).alias("position", "match"))
+        lookup_join(points.drop("vector"), best, ["point"])
+        .select("entity", F.posexplode(F.slice(others, 1, count)).alias("position", "match"))
         .withColumn("neighbour_rank", F.col("position").cast("long") + 1)
         .select("entity", "neighbour_rank", "match.neighbour", "match.similarity")
     )
 
 
-def _search(candidates: DataFrame, size: int, wanted: int, recall: float, tile_rows: int) -> DataFrame:
-    """The ``wanted`` best matches of each distinct point in each tile that it probes."""
-    centre_count = min(math.isqrt(size), MAX_CENTRES)
-    sample = _sample(candidates, centre_count * SAMPLES_PER_CENTRE, seed=0)
-    centres = _place_centres(sample, centre_count)
-    # No centre is empty, so this many probes always yield enough neighbours.
-    probes = min(len(centres), max(wanted, _probes_needed(candidates, centres, wanted, recall)))
+def _unit_points(vectors: DataFrame) -> DataFrame:
+    """The vectors scaled to length one, with a ``point`` that is the same for equal ones."""
+    vector, length = F.col("vector"), F.col("length")
+    measured = vectors.withColumn("length", F.sqrt(dot(vector, vector)))
+    return (
+        where_computed(measured, length > 0)
+        .select("entity", F.transform(vector, lambda entry: entry / length).alias("vector"))
+        .withColumn("point", F.md5(vector.cast("string")))
+    )
+
+
+def _search(
+    candidates: DataFrame, size: int, matches: int, recall: float, tile_rows: int
+) -> DataFrame:
+    """The best ``matches`` of each distinct point in each tile that it probes."""
+    centres = Centres.place(candidates, size)
+    probes = centres.probes_needed(candidates, matches, recall)
     log.info("%d vectors probe %d of %d centres", size, probes, len(centres))
 
-    def cuts(depth: int) -> list[int]:
-        sampled = np.bincount(_closest(sample, centres, depth).ravel(), minlength=len(centres))
-        return np.ceil(sampled / len(sample) * size / tile_rows).clip(1).astype(int).tolist()
+    def parts(depth: int) -> list[int]:
+        return np.ceil(centres.shares(depth) * size / tile_rows).clip(1).astype(int).tolist()
 
     tiling = local_rows(
         candidates.sparkSession,
-        list(zip(range(len(centres)), cuts(1), cuts(probes), strict=True)),
-        "centre bigint, candidate_cut bigint, query_cut bigint",
+        zip(range(len(centres)), parts(1), parts(probes), strict=True),
+        "centre bigint, candidate_parts bigint, query_parts bigint",
     )
 
-    def tiled(rows: DataFrame, depth: int, own_cut: str, other_cut: str, label: str) -> DataFrame:
-        def closest_centres(batch: pd.Series) -> pd.Series:
-            return pd.Series(list(_closest(np.stack(batch), centres, depth)))
-
+    def tiled(rows: DataFrame, depth: int, side: str, other_side: str) -> DataFrame:
+        """Put each row in one part of its own side, and copy it for every part of the other."""
+        own_part = F.pmod(F.xxhash64("entity"), F.col(f"{side}_parts"))
+        other_parts = F.sequence(F.lit(0), F.col(f"{other_side}_parts") - 1)
         return (
-            rows.withColumn("centres", F.pandas_udf(closest_centres, "array<bigint>")("vector"))
+            rows.withColumn("centres", centres.nearest(depth))
             .withColumn("centre", F.explode_outer("centres"))
             .join(F.broadcast(tiling), "centre")
-            .withColumn(own_cut, F.pmod(F.xxhash64("entity"), F.col(own_cut)))
-            .withColumn(other_cut, F.explode(F.sequence(F.lit(0), F.col(other_cut) - 1)))
-            .select(*tiling.columns, label, "vector")
+            .withColumn(f"{side}_part", own_part)
+            .withColumn(f"{other_side}_part", F.explode(other_parts))
         )
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        return _best_in_tile(tile, wanted)
+        return _best_in_tile(tile, matches)
 
-    queries = tiled(candidates.where("place = 1"), probes, "query_cut", "candidate_cut", "point")
+    tile = ["centre", "candidate_part", "query_part"]
+    filed = tiled(candidates, 1, "candidate", "query").select(*tile, "entity", "vector")
+    queries = tiled(candidates.where(F.col("place") == 1), probes, "query", "candidate")
     return (
-        tiled(candidates, 1, "candidate_cut", "query_cut", "entity")
-        .unionByName(queries, allowMissingColumns=True)
-        .groupBy(*tiling.columns)
+        filed.unionByName(queries.select(*tile, "point", "vector"), allowMissingColumns=True)
+        .groupBy(*tile)
         .applyInPandas(compare, "point string, neighbour string, similarity double")
     )
 
 
-def _best_in_tile(tile: pd.DataFrame, wanted: int) -> pd.DataFrame:
+def _best_in_tile(tile: pd.DataFrame, matches: int) -> pd.DataFrame:
     queries, filed = tile[tile["point"].notna()], tile[tile["point"].isna()].sort_values("entity")
     if queries.empty or filed.empty:
         return pd.DataFrame()
     asked, offered = np.stack(queries["vector"]), np.stack(filed["vector"])
-    best = _closest(asked, offered, wanted)
+    best = most_similar(asked, offered, matches)
     return pd.DataFrame(
         {
             "point": np.repeat(queries["point"].to_numpy(), best.shape[1]),
@@ -131,60 +130,3 @@ def _best_in_tile(tile: pd.DataFrame, wanted: int) -> pd.DataFrame:
             "similarity": (asked[:, None, :] * offered[best]).sum(axis=2).ravel(),
         }
     )
-
-
-def _probes_needed(candidates: DataFrame, centres: np.ndarray, wanted: int, recall: float) -> int:
-    """How many of its nearest centres a query must probe to meet this share of its true neighbours."""
-    trials = _sample(candidates.where("place = 1"), TRIAL_QUERIES, seed=1)
-    scan = partial(_trial_matches, trials=trials, centres=centres, wanted=wanted)
-    matches = candidates.select("vector").mapInPandas(scan, "trial int, similarity double, probes int")
-    # A trial's best match is itself.
-    exact = _first_rows(matches, "trial", [F.desc("similarity"), F.col("probes")], wanted)
-    needed = [row.probes for row in exact.where("place > 1").select("probes").collect()]
-    return math.ceil(np.quantile(needed or [1], recall))
-
-
-def _trial_matches(
-    batches: Iterator[pd.DataFrame], trials: np.ndarray, centres: np.ndarray, wanted: int
-) -> Iterator[pd.DataFrame]:
-    probes_to_reach = (-trials @ centres.T).argsort(axis=1).argsort(axis=1) + 1
-    for batch in batches:
-        offered = np.stack(batch["vector"])
-        best = _closest(trials, offered, wanted)
-        trial, found = np.repeat(np.arange(len(trials)), best.shape[1]), offered[best.ravel()]
-        yield pd.DataFrame(
-            {
-                "trial": trial,
-                "similarity": (trials[trial] * found).sum(axis=1),
-                "probes": probes_to_reach[trial, _closest(found, centres, 1)[:, 0]],
-            }
-        )
-
-
-def _place_centres(sample: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
-    """Spherical k-means on the sample, keeping the centres that end up with a vector."""
-    centres = sample[:count]
-    for _ in range(passes):
-        sums = centres * 1e-6
-        np.add.at(sums, _closest(sample, centres, 1)[:, 0], sample)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres[np.unique(_closest(sample, centres, 1))]
-
-
-def _closest(asked: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
-    """For each asked unit vector, the positions of the most similar offered ones, in no order."""
-    count, step = min(count, len(offered)), max(1, _BLOCK_CELLS // len(offered))
-    blocks = (asked[start : start + step] @ offered.T for start in range(0, len(asked), step))
-    return np.concatenate([block.argpartition(-count, axis=1)[:, -count:].copy() for block in blocks])
-
-
-def _sample(points: DataFrame, size: int, seed: int) -> np.ndarray:
-    """Some vectors, chosen by a hash of their names so that partitioning doesn't matter."""
-    chosen = points.orderBy(F.xxhash64("entity", F.lit(seed))).limit(size).select("vector")
-    return np.array([row.vector for row in chosen.collect()])
-
-
-def _first_rows(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
-    """Each key's first rows with their ``place``. Spark drops the others before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)

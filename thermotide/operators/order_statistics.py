@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.operators.skew import CROWDED_ROWS, by_group_size, lookup_join, value_positions
+from thermotide.operators.joins import lookup_join
+from thermotide.operators.skew import CROWDED_ROWS, by_group_size, value_positions
 
 
 def summarise_with_quantiles(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations_with_replacement, product
@@ -10,88 +11,110 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.session import materialise_observing
+from thermotide.checkpoints import materialise_observing
+from thermotide.functions.linear_algebra import inverse
 
 
 @dataclass(frozen=True)
 class PooledRegression:
     """Weighted least squares of ``target`` on a few features, with an intercept per entity.
 
-    Each entity's coefficients are drawn towards those that fit all entities together, so a short or
-    flat series still gets a sensible line. The fit needs only sums, and so takes one pre-aggregated
-    pass however many rows an entity has.
+    This is ridge regression, except that each entity's coefficients are drawn towards those that
+    fit all entities together, not towards zero. So a short or flat series still gets a sensible
+    line. The fit needs only sums: one pre-aggregated pass, however many rows an entity has.
 
     Attributes:
-        shrinkage: For each feature, how strongly: the sum of squared deviations of that feature at
-            which an entity's own evidence counts as much as the common coefficient. Positive.
+        target: The column to predict.
+        shrinkage: For each feature column, how strongly its coefficient is drawn: the sum of
+            squared deviations of that feature at which an entity's own evidence counts half.
     """
 
     target: str
     shrinkage: Mapping[str, float]
 
+    @property
+    def features(self) -> list[str]:
+        return list(self.shrinkage)
+
     def fit(self, rows: DataFrame, weight: Column | None = None) -> DataFrame:
-        """One row per entity, with the columns that the predictions below need."""
-        features, target = list(self.shrinkage), self.target
+        """The fitted model, one row per entity.
+
+        It has the entity's total ``weight``, the ``mean_<name>`` of the target and each feature,
+        the coefficients ``per_<feature>``, and the terms of :meth:`prediction_variance`.
+        """
         moments, totals = self._moments(rows, F.lit(1.0) if weight is None else weight)
-        common = np.linalg.lstsq(
-            [[totals[_spread(a, b)] + 1e-9 * (a == b) for b in features] for a in features],
-            [totals[_spread(a, target)] for a in features],
-        )[0]
-        pull = {
-            a: F.col(_spread(a, target)) + self.shrinkage[a] * float(coefficient)
-            for a, coefficient in zip(features, common, strict=True)
-        }
-        normal = [
-            [F.col(_spread(a, b)) + self.shrinkage[a] * (a == b) for b in features] for a in features
-        ]
-        determinant = _determinant(normal)
-        inverse = {
-            _inverse(a, b): _cofactor(normal, i, j) / determinant
-            for (i, a), (j, b) in combinations_with_replacement(enumerate(features), 2)
-        }
-        slopes = {f"per_{a}": sum(F.col(_inverse(a, b)) * pull[b] for b in features) for a in features}
-        signed = {target: F.lit(-1.0), **{a: F.col(f"per_{a}") for a in features}}
-        misfit = sum(signed[a] * signed[b] * F.col(_spread(a, b)) for a, b in product(signed, signed))
-        freedom = F.greatest(F.col("weight") - len(features) - 1, F.lit(1.0))
         return (
-            moments.withColumns(inverse)
-            .withColumns(slopes)
-            .withColumn("residual_variance", F.greatest(misfit, F.lit(0.0)) / freedom)
+            moments.withColumns(self._inverse_of_normal_matrix())
+            .withColumns(self._coefficients(self._common_coefficients(totals)))
+            .withColumn("residual_variance", self._residual_variance())
             .drop(*totals)
         )
 
     def prediction(self) -> Column:
         """The target, for rows that have the features and their entity's fitted columns."""
-        terms = (F.col(f"per_{name}") * _centred(name) for name in self.shrinkage)
+        terms = (F.col(f"per_{name}") * _centred(name) for name in self.features)
         return sum(terms, F.col(f"mean_{self.target}"))
 
     def prediction_variance(self) -> Column:
         """The variance of a new observation around :meth:`prediction`."""
-        pairs = product(self.shrinkage, repeat=2)
+        pairs = product(self.features, repeat=2)
         leverage = sum(F.col(_inverse(a, b)) * _centred(a) * _centred(b) for a, b in pairs)
         return F.col("residual_variance") * (1 + 1 / F.col("weight") + leverage)
 
     def _moments(self, rows: DataFrame, weight: Column) -> tuple[DataFrame, dict[str, float]]:
         """Each entity's means and centred sums of products, and the totals of the latter."""
-        names = [*self.shrinkage, self.target]
-        weights = F.col("_weight")
-        total = F.sum(weights)
-        sums = {name: F.sum(weights * F.col(name)) for name in names}
+        names, row_weight = [*self.features, self.target], F.col("_weight")
+        total = F.sum(row_weight)
+        sums = {name: F.sum(row_weight * F.col(name)) for name in names}
         spreads = {
-            _spread(a, b): F.sum(weights * F.col(a) * F.col(b)) - sums[a] * sums[b] / total
+            _spread(a, b): F.sum(row_weight * F.col(a) * F.col(b)) - sums[a] * sums[b] / total
             for a, b in combinations_with_replacement(names, 2)
         }
-        columns = {"weight": total, **{f"mean_{name}": sums[name] / total for name in names}, **spreads}
         moments = (
             rows.withColumn("_weight", weight)
-            .where(weights > 0)
+            .where(row_weight > 0)
             .groupBy("entity")
-            .agg(*(column.alias(name) for name, column in columns.items()))
+            .agg(
+                total.alias("weight"),
+                *((sums[name] / total).alias(f"mean_{name}") for name in names),
+                *(spread.alias(name) for name, spread in spreads.items()),
+            )
         )
         # An entity whose sums overflow must not spoil the common coefficients.
-        is_sound = F.col(_spread(self.target, self.target)) < float("inf")
-        totals = {name: F.coalesce(F.sum(F.when(is_sound, F.col(name))), F.lit(0.0)) for name in spreads}
-        return materialise_observing(moments, **totals)
+        is_sound = F.abs(_spread(self.target, self.target)) < math.inf
+        totals = {name: F.sum(F.when(is_sound, F.col(name))) for name in spreads}
+        moments, seen = materialise_observing(moments, **totals)
+        return moments, {name: seen[name] or 0.0 for name in spreads}
+
+    def _common_coefficients(self, totals: Mapping[str, float]) -> dict[str, float]:
+        normal = [[totals[_spread(a, b)] for b in self.features] for a in self.features]
+        pull = [totals[_spread(a, self.target)] for a in self.features]
+        return dict(zip(self.features, np.linalg.lstsq(normal, pull)[0].tolist(), strict=True))
+
+    def _inverse_of_normal_matrix(self) -> dict[str, Column]:
+        def entry(a: str, b: str) -> Column:
+            return F.col(_spread(a, b)) + (self.shrinkage[a] if a == b else 0)
+
+        inverted = inverse([[entry(a, b) for b in self.features] for a in self.features])
+        places = combinations_with_replacement(enumerate(self.features), 2)
+        return {_inverse(a, b): inverted[row][column] for (row, a), (column, b) in places}
+
+    def _coefficients(self, common: Mapping[str, float]) -> dict[str, Column]:
+        pull = {
+            name: F.col(_spread(name, self.target)) + self.shrinkage[name] * common[name]
+            for name in self.features
+        }
+        return {
+            f"per_{a}": sum(F.col(_inverse(a, b)) * pull[b] for b in self.features)
+            for a in self.features
+        }
+
+    def _residual_variance(self) -> Column:
+        factors = {self.target: F.lit(-1.0), **{a: F.col(f"per_{a}") for a in self.features}}
+        pairs = product(factors, repeat=2)
+        squared_error = sum(factors[a] * factors[b] * F.col(_spread(a, b)) for a, b in pairs)
+        freedom = F.col("weight") - len(self.features) - 1
+        return F.greatest(squared_error, F.lit(0.0)) / F.greatest(freedom, F.lit(1.0))
 
 
 def _spread(a: str, b: str) -> str:
@@ -104,14 +127,3 @@ def _inverse(a: str, b: str) -> str:
 
 def _centred(name: str) -> Column:
     return F.col(name) - F.col(f"mean_{name}")
-
-
-def _determinant(matrix: list[list[Column]]) -> Column:
-    if not matrix:
-        return F.lit(1.0)
-    return sum(entry * _cofactor(matrix, 0, column) for column, entry in enumerate(matrix[0]))
-
-
-def _cofactor(matrix: list[list[Column]], row: int, column: int) -> Column:
-    minor = [line[:column] + line[column + 1 :] for number, line in enumerate(matrix) if number != row]
-    return -_determinant(minor) if (row + column) % 2 else _determinant(minor)

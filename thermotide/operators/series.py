@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.periods import calendar_year
 from thermotide.functions.statistics import middle
-from thermotide.operators.skew import CROWDED_ROWS, by_group_size, look_back_in_slices, lookup_join
+from thermotide.operators.joins import lookup_join
+from thermotide.operators.selection import greatest_row
+from thermotide.operators.skew import CROWDED_ROWS, by_group_size, look_back_in_slices
+
+GRAINS = ("month", "quarter", "year")
+
+# Two cuts of a series whose squared deviations differ by no more than this are equally good.
+SPLIT_TOLERANCE = 1e-9
 
 
 def by_year(*keys: str) -> WindowSpec:
@@ -17,6 +24,11 @@ def by_year(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("year")
 
 
+def by_day(*keys: str) -> WindowSpec:
+    """A window over series that have one row per day, and so are bounded by the calendar."""
+    return Window.partitionBy(*keys).orderBy("day")
+
+
 def change(value: str, series: WindowSpec) -> Column:
     """The value minus that of the previous row, however distant; null for the first."""
     return F.col(value) - F.lag(value).over(series)
@@ -37,7 +49,8 @@ def trailing_mean(
 ) -> DataFrame:
     """Add :func:`recent_mean` as ``trailing_mean`` to series whose times may repeat without limit.
 
-    Rows of one time are taken in ascending order of value, so input order never matters.
+    Rows of one time are taken in ascending order of value, so input order never matters. A series
+    with more than ``crowded_rows`` rows is spread over many tasks.
     """
     order = [time, value]
 
@@ -53,34 +66,31 @@ def trailing_mean(
     return by_group_size(rows, keys, whole, in_slices, crowded_rows)
 
 
-def with_local_median(rows: DataFrame, value: str, series: WindowSpec, neighbours: int) -> DataFrame:
-    """Add the ``local_median`` of each value and its neighbours on both sides, and its ``support``."""
-    around = F.collect_list(value).over(series.rowsBetween(-neighbours, neighbours))
-    return (
-        rows.withColumn("_around", F.sort_array(around))
-        .withColumns({"local_median": middle(F.col("_around")), "support": F.size("_around")})
-        .drop("_around")
-    )
-
-
-def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The one whole row of each group that is greatest by ``order``; nulls count as least.
+def with_local_median(
+    rows: DataFrame, value: str, series: WindowSpec, neighbours: int
+) -> DataFrame:
+    """Add the ``local_median`` of each value and its neighbours on both sides.
 
-    The remaining columns break ties, so the choice is repeatable. Every task reduces its own rows
-    to one per group before the shuffle.
+    ``support`` says how many values that is; fewer near the ends. ``value`` must not be null.
     """
-    compared = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    chosen = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(*rows.columns)
+    nearby = [F.lag(value, back).over(series) for back in range(-neighbours, neighbours + 1)]
+    support = F.count("*").over(series.rowsBetween(-neighbours, neighbours))
+    # In descending order, the nulls from beyond the ends of the series come last.
+    return (
+        rows.withColumns({"_nearby": F.sort_array(F.array(*nearby), asc=False), "support": support})
+        .withColumn("local_median", middle(F.col("_nearby"), F.col("support")))
+        .drop("_nearby")
+    )
 
 
 def year_end_value(
     rows: DataFrame, keys: Sequence[str], sources: Sequence[Column], name: str
 ) -> DataFrame:
-    """Per series and calendar year, the value of its latest ``day``, from the first source with one.
+    """Per series and calendar year, the value on its latest ``day``, as ``name``.
 
-    Of several rows on that day the greatest value counts. The day is chosen before its values are
-    looked at: a year that ends on an empty row is dropped, even if earlier days have values.
+    The value comes from the first of ``sources`` that has one on that day; of several rows the
+    greatest counts. The day is chosen before its values are looked at: a year that ends on an
+    empty row is dropped, even if earlier days have values.
     """
     named = {f"_source_{number}": source for number, source in enumerate(sources)}
     dated = (
@@ -102,17 +112,16 @@ def last_per_period(rows: DataFrame, keys: Sequence[str], tie_breaks: Sequence[s
     to months. A month then stands for its quarter or year if the next one lies outside of it.
     """
     dated = rows.where(F.col("day").isNotNull()).withColumn("_month", F.trunc("day", "month"))
-    months = greatest_row(dated, [*keys, "_month"], ["day", *tie_breaks]).withColumn(
-        "_next", F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
-    )
-    grain = F.explode(F.array(*map(F.lit, ("month", "quarter", "year"))))
-    start, next_start = (
-        F.call_function("trunc", F.col(day), F.col("grain")) for day in ("day", "_next")
-    )
+    months = greatest_row(dated, [*keys, "_month"], ["day", *tie_breaks])
+
+    def period_start(day: str) -> Column:
+        return F.call_function("trunc", F.col(day), F.col("grain"))
+
     return (
-        months.withColumn("grain", grain)
-        .where(~start.eqNullSafe(next_start))
-        .select("grain", start.alias("period_start"), *rows.columns)
+        months.withColumn("_next_day", F.lead("day").over(by_day(*keys)))
+        .withColumn("grain", F.explode(F.lit(list(GRAINS))))
+        .where(~period_start("day").eqNullSafe(period_start("_next_day")))
+        .select("grain", period_start("day").alias("period_start"), *rows.columns)
     )
 
 
@@ -122,23 +131,21 @@ def as_of_year(
     """Give each row the latest row of ``annual`` whose ``year`` is not after its own.
 
     ``annual`` has one row per series and year; ``carried`` maps its columns to their new names.
-    The search runs on the distinct years alone, and the rows then join it by equality.
+    The search runs on the distinct years alone, and the rows then join its answers by equality.
     """
     slot = [*keys, "year"]
-    found = F.struct(*(F.col(old).alias(new) for old, new in carried.items()))
-    timeline = (
-        rows.select(*slot)
-        .distinct()
-        .unionByName(annual.select(*slot, found.alias("_found")), allowMissingColumns=True)
-    )
-    is_request = F.col("_found").isNull()
+    offered = F.struct(*(F.col(old).alias(new) for old, new in carried.items()))
+    requests = rows.select(*slot).distinct()
+    offers = annual.select(*slot, offered.alias("_offer"))
+    is_request = F.col("_offer").isNull()
     so_far = Window.partitionBy(*keys).orderBy("year", is_request)
-    latest = (
-        timeline.withColumn("_latest", F.last("_found", ignorenulls=True).over(so_far))
+    answers = (
+        requests.unionByName(offers, allowMissingColumns=True)
+        .withColumn("_latest", F.last("_offer", ignorenulls=True).over(so_far))
         .where(is_request)
         .select(*slot, "_latest.*")
     )
-    return lookup_join(rows, latest, slot, "left")
+    return lookup_join(rows, answers, slot, "left")
 
 
 def best_split(annual: DataFrame, keys: Sequence[str], value: str, min_part: int) -> DataFrame:
@@ -146,26 +153,25 @@ def best_split(annual: DataFrame, keys: Sequence[str], value: str, min_part: int
 
     Returns ``year_count``, the later part's first year as ``break_year``, and its mean minus the
     earlier part's as ``shift``. The earliest of equally good cuts wins. Series that are too short
-    for two parts give no row.
+    for two parts of ``min_part`` years give no row.
     """
     whole, series = Window.partitionBy(*keys), by_year(*keys)
-    before, size = F.col("_before"), F.col("year_count")
-    # The deviations of both parts cancel, so the sum of the earlier ones decides everything.
-    shift = -F.col("_sum_before") * size / (before * (size - before))
-    is_best = F.col("explained") >= F.max("explained").over(whole) - 1e-9
+    years, years_before = F.col("year_count"), F.col("_years_before")
+    # The deviations of both parts cancel, so one running sum of them rates every cut.
+    shift = -F.col("_sum_before") * years / (years_before * (years - years_before))
     cuts = (
         annual.withColumn("_deviation", F.col(value) - F.avg(value).over(whole))
         .withColumns(
             {
                 "year_count": F.count("*").over(whole),
-                "_before": F.row_number().over(series) - 1,
+                "_years_before": F.row_number().over(series) - 1,
                 "_sum_before": F.sum("_deviation").over(series) - F.col("_deviation"),
             }
         )
-        .where(before.between(min_part, size - min_part))
-        .withColumns({"shift": shift, "explained": -shift * F.col("_sum_before")})
-        .withColumn("_is_best", is_best)
-        .where("_is_best")
+        .where(years_before.between(min_part, years - min_part))
+        .withColumns({"shift": shift, "_gain": -shift * F.col("_sum_before")})
+        .withColumn("_best_gain", F.max("_gain").over(whole))
+        .where(F.col("_gain") >= F.col("_best_gain") - SPLIT_TOLERANCE)
     )
-    cut = F.struct(F.col("year").alias("break_year"), "year_count", "shift")
-    return cuts.groupBy(*keys).agg(F.min(cut).alias("_cut")).select(*keys, "_cut.*")
+    earliest = F.min(F.struct(F.col("year").alias("break_year"), "year_count", "shift"))
+    return cuts.groupBy(*keys).agg(earliest.alias("_cut")).select(*keys, "_cut.*")

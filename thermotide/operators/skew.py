@@ -1,64 +1,33 @@
-"""Tools for keys that hold a large share of all rows.
+"""Ordered work on groups that are too large for one task.
 
 Most jobs need none of this: they aggregate to one row per entity and year or day before they
 shuffle, and the calendar bounds what is left. These tools serve the steps that must keep every row.
+They cut a crowded group into slices that follow one another in order, work on each slice alone,
+and let only the slices' edges or totals meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from thermotide.session import materialise, materialise_observing
+from thermotide.checkpoints import materialise
+from thermotide.operators.joins import lookup_join
 
 # A group with more rows than this is never given to one task. It is a little more than a daily
 # series can have over the 250 years that the marts are laid out for.
 CROWDED_ROWS = 100_000
 
-# The most that is broadcast on purpose. Anything larger is joined by shuffle.
-BROADCAST_BYTES = 64 * 1024**2
+# Up to this many crowded groups are told from the others. Beyond it, all are treated as crowded.
+LISTED_GROUPS = 1000
 
 SLICE = "_slice"
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that may have a hot key to a lookup with one row per key. Null keys match.
-
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle and nothing downstream relies on the join's partitioning. A lookup that was just grouped
-    by the same keys has no shuffle of its own, so a plain join would not be split. Null-safe
-    equality partitions by other expressions than a grouping does, which meets both conditions.
-    """
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys))
-    return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-
-
-def key_bytes(keys: Sequence[str]) -> Column:
-    """An aggregate for the room that these columns take in a join's hash table."""
-    text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
-    return F.coalesce(F.sum(F.octet_length(text) + 32 * len(keys)), F.lit(0))
-
-
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Spare the other side of a join its shuffle if ``rows`` was measured to be small."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
-
-
-def measured_lookup(rows: DataFrame) -> DataFrame:
-    """Materialise the smaller side of a join, and broadcast it if it turns out to be small."""
-    rows, seen = materialise_observing(rows, size=key_bytes(rows.columns))
-    return broadcast_if_small(rows, seen["size"])
-
-
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -66,19 +35,21 @@ def by_group_size(
     crowded: Step,
     crowded_rows: int = CROWDED_ROWS,
 ) -> DataFrame:
-    """Apply ``ordinary`` to groups that fit one task and ``crowded`` to the others.
+    """Apply the cheap step ``ordinary`` to groups that fit one task, and ``crowded`` to the others.
 
-    Both steps must give the same columns. Telling the groups apart takes one pre-aggregated pass
-    over the key columns, which runs at once. If none is crowded, the plan is that of ``ordinary``.
+    Both steps must give the same result for a group. Telling the groups apart takes one
+    pre-aggregated pass over the key columns, which runs at once. If none is crowded, the plan is
+    just that of ``ordinary``.
     """
-    census = rows.groupBy(*keys).count().where(F.col("count") > crowded_rows).select(*keys)
-    hot, seen = materialise_observing(census, size=key_bytes(keys))
-    if seen["size"] == 0:
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("group")).count()
+    found = sizes.where(F.col("count") > crowded_rows).take(LISTED_GROUPS + 1)
+    if not found:
         return ordinary(rows)
-    hot = broadcast_if_small(hot, seen["size"])
-    return ordinary(lookup_join(rows, hot, keys, "left_anti")).unionByName(
-        crowded(lookup_join(rows, hot, keys, "left_semi"))
-    )
+    if len(found) > LISTED_GROUPS:
+        return crowded(rows)
+    is_crowded = group.isin([row.group for row in found])
+    return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
 def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -103,32 +74,33 @@ def look_back_in_slices(
     name: str,
     compute: Callable[[WindowSpec], Column],
 ) -> DataFrame:
-    """Add a window function that looks at most ``reach`` rows back, for groups of any size.
+    """Add, as ``name``, a window function that looks at most ``reach`` rows back in its group.
 
-    Only the first rows of a slice reach into other slices, and only to their last rows. Those few
-    edge rows meet in a second window, in which all other rows stay apart by slice.
+    Within a slice the function is right for all but the first ``reach`` rows, and those can only
+    depend on the last ``reach`` rows of earlier slices. So it is computed a second time over just
+    the first and last rows of all slices. The rows between them stay apart, slice by slice.
     """
-    own = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    own_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     placed = ordered_slices(rows, [*keys, *order]).withColumns(
         {
-            "_position": F.row_number().over(own),
-            "_closes": F.lead(SLICE, reach).over(own).isNull(),
-            "_own": compute(own),
+            "_position": F.row_number().over(own_slice),
+            "_is_near_end": F.lead(SLICE, reach).over(own_slice).isNull(),
+            "_within_slice": compute(own_slice),
         }
     )
-    opens = F.col("_position") <= reach
-    inner_slice = F.when(~opens & ~F.col("_closes"), F.col(SLICE))
-    edges = Window.partitionBy(*keys, inner_slice).orderBy(SLICE, "_position")
-    return placed.select(
-        *rows.columns, F.when(opens, compute(edges)).otherwise(F.col("_own")).alias(name)
-    )
+    is_near_start = F.col("_position") <= reach
+    is_inner = ~is_near_start & ~F.col("_is_near_end")
+    edges = Window.partitionBy(*keys, F.when(is_inner, F.col(SLICE))).orderBy(SLICE, "_position")
+    value = F.when(is_near_start, compute(edges)).otherwise(F.col("_within_slice"))
+    return placed.select(*rows.columns, value.alias(name))
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Where each distinct value stands in its group, in ascending order, for groups of any size.
 
     Returns the keys, the value, its ``ties`` (rows that have it), ``rows_below`` (rows with a
-    lesser one) and ``group_rows``. Each slice counts for itself; only slice totals meet in one task.
+    lesser one) and ``group_rows``. Each slice counts for itself and adds the totals of those
+    before it.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
     sliced = materialise(ordered_slices(counts, [*keys, value]))

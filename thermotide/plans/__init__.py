@@ -1 +1 @@
-"""The batch jobs that load the lake, staging and the marts, and the views on the marts."""
+"""The batch jobs: full and incremental loads, the marts and the dashboard's tables."""

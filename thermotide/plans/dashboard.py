@@ -25,7 +25,8 @@ from thermotide.functions.periods import (
     buckets_between,
     year_bucket,
 )
-from thermotide.operators.skew import lookup_join
+from thermotide.operators.joins import lookup_join
+from thermotide.operators.stack import stack_datasets
 from thermotide.sources.stores import Warehouse
 
 # First and last year, both included; None for all years.
@@ -45,7 +46,14 @@ def read_mart(
     rows = warehouse.mart(dataset).read(buckets_between(*years) if years else None)
     if years:
         rows = rows.where(F.col("year").between(*years))
-    return rows if entities is None else rows.where(F.col("entity").isin(*entities))
+    return rows if entities is None else rows.where(F.col("entity").isin(list(entities)))
+
+
+def read_marts(
+    warehouse: Warehouse, years: Years = None, entities: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of :func:`read_mart` for both datasets, one under the other."""
+    return stack_datasets(lambda dataset: read_mart(warehouse, dataset, years, entities))
 
 
 def global_temperature(warehouse: Warehouse, years: Years = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
+from thermotide.checkpoints import materialise
 from thermotide.datasets import (
     ANOMALY,
     ENTITY,
@@ -18,16 +19,14 @@ from thermotide.datasets import (
     described,
 )
 from thermotide.functions.measures import present
-from thermotide.operators.changes import arrival_batches, merge_updates, winning_updates
+from thermotide.operators.changes import Delta, arrival_batches, has_key
 from thermotide.operators.skew import (
     CROWDED_ROWS,
     by_group_size,
     look_back_in_slices,
-    lookup_join,
     value_positions,
 )
-from thermotide.plans.incremental import DEFAULT_BATCHES, FEED, Delta
-from thermotide.session import materialise
+from thermotide.plans.incremental import DEFAULT_BATCHES, FEED_POSITION
 from thermotide.sources.stores import Warehouse
 from thermotide.sources.tables import Table
 
@@ -52,58 +51,66 @@ def history_table(warehouse: Warehouse) -> Table:
     return warehouse.annual_table("temperature_history", HISTORY_SCHEMA)
 
 
-def versions(publications: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """Periods of validity from rows that are unique by entity, year and ``published_at``.
+def record_revisions(warehouse: Warehouse, feed: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
+    """Add what has arrived since the last run to the :func:`history_table`, batch by batch.
 
-    A publication opens a version if it is the first or changes the value. Null is a value.
+    Each batch is appended to a log, and the versions of the keys that it touches are derived from
+    the log anew. The history alone would not do: a late update that falls between two equal values
+    makes the second one open a version after all.
     """
+    logged = warehouse.annual_table("temperature_publications", LOG_SCHEMA).prepare()
+    history = history_table(warehouse).prepare()
+    for updates, until in arrival_batches(feed, batches, history.progress(FEED_POSITION)):
+        keyed = updates.where(has_key(KEY))
+        keys = Delta.of(keyed.select(*KEY).distinct(), TEMPERATURE)
+        if keys.is_empty:
+            continue
+        logged.append(keyed)
+        derived = versions(keys.touched(logged.read(keys.buckets)))
+        kept = keys.untouched(history.read(keys.buckets))
+        history.replace_partitions(kept.unionByName(derived), keys.buckets, {FEED_POSITION: until})
 
-    def opens(series: WindowSpec) -> Column:
-        is_first = F.lag("update_id").over(series).isNull()
-        return is_first | ~F.col(ANOMALY).eqNullSafe(F.lag(ANOMALY).over(series))
-
-    def shaped(openings: DataFrame, version: Column, valid_to: Column) -> DataFrame:
-        columns = {"version": version, "valid_from": F.col("published_at"), "valid_to": valid_to}
-        return openings.withColumns(columns).to(HISTORY_SCHEMA)
-
-    def whole(rows: DataFrame) -> DataFrame:
-        series = Window.partitionBy(*KEY).orderBy("published_at")
-        openings = rows.withColumn("_opens", opens(series)).where("_opens")
-        return shaped(openings, F.row_number().over(series), F.lead("published_at").over(series))
-
-    def in_slices(rows: DataFrame) -> DataFrame:
-        marked = look_back_in_slices(rows, KEY, ["published_at"], 1, "_opens", opens)
-        openings = materialise(marked.where("_opens"))
-        backwards = openings.withColumn("_age", -F.unix_micros("published_at"))
-        ended = look_back_in_slices(backwards, KEY, ["_age"], 1, "_end", F.lag("published_at").over)
-        numbered = ended.join(value_positions(openings, KEY, "published_at"), PUBLICATION)
-        return shaped(numbered, F.col("rows_below") + 1, F.col("_end"))
-
-    return by_group_size(publications, KEY, whole, in_slices, crowded_rows)
 
+def versions(updates: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The periods of validity that follow from updates with a whole key. Replays count once.
 
-def record_revisions(warehouse: Warehouse, feed: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
-    """Add what has arrived since the last run to the history table.
-
-    All publications are logged, also those that changed nothing: a late update that falls between
-    two equal values makes the second one open a version after all.
+    Of updates that were published at the same instant, the one with the greatest id counts. It
+    opens a version if it is its key's first or changes the value. Null is a value.
     """
-    publications = warehouse.annual_table("temperature_publications", LOG_SCHEMA).prepare()
-    history = history_table(warehouse).prepare()
-    for updates, until in arrival_batches(feed, batches, history.progress(FEED)):
-        shaped = updates.withColumn(ANOMALY, present(ANOMALY)).to(LOG_SCHEMA)
-        delta = Delta.of(winning_updates(shaped, PUBLICATION), TEMPERATURE)
-        if not delta.buckets:
-            continue
-        logged = merge_updates(publications.read(delta.buckets), delta.rows, PUBLICATION)
-        publications.replace_partitions(logged, delta.buckets)
-        touched = delta.touched(*KEY)
-        rebuilt = versions(lookup_join(publications.read(delta.buckets), touched, KEY, "left_semi"))
-        kept = lookup_join(history.read(delta.buckets), touched, KEY, "left_anti")
-        history.replace_partitions(kept.unionByName(rebuilt), delta.buckets, {FEED: until})
+    publications = updates.groupBy(*PUBLICATION).agg(
+        F.max("update_id").alias("update_id"),
+        F.max_by(present(ANOMALY), "update_id").alias(ANOMALY),
+    )
+    return by_group_size(publications, KEY, _versions_by_window, _versions_in_slices, crowded_rows)
 
 
 def as_published_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The anomalies that were current at ``moment``, in a shape that the mart's rule accepts."""
     not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
     return history.where((F.col("valid_from") <= moment) & not_ended).select(*KEY, ANOMALY)
+
+
+def _versions_by_window(publications: DataFrame) -> DataFrame:
+    series = Window.partitionBy(*KEY).orderBy("published_at")
+    openings = publications.withColumn("opens", _opens_version(series)).where("opens")
+    return _as_history(openings, F.row_number().over(series), F.lead("published_at").over(series))
+
+
+def _versions_in_slices(publications: DataFrame) -> DataFrame:
+    marked = look_back_in_slices(publications, KEY, ["published_at"], 1, "opens", _opens_version)
+    openings = materialise(marked.where("opens"))
+    # From the newest to the oldest, the row before a version is the one that ends it.
+    backwards = openings.withColumn("age", -F.unix_micros("published_at"))
+    ended = look_back_in_slices(backwards, KEY, ["age"], 1, "end", F.lag("published_at").over)
+    numbered = ended.join(value_positions(openings, KEY, "published_at"), PUBLICATION)
+    return _as_history(numbered, F.col("rows_below") + 1, F.col("end"))
+
+
+def _opens_version(series: WindowSpec) -> Column:
+    is_first = F.lag("update_id").over(series).isNull()
+    return is_first | ~F.col(ANOMALY).eqNullSafe(F.lag(ANOMALY).over(series))
+
+
+def _as_history(openings: DataFrame, version: Column, valid_to: Column) -> DataFrame:
+    columns = {"version": version, "valid_from": F.col("published_at"), "valid_to": valid_to}
+    return openings.withColumns(columns).to(HISTORY_SCHEMA)

@@ -1,230 +1,130 @@
-"""Keep staging and the marts current without a full refresh.
+"""Keep staging and the marts current without a full refresh: from a feed, or by new years.
 
-Only decades that a change reaches are rewritten, and only entities that it touches are recomputed.
-Every step gives the same tables when it is repeated, so a stopped job is simply started again.
+Every step gives the same tables when it is repeated, and a table records how far it has come in
+the same change that brings the rows. So a stopped job is simply started again.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.datasets import BLEND, MISSING_LABEL, SEA_LEVEL, Dataset
-from thermotide.functions.measures import LEVEL_SOURCES, present
-from thermotide.functions.periods import (
-    CATCH_ALL_BUCKET,
-    DECADE_BUCKETS,
-    calendar_year,
-    year_bucket,
-    year_of,
-)
+from thermotide.datasets import MISSING_LABEL, Dataset
+from thermotide.functions.periods import year_of
 from thermotide.operators.changes import (
     PRECEDENCE,
+    Delta,
     arrival_batches,
-    differing_rows,
     has_key,
     merge_updates,
     winning_updates,
 )
 from thermotide.operators.conform import normalise
-from thermotide.operators.series import greatest_row
-from thermotide.operators.skew import broadcast_if_small, key_bytes, lookup_join
-from thermotide.plans.marts import facts, sea_level_facts
-from thermotide.session import materialise, materialise_observing, side_by_side
+from thermotide.operators.joins import lookup_join
+from thermotide.operators.selection import where_computed
+from thermotide.parallel import map_in_parallel
+from thermotide.plans.repair import Reach, repair_mart
+from thermotide.sources.extracts import Extract, read_extract
 from thermotide.sources.stores import Warehouse
-from thermotide.sources.tables import Table
+from thermotide.sources.tables import Progress, Table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_BATCHES = 3
 
 # The name under which tables record the last arrival that the batch jobs have applied to them.
-FEED = "feed_received_at"
-
-Progress = Mapping[str, int] | None
-
-
-@dataclass(frozen=True)
-class Delta:
-    """Materialised rows that are about to enter a table, and how far they reach.
-
-    Attributes:
-        buckets: The decade buckets that they fall into.
-        first_year: Their earliest year; None if there are no rows.
-        size: The measured size of their keys, in bytes.
-    """
-
-    rows: DataFrame
-    buckets: list[int]
-    first_year: int | None
-    size: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, dataset: Dataset) -> Delta:
-        year = year_of(dataset)
-        rows, seen = materialise_observing(
-            rows,
-            buckets=F.collect_set(year_bucket(year)),
-            first_year=F.min(year),
-            size=key_bytes(dataset.key),
-        )
-        return cls(rows, **seen)
-
-    def touched(self, *keys: str) -> DataFrame:
-        """The distinct values of some of the key columns, ready to be joined to a large table."""
-        return broadcast_if_small(self.rows.select(*keys).distinct(), self.size)
-
-
-def winners_of(updates: DataFrame, dataset: Dataset) -> Delta:
-    """The updates of a batch that count, in the shape of the updatable staging table."""
-    shaped = updates.fillna({"code": MISSING_LABEL}).select(*dataset.columns, *PRECEDENCE)
-    return Delta.of(winning_updates(shaped, dataset.key), dataset)
+FEED_POSITION = "feed_received_at"
 
 
-def upsert_staging(
-    warehouse: Warehouse, dataset: Dataset, winners: Delta, progress: Progress = None
+def merge_feed(
+    warehouse: Warehouse, dataset: Dataset, feed: DataFrame, batches: int = DEFAULT_BATCHES
 ) -> None:
-    """Merge winning updates into the decades of staging that they fall into."""
-    staging = warehouse.updatable_staging(dataset).prepare()
-    if winners.buckets:
-        stored = staging.read(winners.buckets)
-        touched = broadcast_if_small(winners.rows.select(*dataset.key), winners.size)
-        merged = merge_updates(stored, winners.rows, dataset.key, touched)
-        staging.replace_partitions(merged, winners.buckets, progress)
-
+    """Merge what has arrived since the last run into staging alone, in order of arrival."""
+    set_aside_keyless(warehouse, dataset, feed)
+    since = warehouse.staging(dataset).progress(FEED_POSITION)
+    for updates, until in arrival_batches(feed, batches, since):
+        upsert_staging(warehouse, dataset, updates, {FEED_POSITION: until})
 
-def repair_mart(
-    mart: Table, dataset: Dataset, staged: DataFrame, delta: Delta, progress: Progress = None
-) -> list[int]:
-    """Bring a mart in line with ``staged``, which differs from its source only by ``delta``.
 
-    A change also alters the means and differences after it, across gaps of any length. So the
-    touched entities are recomputed, and compared with the mart from the first touched decade on.
-    Returns the buckets that differed and were rewritten.
-    """
-    if not delta.buckets:
-        return []
-    entities, bucket = delta.touched("entity"), mart.layout.value
-    reach = [CATCH_ALL_BUCKET, *(start for start in DECADE_BUCKETS if start + 9 >= delta.first_year)]
-    recomputed = facts(lookup_join(staged, entities, ["entity"], "left_semi"), dataset)
-    fresh = materialise(recomputed.where(bucket.isin(reach)))
-    stale = lookup_join(mart.read(reach), entities, ["entity"], "left_semi")
-    (changed,) = differing_rows(stale, fresh).agg(F.sort_array(F.collect_set(bucket))).first()
-    if changed:
-        others = lookup_join(mart.read(changed), entities, ["entity"], "left_anti")
-        rows = others.unionByName(fresh.where(bucket.isin(changed)))
-        mart.replace_partitions(rows, changed, progress)
-    elif progress:
-        mart.record(progress)
-    log.info("%s: rewrote buckets %s", mart.name, changed)
-    return changed
+def apply_feed(
+    warehouse: Warehouse, dataset: Dataset, feed: DataFrame, batches: int = DEFAULT_BATCHES
+) -> None:
+    """Apply what has arrived since the last run to staging and the mart, in order of arrival."""
+    set_aside_keyless(warehouse, dataset, feed)
+    since = warehouse.mart(dataset).progress(FEED_POSITION)
+    for updates, until in arrival_batches(feed, batches, since):
+        apply_updates(warehouse, dataset, updates, {FEED_POSITION: until})
 
 
 def apply_updates(
     warehouse: Warehouse, dataset: Dataset, updates: DataFrame, progress: Progress = None
 ) -> None:
     """Apply one batch of updates to staging and then to the mart, creating either if need be."""
-    winners = winners_of(updates, dataset)
-    upsert_staging(warehouse, dataset, winners)
-    staged = warehouse.staging(dataset).read()
-    repair_mart(warehouse.mart(dataset).prepare(), dataset, staged, winners, progress)
+    mart = warehouse.mart(dataset).prepare()
+    winners = upsert_staging(warehouse, dataset, updates)
+    if not winners.is_empty:
+        reach = Reach.of(winners, mart)
+        staged = warehouse.updatable_staging(dataset).read(reach.needed_buckets)
+        repair_mart(mart, staged, reach, progress)
 
 
-def set_aside_keyless(warehouse: Warehouse, dataset: Dataset, updates: DataFrame) -> int:
-    """Keep, once each, the updates that lack an entity or a time. Returns how many were new."""
-    table = keyless_updates(warehouse, dataset).prepare()
-    keyless = updates.where(~has_key(dataset.key)).distinct()
-    return table.append(keyless.join(table.read(), "update_id", "left_anti"))
-
-
-def keyless_updates(warehouse: Warehouse, dataset: Dataset) -> Table:
-    return warehouse.table(f"keyless_{dataset.name}_updates", dataset.feed_schema)
-
+def upsert_staging(
+    warehouse: Warehouse, dataset: Dataset, updates: DataFrame, progress: Progress = None
+) -> Delta:
+    """Merge one batch of updates into the decades of staging that they fall into.
 
-def merge_feed(
-    warehouse: Warehouse, dataset: Dataset, feed: DataFrame, batches: int = DEFAULT_BATCHES
-) -> None:
-    """Merge what has arrived since the last run into staging alone, in order of arrival."""
-    set_aside_keyless(warehouse, dataset, feed)
-    since = warehouse.staging(dataset).progress(FEED)
-    for updates, until in arrival_batches(feed, batches, since):
-        upsert_staging(warehouse, dataset, winners_of(updates, dataset), {FEED: until})
+    Returns the update that won within the batch for each key.
+    """
+    staging = warehouse.updatable_staging(dataset).prepare()
+    shaped = updates.fillna({"code": MISSING_LABEL}).select(*dataset.columns, *PRECEDENCE)
+    winners = Delta.of(winning_updates(shaped, dataset.key), dataset)
+    if not winners.is_empty:
+        merged = merge_updates(staging.read(winners.buckets), winners)
+        staging.replace_partitions(merged, winners.buckets, progress)
+    return winners
 
 
-def apply_feed(
-    warehouse: Warehouse, dataset: Dataset, feed: DataFrame, batches: int = DEFAULT_BATCHES
-) -> None:
-    """Apply what has arrived since the last run to staging and the mart, in order of arrival."""
-    since = warehouse.mart(dataset).progress(FEED)
-    for updates, until in arrival_batches(feed, batches, since):
-        apply_updates(warehouse, dataset, updates, {FEED: until})
+def keyless_updates(warehouse: Warehouse, dataset: Dataset) -> Table:
+    """The updates that could not be applied because they lack an entity or a time."""
+    return warehouse.table(f"keyless_{dataset.feed_name}", dataset.feed_schema)
 
 
-def rows_of_new_years(typed: DataFrame, staged: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows of a typed extract whose entity and year have no staged row at all."""
-    year = year_of(dataset).alias("_year")
-    known = staged.select("entity", year).distinct()
-    dated = typed.select("*", year).where(F.col("_year").isNotNull())
-    return lookup_join(dated, known, ["entity", "_year"], "left_anti").drop("_year")
+def set_aside_keyless(warehouse: Warehouse, dataset: Dataset, updates: DataFrame) -> None:
+    """Add to :func:`keyless_updates` those that it doesn't have yet, once each."""
+    table = keyless_updates(warehouse, dataset).prepare()
+    keyless = updates.where(~has_key(dataset.key)).distinct()
+    added = table.append(keyless.join(table.read(), "update_id", "left_anti"))
+    log.info("%s: set aside %d updates", table.name, added)
 
 
-def load_new_years(warehouse: Warehouse, extracts: Mapping[Dataset, DataFrame]) -> None:
+def load_new_years(warehouse: Warehouse, extracts: Mapping[Dataset, Extract]) -> None:
     """Append the years that staging lacks and extend the marts. Revisions are ignored.
 
     All extracts are validated before any table changes.
     """
 
-    def find(dataset: Dataset) -> tuple[Dataset, Delta]:
-        typed, staged = normalise(extracts[dataset], dataset), warehouse.staging(dataset).read()
-        return dataset, Delta.of(rows_of_new_years(typed, staged, dataset), dataset)
+    def find(dataset: Dataset) -> Delta:
+        typed = normalise(read_extract(warehouse.spark, dataset, extracts[dataset]), dataset)
+        staged = warehouse.staging(dataset).read()
+        return Delta.of(rows_of_new_years(typed, staged, dataset), dataset)
 
-    def load(dataset: Dataset) -> None:
-        staging, new = warehouse.staging(dataset), found[dataset]
+    def load(new: Delta) -> None:
+        staging, mart = warehouse.staging(new.dataset), warehouse.mart(new.dataset)
         # Staging comes last: until it has the rows, a rerun finds them again and mends the mart.
-        repair_mart(warehouse.mart(dataset), dataset, staging.read().unionByName(new.rows), new)
-        log.info("%s: appended %d rows", staging.name, staging.append(new.rows))
+        repair_mart(mart, staging.read().unionByName(new.rows), Reach.of(new, mart))
+        appended = staging.append(new.rows)
+        log.info("%s: appended %d rows", staging.name, appended)
 
-    found = dict(side_by_side(warehouse.spark, find, extracts))
-    side_by_side(warehouse.spark, load, [dataset for dataset in found if found[dataset].buckets])
+    found = map_in_parallel(warehouse.spark, find, extracts)
+    map_in_parallel(warehouse.spark, load, [new for new in found if not new.is_empty])
 
 
-def sea_level_changes(staged: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows of the sea-level mart that ``updates`` would insert, update or delete.
-
-    Only the last day of a year reaches the mart, so both inputs are cut down to that day before
-    they meet. An update to it outranks the staged row, whose ``PRECEDENCE`` columns are null.
-    """
-    key = ["entity", "year"]
-
-    def year_ends(rows: DataFrame, *precedence: str) -> DataFrame:
-        levels = [present(name).alias(name) for name in LEVEL_SOURCES]
-        dated = rows.where(has_key(SEA_LEVEL.key)).withColumn("year", calendar_year())
-        order = ["day", *precedence, *LEVEL_SOURCES]
-        return greatest_row(dated.select(*key, "day", *precedence, *levels), key, order)
-
-    def side(rows: DataFrame, prefix: str) -> DataFrame:
-        names = {BLEND: f"{prefix}_level", "yoy_change_mm": f"{prefix}_yoy"}
-        return sea_level_facts(rows).withColumnsRenamed(names)
-
-    revised = year_ends(updates, *PRECEDENCE)
-    before = materialise(year_ends(staged).join(revised, "entity", "left_semi"))
-    both = before.unionByName(revised, allowMissingColumns=True)
-    after = greatest_row(both, key, ["day", *PRECEDENCE])
-    change_type = (
-        F.when(F.col("old_level").isNull(), "insert")
-        .when(F.col("new_level").isNull(), "delete")
-        .otherwise("update")
-    )
-    same_level = F.col("old_level").eqNullSafe(F.col("new_level"))
-    same_change = F.col("old_yoy").eqNullSafe(F.col("new_yoy"))
-    return (
-        side(before, "old")
-        .join(side(after, "new"), key, "full")
-        .where(~(same_level & same_change))
-        .withColumn("change_type", change_type)
-        .select(*key, "change_type", "old_level", "new_level", "old_yoy", "new_yoy")
-    )
+def rows_of_new_years(typed: DataFrame, staged: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows of a typed extract whose entity and year have no staged row at all."""
+    year = year_of(dataset).alias("_year")
+    known = staged.select("entity", year).distinct()
+    dated = where_computed(typed.select("*", year), F.col("_year").isNotNull())
+    return lookup_join(dated, known, ["entity", "_year"], "left_anti").drop("_year")

@@ -6,18 +6,28 @@ are taken from the values as published.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.datasets import ANOMALY, BLEND, MISSING_LABEL, SEA_LEVEL, TEMPERATURE, Dataset
-from thermotide.functions.measures import LEVEL_SOURCES, finite, present
+from thermotide.functions.measures import LEVEL_SOURCES, finite, present, rounded
 from thermotide.operators.series import by_year, change, recent_mean, trailing_mean, year_end_value
 from thermotide.sources.stores import Warehouse
+from thermotide.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 SMOOTHING_ROWS = 5
 TEMPERATURE_PLACES = 6
 SEA_LEVEL_PLACES = 4
 
+# An annual series has a few hundred rows. One with more than this is flooded with repeated years.
+FLOODED_SERIES_ROWS = 20_000
+
 
 def valid_measurements(staged: DataFrame) -> DataFrame:
     """The temperature rows that have both a year and a value."""
@@ -30,31 +40,58 @@ def temperature_facts(staged: DataFrame) -> DataFrame:
     The mean counts rows, not years: it reaches across gaps, and repeated years each take a place.
     """
     measured = valid_measurements(staged).select("year", "entity", ANOMALY)
-    return trailing_mean(measured, ["entity"], "year", ANOMALY, SMOOTHING_ROWS).select(
+    smoothed = trailing_mean(
+        measured, ["entity"], "year", ANOMALY, SMOOTHING_ROWS, crowded_rows=FLOODED_SERIES_ROWS
+    )
+    return smoothed.select(
         "year",
         "entity",
-        F.round(ANOMALY, TEMPERATURE_PLACES).alias("temperature_anomaly"),
-        F.round("trailing_mean", TEMPERATURE_PLACES).alias("anomaly_5yr_avg"),
+        rounded(ANOMALY, TEMPERATURE_PLACES).alias("temperature_anomaly"),
+        rounded("trailing_mean", TEMPERATURE_PLACES).alias("anomaly_5yr_avg"),
     )
 
 
+def year_end_levels(staged: DataFrame) -> DataFrame:
+    """The ``level`` of each entity's last day of a year: the blend, else the long series."""
+    return year_end_value(staged, ["entity"], [present(name) for name in LEVEL_SOURCES], "level")
+
+
 def sea_level_facts(staged: DataFrame) -> DataFrame:
     """Each year's last level and its change since the entity's previous year that has one.
 
-    The level is the blend, else the long series. Levels are cumulative, so the last reading
-    describes a year better than a sum or a mean would.
+    Levels are cumulative, so the last reading describes a year better than a sum or a mean would.
     """
-    levels = year_end_value(staged, ["entity"], [present(name) for name in LEVEL_SOURCES], "level")
-    return levels.select(
+    changes = year_end_levels(staged).withColumn("change", change("level", by_year("entity")))
+    return changes.select(
         "year",
         "entity",
-        F.round("level", SEA_LEVEL_PLACES).alias(BLEND),
-        F.round(change("level", by_year("entity")), SEA_LEVEL_PLACES).alias("yoy_change_mm"),
+        rounded("level", SEA_LEVEL_PLACES).alias(BLEND),
+        rounded("change", SEA_LEVEL_PLACES).alias("yoy_change_mm"),
     )
 
 
+class Rule(NamedTuple):
+    """How a dataset's mart follows from its staged rows. One entity never affects another.
+
+    Attributes:
+        facts: Computes the mart.
+        kept_rows: Gives one row with ``entity`` and ``year`` per fact, without the windows' cost.
+        look_back: On how many earlier facts of its entity a fact depends.
+    """
+
+    facts: Callable[[DataFrame], DataFrame]
+    kept_rows: Callable[[DataFrame], DataFrame]
+    look_back: int
+
+
+RULES = {
+    TEMPERATURE: Rule(temperature_facts, valid_measurements, look_back=SMOOTHING_ROWS - 1),
+    SEA_LEVEL: Rule(sea_level_facts, year_end_levels, look_back=1),
+}
+
+
 def annual_indicator_values(readings: DataFrame) -> DataFrame:
-    """The last finite reading of each indicator, entity and year, as ``annual_value``."""
+    """The finite reading on the last day of each indicator, entity and year: ``annual_value``."""
     named = readings.fillna({"entity": MISSING_LABEL})
     return year_end_value(named, ["indicator_name", "entity"], [finite("reading")], "annual_value")
 
@@ -75,17 +112,6 @@ def indicator_facts(readings: DataFrame) -> DataFrame:
     )
 
 
-def facts(staged: DataFrame, dataset: Dataset) -> DataFrame:
-    """Apply the dataset's rule. One entity never affects another."""
-    return {TEMPERATURE: temperature_facts, SEA_LEVEL: sea_level_facts}[dataset](staged)
-
-
-def fact_keys(staged: DataFrame, dataset: Dataset) -> DataFrame:
-    """The entity and year of every row of :func:`facts`, without the cost of its windows."""
-    rows = valid_measurements(staged) if dataset is TEMPERATURE else facts(staged, dataset)
-    return rows.select("entity", "year")
-
-
 def build_mart(warehouse: Warehouse, dataset: Dataset, staged: DataFrame | None = None) -> int:
     """Create or replace a mart from ``staged``, or else from the warehouse's own staging table.
 
@@ -93,9 +119,15 @@ def build_mart(warehouse: Warehouse, dataset: Dataset, staged: DataFrame | None
     """
     if staged is None:
         staged = warehouse.staging(dataset).read()
-    return warehouse.mart(dataset).replace(facts(staged, dataset))
+    return _replace(warehouse.mart(dataset), RULES[dataset].facts(staged))
 
 
 def build_indicator_mart(warehouse: Warehouse, readings: DataFrame) -> int:
     """Create or replace the mart of further indicators. Returns its number of rows."""
-    return warehouse.indicator_mart().replace(indicator_facts(readings))
+    return _replace(warehouse.indicator_mart(), indicator_facts(readings))
+
+
+def _replace(mart: Table, facts: DataFrame) -> int:
+    count = mart.replace(facts)
+    log.info("%s: replaced by %d rows", mart.name, count)
+    return count

@@ -1,7 +1,7 @@
 """Ready-made runs of the batch jobs over a folder of input tables.
 
 Each one works in a new lake and warehouse in the session's shared folder and returns the rows that
-it stored there. Scheduled work calls the same jobs with lasting locations.
+it stored there. The command line calls the same jobs with lasting locations.
 """
 
 from __future__ import annotations
@@ -21,98 +21,120 @@ from thermotide.datasets import (
     Dataset,
 )
 from thermotide.functions.measures import present
+from thermotide.operators.changes import PRECEDENCE
 from thermotide.operators.conform import conform
 from thermotide.operators.series import last_per_period
 from thermotide.operators.stack import stack_datasets
-from thermotide.plans import dashboard, history, incremental, marts
+from thermotide.parallel import in_parallel, map_in_parallel
+from thermotide.plans import dashboard, fact_changes, history, incremental, marts
 from thermotide.plans.refresh import StageCount, ingest, load_staging, refresh, store_counts
-from thermotide.session import side_by_side, together
 from thermotide.sources.inputs import Inputs
 from thermotide.sources.stores import Lake, Warehouse
+from thermotide.sources.tables import Table
 
 
 def ingest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperature extract, checked, normalised, published in the lake and read back."""
+    """Check and normalise the temperature extract, publish it in the lake and read it back.
+
+    Every row is kept. Missing labels become 'nan' and unreadable numbers null. An absent column or
+    a fractional year fails the job before the lake changes.
+    """
     return _ingested(Inputs(spark, data_dir), TEMPERATURE)
 
 
 def ingest_sea_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sea-level extract, checked, normalised, published in the lake and read back."""
+    """Check and normalise the sea-level extract, publish it in the lake and read it back.
+
+    Every row is kept. Missing labels become 'nan' and unreadable numbers null. An absent column or
+    an unreadable day fails the job before the lake changes.
+    """
     return _ingested(Inputs(spark, data_dir), SEA_LEVEL)
 
 
 def stage_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature staging after the new release, loaded from the lake, has replaced the old."""
+    """Replace the older temperature release in staging by the new one, loaded from the lake."""
     return _restaged(Inputs(spark, data_dir), TEMPERATURE)
 
 
 def stage_sea_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sea-level staging after the new release, loaded from the lake, has replaced the old."""
+    """Replace the older sea-level release in staging by the new one, loaded from the lake."""
     return _restaged(Inputs(spark, data_dir), SEA_LEVEL)
 
 
 def fact_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperature mart: each annual anomaly with its trailing five-row mean."""
+    """Build the temperature mart: each annual anomaly with its trailing five-row mean.
+
+    The mean smooths the charts. It counts rows, so it reaches across absent years, and it is
+    partial at the start of a series. Both values are rounded to six places.
+    """
     return _with_marts(Inputs(spark, data_dir), TEMPERATURE).mart(TEMPERATURE).read()
 
 
 def fact_sea_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sea-level mart: each year's last level and its change."""
+    """Build the sea-level mart: each year's last level and its change from the year before.
+
+    The long series stands in for a missing blend. A year whose last day has neither is left out,
+    and the next change spans it. Both values are rounded to four places.
+    """
     return _with_marts(Inputs(spark, data_dir), SEA_LEVEL).mart(SEA_LEVEL).read()
 
 
 def fact_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart of all further indicators: year-end value, trailing mean and change."""
+    """Build one mart for all further indicators: year-end value, trailing mean and change."""
     warehouse = Warehouse.scratch(spark)
     marts.build_indicator_mart(warehouse, Inputs(spark, data_dir).indicator_readings())
     return warehouse.indicator_mart().read()
 
 
 def refresh_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperature mart after a run from the raw extract through lake and staging."""
+    """Take the temperature extract through lake and staging to its mart, and return the mart."""
     warehouse, _ = _refreshed(Inputs(spark, data_dir), TEMPERATURE)
     return warehouse.mart(TEMPERATURE).read()
 
 
 def refresh_sea_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sea-level mart after a run from the raw extract through lake and staging."""
+    """Take the sea-level extract through lake and staging to its mart, and return the mart."""
     warehouse, _ = _refreshed(Inputs(spark, data_dir), SEA_LEVEL)
     return warehouse.mart(SEA_LEVEL).read()
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both marts after the daily run."""
+    """The daily run: refresh temperature, then sea level, and return both marts stacked."""
     warehouse, _ = _refreshed(Inputs(spark, data_dir), *DATASETS)
-    return _both_marts(warehouse)
+    return dashboard.read_marts(warehouse)
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each stage of the daily run read or wrote, to reconcile it."""
-    return store_counts(*_refreshed(Inputs(spark, data_dir), *DATASETS))
+    """Reconcile the daily run: how many rows each of its stages really read or wrote.
+
+    The counts up to staging must be equal. Only the mart leaves rows out.
+    """
+    warehouse, counts = _refreshed(Inputs(spark, data_dir), *DATASETS)
+    return store_counts(warehouse, counts)
 
 
 def global_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line chart: the world's smoothed anomaly by year."""
+    """Line chart from the stored mart: the world's smoothed anomaly by year."""
     return dashboard.global_temperature(_with_marts(Inputs(spark, data_dir), TEMPERATURE))
 
 
 def hemisphere_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stacked bars, in long form: the smoothed anomaly of each hemisphere by year."""
+    """Stacked bars from the stored mart: the smoothed anomaly by year and hemisphere."""
     return dashboard.hemisphere_temperature(_with_marts(Inputs(spark, data_dir), TEMPERATURE))
 
 
 def hemisphere_temperature_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stacked bars, in wide form: one row per year and one column per hemisphere."""
+    """The same bars in the wide form that spreadsheets chart: a column for each hemisphere."""
     return dashboard.hemisphere_bars(_with_marts(Inputs(spark, data_dir), TEMPERATURE))
 
 
 def global_sea_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line chart: the world's cumulative sea level by year."""
+    """Line chart from the stored mart: the world's cumulative sea level by year."""
     return dashboard.global_sea_level(_with_marts(Inputs(spark, data_dir), SEA_LEVEL))
 
 
 def reporting_period_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature and sea level of every entity side by side, over the reporting period."""
+    """Both stored marts side by side for every entity and year from 1993 to 2020."""
     return dashboard.both_indicators(_with_marts(Inputs(spark, data_dir), *DATASETS))
 
 
@@ -122,71 +144,81 @@ def pruned_fact_read(
     years: tuple[int, int] = (1990, 2020),
     entities: tuple[str, ...] = (WORLD, *HEMISPHERES),
 ) -> DataFrame:
-    """Some years and entities of both marts, read from only the decades that can hold them."""
-    warehouse = _with_marts(Inputs(spark, data_dir), *DATASETS)
-    return stack_datasets(lambda dataset: dashboard.read_mart(warehouse, dataset, years, entities))
+    """Chosen years and entities of both stored marts, read from only the decades that hold them."""
+    return dashboard.read_marts(_with_marts(Inputs(spark, data_dir), *DATASETS), years, entities)
 
 
 def decade_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the rows of both marts spread over their partitions, worked out before any is written."""
+    """How the rows of both marts spread over their partitions, worked out before any is written.
+
+    Empty partitions are listed too. Many rows in bucket -1 point to faulty years.
+    """
     inputs = Inputs(spark, data_dir)
-    return stack_datasets(
-        lambda each: dashboard.partition_profile(marts.fact_keys(inputs.staged(each), each))
-    )
+
+    def profile(dataset: Dataset) -> DataFrame:
+        return dashboard.partition_profile(marts.RULES[dataset].kept_rows(inputs.staged(dataset)))
+
+    return stack_datasets(profile)
 
 
 def last_reading_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sea-level rows downsampled to the last whole row of each month, quarter and year."""
+    """Thin the sea-level rows out to the last whole row of each month, quarter and year.
+
+    Of several rows on the last day, the one with the greatest blend is taken.
+    """
     staged = Inputs(spark, data_dir).staged(SEA_LEVEL)
     rows = staged.withColumns({name: present(name) for name in SEA_LEVEL.measures})
     return last_per_period(rows, ["entity"], [BLEND, LONG_SERIES, SPARSE_SERIES, "code"])
 
 
 def append_new_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both marts after loading only those years of the extracts that staging lacks."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    """Extend the older release by only the years that it lacks, and return both marts.
+
+    Years that staging already has keep their values, even if the extracts revise them.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
 
-    def start(dataset: Dataset) -> None:
-        staged = inputs.staged(dataset)
-        together(
-            spark,
-            lambda: warehouse.staging(dataset).replace(staged),
-            lambda: marts.build_mart(warehouse, dataset, staged),
-        )
+    def store_release(dataset: Dataset) -> None:
+        _store_with_mart(warehouse, dataset, warehouse.staging(dataset), inputs.staged(dataset))
 
-    side_by_side(spark, start, DATASETS)
+    map_in_parallel(spark, store_release, DATASETS)
     incremental.load_new_years(warehouse, {each: inputs.extract(each) for each in DATASETS})
-    return _both_marts(warehouse)
+    return dashboard.read_marts(warehouse)
 
 
 def upsert_sea_level_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sea-level staging after the feed was merged into it, with the update behind each row."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    _store_for_updates(warehouse, SEA_LEVEL, inputs.staged(SEA_LEVEL))
+    """Merge the sea-level feed into a copy of staging, batch by batch, and return that table.
+
+    The newest publication for an entity and day replaces all of its rows, however late it arrives.
+    ``update_id`` names it, and is null in the rows that the feed left alone.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.updatable_staging(SEA_LEVEL).replace(_never_updated(inputs.staged(SEA_LEVEL)))
     incremental.merge_feed(warehouse, SEA_LEVEL, inputs.updates(SEA_LEVEL))
     return warehouse.updatable_staging(SEA_LEVEL).read().drop("published_at")
 
 
 def incremental_fact_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The temperature mart after the feed was applied to it batch by batch."""
+    """Apply the feed to the stored temperature mart batch by batch, mending the means after it."""
     return _updated_mart(Inputs(spark, data_dir), TEMPERATURE)
 
 
 def incremental_fact_sea_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sea-level mart after the feed was applied to it batch by batch."""
+    """Apply the feed to the stored sea-level mart batch by batch, mending the changes after it."""
     return _updated_mart(Inputs(spark, data_dir), SEA_LEVEL)
 
 
 def sea_level_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the sea-level mart that the feed inserts, updates or deletes."""
+    """The rows of the sea-level mart that the feed inserts, updates or deletes, old beside new.
+
+    Applying them brings a downstream copy of the mart up to date.
+    """
     inputs = Inputs(spark, data_dir)
-    return incremental.sea_level_changes(inputs.staged(SEA_LEVEL), inputs.updates(SEA_LEVEL))
+    return fact_changes.sea_level_changes(inputs.staged(SEA_LEVEL), inputs.updates(SEA_LEVEL))
 
 
 def temperature_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every published version of each annual anomaly, with its period of validity."""
+    """Store every value that the feed gave each annual anomaly, and from when to when it held."""
     warehouse = Warehouse.scratch(spark)
     history.record_revisions(warehouse, Inputs(spark, data_dir).updates(TEMPERATURE))
     return history.history_table(warehouse).read()
@@ -200,7 +232,7 @@ def _ingested(inputs: Inputs, dataset: Dataset) -> DataFrame:
 
 def _restaged(inputs: Inputs, dataset: Dataset) -> DataFrame:
     lake, warehouse = Lake.scratch(inputs.spark), Warehouse.scratch(inputs.spark)
-    together(
+    in_parallel(
         inputs.spark,
         lambda: warehouse.staging(dataset).replace(inputs.staged(dataset)),
         lambda: ingest(lake, dataset, inputs.extract(dataset)),
@@ -215,7 +247,7 @@ def _with_marts(inputs: Inputs, *datasets: Dataset) -> Warehouse:
     def build(dataset: Dataset) -> int:
         return marts.build_mart(warehouse, dataset, inputs.staged(dataset))
 
-    side_by_side(inputs.spark, build, datasets)
+    map_in_parallel(inputs.spark, build, datasets)
     return warehouse
 
 
@@ -224,21 +256,22 @@ def _refreshed(inputs: Inputs, *datasets: Dataset) -> tuple[Warehouse, list[Stag
     return warehouse, refresh(lake, warehouse, {each: inputs.extract(each) for each in datasets})
 
 
-def _both_marts(warehouse: Warehouse) -> DataFrame:
-    return stack_datasets(lambda dataset: warehouse.mart(dataset).read())
-
-
-def _store_for_updates(warehouse: Warehouse, dataset: Dataset, staged: DataFrame) -> None:
-    untouched = staged.withColumns({"update_id": F.lit(None), "published_at": F.lit(None)})
-    warehouse.updatable_staging(dataset).replace(untouched)
+def _updated_mart(inputs: Inputs, dataset: Dataset) -> DataFrame:
+    warehouse, staged = Warehouse.scratch(inputs.spark), _never_updated(inputs.staged(dataset))
+    _store_with_mart(warehouse, dataset, warehouse.updatable_staging(dataset), staged)
+    incremental.apply_feed(warehouse, dataset, inputs.updates(dataset))
+    return warehouse.mart(dataset).read()
 
 
-def _updated_mart(inputs: Inputs, dataset: Dataset) -> DataFrame:
-    warehouse, staged = Warehouse.scratch(inputs.spark), inputs.staged(dataset)
-    together(
-        inputs.spark,
-        lambda: _store_for_updates(warehouse, dataset, staged),
+def _store_with_mart(
+    warehouse: Warehouse, dataset: Dataset, staging: Table, staged: DataFrame
+) -> None:
+    in_parallel(
+        warehouse.spark,
+        lambda: staging.replace(staged),
         lambda: marts.build_mart(warehouse, dataset, staged),
     )
-    incremental.apply_feed(warehouse, dataset, inputs.updates(dataset))
-    return warehouse.mart(dataset).read()
+
+
+def _never_updated(staged: DataFrame) -> DataFrame:
+    return staged.withColumns({name: F.lit(None) for name in PRECEDENCE})

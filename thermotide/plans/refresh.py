@@ -16,16 +16,13 @@ from thermotide.datasets import DATASETS, Dataset
 from thermotide.operators.conform import conform, normalise
 from thermotide.plans.marts import build_mart
 from thermotide.quality.gate import require_quality
-from thermotide.session import local_rows
-from thermotide.sources.csv_files import read_published_csv
+from thermotide.sources.extracts import Extract, read_extract
+from thermotide.sources.in_memory import local_rows
 from thermotide.sources.stores import Lake, Warehouse
 from thermotide.sources.tables import counted
 
 log = logging.getLogger(__name__)
 
-# Rows of text, or the path of CSV files with a header.
-Extract = DataFrame | str
-
 
 class StageCount(NamedTuple):
     """How many rows a stage really read or wrote, observed while it ran."""
@@ -37,12 +34,10 @@ class StageCount(NamedTuple):
 
 def ingest(lake: Lake, dataset: Dataset, extract: Extract) -> list[StageCount]:
     """Check and normalise an extract, keeping every row, and publish it in the lake."""
-    if not isinstance(extract, DataFrame):
-        extract = read_published_csv(lake.spark, extract, dataset.required_columns)
-    received, read = counted(extract)
+    received, read = counted(read_extract(lake.spark, dataset, extract))
     written = lake.replace(dataset, normalise(received, dataset))
     return [
-        _report(dataset, "read", read.get["rows"], extract.columns),
+        _report(dataset, "read", read.get["rows"], received.columns),
         _report(dataset, "normalised", written, dataset.columns),
     ]
 

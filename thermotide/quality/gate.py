@@ -12,8 +12,8 @@ from thermotide.datasets import ANOMALY, DATASETS, MISSING_LABEL, Dataset
 from thermotide.functions.measures import is_within, present
 from thermotide.functions.periods import FIRST_YEAR, LAST_YEAR, year_of
 from thermotide.operators.stack import stack_datasets
+from thermotide.parallel import map_in_parallel
 from thermotide.plans.marts import build_mart
-from thermotide.session import side_by_side
 from thermotide.sources.stores import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,16 +32,15 @@ class QualityError(ValueError):
 def check_staging(staged: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per column with its nulls, its implausible values and a verdict, from one scan."""
     rows, nulls = F.col("row_count"), F.col("null_count")
-    few_nulls = ~F.col("column_name").isin(*ESSENTIAL_COLUMNS) | (
-        nulls * 100 <= rows * MAX_NULL_PERCENT
-    )
+    is_essential = F.col("column_name").isin(*ESSENTIAL_COLUMNS)
+    few_nulls = ~is_essential | (nulls * 100 <= rows * MAX_NULL_PERCENT)
     plausible = F.col("out_of_bounds") * 100 <= rows * MAX_OUT_OF_BOUNDS_PERCENT
     tallies = F.array(*(_tally(dataset, name) for name in dataset.columns))
     return (
         staged.agg(F.count("*").alias("row_count"), tallies.alias("tallies"))
         .select("row_count", F.inline("tallies"))
         .select(
-            F.lit(f"stg_{dataset.name}").alias("table_name"),
+            F.lit(dataset.staging_name).alias("table_name"),
             "column_name",
             "row_count",
             "null_count",
@@ -64,13 +63,17 @@ def build_passing_marts(warehouse: Warehouse, staged: Mapping[Dataset, DataFrame
 
     Returns the stored ``staging_quality`` report, whatever it says.
     """
+
+    def build(dataset: Dataset) -> int:
+        return build_mart(warehouse, dataset, staged[dataset])
+
     checks = stack_datasets(lambda dataset: check_staging(staged[dataset], dataset))
     report = warehouse.store("staging_quality", checks)
     blocked = {row.dataset for row in report.where(~F.col("passed")).collect()}
     if blocked:
         log.warning("Staging fails its checks, so these marts are kept as they are: %s", blocked)
     passing = [dataset for dataset in DATASETS if dataset.name not in blocked]
-    side_by_side(warehouse.spark, lambda each: build_mart(warehouse, each, staged[each]), passing)
+    map_in_parallel(warehouse.spark, build, passing)
     return report.drop("dataset")
 
 

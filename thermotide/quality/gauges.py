@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.datasets import BLEND, LONG_SERIES, SEA_LEVEL, SPARSE_SERIES
 from thermotide.functions.measures import is_finite, is_within, present
 from thermotide.functions.periods import calendar_year
 from thermotide.operators.order_statistics import summarise_with_quantiles
-from thermotide.operators.series import with_local_median
+from thermotide.operators.selection import where_computed
+from thermotide.operators.series import by_day, with_local_median
 
 
 def fallback_outcomes(staged: DataFrame) -> DataFrame:
@@ -67,18 +68,15 @@ def spikes(
     daily: DataFrame, limit_mm: float = 200.0, neighbours: int = 5, min_levels: int = 5
 ) -> DataFrame:
     """Daily levels that lie far from the median of themselves and their neighbours in time."""
-    series = Window.partitionBy("entity").orderBy("day")
-    return (
-        with_local_median(daily, "level", series, neighbours)
-        .withColumn("deviation", F.col("level") - F.col("local_median"))
-        .where((F.col("support") >= min_levels) & (F.abs("deviation") > limit_mm))
-        .drop("support")
-    )
+    smoothed = with_local_median(daily, "level", by_day("entity"), neighbours)
+    compared = smoothed.withColumn("deviation", F.col("level") - F.col("local_median"))
+    is_spike = (F.col("support") >= min_levels) & (F.abs("deviation") > limit_mm)
+    return where_computed(compared, is_spike).drop("support")
 
 
 def stuck_runs(daily: DataFrame, min_levels: int = 4) -> DataFrame:
     """Stretches of successive daily levels that are all equal."""
-    series = Window.partitionBy("entity").orderBy("day")
+    series = by_day("entity")
     # The runs of an entity are grouped in the task that numbered them, without another shuffle.
     return (
         daily.withColumn("moved", F.col("level") != F.lag("level").over(series))

@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise
 from thermotide.datasets import MISSING_LABEL
 from thermotide.functions.cells import is_missing, to_label
 from thermotide.functions.vectorised import lower_nfc
 from thermotide.operators.components import least_connected
-from thermotide.operators.skew import lookup_join
-from thermotide.session import materialise
+from thermotide.operators.joins import lookup_join
 
 
 def spelling_variants(*tables: DataFrame) -> DataFrame:
-    """Names that differ only in case, spacing or Unicode form, each with the commonest of its kind."""
+    """Names that differ only in case, spacing or Unicode form, with the commonest of each kind."""
     plain = F.regexp_replace(F.trim(lower_nfc(F.col("entity"))), " +", " ")
     spellings = materialise(
         _pooled(tables, "entity")
@@ -31,7 +31,8 @@ def spelling_variants(*tables: DataFrame) -> DataFrame:
         .agg(commonest.alias("preferred_entity"), F.count("*").alias("spellings"))
         .where(F.col("spellings") > 1)
     )
-    return lookup_join(spellings, shared, ["plain"]).select("entity", "preferred_entity", "row_count")
+    variants = lookup_join(spellings, shared, ["plain"])
+    return variants.select("entity", "preferred_entity", "row_count")
 
 
 def identity_groups(*tables: DataFrame) -> DataFrame:

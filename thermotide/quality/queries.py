@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotide.analysis.annual import Series
+from thermotide.analysis.annual import CleanSeries
 from thermotide.datasets import DATASETS, SEA_LEVEL
 from thermotide.operators.stack import stack_datasets
-from thermotide.plans.marts import fact_keys
+from thermotide.plans.marts import RULES
 from thermotide.quality import extracts, gate, gauges, keys, names
 from thermotide.sources.inputs import Inputs
 from thermotide.sources.stores import Warehouse
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What typing does to the extracts: cells per column that are valid, missing, junk or fatal."""
+    """What typing does to the extracts: cells per column that are valid, missing, junk or fatal.
+
+    A load turns junk into null without a word, so this is where a new decimal comma would show.
+    """
     inputs = Inputs(spark, data_dir)
     return stack_datasets(lambda each: extracts.coercion_losses(inputs.extract(each), each))
 
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a full refresh would add to, remove from and revise in each staged series."""
+    """Preview a full refresh: the points of each series that it adds, removes, revises or keeps."""
     inputs = Inputs(spark, data_dir)
     return stack_datasets(
         lambda each: extracts.revisions(inputs.staged(each), inputs.extract(each), each)
@@ -28,14 +31,18 @@ def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts, null rates and bounds of both staging tables. Only passing ones get a mart."""
+    """Check row counts, null rates and bounds of staging, and build only the marts that pass.
+
+    A column fails if over 1% of its values are implausible or, for a key or the anomaly, over 5%
+    are null. The report is returned whatever it says.
+    """
     inputs = Inputs(spark, data_dir)
     staged = {dataset: inputs.staged(dataset) for dataset in DATASETS}
     return gate.build_passing_marts(Warehouse.scratch(spark), staged)
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities and times that occur more than once in staging, as copies or in conflict."""
+    """Entities and times that occur more than once in staging: copies, or values in conflict."""
     inputs = Inputs(spark, data_dir)
     return stack_datasets(lambda each: keys.repeated_keys(inputs.staged(each), each))
 
@@ -43,40 +50,46 @@ def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span and holes of every annual series, which the marts' windows silently reach across."""
     inputs = Inputs(spark, data_dir)
-    return stack_datasets(lambda each: keys.coverage(fact_keys(inputs.staged(each), each)))
+    return stack_datasets(lambda each: keys.coverage(RULES[each].kept_rows(inputs.staged(each))))
 
 
 def entity_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged names that differ only in case, spacing or Unicode form."""
+    """Staged names that differ only in case, spacing or Unicode form, and so split one series.
+
+    Each comes with the spelling that has the most rows, to which it could be mapped.
+    """
     return names.spelling_variants(*map(Inputs(spark, data_dir).staged, DATASETS))
 
 
 def entity_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names linked by shared codes, to follow renamed and split places across releases."""
+    """Names linked by chains of shared codes, to follow renamed places across releases."""
     inputs = Inputs(spark, data_dir)
     return names.identity_groups(*map(inputs.staged, DATASETS), *map(inputs.extract, DATASETS))
 
 
 def series_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year of the sea-level mart explained: from the blend, from the fallback, or dropped."""
+    """Each year of the sea-level mart explained: from the blend, from the fallback, or dropped.
+
+    For a dropped year, ``last_usable_day`` shows what an earlier reading could have supplied.
+    """
     return gauges.fallback_outcomes(Inputs(spark, data_dir).staged(SEA_LEVEL))
 
 
 def blend_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sea-level rows whose published blend is not the mean of their two series."""
+    """Sea-level rows whose published blend is over 0.1 mm off the mean of their two series."""
     return gauges.inconsistent_blends(Inputs(spark, data_dir).staged(SEA_LEVEL))
 
 
 def series_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each entity's two sea-level series agree."""
+    """How far each entity's two sea-level series lie apart, and so how much a fallback jumps."""
     return gauges.agreement(Inputs(spark, data_dir).staged(SEA_LEVEL))
 
 
 def sea_level_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sea levels that jump more than 200 mm away from their neighbours in time."""
-    return gauges.spikes(Series(spark, data_dir).daily_levels())
+    """Daily sea levels that lie over 200 mm from the median of the eleven around them."""
+    return gauges.spikes(CleanSeries(spark, data_dir).daily_levels())
 
 
 def stuck_reading_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a sea-level series repeats one value, as a stuck gauge does."""
-    return gauges.stuck_runs(Series(spark, data_dir).daily_levels())
+    """Runs of four or more equal daily sea levels, such as a stuck gauge reports."""
+    return gauges.stuck_runs(CleanSeries(spark, data_dir).daily_levels())

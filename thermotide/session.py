@@ -1,96 +1,37 @@
-"""The Spark session, its shared scratch space and running independent jobs side by side."""
+"""The Spark session that the jobs are tuned for. They give the same rows in any other."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import TypeVar
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# These can only be set before Spark starts.
+STARTUP_SETTINGS = {
+    # Without this, hot keys are invisible to adaptive execution beyond 2000 shuffle partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has chosen a value.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A task writes one file per decade, so it takes large tasks to get files of a useful size.
+    # Small inputs are still spread over all cores.
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the settings that the jobs are tuned for. Sizing is left to the cluster."""
-    builder = SparkSession.builder.appName("thermotide").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder, which every executor can reach and which outlives each of them.
-
-    It lies in ``spark.checkpoint.dir``. Only a local session that names none gets a temporary one.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="thermotide-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new, unused folder in the shared one."""
-    return f"{shared_folder(spark)}/thermotide-{uuid.uuid4().hex}"
-
-
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage in a way that survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialise_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialise`, and evaluate whole-table aggregates in the same pass."""
-    seen = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialise(rows.observe(seen, *named)), seen.get
-
-
-def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows, such as counts or model parameters, as a DataFrame of known size."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(declared))
-    return spark.createDataFrame(table, declared).coalesce(1)
-
-
-def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Run a few independent jobs at once, so that the tail of one leaves no executors idle.
-
-    All of them finish before the first failure, if there is one, is raised.
-    """
-    with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [run.result() for run in runs]
-
-
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run one job for each of a few items, :func:`together`."""
-    return together(spark, *(partial(job, item) for item in items))
+    """Start or join a session. Executors and shuffle partitions are left to the cluster."""
+    builder = SparkSession.builder.appName("thermotide")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.functions import csv_text
@@ -28,6 +29,15 @@ class MalformedCsvError(ValueError):
     """A file has a quote that never closes."""
 
 
+class _Kind(NamedTuple):
+    """Files that can be read alike: they share a header, and whether cells span lines."""
+
+    header: list[str]
+    spans_lines: bool
+    has_unclosed_quote: bool
+    paths: list[str]
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with the header."""
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
@@ -42,54 +52,64 @@ def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_published_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """The required columns, as text, of a file, folder or pattern of CSV files from elsewhere.
 
-    Spark binds all files by one header and can either split files or honour quoted line ends. So
-    a quick pass over the lines first sorts the files into kinds, and each kind is read its own way.
     Cells bind to their own file's header. Short records are padded; long ones fail the job.
+
+    Spark binds all files by one header, and can either split files or honour quoted line ends. So
+    a quick pass over the lines first sorts the files into kinds, and each kind is read its own way.
     """
     kinds = _kinds_of_files(spark, path)
     if not kinds:
         require_columns([], required)
     for kind in kinds:
         require_columns(kind.header, required)
-        if kind.unclosed:
-            raise MalformedCsvError(f"A quote never closes in {kind.files[0]}")
+        if kind.has_unclosed_quote:
+            raise MalformedCsvError(f"A quote never closes in {kind.paths[0]}")
     return reduce(DataFrame.union, (_read_kind(spark, kind, required) for kind in kinds))
 
 
-def _kinds_of_files(spark: SparkSession, path: str) -> list[Row]:
-    """The files' paths, which Spark has listed anyway, by their header and their use of quotes."""
+def _kinds_of_files(spark: SparkSession, path: str) -> list[_Kind]:
+    """Only headers and paths are collected, and Spark has had to list the paths anyway."""
     line = F.col("value")
     is_record = ~line.isin("", csv_text.BYTE_ORDER_MARK)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), line, F.when(is_record, place).alias("place")
+        F.col("_metadata.file_path").alias("uri"), line, F.when(is_record, place).alias("place")
     )
     spans_lines = F.bool_or(csv_text.has_open_quote(line))
     quotes = F.sum(F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'))))
-    files = lines.groupBy("file").agg(
+    files = lines.groupBy("uri").agg(
         F.min_by(line, "place").alias("first_line"),
         spans_lines.alias("spans_lines"),
-        (spans_lines & (quotes % 2 == 1)).alias("unclosed"),
+        (spans_lines & (quotes % 2 == 1)).alias("has_unclosed_quote"),
     )
-    plain_path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    return (
+    kinds = (
         files.withColumn("header", csv_text.header(F.col("first_line")))
-        .groupBy("header", "spans_lines", "unclosed")
-        .agg(F.collect_list(plain_path).alias("files"))
-        .collect()
+        .groupBy("header", "spans_lines", "has_unclosed_quote")
+        .agg(F.collect_list(_literal_path(F.col("uri"))))
     )
+    return [_Kind(*row) for row in kinds.collect()]
+
+
+def _literal_path(uri: Column) -> Column:
+    """A file's URI as a path in which Spark will find neither an escape nor a wildcard."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"[\\*?\[\]{}]", r"\\$0")
 
 
-def _read_kind(spark: SparkSession, kind: Row, required: Sequence[str]) -> DataFrame:
+def _read_kind(spark: SparkSession, kind: _Kind, required: Sequence[str]) -> DataFrame:
     width = len(kind.header)
     schema = ", ".join([*(f"_{position} string" for position in range(width)), "irregular string"])
-    rows = spark.read.schema(schema).options(**_DIALECT).csv(
-        kind.files,
+    reader = spark.read.schema(schema).options(
+        **_DIALECT,
         multiLine=kind.spans_lines,
         unescapedQuoteHandling="BACK_TO_DELIMITER",
         columnNameOfCorruptRecord="irregular",
     )
-    too_long = F.size(csv_text.cells(F.col("irregular"))) > width
+    is_too_long = F.size(csv_text.cells(F.col("irregular"))) > width
     failure = F.raise_error(F.format_string("Record with too many cells: '%s'", "irregular"))
-    cells = (F.col(f"_{kind.header.index(name)}") for name in required)
-    return rows.select(*(F.when(too_long, failure).otherwise(cell) for cell in cells)).toDF(*required)
+
+    def checked(name: str) -> Column:
+        cell = F.col(f"_{kind.header.index(name)}")
+        return F.when(is_too_long, failure).otherwise(cell).alias(name)
+
+    return reader.csv(kind.paths).select(*map(checked, required))

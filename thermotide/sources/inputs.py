@@ -8,36 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from thermotide.datasets import INDICATOR_READINGS_SCHEMA, LANDED_FILES_SCHEMA, Dataset
+from thermotide.sources.extracts import read_extract
+from thermotide.sources.stores import Warehouse
 
-# A backlog is worked off in micro-batches of about this size.
+# A stream works off its backlog in micro-batches of about this size.
 MICRO_BATCH_BYTES = 64 * 1024**3
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Parquet files or folders named ``<table>.parquet`` in one folder. They are never written to."""
+    """Parquet files or folders named ``<table>.parquet`` in one folder, which is only ever read."""
 
     spark: SparkSession
     folder: str
 
     def extract(self, dataset: Dataset) -> DataFrame:
         """The newest release as text. It keeps its own columns, so that ingest can check them."""
-        return spread(self.spark.read.parquet(self._path(f"{dataset.name}_extract")))
+        return read_extract(self.spark, dataset, self._path(f"{dataset.name}_extract"))
 
     def staged(self, dataset: Dataset) -> DataFrame:
-        return self._read(f"stg_{dataset.name}", dataset.schema)
+        """The staged release. If the folder is a warehouse, this is its current staging table."""
+        stored = Warehouse(self.spark, self.folder).staging(dataset)
+        return stored.read() if stored.exists() else self._read(stored.name, dataset.schema)
 
     def updates(self, dataset: Dataset) -> DataFrame:
-        return self._read(f"{dataset.name}_updates", dataset.feed_schema)
+        """The feed of new and revised rows."""
+        return self._read(dataset.feed_name, dataset.feed_schema)
 
     def indicator_readings(self) -> DataFrame:
+        """Dated readings of further indicators, in long form."""
         return self._read("indicator_readings", INDICATOR_READINGS_SCHEMA)
 
     def landed_files(self) -> DataFrame:
-        return spread(self._read("landed_files", LANDED_FILES_SCHEMA))
+        """Downloaded CSV files, one row per version."""
+        return self._read("landed_files", LANDED_FILES_SCHEMA)
 
     def update_stream(self, dataset: Dataset) -> DataFrame:
-        return self._stream(f"{dataset.name}_updates", dataset.feed_schema)
+        return self._stream(dataset.feed_name, dataset.feed_schema)
 
     def landed_file_stream(self) -> DataFrame:
         return self._stream("landed_files", LANDED_FILES_SCHEMA)
@@ -53,9 +60,3 @@ class Inputs:
 
     def _path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Use every core on text that is costly to parse but packed into few splits."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermotide.datasets import (
-    DATASETS,
-    INDICATOR_MART_SCHEMA,
-    PUBLISHED_AT,
-    UPDATE_ID,
-    Dataset,
-)
+from thermotide.checkpoints import scratch_folder
+from thermotide.datasets import DATASETS, INDICATOR_MART_SCHEMA, PUBLISHED_AT, UPDATE_ID, Dataset
 from thermotide.functions.periods import year_of
-from thermotide.session import scratch_folder
 from thermotide.sources.csv_files import read_written_csv, write_csv
 from thermotide.sources.tables import Layout, Table, counted, decade_layout
 from thermotide.sources.versions import Version, Versions
@@ -32,10 +27,19 @@ class _Store:
             raise ValueError(f"The {type(self).__name__.lower()} location must be given.")
 
     @classmethod
-    def scratch(cls, spark: SparkSession):
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty one in the session's shared folder."""
         return cls(spark, scratch_folder(spark))
 
+    def location(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def superseded(self) -> list[str]:
+        """The :meth:`Versions.superseded` folders of everything that is kept here."""
+        names = Versions(self.spark, self.root).children("")
+        kept = (Versions(self.spark, self.location(name)) for name in names)
+        return [folder for versions in kept for folder in versions.superseded()]
+
 
 class Lake(_Store):
     """The normalised extracts as CSV, from which staging can be reloaded without a download."""
@@ -56,7 +60,7 @@ class Lake(_Store):
         return read_written_csv(self.spark, versions.uri(folder))
 
     def versions(self, dataset: Dataset) -> Versions:
-        return Versions(self.spark, f"{self.root}/{dataset.name}")
+        return Versions(self.spark, self.location(dataset.name))
 
 
 class Warehouse(_Store):
@@ -65,29 +69,30 @@ class Warehouse(_Store):
     def table(self, name: str, schema: StructType, layout: Layout | None = None) -> Table:
         return Table(self.spark, self.location(name), schema, layout)
 
-    def location(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def staging(self, dataset: Dataset) -> Table:
-        """The typed copy of a release. It has no partitions, so that a load needs no shuffle."""
-        return self.table(f"stg_{dataset.name}", dataset.schema)
+        """The typed copy of a release, as a full load writes it: without partitions or order."""
+        return self.table(dataset.staging_name, dataset.schema)
 
     def updatable_staging(self, dataset: Dataset) -> Table:
-        """The same table as updates see it: by decade, and with the update behind each row."""
+        """The same table as updates see it: by decade, and with the update behind each row.
+
+        The two further columns are null in the rows that came from a full load.
+        """
         schema = StructType([*dataset.schema, UPDATE_ID, PUBLISHED_AT])
-        layout = decade_layout(year_of(dataset), dataset.key)
-        return self.table(f"stg_{dataset.name}", schema, layout)
+        return self.table(dataset.staging_name, schema, decade_layout(year_of(dataset)))
 
     def mart(self, dataset: Dataset) -> Table:
-        return self.annual_table(f"fact_{dataset.name}", dataset.mart_schema)
+        """A dataset's annual facts: by decade, with each entity's rows together."""
+        return self.annual_table(dataset.mart_name, dataset.mart_schema)
 
     def indicator_mart(self) -> Table:
+        """The annual facts of all further indicators, laid out like the other marts."""
         layout = decade_layout(F.col("year"), ("entity", "indicator_name", "year"))
         return self.table("fact_indicators", INDICATOR_MART_SCHEMA, layout)
 
     def annual_table(self, name: str, schema: StructType) -> Table:
         """A table by ``entity`` and ``year`` that is laid out like the marts."""
-        return self.table(name, schema, decade_layout(F.col("year")))
+        return self.table(name, schema, decade_layout(F.col("year"), ("entity", "year")))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace an unpartitioned table, and return its stored rows."""

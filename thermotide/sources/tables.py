@@ -10,25 +10,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotide.functions.periods import year_bucket
+from thermotide.sources.in_memory import no_rows
 from thermotide.sources.versions import Version, Versions
 
+# How far each incremental writer has come, by a name of the writer's choosing.
+Progress = Mapping[str, int] | None
+
 
 @dataclass(frozen=True, eq=False)
 class Layout:
-    """Partition by the whole number ``value``, stored under ``name``, and sort each partition."""
+    """Partition by the whole number ``value``, stored as ``name``, and sort files by ``order``."""
 
     name: str
     value: Column
-    order: Sequence[str]
+    order: Sequence[str] = ()
 
 
-def decade_layout(year: Column, order: Sequence[str] = ("entity", "year")) -> Layout:
-    """Decades let a range of years skip folders; sorting lets an entity filter skip pages."""
+def decade_layout(year: Column, order: Sequence[str] = ()) -> Layout:
+    """Decades let a range of years skip folders; sorting lets a filter skip pages of a file."""
     return Layout("year_bucket", year_bucket(year), order)
 
 
 class Table:
-    """A table whose every change is all or nothing. One job writes to it at a time."""
+    """A table whose every change is all or nothing. One job writes to it at a time.
+
+    Writing never shuffles. Each task sorts the rows that it has and writes one file per partition,
+    so rows that were computed together, such as an entity's facts, are stored together.
+    """
 
     def __init__(
         self, spark: SparkSession, location: str, schema: StructType, layout: Layout | None = None
@@ -58,14 +66,10 @@ class Table:
 
         Given ``partitions``, the folders of all others are neither listed nor opened.
         """
-        folders = [
-            self.versions.uri(folder)
-            for folder in self.versions.published().folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = self.versions.published().folders
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._scan(folders)
 
     def replace(self, rows: DataFrame) -> int:
         """Create the table or replace all of its rows. Returns how many were written."""
@@ -75,10 +79,7 @@ class Table:
         return count
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection[int],
-        progress: Mapping[str, int] | None = None,
+        self, rows: DataFrame, partitions: Collection[int], progress: Progress = None
     ) -> int:
         """Put ``rows`` in the place of these partitions. The files of the others stay untouched."""
         base = self.versions.current()
@@ -87,38 +88,47 @@ class Table:
         self._publish(base, [*kept, *folders], {**base.progress, **(progress or {})})
         return count
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+    def append(self, rows: DataFrame, progress: Progress = None) -> int:
+        """Add rows without touching any stored file. Returns how many were written."""
         return self.replace_partitions(rows, (), progress)
 
-    def record(self, progress: Mapping[str, int]) -> None:
+    def record(self, progress: Progress) -> None:
         """Note a writer's progress without changing any row."""
-        base = self.versions.current()
-        self._publish(base, base.folders, {**base.progress, **progress})
+        if progress:
+            base = self.versions.current()
+            self._publish(base, base.folders, {**base.progress, **progress})
 
     def prepare(self) -> Table:
         """Make the table ready for changes by partition, and return it.
 
-        An absent table is created empty. One that was stored without the layout is rewritten once.
+        An absent table is created empty. Rows that were stored without the layout are rewritten.
         """
         base = self.versions.current()
+        loose = [folder for folder in base.folders if _partition_of(folder) is None]
         if base.number == 0:
             self._publish(base, [], {})
-        elif self.layout and any(_partition_of(folder) is None for folder in base.folders):
-            self._publish(base, self._write(self.read())[0], base.progress)
+        elif self.layout and loose:
+            laid_out, _ = self._write(self._scan(loose))
+            kept = [folder for folder in base.folders if folder not in loose]
+            self._publish(base, [*kept, *laid_out], base.progress)
         return self
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.versions.uri, folders))
+
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+        """Write to a new folder. Returns the folders that hold rows, and the number of those."""
         folder = self.versions.new_folder()
-        rows = rows.to(self.schema)
+        rows, written = counted(rows.to(self.schema))
         if self.layout is None:
-            rows, written = counted(rows)
             rows.write.parquet(self.versions.uri(folder))
-            return [folder], written.get["rows"]
-        # Rebalancing merges small partitions and splits large ones along the tasks that produced
-        # them, so files are evenly sized and rows that were computed together stay together.
+            count = written.get["rows"]
+            return ([folder] if count else []), count
         name = self.layout.name
-        rows, written = counted(rows.withColumn(name, self.layout.value).hint("rebalance", name))
-        ordered = rows.sortWithinPartitions(name, *self.layout.order)
+        placed = rows.withColumn(name, self.layout.value)
+        ordered = placed.sortWithinPartitions(name, *self.layout.order)
         ordered.write.partitionBy(name).parquet(self.versions.uri(folder))
         partitions = [part for part in self.versions.children(folder) if part.startswith(name)]
         return [f"{folder}/{part}" for part in partitions], written.get["rows"]
@@ -133,12 +143,6 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(seen, F.count("*").alias("rows")), seen
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimiser knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
-
-
 def _partition_of(folder: str) -> int | None:
     _, separator, value = folder.rpartition("=")
     return int(value) if separator else None

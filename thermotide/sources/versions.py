@@ -1,9 +1,11 @@
 """Publish new data by writing it beside the old and then moving a pointer.
 
-Spark's ``overwrite`` mode clears its target before the first row is computed, so a bad cell or a
-lost cluster leaves nothing behind. Here every write goes to a new folder, and becomes visible only
-when a small numbered JSON file names it. Readers see the old data or the new, never a mixture, on
-object stores too. Nothing is deleted: see :meth:`Versions.superseded`.
+Spark's ``overwrite`` mode clears its target before the first row is computed, so one bad cell or a
+lost cluster would leave an empty table. Here every write goes to a new folder under ``data``, and
+becomes visible only when a small numbered JSON file under ``_versions`` names that folder. Readers
+see the old data or the new, never a mixture. No data is renamed, so this suits object stores too.
+
+Nothing is ever deleted. :meth:`Versions.superseded` says what a retention policy may expire.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -18,9 +21,10 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Version:
-    """One published state. Number 0 stands for "nothing published yet".
+    """One published state.
 
     Attributes:
+        number: Counts from 1. Number 0 stands for "nothing published yet".
         folders: The folders that hold the rows, relative to the location.
         schema: The declared schema with its column descriptions, in Spark's JSON form.
         progress: How far each incremental writer had come. It is published with the rows that it
@@ -41,23 +45,20 @@ class Versions:
     """The published versions at one location, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self.location = location.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def current(self) -> Version:
-        names = [name for name in self.children("_versions") if name.endswith(".json")]
-        if not names:
+        """The newest version, or version 0 if there is none."""
+        in_order = self._files.globStatus(self._path("_versions/*.json"))
+        if not in_order:
             return Version()
-        stream = self._files.open(self._at(f"_versions/{max(names)}"))
-        try:
+        with closing(self._files.open(in_order[-1].getPath())) as stream:
             return Version(**json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def published(self) -> Version:
-        """The current version, which must exist."""
+        """The newest version, which must exist."""
         version = self.current()
         if version.number == 0:
             raise FileNotFoundError(f"Nothing has been written to {self.location}")
@@ -65,33 +66,32 @@ class Versions:
 
     def publish(self, version: Version) -> None:
         """Make ``version`` the current one, unless its number has been taken."""
-        draft = self._at(f"_versions/{uuid.uuid4().hex}.draft")
-        final = self._at(f"_versions/{version.number:012d}.json")
-        stream = self._files.create(draft, False)
-        try:
+        draft = self._path(f"_versions/{uuid.uuid4().hex}.draft")
+        final = self._path(f"_versions/{version.number:012d}.json")
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(asdict(version), indent=1).encode())
-        finally:
-            stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWriteError(f"{self.location} already has a version {version.number}")
 
     def superseded(self) -> list[str]:
-        """Folders that the current version doesn't use, for a retention job to expire by age."""
+        """The written folders of which the current version uses nothing.
+
+        A write that is still under way is among them, so expire only those of a certain age.
+        """
         used = {folder.split("/")[1] for folder in self.current().folders}
         return [self.uri(f"data/{name}") for name in self.children("data") if name not in used]
 
     def new_folder(self) -> str:
+        """An unused folder to write to, relative to the location."""
         return f"data/{uuid.uuid4().hex}"
 
     def children(self, folder: str) -> list[str]:
-        """Names of the entries of a folder; none if it doesn't exist."""
-        path = self._at(folder)
-        if not self._files.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        """The names in a folder, in order; none if it doesn't exist."""
+        entries = self._files.globStatus(self._path(f"{folder}/*"))
+        return [entry.getPath().getName() for entry in entries]
 
     def uri(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
-    def _at(self, folder: str):
-        return self._path(self.uri(folder))
+    def _path(self, folder: str):
+        return self._hadoop_path(self.uri(folder))

@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermotide.sources.stores import Warehouse
 
+# No job has a watermark: an update counts however late it comes, and a replay is recognised however
+# long after the original. State therefore grows with the feed, and is kept on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The checkpoint lies in the warehouse, so a job resumes where any earlier run of it stopped.
+    """A job that resumes where any earlier run of it in the same warehouse stopped.
 
-    None of the jobs has a watermark: an update counts however late it comes, and a replay is
-    recognised however long after the original. Their state therefore grows with the feed, and
-    belongs in RocksDB, as :func:`thermotide.session.build_session` arranges.
+    Attributes:
+        name: Names the job's checkpoint in the warehouse.
+        writer: The stream with its sink.
+        stored: Reads what the job has stored so far.
     """
 
     warehouse: Warehouse
     name: str
     writer: DataStreamWriter
+    stored: Callable[[], DataFrame]
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, stop, and return what is stored by then."""
         self._start(availableNow=True).awaitTermination()
+        return self.stored()
 
     def follow(self, interval: str) -> StreamingQuery:
         """Keep processing arrivals, at an interval such as ``"1 minute"``, until stopped."""
@@ -32,4 +47,19 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         checkpoint = self.warehouse.location(f"checkpoints/{self.name}")
-        return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        # A stream copies the session's settings when it starts.
+        with _defaults(self.warehouse.spark, STATE_SETTINGS):
+            return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the time being, apply those of the settings that the session hasn't chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

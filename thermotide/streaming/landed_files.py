@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.datasets import DATASETS, LANDED_FILES_SCHEMA, Dataset, described
 from thermotide.landing.loads import ACCEPTED, PATH, newest_accepted, verdicts
 from thermotide.landing.parsing import FILE_COLUMNS, good_records, record_schema
-from thermotide.operators.skew import broadcast_if_small, key_bytes, lookup_join
+from thermotide.operators.joins import broadcast_if_small, lookup_bytes, lookup_join
 from thermotide.operators.stack import stack_datasets
-from thermotide.session import materialise, materialise_observing, side_by_side
-from thermotide.sources.inputs import spread
+from thermotide.parallel import map_in_parallel
+from thermotide.sources.extracts import spread
 from thermotide.sources.stores import Warehouse
 from thermotide.sources.tables import Layout, Table
 from thermotide.streaming.job import StreamJob
@@ -50,8 +51,9 @@ def stage_as_they_land(files: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the :func:`ledger` and both :func:`landed_staging` tables current."""
     for dataset in DATASETS:
         landed_staging(warehouse, dataset).prepare()
+    name = ledger(warehouse).prepare().name
     writer = files.writeStream.foreachBatch(partial(stage_batch, warehouse))
-    return StreamJob(warehouse, ledger(warehouse).prepare().name, writer)
+    return StreamJob(warehouse, name, writer, partial(path_status, warehouse))
 
 
 def stage_batch(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
@@ -64,7 +66,7 @@ def stage_batch(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
     winners, seen = materialise_observing(
         _new_current_versions(book.read(), judged),
         displaced=F.collect_set("displaced_batch"),
-        size=key_bytes(["file_id", *PATH]),
+        size=lookup_bytes(["file_id", *PATH]),
     )
 
     def replace_rows(dataset: Dataset) -> None:
@@ -75,12 +77,12 @@ def stage_batch(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
         rows = kept.unionByName(loaded.withColumn("batch_id", F.lit(batch_id)))
         table.replace_partitions(rows, [*seen["displaced"], batch_id])
 
-    side_by_side(warehouse.spark, replace_rows, DATASETS)
+    map_in_parallel(warehouse.spark, replace_rows, DATASETS)
     book.append(judged, {"batch_id": batch_id})
 
 
 def path_status(warehouse: Warehouse) -> DataFrame:
-    """Per path, its versions by verdict, the current one, and the rows that staging really holds."""
+    """Per path, its versions by verdict, the current one, and the rows that staging holds."""
     accepted = F.col("verdict") == ACCEPTED
     current = F.max(F.when(accepted, F.struct("landed_at", "file_id")))
     staged = stack_datasets(lambda dataset: landed_staging(warehouse, dataset).read())

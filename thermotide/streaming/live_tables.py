@@ -9,11 +9,9 @@ from pyspark.sql.types import DateType, DoubleType, StructType
 from thermotide.datasets import ANOMALY, ENTITY, SEA_LEVEL, TEMPERATURE, YEAR, Dataset, described
 from thermotide.functions.measures import LEVEL_SOURCES, present
 from thermotide.functions.periods import calendar_year
-from thermotide.operators.changes import PRECEDENCE, has_key
-from thermotide.operators.skew import lookup_join
-from thermotide.plans.incremental import Delta, apply_updates
+from thermotide.operators.changes import PRECEDENCE, Delta, has_key
+from thermotide.plans.incremental import apply_updates
 from thermotide.sources.stores import Warehouse
-from thermotide.sources.tables import Table
 from thermotide.streaming.job import StreamJob
 
 LATEST_SCHEMA = StructType(
@@ -28,15 +26,15 @@ LATEST_SCHEMA = StructType(
 
 
 def land_once(updates: DataFrame, warehouse: Warehouse, dataset: Dataset) -> StreamJob:
-    """Append each update of a feed exactly once to the table of :func:`landed_updates`."""
-    name = f"{dataset.name}_updates"
-    writer = updates.dropDuplicates(["update_id"]).writeStream.format("parquet")
-    return StreamJob(warehouse, name, writer.option("path", warehouse.location(name)))
+    """Append each update of a feed exactly once to a Parquet table named like the feed."""
+    location = warehouse.location(dataset.feed_name)
+    distinct = updates.dropDuplicates(["update_id"])
 
+    def stored() -> DataFrame:
+        return warehouse.spark.read.schema(dataset.feed_schema).parquet(location)
 
-def landed_updates(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    location = warehouse.location(f"{dataset.name}_updates")
-    return warehouse.spark.read.schema(dataset.feed_schema).parquet(location)
+    writer = distinct.writeStream.format("parquet").option("path", location)
+    return StreamJob(warehouse, dataset.feed_name, writer, stored)
 
 
 def live_mart(updates: DataFrame, warehouse: Warehouse, dataset: Dataset) -> StreamJob:
@@ -49,38 +47,48 @@ def live_mart(updates: DataFrame, warehouse: Warehouse, dataset: Dataset) -> Str
         apply_updates(warehouse, dataset, batch)
 
     mart = warehouse.mart(dataset).prepare()
-    return StreamJob(warehouse, mart.name, updates.writeStream.foreachBatch(apply))
+    return StreamJob(warehouse, mart.name, updates.writeStream.foreachBatch(apply), mart.read)
 
 
-def latest_values(warehouse: Warehouse) -> Table:
-    return warehouse.annual_table("latest_side_by_side", LATEST_SCHEMA)
+def live_side_by_side(
+    temperature: DataFrame, sea_level: DataFrame, warehouse: Warehouse
+) -> StreamJob:
+    """Keep ``latest_side_by_side`` current for the entities and years that both feeds have reached.
+
+    Each micro-batch emits only the keys that it changed, and rewrites only their decades.
+    """
+    table = warehouse.annual_table("latest_side_by_side", LATEST_SCHEMA).prepare()
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        changed = Delta.of(batch, TEMPERATURE)
+        if not changed.is_empty:
+            kept = changed.untouched(table.read(changed.buckets))
+            table.replace_partitions(kept.unionByName(changed.rows), changed.buckets)
+
+    writer = latest_of_both(temperature, sea_level).writeStream.outputMode("update")
+    return StreamJob(warehouse, table.name, writer.foreachBatch(upsert), table.read)
 
 
-def live_side_by_side(temperature: DataFrame, sea_level: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep :func:`latest_values` current for the entities and years that both feeds have reached.
+def latest_of_both(temperature: DataFrame, sea_level: DataFrame) -> DataFrame:
+    """The winning update of each feed per entity and year, where both feeds have one.
 
     A join of the streams would keep every update. Aggregating their union keeps one row per key.
     """
-    key, table = TEMPERATURE.key, latest_values(warehouse).prepare()
-    warmth = F.struct(*PRECEDENCE, present(ANOMALY).alias("temperature_anomaly"))
+    key = TEMPERATURE.key
+    anomaly = present(ANOMALY).alias("temperature_anomaly")
     level = F.coalesce(*map(present, LEVEL_SOURCES)).alias("level")
-    height = F.struct(F.col("day").alias("last_day"), *PRECEDENCE, level)
-    warmths = temperature.where(has_key(key)).select(*key, warmth.alias("warmth"))
-    heights = sea_level.where(has_key(SEA_LEVEL.key)).select(
-        "entity", calendar_year().alias("year"), height.alias("height")
+    temperatures = temperature.where(has_key(key)).select(
+        *key, F.struct(*PRECEDENCE, anomaly).alias("temperature")
     )
-    winners = (
-        warmths.unionByName(heights, allowMissingColumns=True)
+    sea_levels = sea_level.where(has_key(SEA_LEVEL.key)).select(
+        "entity",
+        calendar_year().alias("year"),
+        F.struct(F.col("day").alias("last_day"), *PRECEDENCE, level).alias("sea_level"),
+    )
+    return (
+        temperatures.unionByName(sea_levels, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.max("warmth").alias("warmth"), F.max("height").alias("height"))
-        .where(has_key(["warmth", "height"]))
-        .select(*key, "warmth.temperature_anomaly", "height.last_day", "height.level")
+        .agg(F.max("temperature").alias("temperature"), F.max("sea_level").alias("sea_level"))
+        .where(F.col("temperature").isNotNull() & F.col("sea_level").isNotNull())
+        .select(*key, "temperature.temperature_anomaly", "sea_level.last_day", "sea_level.level")
     )
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        changed = Delta.of(batch, TEMPERATURE)
-        if changed.buckets:
-            kept = lookup_join(table.read(changed.buckets), changed.touched(*key), key, "left_anti")
-            table.replace_partitions(kept.unionByName(changed.rows), changed.buckets)
-
-    return StreamJob(warehouse, table.name, winners.writeStream.outputMode("update").foreachBatch(upsert))

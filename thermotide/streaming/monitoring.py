@@ -1,30 +1,24 @@
-"""Watch the update feeds: their daily health, their bursts and their record highs."""
+"""Watch the update feeds: their daily health and their record highs."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from thermotide.analysis.annual import readings
 from thermotide.datasets import DAY, ENTITY, UPDATE_ID, Dataset, described
 from thermotide.functions.measures import present
-from thermotide.functions.periods import floor_divide, utc_day
+from thermotide.functions.periods import HOUR, SECOND, floor_divide, utc_day
 from thermotide.operators.changes import has_key
-from thermotide.operators.skew import lookup_join
+from thermotide.operators.joins import lookup_join, measured_lookup
 from thermotide.operators.stack import stack_datasets
-from thermotide.session import materialise_observing
 from thermotide.sources.stores import Warehouse
-from thermotide.sources.tables import Layout, Table
 from thermotide.streaming.job import StreamJob
 
-# Durations, in microseconds.
-SECOND = 1_000_000
-LATE_AFTER = 3600 * SECOND
-SESSION_GAP = 1800 * SECOND
-SESSION_PARTITION = 30 * 86_400 * SECOND
+LATE_AFTER = HOUR
 
 HEALTH_SCHEMA = StructType(
     [
@@ -37,15 +31,6 @@ HEALTH_SCHEMA = StructType(
         described("max_lag_seconds", LongType(), "The longest that one took to arrive"),
     ]
 )
-SESSION_SCHEMA = StructType(
-    [
-        ENTITY,
-        described("first_published_at", TimestampType(), "When the burst began"),
-        described("last_published_at", TimestampType(), "Its latest update so far"),
-        described("update_count", LongType(), "Distinct updates in it"),
-        described("earliest_day", DateType(), "From which day on it revises the series"),
-    ]
-)
 ALERT_SCHEMA = StructType(
     [
         UPDATE_ID,
@@ -57,15 +42,12 @@ ALERT_SCHEMA = StructType(
 )
 
 
-def health_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("feed_health", HEALTH_SCHEMA)
-
-
 def feed_health(feeds: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> StreamJob:
-    """Count each feed's distinct updates and their faults by the day of publication.
+    """Keep ``feed_health`` current: distinct updates and their faults by day of publication.
 
-    The result has one row per feed and day, so every batch rewrites it whole.
+    The table has one row per feed and day, so every batch rewrites it whole.
     """
+    table = warehouse.table("feed_health", HEALTH_SCHEMA).prepare()
 
     def traits(dataset: Dataset) -> DataFrame:
         return feeds[dataset].select(
@@ -79,7 +61,6 @@ def feed_health(feeds: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> Str
     def store(days: DataFrame, _batch_id: int) -> None:
         table.replace(days)
 
-    table = health_table(warehouse).prepare()
     health = (
         stack_datasets(traits)
         .dropDuplicates(["dataset", "update_id"])
@@ -92,85 +73,25 @@ def feed_health(feeds: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> Str
             floor_divide(F.max("lag"), SECOND).alias("max_lag_seconds"),
         )
     )
-    return StreamJob(warehouse, table.name, health.writeStream.outputMode("complete").foreachBatch(store))
-
-
-def session_table(warehouse: Warehouse) -> Table:
-    """Partitioned by when sessions end, so that those which have settled aren't rewritten."""
-    layout = Layout("period", _period(F.unix_micros("last_published_at")), SESSION_SCHEMA.names[:2])
-    return warehouse.table("publication_sessions", SESSION_SCHEMA, layout)
-
-
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Unite each entity's sessions, or parts of them, that lie no more than the gap apart."""
-    in_order = Window.partitionBy("entity").orderBy("first_published_at")
-    reached = F.max("last_published_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("first_published_at") - F.unix_micros(reached)
-    numbered = pieces.withColumn("starts", pause > SESSION_GAP).withColumn(
-        "session", F.count_if("starts").over(in_order)
-    )
-    return _combine(numbered, F.col("session"))
-
-
-def publication_sessions(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Group each entity's sea-level updates into bursts. A late update may unite two of them.
-
-    Without a watermark, Spark's ``session_window`` would emit all sessions in every batch and sort
-    all of an entity's updates in one task. Here they are first reduced to half-hour slots, and those
-    are merged with only the stored sessions that they can reach.
-    """
-    table = session_table(warehouse).prepare()
-
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        start = F.unix_micros("first_published_at")
-        singles = batch.select("entity", "published_at", "published_at", F.lit(1), "day")
-        slots = _combine(singles.toDF(*SESSION_SCHEMA.names), floor_divide(start, SESSION_GAP))
-        slots, seen = materialise_observing(slots, reach=_period(F.min(start) - SESSION_GAP))
-        if seen["reach"] is None or table.progress("batch_id") == batch_id:
-            return
-        reached = {period for period in table.partitions() if period >= seen["reach"]}
-        merged = merge_sessions(table.read(reached).unionByName(slots))
-        table.replace_partitions(merged, reached, {"batch_id": batch_id})
-
-    distinct = updates.where(has_key(["entity"])).dropDuplicates(["update_id"])
-    writer = distinct.select("entity", "published_at", "day").writeStream.foreachBatch(extend)
-    return StreamJob(warehouse, table.name, writer)
-
-
-def alert_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("record_alerts", ALERT_SCHEMA)
+    writer = health.writeStream.outputMode("complete").foreachBatch(store)
+    return StreamJob(warehouse, table.name, writer, table.read)
 
 
 def record_alerts(updates: DataFrame, staged: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Append one alert for each sea-level update that exceeds its entity's highest staged level.
+    """Append to ``record_alerts`` each sea-level update above its entity's highest staged level.
 
-    Replays are recognised among the stored alerts, which are few, so the stream keeps no state.
+    The highs are computed once per run. Replays are recognised among the stored alerts, which are
+    far fewer than the updates, so the stream keeps no state.
     """
-    table = alert_table(warehouse).prepare()
-    highest = readings(staged).groupBy("entity").agg(F.max("level").alias("staged_high"))
-    highs = warehouse.store("staged_highs", highest)
+    table = warehouse.table("record_alerts", ALERT_SCHEMA).prepare()
+    highest = F.max("level").alias("staged_high")
+    highs = measured_lookup(readings(staged).groupBy("entity").agg(highest))
 
     def raise_alerts(batch: DataFrame, _batch_id: int) -> None:
-        compared = lookup_join(batch, highs, ["entity"])
-        alerts = compared.where(F.col("level") > F.col("staged_high")).distinct()
+        exceeds = F.col("level") > F.col("staged_high")
+        alerts = lookup_join(batch, highs, ["entity"], where=exceeds).distinct()
         table.append(alerts.join(table.read(), "update_id", "left_anti"))
 
     incoming = readings(updates.where(has_key(["entity"])), "update_id")
-    return StreamJob(warehouse, table.name, incoming.writeStream.foreachBatch(raise_alerts))
-
-
-def _combine(pieces: DataFrame, group: Column) -> DataFrame:
-    return (
-        pieces.groupBy("entity", group.alias("_group"))
-        .agg(
-            F.min("first_published_at").alias("first_published_at"),
-            F.max("last_published_at").alias("last_published_at"),
-            F.sum("update_count").alias("update_count"),
-            F.min("earliest_day").alias("earliest_day"),
-        )
-        .drop("_group")
-    )
-
-
-def _period(micros: Column) -> Column:
-    return floor_divide(micros, SESSION_PARTITION)
+    writer = incoming.writeStream.foreachBatch(raise_alerts)
+    return StreamJob(warehouse, table.name, writer, table.read)

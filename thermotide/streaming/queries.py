@@ -1,75 +1,65 @@
 """Ready-made runs of the streaming jobs over a folder of input tables.
 
 Each one reads its tables as streams into a new warehouse in the session's shared folder, catches
-up, and returns what the job has stored.
+up, and returns what the job has stored. Arrival order, batching and restarts never change that.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermotide.datasets import DATASETS, SEA_LEVEL, TEMPERATURE, Dataset
 from thermotide.sources.inputs import Inputs
 from thermotide.sources.stores import Warehouse
-from thermotide.streaming import landed_files, live_tables, monitoring
+from thermotide.streaming import wiring
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of every path after its versions were validated and staged as they landed."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    landed_files.stage_as_they_land(inputs.landed_file_stream(), warehouse).catch_up()
-    return landed_files.path_status(warehouse)
+    """Validate and stage files as they land; a newer good version displaces its path's rows.
+
+    Returns, per path, its accepted and rejected versions, the current one and the rows staged.
+    """
+    return wiring.landed_files(Inputs(spark, data_dir), Warehouse.scratch(spark)).catch_up()
 
 
 def stream_dedup_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sea-level feed with each update exactly once, despite replays."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    live_tables.land_once(inputs.update_stream(SEA_LEVEL), warehouse, SEA_LEVEL).catch_up()
-    return live_tables.landed_updates(warehouse, SEA_LEVEL)
+    """Store the sea-level feed with each update exactly once, however late it is replayed."""
+    return wiring.distinct_updates(Inputs(spark, data_dir), Warehouse.scratch(spark)).catch_up()
 
 
 def stream_fact_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live temperature mart of the years that the feed covers."""
-    return _live_mart(Inputs(spark, data_dir), TEMPERATURE)
+    """Keep a live temperature mart of the years that the feed covers.
+
+    Revising or blanking a year also corrects the means after it.
+    """
+    return wiring.temperature_mart(Inputs(spark, data_dir), Warehouse.scratch(spark)).catch_up()
 
 
 def stream_fact_sea_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live sea-level mart of the years that the feed covers."""
-    return _live_mart(Inputs(spark, data_dir), SEA_LEVEL)
+    """Keep a live sea-level mart of the years that the feed covers.
+
+    An update that leaves a year's last day without a level removes that year.
+    """
+    return wiring.sea_level_mart(Inputs(spark, data_dir), Warehouse.scratch(spark)).catch_up()
 
 
 def stream_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest temperature and sea level of each entity and year, from both feeds."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    temperature, sea_level = inputs.update_stream(TEMPERATURE), inputs.update_stream(SEA_LEVEL)
-    live_tables.live_side_by_side(temperature, sea_level, warehouse).catch_up()
-    return live_tables.latest_values(warehouse).read()
+    """Keep the latest temperature and sea level of each entity and year, from both live feeds."""
+    return wiring.side_by_side(Inputs(spark, data_dir), Warehouse.scratch(spark)).catch_up()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds by day: volume, unusable rows, blank values and lateness."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    feeds = {dataset: inputs.update_stream(dataset) for dataset in DATASETS}
-    monitoring.feed_health(feeds, warehouse).catch_up()
-    return monitoring.health_table(warehouse).read()
+    """Monitor both feeds by day of publication: volume, keyless and blank updates, lateness."""
+    return wiring.feed_health(Inputs(spark, data_dir), Warehouse.scratch(spark)).catch_up()
 
 
 def stream_publication_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's bursts of sea-level updates, to tell when its series has settled."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    monitoring.publication_sessions(inputs.update_stream(SEA_LEVEL), warehouse).catch_up()
-    return monitoring.session_table(warehouse).read()
+    """Group each entity's sea-level updates into bursts, ended by a pause of over 30 minutes.
 
-
-def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sea-level updates that exceed their entity's highest level in staging."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    updates, staged = inputs.update_stream(SEA_LEVEL), inputs.staged(SEA_LEVEL)
-    monitoring.record_alerts(updates, staged, warehouse).catch_up()
-    return monitoring.alert_table(warehouse).read()
+    The end of a burst says that the series has settled, and ``earliest_day`` from where to rebuild.
+    """
+    return wiring.publication_sessions(Inputs(spark, data_dir), Warehouse.scratch(spark)).catch_up()
 
 
-def _live_mart(inputs: Inputs, dataset: Dataset) -> DataFrame:
-    warehouse = Warehouse.scratch(inputs.spark)
-    live_tables.live_mart(inputs.update_stream(dataset), warehouse, dataset).catch_up()
-    return warehouse.mart(dataset).read()
+def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise one alert for each sea-level update above its entity's highest level in staging."""
+    return wiring.record_alerts(Inputs(spark, data_dir), Warehouse.scratch(spark)).catch_up()
