@@ -1,32 +1,37 @@
-"""Comparing results, and writing small input tables."""
+"""Comparing results, writing small input tables, and staging mishaps."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from thermotide import sql_text
-from thermotide.datasets import DATASETS, INDICATOR_READINGS_SCHEMA, LANDED_FILES_SCHEMA
+from thermotide.datasets import DATASETS, INDICATOR_READINGS_SCHEMA, LANDED_FILES_SCHEMA, Dataset
+from thermotide.sources.tables import Table
+from thermotide.sources.versions import Versions
+
+
+def extract_schema(dataset: Dataset) -> StructType:
+    return StructType([StructField(name, StringType()) for name in dataset.required_columns])
+
 
 SCHEMAS = {
     "indicator_readings": INDICATOR_READINGS_SCHEMA,
     "landed_files": LANDED_FILES_SCHEMA,
-    **{f"stg_{each.name}": each.schema for each in DATASETS},
-    **{f"{each.name}_updates": each.feed_schema for each in DATASETS},
-    **{
-        f"{each.name}_extract": StructType(
-            [StructField(name, StringType()) for name in each.required_columns]
-        )
-        for each in DATASETS
-    },
+    **{each.staging_name: each.schema for each in DATASETS},
+    **{each.feed_name: each.feed_schema for each in DATASETS},
+    **{f"{each.name}_extract": extract_schema(each) for each in DATASETS},
 }
 
 
@@ -35,17 +40,18 @@ def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-def frame(spark, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
-    """Write all input tables to a folder; those that aren't given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]], part: int = 0) -> str:
+    """Add one file to each input table in a folder; it is empty unless rows are given."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(tables.get(name, []), schema), table / f"part-{part}.parquet")
     return str(folder)
 
 
@@ -60,13 +66,21 @@ def by_sql(name: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql_text.statement(name)))
 
 
+def series_by_sql(name: str, data_dir: str) -> dict[str, list[tuple]]:
+    """The rows of a statement by its first column, the entity, in order and without that column."""
+    series = defaultdict(list)
+    for entity, *rest in tuples(by_sql(name, data_dir)):
+        series[entity].append(tuple(rest))
+    return dict(series)
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Rows as tuples in a canonical order."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*(column.to_pylist() for column in rows.columns), strict=True)
-    return sorted(map(tuple, rows), key=_sort_key)
+    return sorted(map(tuple, rows), key=lambda row: [_cell_key(cell) for cell in row])
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
@@ -78,9 +92,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """Compare names, types and rows with the plain SQL statement of that name."""
-    actual, expected = result.toArrow(), by_sql(name, data_dir)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Compare column names, types and rows."""
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types}"
     assert_same_rows(actual, expected)
@@ -91,6 +104,49 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_by_partition(table: Table) -> dict[int, set[str]]:
+    return {each: set(table.read([each]).inputFiles()) for each in table.partitions()}
+
+
+def rewritten_partitions(before: Mapping[int, set[str]], table: Table) -> set[int]:
+    """The partitions whose files differ from an earlier :func:`files_by_partition`."""
+    after = files_by_partition(table)
+    return {each for each in {*before, *after} if before.get(each) != after.get(each)}
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stopping_after_change_of(table_name: str) -> Iterator[None]:
+    """Raise :class:`Stopped` right after a change of that table has been published."""
+    publish = Versions.publish
+
+    def publish_and_stop(versions: Versions, version) -> None:
+        publish(versions, version)
+        if versions.location.endswith(f"/{table_name}"):
+            raise Stopped(table_name)
+
+    with mock.patch.object(Versions, "publish", publish_and_stop):
+        yield
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, int | float):
         both_nan = math.isnan(a) and math.isnan(b)
@@ -98,10 +154,6 @@ def _same(a, b, tolerance: float) -> bool:
     return a == b
 
 
-def _sort_key(row: tuple) -> list:
-    return [_cell_key(cell) for cell in row]
-
-
 def _cell_key(cell) -> tuple:
     if cell is None:
         return (0,)

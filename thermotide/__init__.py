@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The NumPy helpers travel to the executors whole, so the package needn't be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

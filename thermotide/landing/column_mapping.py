@@ -24,6 +24,9 @@ STEPS = 6
 # Every step is taken to have been seen this often, so that one surprise rules no role out.
 SMOOTHING = 0.1
 
+# A file with fewer recognised columns holds something else, such as an error page.
+MIN_RECOGNISED = 2
+
 
 def map_columns(files: DataFrame) -> DataFrame:
     """For each column of each file with records, the required column that its values look like.
@@ -93,7 +96,8 @@ def _winning_claims(rated: DataFrame) -> DataFrame:
         .where(F.col("likelihood") > F.get("likelihoods", EXTRA))
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(claim), asc=False).alias("claims"))
-        .select("file_id", F.inline(_grant_in_order(F.col("claims"))))
+        .withColumn("granted", _grant_in_order(F.col("claims")))
+        .select("file_id", F.inline(F.when(F.size("granted") >= MIN_RECOGNISED, F.col("granted"))))
     )
 
 

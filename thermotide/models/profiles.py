@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.checkpoints import materialise, materialise_observing
+from thermotide.checkpoints import materialise
 from thermotide.datasets import REPORTING_PERIOD
 from thermotide.functions.linear_algebra import array_sum, dot
 from thermotide.functions.statistics import varies
+from thermotide.operators.clustering import k_means
 from thermotide.operators.matrices import gram, leading_directions
 from thermotide.sources.in_memory import local_rows
 from thermotide.sources.stores import Warehouse
 
 PROFILE_YEARS = range(REPORTING_PERIOD[0], REPORTING_PERIOD[1] + 1)
 
-# Clustering splits the profiles by their number alone, so that it repeats on any cluster.
-_PROFILES_PER_TASK = 250_000
-_MIN_TASKS = 8
-
 
 def warming_profiles(anomalies: DataFrame, min_years: int = 20) -> DataFrame:
     """Each entity's anomalies of the reporting period less their mean, as a ``vector``.
@@ -64,12 +57,12 @@ def leading_pattern(profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def families(profiles: DataFrame, warehouse: Warehouse, count: int = 6, seed: int = 1) -> DataFrame:
+def families(profiles: DataFrame, warehouse: Warehouse, count: int = 6) -> DataFrame:
     """Each entity's k-means ``cluster`` and its squared distance from that group's mean profile.
 
     The mean profiles are stored as ``warming_families``, one row per cluster and year.
     """
-    assigned = _assign_clusters(profiles, count, seed)
+    assigned = k_means(materialise(profiles), count)
     means = warehouse.store(
         "warming_families",
         assigned.select("cluster", F.posexplode("vector").alias("position", "value"))
@@ -85,14 +78,3 @@ def families(profiles: DataFrame, warehouse: Warehouse, count: int = 6, seed: in
         .withColumn("offset", F.zip_with("vector", "centre", lambda own, mean: own - mean))
         .select("entity", "cluster", dot(offset, offset).alias("squared_distance"))
     )
-
-
-def _assign_clusters(profiles: DataFrame, count: int, seed: int) -> DataFrame:
-    profiles, seen = materialise_observing(profiles, size=F.count("*"))
-    if seen["size"] == 0:
-        return profiles.withColumn("cluster", F.lit(0))
-    tasks = max(_MIN_TASKS, math.ceil(seen["size"] / _PROFILES_PER_TASK))
-    points = profiles.withColumn("features", array_to_vector("vector"))
-    means = KMeans(k=count, seed=seed, maxIter=20, tol=1e-3, predictionCol="cluster")
-    model = means.fit(points.repartition(tasks, "entity").sortWithinPartitions("entity"))
-    return model.transform(points).drop("features")

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.operators.matrices import sample_vectors
 from thermotide.operators.selection import first_rows
 
 # These bound all that is collected or sent to the tasks, however many vectors there are.
@@ -45,7 +46,7 @@ class Centres:
     def place(cls, points: DataFrame, point_count: int) -> Centres:
         """Spherical k-means on a sample of rows with an ``entity`` and a unit ``vector``."""
         count = min(math.isqrt(point_count), MAX_CENTRES)
-        sample = _sample(points, count * SAMPLES_PER_CENTRE, seed=0)
+        sample = sample_vectors(points, count * SAMPLES_PER_CENTRE, seed=0)
         directions = sample[:count]
         for _ in range(PLACEMENT_PASSES):
             # A trace of its old direction keeps a centre in place that attracts no vector.
@@ -73,7 +74,7 @@ class Centres:
 
     def probes_needed(self, points: DataFrame, matches: int, recall: float) -> int:
         """How many centres a query must probe to meet this share of its best ``matches``."""
-        trials = _sample(points, TRIAL_QUERIES, seed=1)
+        trials = sample_vectors(points, TRIAL_QUERIES, seed=1)
         scan = partial(_trial_matches, trials=trials, directions=self.directions, count=matches)
         vectors = points.select("vector")
         found = vectors.mapInPandas(scan, "trial int, similarity double, probes int")
@@ -110,9 +111,3 @@ def _trial_matches(
                 "probes": probes_to_reach[trial, most_similar(found, directions, 1)[:, 0]],
             }
         )
-
-
-def _sample(points: DataFrame, size: int, seed: int) -> np.ndarray:
-    """Some vectors, chosen by a hash of their names so that partitioning doesn't matter."""
-    chosen = points.orderBy(F.xxhash64("entity", F.lit(seed))).limit(size).select("vector")
-    return np.array([row.vector for row in chosen.collect()])

@@ -46,6 +46,12 @@ def gram(vectors: DataFrame, column: str, width: int) -> np.ndarray:
     return sum_over_batches(vectors.select(column), term, (width, width))
 
 
+def sample_vectors(points: DataFrame, size: int, seed: int) -> np.ndarray:
+    """At most ``size`` vectors as rows, chosen by a hash of their entities' names."""
+    chosen = points.orderBy(F.xxhash64("entity", F.lit(seed))).limit(size).select("vector")
+    return np.array([row.vector for row in chosen.collect()])
+
+
 def leading_directions(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The greatest eigenvalues and, as columns, their eigenvectors, largest entry positive."""
     strengths, directions = np.linalg.eigh(symmetric)

@@ -25,7 +25,7 @@ from thermotide.operators.changes import (
 from thermotide.operators.conform import normalise
 from thermotide.operators.joins import lookup_join
 from thermotide.operators.selection import where_computed
-from thermotide.parallel import map_in_parallel
+from thermotide.parallel import in_parallel, map_in_parallel
 from thermotide.plans.repair import Reach, repair_mart
 from thermotide.sources.extracts import Extract, read_extract
 from thermotide.sources.stores import Warehouse
@@ -46,7 +46,7 @@ def merge_feed(
     set_aside_keyless(warehouse, dataset, feed)
     since = warehouse.staging(dataset).progress(FEED_POSITION)
     for updates, until in arrival_batches(feed, batches, since):
-        upsert_staging(warehouse, dataset, updates, {FEED_POSITION: until})
+        upsert_staging(warehouse, winners_of(updates, dataset), {FEED_POSITION: until})
 
 
 def apply_feed(
@@ -63,28 +63,28 @@ def apply_updates(
     warehouse: Warehouse, dataset: Dataset, updates: DataFrame, progress: Progress = None
 ) -> None:
     """Apply one batch of updates to staging and then to the mart, creating either if need be."""
-    mart = warehouse.mart(dataset).prepare()
-    winners = upsert_staging(warehouse, dataset, updates)
-    if not winners.is_empty:
-        reach = Reach.of(winners, mart)
-        staged = warehouse.updatable_staging(dataset).read(reach.needed_buckets)
-        repair_mart(mart, staged, reach, progress)
-
+    mart, winners = warehouse.mart(dataset).prepare(), winners_of(updates, dataset)
+    if winners.is_empty:
+        return
+    reach, _ = in_parallel(
+        warehouse.spark, lambda: Reach.of(winners, mart), lambda: upsert_staging(warehouse, winners)
+    )
+    staged = warehouse.updatable_staging(dataset).read(reach.needed_buckets)
+    repair_mart(mart, staged, reach, progress)
+
+
+def winners_of(updates: DataFrame, dataset: Dataset) -> Delta:
+    """The update of a batch that counts for each key, in the shape of updatable staging."""
+    shaped = updates.fillna({"code": MISSING_LABEL}).select(*dataset.columns, *PRECEDENCE)
+    return Delta.of(winning_updates(shaped, dataset.key), dataset)
 
-def upsert_staging(
-    warehouse: Warehouse, dataset: Dataset, updates: DataFrame, progress: Progress = None
-) -> Delta:
-    """Merge one batch of updates into the decades of staging that they fall into.
 
-    Returns the update that won within the batch for each key.
-    """
-    staging = warehouse.updatable_staging(dataset).prepare()
-    shaped = updates.fillna({"code": MISSING_LABEL}).select(*dataset.columns, *PRECEDENCE)
-    winners = Delta.of(winning_updates(shaped, dataset.key), dataset)
+def upsert_staging(warehouse: Warehouse, winners: Delta, progress: Progress = None) -> None:
+    """Merge winning updates into staging, rewriting only the decades that they fall into."""
+    staging = warehouse.updatable_staging(winners.dataset).prepare()
     if not winners.is_empty:
         merged = merge_updates(staging.read(winners.buckets), winners)
         staging.replace_partitions(merged, winners.buckets, progress)
-    return winners
 
 
 def keyless_updates(warehouse: Warehouse, dataset: Dataset) -> Table:

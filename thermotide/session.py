@@ -11,6 +11,8 @@ STARTUP_SETTINGS = {
     # Without this, hot keys are invisible to adaptive execution beyond 2000 shuffle partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermotide.datasets import Dataset
 from thermotide.sources.csv_files import read_published_csv
@@ -10,6 +11,9 @@ from thermotide.sources.csv_files import read_published_csv
 # Rows of text, the path of a table whose name ends in ".parquet", or any other path for CSV files.
 Extract = DataFrame | str
 
+# Rows are spread in runs of this length. Neighbours in a series pre-aggregate and compress better.
+_RUN_ROWS = 64
+
 
 def read_extract(spark: SparkSession, dataset: Dataset, extract: Extract) -> DataFrame:
     """The extract as rows of text, in whichever form it was given."""
@@ -26,4 +30,7 @@ def spread(scan: DataFrame) -> DataFrame:
     An input that already has splits for most cores is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    run = F.floor(F.monotonically_increasing_id() / _RUN_ROWS)
+    return scan.repartitionById(cores, (run % cores).cast("int"))

@@ -24,5 +24,8 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataF
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0).to(schema)
+    nulls = [
+        F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata)
+        for field in schema
+    ]
+    return spark.range(1).select(*nulls).limit(0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotide.checkpoints import scratch_folder
-from thermotide.datasets import DATASETS, INDICATOR_MART_SCHEMA, PUBLISHED_AT, UPDATE_ID, Dataset
+from thermotide.datasets import INDICATOR_MART_SCHEMA, PUBLISHED_AT, UPDATE_ID, Dataset
 from thermotide.functions.periods import year_of
 from thermotide.sources.csv_files import read_written_csv, write_csv
 from thermotide.sources.tables import Layout, Table, counted, decade_layout
@@ -36,9 +36,13 @@ class _Store:
 
     def superseded(self) -> list[str]:
         """The :meth:`Versions.superseded` folders of everything that is kept here."""
-        names = Versions(self.spark, self.root).children("")
-        kept = (Versions(self.spark, self.location(name)) for name in names)
-        return [folder for versions in kept for folder in versions.superseded()]
+        return [folder for name in self._names() for folder in self._versions(name).superseded()]
+
+    def _names(self) -> list[str]:
+        return Versions(self.spark, self.root).children("")
+
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.spark, self.location(name))
 
 
 class Lake(_Store):
@@ -60,7 +64,7 @@ class Lake(_Store):
         return read_written_csv(self.spark, versions.uri(folder))
 
     def versions(self, dataset: Dataset) -> Versions:
-        return Versions(self.spark, self.location(dataset.name))
+        return self._versions(dataset.name)
 
 
 class Warehouse(_Store):
@@ -100,10 +104,14 @@ class Warehouse(_Store):
         table.replace(rows)
         return table.read()
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table, under the schema that it was stored with."""
+        schema = StructType.fromJson(self._versions(name).published().schema)
+        return self.table(name, schema).read()
+
     def create_views(self) -> list[str]:
-        """Let ``spark.sql`` see the current staging tables and marts. Returns their names."""
-        tables = [*map(self.staging, DATASETS), *map(self.mart, DATASETS), self.indicator_mart()]
-        stored = [table for table in tables if table.exists()]
-        for table in stored:
-            table.read().createOrReplaceTempView(table.name)
-        return [table.name for table in stored]
+        """Let ``spark.sql`` see every table as it is now. Returns their names."""
+        names = [name for name in self._names() if self._versions(name).current().number > 0]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names

@@ -121,7 +121,7 @@ class Table:
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write to a new folder. Returns the folders that hold rows, and the number of those."""
         folder = self.versions.new_folder()
-        rows, written = counted(rows.to(self.schema))
+        rows, written = counted(_under_schema(rows, self.schema))
         if self.layout is None:
             rows.write.parquet(self.versions.uri(folder))
             count = written.get["rows"]
@@ -143,6 +143,12 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(seen, F.count("*").alias("rows")), seen
 
 
+def _under_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns in its types. It takes an alias for a description to reach the files."""
+    described = [F.col(field.name).alias(field.name, metadata=field.metadata) for field in schema]
+    return rows.to(schema).select(*described)
+
+
 def _partition_of(folder: str) -> int | None:
     _, separator, value = folder.rpartition("=")
     return int(value) if separator else None

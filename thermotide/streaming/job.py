@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,7 +51,7 @@ class StreamJob:
     def _start(self, **trigger) -> StreamingQuery:
         checkpoint = self.warehouse.location(f"checkpoints/{self.name}")
         # A stream copies the session's settings when it starts.
-        with _defaults(self.warehouse.spark, STATE_SETTINGS):
+        with _STARTING, _defaults(self.warehouse.spark, STATE_SETTINGS):
             return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

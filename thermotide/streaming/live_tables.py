@@ -13,6 +13,7 @@ from thermotide.operators.changes import PRECEDENCE, Delta, has_key
 from thermotide.plans.incremental import apply_updates
 from thermotide.sources.stores import Warehouse
 from thermotide.streaming.job import StreamJob
+from thermotide.streaming.replays import without_replays
 
 LATEST_SCHEMA = StructType(
     [
@@ -28,12 +29,11 @@ LATEST_SCHEMA = StructType(
 def land_once(updates: DataFrame, warehouse: Warehouse, dataset: Dataset) -> StreamJob:
     """Append each update of a feed exactly once to a Parquet table named like the feed."""
     location = warehouse.location(dataset.feed_name)
-    distinct = updates.dropDuplicates(["update_id"])
 
     def stored() -> DataFrame:
         return warehouse.spark.read.schema(dataset.feed_schema).parquet(location)
 
-    writer = distinct.writeStream.format("parquet").option("path", location)
+    writer = without_replays(updates).writeStream.format("parquet").option("path", location)
     return StreamJob(warehouse, dataset.feed_name, writer, stored)
 
 

@@ -17,6 +17,7 @@ from thermotide.operators.joins import lookup_join, measured_lookup
 from thermotide.operators.stack import stack_datasets
 from thermotide.sources.stores import Warehouse
 from thermotide.streaming.job import StreamJob
+from thermotide.streaming.replays import without_replays
 
 LATE_AFTER = HOUR
 
@@ -62,8 +63,7 @@ def feed_health(feeds: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> Str
         table.replace(days)
 
     health = (
-        stack_datasets(traits)
-        .dropDuplicates(["dataset", "update_id"])
+        without_replays(stack_datasets(traits), ["dataset", "update_id"])
         .groupBy("dataset", "published_day")
         .agg(
             F.count("*").alias("update_count"),

@@ -19,6 +19,7 @@ from thermotide.functions.periods import HOUR, MINUTE, floor_divide
 from thermotide.sources.stores import Warehouse
 from thermotide.sources.tables import Layout, Table
 from thermotide.streaming.job import StreamJob
+from thermotide.streaming.replays import without_replays
 
 # A longer pause than this starts a new session.
 SESSION_GAP = 30 * MINUTE
@@ -46,11 +47,8 @@ def session_table(warehouse: Warehouse) -> Table:
 def publication_sessions(updates: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the :func:`session_table` current. A late update may unite two stored sessions."""
     table = session_table(warehouse).prepare()
-    distinct = (
-        updates.where(F.col("entity").isNotNull())
-        .select("update_id", "entity", "published_at", "day")
-        .dropDuplicates(["update_id"])
-    )
+    named = updates.where(F.col("entity").isNotNull())
+    distinct = without_replays(named.select("update_id", "entity", "published_at", "day"))
     writer = distinct.writeStream.foreachBatch(partial(extend_sessions, table))
     return StreamJob(warehouse, table.name, writer, table.read)
 
