@@ -71,6 +71,7 @@ def landed_files() -> list[tuple]:
         f"{SEA_LEVEL_HEADER}\nA,A,2020-02-30,1,3,2\nA,A, 2020-02-03,1,3,2\n",
         f'{SEA_LEVEL_HEADER}\nA,A,2020-02-29,"0,42",2.25d,.5',
         "entity,code,date,sea_level_church_and_white_2011,sea_level_uhslc,blend\n",
+        f'{SEA_LEVEL_HEADER},"never closed\nA,A,2020-02-29,1,3,2\n',
     ]
     files = [
         *(("temperature", content) for content in temperature),

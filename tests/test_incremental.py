@@ -82,6 +82,13 @@ def test_a_repair_needs_no_more_history_than_the_rule_looks_back_on(spark, wareh
     assert_same_rows(reach.needed_rows(warehouse.staging(TEMPERATURE).read()), DENSE[30:])
 
 
+def test_the_first_update_builds_an_absent_mart_from_all_of_staging(spark, warehouse):
+    warehouse.staging(TEMPERATURE).replace(frame(spark, DENSE + SPARSE, TEMPERATURE.schema))
+    update = temperature_feed(spark, (1, 1, "Dense", 1995, 5.0))
+    incremental.apply_updates(warehouse, TEMPERATURE, update)
+    assert_mart_follows_staging(warehouse, TEMPERATURE)
+
+
 def test_late_and_repeated_batches_change_nothing(spark, warehouse):
     start(warehouse, TEMPERATURE, [*DENSE, ("Dense", "D", 1972, 9.0)])
     newer = temperature_feed(spark, (2, 2, "Dense", 1972, 5.0))

@@ -21,13 +21,12 @@ from thermotide.sources.inputs import Inputs
 SERIES = "entity string, year bigint, value double"
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
 def many_slices(spark):
-    """Keeps Spark from merging the tiny slices of these tests into one."""
-    with spark_settings(spark, {**NO_COALESCING, "spark.sql.shuffle.partitions": "40"}):
+    """So many that some slices are shorter than a trailing mean."""
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
         yield
 
 
@@ -64,11 +63,10 @@ def test_trailing_means_reach_across_slices(spark, monkeypatch, hot_rows, listed
 
 def test_a_flood_of_copies_is_spread_over_tasks(spark):
     copy = (F.lit("World"), F.lit("WRL"), F.lit(2000), F.lit(0.5))
-    staged = spark.range(60_000, numPartitions=16).select(*copy).toDF(*TEMPERATURE.columns)
-    with spark_settings(spark, NO_COALESCING):
-        facts = temperature_facts(staged).withColumn("task", F.spark_partition_id()).toPandas()
+    staged = spark.range(60_000, numPartitions=1).select(*copy).toDF(*TEMPERATURE.columns)
+    facts = temperature_facts(staged).withColumn("task", F.spark_partition_id()).toPandas()
     assert len(facts) == 60_000 and set(facts["anomaly_5yr_avg"]) == {0.5}
-    assert facts["task"].nunique() >= 4
+    assert facts["task"].value_counts().max() < 15_000
 
 
 @pytest.mark.usefixtures("many_slices")

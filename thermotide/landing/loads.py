@@ -15,6 +15,7 @@ from thermotide.landing.parsing import (
     checked_records,
     good_records,
     header_fault,
+    is_data,
     record_schema,
     with_headers,
 )
@@ -94,7 +95,7 @@ def landed_records(warehouse: Warehouse, dataset: Dataset) -> Table:
 def load_with_quarantine(warehouse: Warehouse, files: DataFrame) -> Quarantine:
     """Load the good records of every version into :func:`landed_records`; set the others aside."""
     has_reason = F.col("reason").isNotNull()
-    bad_records = where_computed(checked_records(files), has_reason).select(
+    bad_records = where_computed(checked_records(files), is_data() & has_reason).select(
         "file_id",
         F.col("record_no").cast("long"),
         "dataset",

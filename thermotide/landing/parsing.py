@@ -48,7 +48,7 @@ def checked_records(files: DataFrame) -> DataFrame:
     time_cell = per_dataset(lambda each: _cell(each, each.time))
     malformed = (F.size("cells") > F.col("width")) | csv_text.has_open_quote(F.col("record"))
     bad_time = per_dataset(lambda each: cells.is_bad_time(F.col("time_cell"), each.time_type))
-    reason = F.when(malformed, "malformed").when(bad_time, "bad_time")
+    reason = F.when(malformed, "malformed").when(is_data() & bad_time, "bad_time")
     return (
         with_headers(files)
         .withColumns({"header_fault": header_fault(), "places": places, "width": F.size("header")})
@@ -61,10 +61,15 @@ def checked_records(files: DataFrame) -> DataFrame:
         )
         .withColumn("cells", csv_text.cells(F.col("record")))
         .withColumn("time_cell", time_cell)
-        .withColumn("reason", F.when(F.col("record_no") > 0, reason))
+        .withColumn("reason", reason)
     )
 
 
+def is_data() -> Column:
+    """True for those of the :func:`checked_records` that come after a header."""
+    return F.col("record_no") > 0
+
+
 def record_schema(dataset: Dataset) -> StructType:
     """The staging columns, followed by where each row came from."""
     record_no = described("record_no", LongType(), "Place in the file, from 1 after the header")
@@ -79,7 +84,7 @@ def good_records(files: DataFrame, dataset: Dataset) -> DataFrame:
         for field in dataset.schema
     }
     records = checked_records(files.where(F.col("dataset") == dataset.name))
-    good = where_computed(records, (F.col("record_no") > 0) & F.col("reason").isNull())
+    good = where_computed(records, is_data() & F.col("reason").isNull())
     return good.withColumns(typed).select(*record_schema(dataset).names)
 
 

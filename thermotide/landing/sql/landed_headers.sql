@@ -1,5 +1,6 @@
 -- uses: landed_cells
 SELECT f.file_id, dataset, object_key, landed_at, coalesce(cells, []) AS header,
+    has_open_quote AS header_never_closes,
     if(dataset = 'temperature',
         ['entity', 'code', 'year', 'near_surface_temperature_anomaly'],
         ['entity', 'code', 'day', 'sea_level_church_and_white_2011', 'sea_level_uhslc',

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from thermotide.datasets import LONG_SERIES, SEA_LEVEL, SPARSE_SERIES
 from thermotide.functions.measures import is_within
 from thermotide.models.evaluation import Evaluation, evaluate
-from thermotide.operators.joins import lookup_join
+from thermotide.operators.joins import lookup_join, measured_lookup
 from thermotide.operators.regression import PooledRegression
 from thermotide.sources.stores import Warehouse
 
@@ -37,7 +37,7 @@ def calibrate_sparse_series(staged: DataFrame, warehouse: Warehouse) -> Evaluati
     trains = F.col("actual_level").isNotNull() & (F.year("day") % HELD_OUT_EVERY != 0)
     weight = 1 / (1 + (F.col("gap") / DOUBTFUL_GAP_MM) ** 2)
     fitted = MODEL.fit(considered.where(trains), weight)
-    model = warehouse.store("sparse_series_calibration", fitted)
+    model = measured_lookup(warehouse.store("sparse_series_calibration", fitted))
     predicted = sparse + F.coalesce(MODEL.prediction(), F.lit(0.0))
     rows = lookup_join(considered.where(~trains), model, ["entity"], "left").select(
         "entity", "day", SPARSE_SERIES, "actual_level", predicted.alias("predicted_level")

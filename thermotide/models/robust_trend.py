@@ -1,162 +1,103 @@
 """Each entity's sea-level trend under Huber's loss, which spikes barely affect.
 
-The loss is convex. From the least-squares line, each step tries several dampings between Newton's
-method, which is fast, and reweighted least squares, which never goes uphill, and keeps the best.
-Ordinary series take their steps inside one task. Crowded ones take each as a Spark aggregation.
+An ordinary series is fitted inside one task. A crowded one stays spread over many tasks in chunks,
+and every step of its fit is a Spark aggregation over those.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.functions.statistics import intercept, slope
 from thermotide.functions.vectorised import per_series
+from thermotide.models import huber
 from thermotide.operators.joins import (
     broadcast_if_small,
     lookup_bytes,
     lookup_join,
     measured_lookup,
 )
-from thermotide.operators.selection import greatest_row
 from thermotide.operators.skew import CROWDED_ROWS, by_group_size
 
-# Residuals up to this many mm count squared, and larger ones only in proportion.
-ELBOW_MM = 20.0
 MIN_YEARS = 10
 
-# The share of their reweighted curvature that outliers keep in each trial step.
-DAMPINGS = (1.0, 0.3, 0.1, 1e-2, 1e-3, 1e-5, 1e-8)
-
-# A fit is done when a step lowers its loss by less than this share.
-TOLERANCE = 1e-12
-
-_LINE = ("level_in_2000", "mm_per_year", "mean_loss")
+_LINE = "level_in_2000 double, mm_per_year double, loss double"
+_STATE = ["entity", "reading_count", "loss", "trials"]
 
 
 def huber_trends(readings: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """The line with the least mean loss over all readings of each entity that has enough years."""
+    """The line with the least ``mean_loss`` over all readings of each entity with ten years."""
     years_since_2000 = F.datediff("day", F.lit("2000-01-01").cast("date")) / 365.25
-    timed = readings.withColumns({"time": years_since_2000, "year": F.year("day")})
-    return by_group_size(timed, ["entity"], _fit_in_tasks, _fit_in_passes, crowded_rows)
-
-
-def huber_line(time: np.ndarray, level: np.ndarray) -> tuple[float, float, float]:
-    """Intercept, slope and mean loss of the best line through one series."""
-    design = np.stack([np.ones_like(time), time - time.mean()])
-
-    def losses(lines: np.ndarray) -> np.ndarray:
-        size = np.abs(level - lines @ design)
-        inner = np.minimum(size, ELBOW_MM)
-        return (inner * (size - inner / 2)).mean(axis=-1)
+    timed = readings.withColumn("time", years_since_2000)
+    lines = by_group_size(timed, ["entity"], _fit_in_tasks, _fit_in_passes, crowded_rows)
+    return lines.withColumn("mean_loss", F.col("loss") / F.col("reading_count")).drop("loss")
 
-    line = design @ level / (design * design).sum(axis=1)
-    loss, gain = losses(line), np.inf
-    while gain > TOLERANCE * max(loss, 1):
-        residual = level - line @ design
-        weight = ELBOW_MM / np.maximum(np.abs(residual), ELBOW_MM)
-        inner, outer = (design * (weight * side) @ design.T for side in (weight == 1, weight < 1))
-        curvatures = inner + np.multiply.outer(DAMPINGS, outer)
-        trials = line + np.linalg.pinv(curvatures, hermitian=True) @ (design @ (weight * residual))
-        trial_losses = losses(trials)
-        best = trial_losses.argmin()
-        line, loss, gain = trials[best], trial_losses[best], loss - trial_losses[best]
-    return line[0] - line[1] * time.mean(), line[1], loss
 
-
-def _has_enough_years() -> Column:
-    return (F.size(F.collect_set("year")) >= MIN_YEARS).alias("usable")
-
-
-def _fit_in_tasks(readings: DataFrame) -> DataFrame:
-    fit = per_series(huber_line, ", ".join(f"{name} double" for name in _LINE))
-    points = F.collect_list(F.struct("time", "level")).alias("points")
+def _summarise(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """The entities with enough years, with their ``reading_count`` and further aggregates."""
+    years = F.size(F.collect_set(F.year("day")))
     return (
         readings.groupBy("entity")
-        .agg(F.count("*").alias("reading_count"), _has_enough_years(), points)
-        .where("usable")
-        .withColumn("line", fit("points.time", "points.level"))
-        .select("entity", "reading_count", "line.*")
+        .agg(F.count("*").alias("reading_count"), years.alias("years"), *aggregates)
+        .where(F.col("years") >= MIN_YEARS)
+        .drop("years")
     )
 
 
+def _fit_in_tasks(readings: DataFrame) -> DataFrame:
+    series = _summarise(readings, F.collect_list(F.struct("time", "level")).alias("points"))
+    line = per_series(huber.fit_line, _LINE)("points.time", "points.level")
+    return series.withColumn("line", line).select("entity", "reading_count", "line.*")
+
+
 def _fit_in_passes(readings: DataFrame) -> DataFrame:
-    points = materialise(readings.select("entity", "year", "time", "level"))
-    start = _line(intercept("level", "time"), slope("level", "time"))
-    trials = measured_lookup(
-        points.groupBy("entity")
-        .agg(F.array(start).alias("lines"), _has_enough_years())
-        .where("usable")
-        .select("entity", "lines", F.lit(float("inf")).alias("last_loss"))
-    )
-    improved = F.nanvl("gain", F.lit(0.0)) > TOLERANCE * F.greatest("mean_loss", F.lit(1.0))
-    finished = []
+    chunks = materialise(_in_chunks(readings))
+    least_squares = F.array(intercept("level", "time"), slope("level", "time"))
+    trials = F.flatten(F.array_repeat(least_squares, len(huber.DAMPINGS)))
+    starts = _summarise(readings, trials.alias("trials")).withColumn("loss", F.lit(math.inf))
+    unfinished, finished = measured_lookup(starts), []
     while True:
-        best, seen = materialise_observing(
-            _best_trial(points, trials),
-            unfinished=F.count_if(improved),
-            size=lookup_bytes(["entity", "lines"]),
+        stepped, seen = materialise_observing(
+            _take_step(chunks, unfinished), unfinished=F.count("trials"), size=lookup_bytes(_STATE)
         )
-        finished.append(best.where(~improved).select("entity", "reading_count", *_LINE))
+        finished.append(stepped.where(F.col("trials").isNull()).drop("trials"))
         if not seen["unfinished"]:
             return reduce(DataFrame.union, finished)
-        last_loss = F.col("mean_loss").alias("last_loss")
-        going_on = best.where(improved).select("entity", "lines", last_loss)
-        trials = broadcast_if_small(going_on, seen["size"])
-
-
-def _best_trial(points: DataFrame, trials: DataFrame) -> DataFrame:
-    """Each entity's best trial line, its ``gain`` over the last, and the ``lines`` to try next."""
-    on_line = F.col("level_in_2000") + F.col("time") * F.col("mm_per_year")
-    measured = (
-        lookup_join(points, trials, ["entity"])
-        .select("*", F.posexplode("lines").alias("trial", "line"))
-        .select("entity", "last_loss", "trial", "line.*", "time", "level")
-        .withColumn("residual", F.col("level") - on_line)
-        .groupBy("entity", "last_loss", "trial", "level_in_2000", "mm_per_year")
-        .agg(*_sums_of_a_line())
-        .withColumn("gain", F.col("last_loss") - F.col("mean_loss"))
-    )
-    best = greatest_row(measured, ["entity"], ["gain"])
-    return best.withColumn("lines", F.transform(F.lit(list(DAMPINGS)), _damped_step))
-
+        unfinished = broadcast_if_small(stepped.where(F.col("trials").isNotNull()), seen["size"])
 
-def _sums_of_a_line() -> list[Column]:
-    """A line's loss, its downhill ``pull``, and the curvature of ``inner`` and ``outer`` points."""
-    time, residual = F.col("time"), F.col("residual")
-    capped = F.least(F.abs(residual), F.lit(ELBOW_MM))
-    weight = ELBOW_MM / F.greatest(F.abs(residual), F.lit(ELBOW_MM))
-    powers = (F.lit(1.0), time, time * time)
 
-    def curvature(side: Column) -> Column:
-        return F.array(*(F.sum(F.when(side, weight * power).otherwise(0)) for power in powers))
+def _in_chunks(readings: DataFrame) -> DataFrame:
+    """Each entity's points as arrays, one row per Arrow batch that has any. Nothing is shuffled."""
 
-    return [
-        F.count("*").alias("reading_count"),
-        F.avg(capped * (F.abs(residual) - capped / 2)).alias("mean_loss"),
-        F.array(F.sum(weight * residual), F.sum(weight * residual * time)).alias("pull"),
-        curvature(weight == 1).alias("inner"),
-        curvature(weight < 1).alias("outer"),
-    ]
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_entity = pa.table(batch).group_by("entity", use_threads=False)
+            lists = by_entity.aggregate([("time", "list"), ("level", "list")])
+            yield from lists.select(["entity", "time_list", "level_list"]).to_batches()
 
+    schema = "entity string, time_list array<double>, level_list array<double>"
+    return readings.select("entity", "time", "level").mapInArrow(gather, schema)
 
-def _damped_step(damping: Column) -> Column:
-    """The line after a Newton step, whose two equations are solved by Cramer's rule."""
-    h0, h1, h2 = (F.col("inner")[power] + damping * F.col("outer")[power] for power in range(3))
-    g0, g1 = F.col("pull")[0], F.col("pull")[1]
 
-    def solved(numerator: Column) -> Column:
-        return F.coalesce(F.try_divide(numerator, h0 * h2 - h1 * h1), F.lit(0.0))
-
-    return _line(
-        F.col("level_in_2000") + solved(g0 * h2 - g1 * h1),
-        F.col("mm_per_year") + solved(g1 * h0 - g0 * h1),
+def _take_step(chunks: DataFrame, unfinished: DataFrame) -> DataFrame:
+    sum_up = per_series(huber.sum_up, "sums array<double>")
+    take_step = per_series(huber.take_step, f"{_LINE}, trials array<double>")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "total")))
+    return (
+        lookup_join(chunks, unfinished, ["entity"])
+        .withColumn("sums", sum_up("time_list", "level_list", "trials")["sums"])
+        .select(*_STATE, F.posexplode_outer("sums").alias("place", "part"))
+        .groupBy(*_STATE, "place")
+        .agg(F.sum("part").alias("total"))
+        .groupBy(*_STATE)
+        .agg(in_order["total"].alias("totals"))
+        .withColumn("step", take_step("trials", "totals", "loss"))
+        .select("entity", "reading_count", "step.*")
     )
-
-
-def _line(level: Column, rate: Column) -> Column:
-    return F.struct(level.alias("level_in_2000"), rate.alias("mm_per_year"))

@@ -55,14 +55,15 @@ def by_group_size(
 def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into evenly sized slices, numbered in ``SLICE``, that follow one another in order.
 
-    Equal rows are told apart by the task they come from, so that a flood of copies is cut as well.
-    Unlike a random salt, that stays the same when a lost task is run again.
+    Copies are told apart by a serial number, so that a flood of them is cut as well. Each task
+    sorts its rows before it numbers them, so it sends the same rows to each slice when it is rerun.
     """
     return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        rows.sortWithinPartitions(*dict.fromkeys([*order, *rows.columns]))
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .repartitionByRange(_slice_count(rows), *order, "_serial")
         .withColumn(SLICE, F.spark_partition_id())
-        .drop("_origin")
+        .drop("_serial")
     )
 
 
@@ -77,22 +78,26 @@ def look_back_in_slices(
     """Add, as ``name``, a window function that looks at most ``reach`` rows back in its group.
 
     Within a slice the function is right for all but the first ``reach`` rows, and those can only
-    depend on the last ``reach`` rows of earlier slices. So it is computed a second time over just
-    the first and last rows of all slices. The rows between them stay apart, slice by slice.
+    depend on the last ``reach`` rows of earlier slices. So for them it is computed a second time,
+    over just the first and last rows of all slices.
     """
     own_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    placed = ordered_slices(rows, [*keys, *order]).withColumns(
-        {
-            "_position": F.row_number().over(own_slice),
-            "_is_near_end": F.lead(SLICE, reach).over(own_slice).isNull(),
-            "_within_slice": compute(own_slice),
-        }
+    placed = materialise(
+        ordered_slices(rows, [*keys, *order])
+        .repartitionById(_slice_count(rows), SLICE)
+        .withColumns(
+            {
+                name: compute(own_slice),
+                "_position": F.row_number().over(own_slice),
+                "_is_near_end": F.lead(SLICE, reach).over(own_slice).isNull(),
+            }
+        )
     )
     is_near_start = F.col("_position") <= reach
-    is_inner = ~is_near_start & ~F.col("_is_near_end")
-    edges = Window.partitionBy(*keys, F.when(is_inner, F.col(SLICE))).orderBy(SLICE, "_position")
-    value = F.when(is_near_start, compute(edges)).otherwise(F.col("_within_slice"))
-    return placed.select(*rows.columns, value.alias(name))
+    all_slices = Window.partitionBy(*keys).orderBy(SLICE, "_position")
+    edges = placed.where(is_near_start | F.col("_is_near_end"))
+    starts = edges.withColumn(name, compute(all_slices)).where(is_near_start)
+    return placed.where(~is_near_start).unionByName(starts).select(*rows.columns, name)
 
 
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -121,3 +126,8 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
         .withColumn("rows_below", F.col("_offset") + through - F.col("ties"))
         .drop(SLICE, "_offset")
     )
+
+
+def _slice_count(rows: DataFrame) -> int:
+    """Unless given a number, Spark merges slices by compressed size, which is tiny for copies."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from thermotide.operators.conform import normalise
 from thermotide.operators.joins import lookup_join
 from thermotide.operators.selection import where_computed
 from thermotide.parallel import in_parallel, map_in_parallel
+from thermotide.plans.marts import RULES
 from thermotide.plans.repair import Reach, repair_mart
 from thermotide.sources.extracts import Extract, read_extract
 from thermotide.sources.stores import Warehouse
@@ -63,14 +65,15 @@ def apply_updates(
     warehouse: Warehouse, dataset: Dataset, updates: DataFrame, progress: Progress = None
 ) -> None:
     """Apply one batch of updates to staging and then to the mart, creating either if need be."""
-    mart, winners = warehouse.mart(dataset).prepare(), winners_of(updates, dataset)
-    if winners.is_empty:
-        return
-    reach, _ = in_parallel(
-        warehouse.spark, lambda: Reach.of(winners, mart), lambda: upsert_staging(warehouse, winners)
-    )
-    staged = warehouse.updatable_staging(dataset).read(reach.needed_buckets)
-    repair_mart(mart, staged, reach, progress)
+    staging, mart = warehouse.updatable_staging(dataset), warehouse.mart(dataset)
+    winners = winners_of(updates, dataset)
+    if not mart.partitions():
+        upsert_staging(warehouse, winners)
+        mart.append(RULES[dataset].facts(staging.read()), progress)
+    elif not winners.is_empty:
+        upsert = partial(upsert_staging, warehouse, winners)
+        reach, _ = in_parallel(warehouse.spark, partial(Reach.of, winners, mart), upsert)
+        repair_mart(mart, staging.read(reach.needed_buckets), reach, progress)
 
 
 def winners_of(updates: DataFrame, dataset: Dataset) -> Delta:
