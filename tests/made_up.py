@@ -33,9 +33,9 @@ def moment(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
-def odd_tables() -> dict[str, list[tuple]]:
-    """All eight input tables, the same on every call."""
-    random = Random(5)
+def odd_tables(seed: int = 5) -> dict[str, list[tuple]]:
+    """All eight input tables, the same for the same seed."""
+    random = Random(seed)
     temperature, sea_level = _staged_temperature(random), _staged_sea_level(random)
     return {
         "stg_temperature": temperature,

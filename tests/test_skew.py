@@ -20,8 +20,6 @@ from thermotide.sources.inputs import Inputs
 
 SERIES = "entity string, year bigint, value double"
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture
 def many_slices(spark):
@@ -103,12 +101,12 @@ def test_components_follow_long_chains_and_big_stars(spark):
 def test_spark_splits_the_hot_key_of_a_lookup_join(spark, how):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(40_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
-    lookup = spark.range(500).groupBy(F.col("id").alias("key")).count()
+    lookup = joins.never_broadcast(spark.range(500).groupBy(F.col("id").alias("key")).count())
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with spark_settings(spark, {**NO_BROADCAST, **small_thresholds}):
+    with spark_settings(spark, small_thresholds):
         counts = joins.lookup_join(rows, lookup, ["key"], how).groupBy("key").max()
         counts.collect()
     assert "skew=true" in plan_of(counts)
@@ -117,9 +115,8 @@ def test_spark_splits_the_hot_key_of_a_lookup_join(spark, how):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
-    with spark_settings(spark, NO_BROADCAST):
-        joined = joins.lookup_join(spark.range(99), joins.measured_lookup(spark.range(50)), ["id"])
-        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    joined = joins.lookup_join(spark.range(99), joins.measured_lookup(spark.range(50)), ["id"])
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
 def test_a_costly_column_is_computed_once_for_its_filter(spark):

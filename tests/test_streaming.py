@@ -86,6 +86,18 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_flood_of_replays_is_thinned_before_it_is_shuffled(spark, warehouse, tmp_path):
+    update = odd_tables()["sea_level_updates"][0]
+    data_dir = write_tables(tmp_path / "inputs", {"sea_level_updates": [update] * 30_000})
+    job = STREAMS["distinct_updates"](Inputs(spark, data_dir), warehouse)
+    running = job.follow("100 milliseconds")
+    running.processAllAvailable()
+    running.stop()
+    (state,) = running.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert job.stored().count() == 1
+
+
 def test_a_late_update_unites_sessions_and_leaves_settled_ones_alone(spark, warehouse):
     def updates(*minutes):
         rows = [("A", moment(minute), None) for minute in minutes]

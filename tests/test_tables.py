@@ -73,7 +73,8 @@ def test_replacing_partitions_touches_no_others(spark, table):
     assert tuples(table.read()) == [("a", 2001), ("c", 1991)]
     assert rewritten_partitions(before, table) == {-1, 1990}
     assert table.progress("job") == 7
-    assert table.versions.superseded() == []
+    superseded = [folder.rpartition("/")[2] for folder in table.versions.superseded()]
+    assert superseded == ["year_bucket=-1", "year_bucket=1990"]
 
 
 def test_a_full_replacement_forgets_all_progress(table):

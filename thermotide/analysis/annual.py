@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermotide.datasets import ANOMALY, SEA_LEVEL, TEMPERATURE, WORLD
 from thermotide.functions.measures import LEVEL_SOURCES, finite, finite_level, is_within
-from thermotide.operators.joins import lookup_join, measured_lookup
+from thermotide.operators.joins import lookup_join, measured_lookup, never_broadcast
 from thermotide.operators.series import year_end_value
 from thermotide.operators.stack import stack_datasets
 from thermotide.sources.inputs import Inputs
@@ -32,7 +32,7 @@ def annual_levels(sea_level: DataFrame) -> DataFrame:
 def annual_pairs(temperature: DataFrame, sea_level: DataFrame) -> DataFrame:
     """The years in which an entity has both an ``anomaly`` and a ``level``."""
     # Both sides are already partitioned by the key, so merging them costs no further shuffle.
-    levels = annual_levels(sea_level).hint("merge")
+    levels = never_broadcast(annual_levels(sea_level))
     return annual_anomalies(temperature).join(levels, ["entity", "year"])
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from thermotide.analysis.nonparametric import block_bootstrap, kendall_tau
 from thermotide.datasets import REPORTING_PERIOD
-from thermotide.functions.statistics import intercept, pearson, slope
+from thermotide.functions.statistics import fitted, moments, pearson, slope
 from thermotide.functions.vectorised import as_arrays, per_series
+from thermotide.operators.joins import never_broadcast
 from thermotide.operators.series import by_year, change
 
-# A derived series that spreads less than this holds nothing but rounding errors.
+# A derived series with a lower standard deviation than this holds nothing but rounding errors.
 NEGLIGIBLE_SPREAD = 1e-6
 
 
@@ -24,15 +25,18 @@ def by_period(pairs: DataFrame, min_pairs: int = 3) -> DataFrame:
     """Correlation and the line of level on anomaly, over all years and the reporting period."""
     is_reported = F.col("year").between(*REPORTING_PERIOD)
     periods = F.when(is_reported, F.lit(["all", "reporting"])).otherwise(F.lit(["all"]))
-    enough = F.count("*") >= min_pairs
+    usable = F.when(F.col("pair_count") >= min_pairs, F.col("moments"))
     return (
         pairs.withColumn("period", F.explode(periods))
         .groupBy("entity", "period")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.when(enough, pearson("anomaly", "level")).alias("correlation"),
-            F.when(enough, slope("level", "anomaly")).alias("mm_per_degree"),
-            F.when(enough, intercept("level", "anomaly")).alias("intercept_mm"),
+        .agg(F.count("*").alias("pair_count"), moments("anomaly", "level").alias("moments"))
+        .select(
+            "entity",
+            "period",
+            "pair_count",
+            pearson(usable).alias("correlation"),
+            slope(usable).alias("mm_per_degree"),
+            fitted(usable, 0).alias("intercept_mm"),
         )
     )
 
@@ -42,35 +46,38 @@ def without_trend(pairs: DataFrame, min_pairs: int = 10, min_steps: int = 3) ->
 
     Any two rising series correlate. These two figures show whether there is more to it than that.
     """
-    entity, series = Window.partitionBy("entity"), by_year("entity")
+    entity, series, measures = Window.partitionBy("entity"), by_year("entity"), ("anomaly", "level")
 
-    def residual(value: str) -> Column:
-        trend = slope(value, "year", entity) * (F.col("year") - F.avg("year").over(entity))
-        return F.col(value) - F.avg(value).over(entity) - trend
+    def residual(measure: str) -> Column:
+        return F.col(measure) - fitted(F.col(f"{measure}_trend"), F.col("year"))
 
-    def step(value: str) -> Column:
-        return F.when(change("year", series) == 1, change(value, series))
+    def step(measure: str) -> Column:
+        return F.when(change("year", series) == 1, change(measure, series))
 
-    def correlation(x: str, y: str) -> Column:
-        spread = F.least(F.stddev_pop(x), F.stddev_pop(y))
-        return F.when(spread >= NEGLIGIBLE_SPREAD, pearson(x, y))
+    def correlation(pair: Column) -> Column:
+        spread = F.sqrt(F.least(pair["x_variance"], pair["y_variance"]))
+        return F.when(spread >= NEGLIGIBLE_SPREAD, pearson(pair))
 
-    steps = F.count("level_step")
-    step_correlation = F.when(steps >= min_steps, correlation("anomaly_step", "level_step"))
+    has_enough_steps = F.col("step_count") >= min_steps
     return (
-        pairs.select(
-            "entity",
-            *(residual(value).alias(f"{value}_residual") for value in ("anomaly", "level")),
-            *(step(value).alias(f"{value}_step") for value in ("anomaly", "level")),
-        )
+        pairs.withColumns({f"{name}_step": step(name) for name in measures})
+        .withColumns({f"{name}_trend": moments("year", name, entity) for name in measures})
+        .withColumns({f"{name}_residual": residual(name) for name in measures})
         .groupBy("entity")
         .agg(
             F.count("*").alias("pair_count"),
-            correlation("anomaly_residual", "level_residual").alias("residual_correlation"),
-            steps.alias("step_count"),
-            step_correlation.alias("step_correlation"),
+            F.count("level_step").alias("step_count"),
+            moments("anomaly_residual", "level_residual").alias("residuals"),
+            moments("anomaly_step", "level_step").alias("steps"),
         )
         .where(F.col("pair_count") >= min_pairs)
+        .select(
+            "entity",
+            "pair_count",
+            correlation(F.col("residuals")).alias("residual_correlation"),
+            "step_count",
+            F.when(has_enough_steps, correlation(F.col("steps"))).alias("step_correlation"),
+        )
     )
 
 
@@ -86,17 +93,20 @@ def by_lag(
     dated_anomaly = F.struct(F.col("year").alias("anomaly_year"), "anomaly")
     earlier = F.array(*(F.lag("dated_anomaly", back).over(series) for back in range(max_lag + 1)))
     lag = F.col("year") - F.col("anomaly_year")
-    strongest = Window.partitionBy("entity").orderBy(F.round("correlation", 9).desc(), "lag_years")
-    is_best = (F.row_number().over(strongest) == 1) & F.col("correlation").isNotNull()
-    return (
+    lagged_pairs = (
         anomalies.join(levels, ["entity", "year"], "full")
         .withColumn("dated_anomaly", dated_anomaly)
         .withColumn("earlier", earlier)
         .where(F.col("level").isNotNull())
         .select("entity", "year", "level", F.inline("earlier"))
         .where(F.col("anomaly").isNotNull() & (lag <= max_lag))
-        .groupBy("entity", lag.alias("lag_years"))
-        .agg(F.count("*").alias("pair_count"), pearson("anomaly", "level").alias("correlation"))
+    )
+    correlation = pearson(moments("anomaly", "level"))
+    strongest = Window.partitionBy("entity").orderBy(F.round("correlation", 9).desc(), "lag_years")
+    is_best = (F.row_number().over(strongest) == 1) & F.col("correlation").isNotNull()
+    return (
+        lagged_pairs.groupBy("entity", lag.alias("lag_years"))
+        .agg(F.count("*").alias("pair_count"), correlation.alias("correlation"))
         .where(F.col("pair_count") >= min_pairs)
         .withColumn("is_best", is_best)
     )
@@ -105,13 +115,19 @@ def by_lag(
 def rolling(pairs: DataFrame, years: int = 30, min_pairs: int = 20) -> DataFrame:
     """Correlation and slope over the ``years`` calendar years that end with each pair."""
     period = by_year("entity").rangeBetween(1 - years, 0)
-    return pairs.select(
-        "entity",
-        "year",
-        F.count("*").over(period).alias("pair_count"),
-        pearson("anomaly", "level", period).alias("correlation"),
-        slope("level", "anomaly", period).alias("mm_per_degree"),
-    ).where(F.col("pair_count") >= min_pairs)
+    return (
+        pairs.withColumns(
+            {"pair_count": F.count("*").over(period), "pair": moments("anomaly", "level", period)}
+        )
+        .where(F.col("pair_count") >= min_pairs)
+        .select(
+            "entity",
+            "year",
+            "pair_count",
+            pearson(F.col("pair")).alias("correlation"),
+            slope(F.col("pair")).alias("mm_per_degree"),
+        )
+    )
 
 
 def by_rank(pairs: DataFrame, min_pairs: int = 3) -> DataFrame:
@@ -121,15 +137,14 @@ def by_rank(pairs: DataFrame, min_pairs: int = 3) -> DataFrame:
         ascending = Window.partitionBy("entity").orderBy(value)
         return (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
 
-    ranks = F.collect_list(F.struct("x", "y"))
     kendall = per_series(kendall_tau, "kendall double")("ranks.x", "ranks.y")
     return (
         pairs.select("entity", mean_rank("anomaly").alias("x"), mean_rank("level").alias("y"))
         .groupBy("entity")
         .agg(
             F.count("*").alias("pair_count"),
-            pearson("x", "y").alias("spearman"),
-            ranks.alias("ranks"),
+            pearson(moments("x", "y")).alias("spearman"),
+            F.collect_list(F.struct("x", "y")).alias("ranks"),
         )
         .where(F.col("pair_count") >= min_pairs)
         .select("entity", "pair_count", "spearman", kendall["kendall"].alias("kendall"))
@@ -171,9 +186,9 @@ def between_series(values: DataFrame, min_years: int = 10) -> DataFrame:
 
     return (
         side("a")
-        .join(side("b").hint("merge"), ["entity", "year"])
+        .join(never_broadcast(side("b")), ["entity", "year"])
         .where(F.col("series_a") < F.col("series_b"))
         .groupBy("entity", "series_a", "series_b")
-        .agg(F.count("*").alias("year_count"), pearson("a", "b").alias("correlation"))
+        .agg(F.count("*").alias("year_count"), pearson(moments("a", "b")).alias("correlation"))
         .where(F.col("year_count") >= min_years)
     )

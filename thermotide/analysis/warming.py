@@ -15,7 +15,7 @@ from thermotide.analysis.nonparametric import mann_kendall
 from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.datasets import NOT_PLACES, REPORTING_PERIOD, WORLD
 from thermotide.functions.measures import present
-from thermotide.functions.statistics import slope
+from thermotide.functions.statistics import moments, slope
 from thermotide.functions.vectorised import as_arrays, per_series
 from thermotide.operators.order_statistics import rank_descending, summarise_with_quantiles
 from thermotide.operators.series import best_split
@@ -28,14 +28,15 @@ def rate_ranking(
     anomalies: DataFrame, years: tuple[int, int] = REPORTING_PERIOD, min_years: int = 20
 ) -> DataFrame:
     """All entities ranked by their warming per decade, and each one's excess over the world's."""
-    rate = slope("anomaly", "year") * 10
+    rate = slope(F.col("trend")) * 10
     # The nudge keeps a true half from being rounded down for the sake of a floating-point error.
     rounded = F.round(rate + F.signum(rate) * 1e-12, 6)
     rates, seen = materialise_observing(
         anomalies.where(F.col("year").between(*years))
         .groupBy("entity")
-        .agg(F.count("*").alias("year_count"), rounded.alias("degrees_per_decade"))
-        .where(F.col("year_count") >= min_years),
+        .agg(F.count("*").alias("year_count"), moments("year", "anomaly").alias("trend"))
+        .where(F.col("year_count") >= min_years)
+        .select("entity", "year_count", rounded.alias("degrees_per_decade")),
         world=F.max(F.when(F.col("entity") == WORLD, F.col("degrees_per_decade"))),
     )
     excess = F.col("degrees_per_decade") - F.lit(seen["world"]).cast("double")

@@ -33,11 +33,15 @@ def header(content: Column) -> Column:
     return F.when(first != "", cells(first)).otherwise(F.array().cast("array<string>"))
 
 
+def written_cells(record: Column) -> Column:
+    """The record's cells as written, quotes and all."""
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL_IN_RECORD})"))
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
 def cells(record: Column) -> Column:
     """The record's cells, without their enclosing quotes."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL_IN_RECORD})"))
-    unquoted = F.transform(as_written, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    return F.transform(written_cells(record), unquoted)
 
 
 def has_open_quote(record: Column) -> Column:
@@ -45,7 +49,8 @@ def has_open_quote(record: Column) -> Column:
     return record.contains('"') & ~record.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
 
 
-def _unquote(cell: Column) -> Column:
+def unquoted(cell: Column) -> Column:
+    """The text that a written cell stands for. Anything after the closing quote is kept."""
     parts = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
     inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, parts, 2)

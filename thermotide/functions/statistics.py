@@ -1,4 +1,4 @@
-"""Aggregates that are null, not an error or rounding noise, where a series is constant."""
+"""Statistics of two series that are null, not an error or rounding noise, where one is constant."""
 
 from __future__ import annotations
 
@@ -6,33 +6,43 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def varies(values: Column | str, over: WindowSpec | None = None) -> Column:
-    """True if the values are not all equal. Unlike a variance, this is exact."""
-    return _framed(F.min(values), over) < _framed(F.max(values), over)
+def moments(x: Column | str, y: Column | str, over: WindowSpec | None = None) -> Column:
+    """A struct of what the functions below need, for a group or else for the frames of ``over``.
 
+    ``x`` and ``y`` must be null together. Spark computes only the fields that are used.
+    """
 
-def pearson(x: Column | str, y: Column | str, over: WindowSpec | None = None) -> Column:
-    """Pearson's correlation of a group or window frame. ``x`` and ``y`` must be null together."""
-    spread = _framed(F.stddev_pop(x), over) * _framed(F.stddev_pop(y), over)
-    correlation = F.try_divide(_framed(F.covar_pop(x, y), over), spread)
-    return F.when(varies(x, over) & varies(y, over), correlation)
+    def of(aggregate: Column) -> Column:
+        return aggregate if over is None else aggregate.over(over)
 
+    # Unlike a variance, comparing the extremes tells exactly whether a series is constant.
+    return F.struct(
+        (of(F.min(x)) < of(F.max(x))).alias("x_varies"),
+        (of(F.min(y)) < of(F.max(y))).alias("y_varies"),
+        of(F.avg(x)).alias("x_mean"),
+        of(F.avg(y)).alias("y_mean"),
+        of(F.var_pop(x)).alias("x_variance"),
+        of(F.var_pop(y)).alias("y_variance"),
+        of(F.covar_pop(x, y)).alias("covariance"),
+    )
 
-def slope(y: Column | str, x: Column | str, over: WindowSpec | None = None) -> Column:
-    """Least-squares slope of ``y`` on ``x``, which must be null together."""
-    ratio = F.try_divide(_framed(F.covar_pop(x, y), over), _framed(F.var_pop(x), over))
-    return F.when(varies(x, over), ratio)
 
+def pearson(pair: Column) -> Column:
+    """Pearson's correlation, from :func:`moments`."""
+    spread = F.sqrt(pair["x_variance"]) * F.sqrt(pair["y_variance"])
+    return F.when(pair["x_varies"] & pair["y_varies"], F.try_divide(pair["covariance"], spread))
 
-def intercept(y: Column | str, x: Column | str, over: WindowSpec | None = None) -> Column:
-    """Value of the least-squares line of ``y`` on ``x`` where ``x`` is zero."""
-    return _framed(F.avg(y), over) - slope(y, x, over) * _framed(F.avg(x), over)
+
+def slope(pair: Column) -> Column:
+    """The least-squares slope of y on x, from :func:`moments`."""
+    return F.when(pair["x_varies"], F.try_divide(pair["covariance"], pair["x_variance"]))
+
+
+def fitted(pair: Column, x: Column | float) -> Column:
+    """The value at ``x`` of the least-squares line of y on x, from :func:`moments`."""
+    return pair["y_mean"] + slope(pair) * (x - pair["x_mean"])
 
 
 def middle(ordered: Column, count: Column) -> Column:
     """Median of the first ``count`` values of a sorted array; if even, of the middle two."""
     return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
-
-
-def _framed(aggregate: Column, over: WindowSpec | None) -> Column:
-    return aggregate if over is None else aggregate.over(over)

@@ -39,7 +39,7 @@ def header_fault() -> Column:
 
 
 def checked_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no``, text, ``cells`` and the ``reason`` to reject it.
+    """One row per ``record``, with its ``record_no``, ``cells`` and any ``reason`` to reject it.
 
     Record 0 is the header. A file with a ``header_fault`` has one row, whose ``record_no`` is null.
     """
@@ -59,7 +59,7 @@ def checked_records(files: DataFrame) -> DataFrame:
             "width",
             F.posexplode_outer(readable).alias("record_no", "record"),
         )
-        .withColumn("cells", csv_text.cells(F.col("record")))
+        .withColumn("cells", csv_text.written_cells(F.col("record")))
         .withColumn("time_cell", time_cell)
         .withColumn("reason", reason)
     )
@@ -79,15 +79,13 @@ def record_schema(dataset: Dataset) -> StructType:
 
 def good_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The records of one dataset's files that a strict load would take, typed."""
-    typed = {
-        field.name: cells.to_type(_cell(dataset, field.name), field.dataType)
-        for field in dataset.schema
-    }
+    text = {name: _cell(dataset, name) for name in dataset.columns}
+    typed = {each.name: cells.to_type(F.col(each.name), each.dataType) for each in dataset.schema}
     records = checked_records(files.where(F.col("dataset") == dataset.name))
     good = where_computed(records, is_data() & F.col("reason").isNull())
-    return good.withColumns(typed).select(*record_schema(dataset).names)
+    return good.withColumns(text).withColumns(typed).select(*record_schema(dataset).names)
 
 
 def _cell(dataset: Dataset, column: str) -> Column:
     """A record's cell for a staging column, wherever its file has it; null if it is cut short."""
-    return F.get("cells", F.get("places", dataset.columns.index(column)))
+    return csv_text.unquoted(F.get("cells", F.get("places", dataset.columns.index(column))))

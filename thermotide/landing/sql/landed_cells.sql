@@ -4,8 +4,8 @@ WITH files AS (
         list_transform(
             regexp_extract_all(
                 regexp_replace(content, '^\x{FEFF}', ''),
-                '("([^"]|"")*"?)?[^,\n]*(,("([^"]|"")*"?)?[^,\n]*)*\n?'),
-            lambda line: regexp_replace(line, '\r?\n$', '')),
+                '(("([^"]|"")*"?)?[^,\n]*(,("([^"]|"")*"?)?[^,\n]*)*)\n?', 1),
+            lambda line: regexp_replace(line, '\r$', '')),
         lambda line: line <> '') AS records
     FROM landed_files
 ), records AS (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from thermotide.checkpoints import materialise
 from thermotide.datasets import REPORTING_PERIOD
 from thermotide.functions.linear_algebra import array_sum, dot
-from thermotide.functions.statistics import varies
 from thermotide.operators.clustering import k_means
 from thermotide.operators.matrices import gram, leading_directions
 from thermotide.sources.in_memory import local_rows
@@ -23,6 +22,7 @@ def warming_profiles(anomalies: DataFrame, min_years: int = 20) -> DataFrame:
     Absent years are 0. Entities with too few years, or without any variation, have no profile.
     """
     rows = F.sort_array(F.collect_list(F.struct("year", "anomaly")))
+    usable = (F.count("*") >= min_years) & (F.min("anomaly") < F.max("anomaly"))
     mean = array_sum(F.col("rows.anomaly")) / F.size("rows")
     vector = F.transform(
         F.sequence(*(F.lit(year).cast("long") for year in REPORTING_PERIOD)),
@@ -31,7 +31,7 @@ def warming_profiles(anomalies: DataFrame, min_years: int = 20) -> DataFrame:
     return (
         anomalies.where(F.col("year").between(*REPORTING_PERIOD))
         .groupBy("entity")
-        .agg(rows.alias("rows"), ((F.count("*") >= min_years) & varies("anomaly")).alias("usable"))
+        .agg(rows.alias("rows"), usable.alias("usable"))
         .where("usable")
         .withColumns({"by_year": F.map_from_entries("rows"), "mean": mean})
         .select("entity", vector.alias("vector"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.checkpoints import materialise, materialise_observing
-from thermotide.functions.statistics import intercept, slope
+from thermotide.functions.statistics import fitted, moments, slope
 from thermotide.functions.vectorised import per_series
 from thermotide.models import huber
 from thermotide.operators.joins import (
@@ -59,7 +59,8 @@ def _fit_in_tasks(readings: DataFrame) -> DataFrame:
 
 def _fit_in_passes(readings: DataFrame) -> DataFrame:
     chunks = materialise(_in_chunks(readings))
-    least_squares = F.array(intercept("level", "time"), slope("level", "time"))
+    pair = moments("time", "level")
+    least_squares = F.array(fitted(pair, 0), slope(pair))
     trials = F.flatten(F.array_repeat(least_squares, len(huber.DAMPINGS)))
     starts = _summarise(readings, trials.alias("trials")).withColumn("loss", F.lit(math.inf))
     unfinished, finished = measured_lookup(starts), []

@@ -48,9 +48,14 @@ def lookup_bytes(columns: Sequence[str]) -> Column:
     return F.coalesce(F.sum(F.octet_length(text) + _OVERHEAD_BYTES * len(columns)), F.lit(0))
 
 
+def never_broadcast(lookup: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a large lookup just because its files compress well."""
+    return lookup.hint("merge")
+
+
 def broadcast_if_small(lookup: DataFrame, measured_bytes: int) -> DataFrame:
     """Spare the other side of a join its shuffle if :func:`lookup_bytes` found this one small."""
-    return F.broadcast(lookup) if measured_bytes <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if measured_bytes <= BROADCAST_BYTES else never_broadcast(lookup)
 
 
 def measured_lookup(lookup: DataFrame) -> DataFrame:

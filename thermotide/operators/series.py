@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thermotide.functions.periods import calendar_year
 from thermotide.functions.statistics import middle
-from thermotide.operators.joins import lookup_join
+from thermotide.operators.joins import lookup_join, measured_lookup
 from thermotide.operators.selection import greatest_row
 from thermotide.operators.skew import CROWDED_ROWS, by_group_size, look_back_in_slices
 
@@ -145,7 +145,7 @@ def as_of_year(
         .where(is_request)
         .select(*slot, "_latest.*")
     )
-    return lookup_join(rows, answers, slot, "left")
+    return lookup_join(rows, measured_lookup(answers), slot, "left")
 
 
 def best_split(annual: DataFrame, keys: Sequence[str], value: str, min_part: int) -> DataFrame:

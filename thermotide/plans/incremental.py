@@ -24,7 +24,7 @@ from thermotide.operators.changes import (
     winning_updates,
 )
 from thermotide.operators.conform import normalise
-from thermotide.operators.joins import lookup_join
+from thermotide.operators.joins import lookup_join, never_broadcast
 from thermotide.operators.selection import where_computed
 from thermotide.parallel import in_parallel, map_in_parallel
 from thermotide.plans.marts import RULES
@@ -128,6 +128,6 @@ def load_new_years(warehouse: Warehouse, extracts: Mapping[Dataset, Extract]) ->
 def rows_of_new_years(typed: DataFrame, staged: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows of a typed extract whose entity and year have no staged row at all."""
     year = year_of(dataset).alias("_year")
-    known = staged.select("entity", year).distinct()
+    known = never_broadcast(staged.select("entity", year).distinct())
     dated = where_computed(typed.select("*", year), F.col("_year").isNotNull())
     return lookup_join(dated, known, ["entity", "_year"], "left_anti").drop("_year")

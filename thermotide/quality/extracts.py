@@ -16,14 +16,7 @@ VALID, MISSING, JUNK, BAD_TIME = range(len(CELL_CLASSES))
 
 def coercion_losses(extract: DataFrame, dataset: Dataset) -> DataFrame:
     """Per column, how many cells fall in each of the ``CELL_CLASSES``, and the commonest junk."""
-    text = _text(extract, dataset)
-    classes = F.array(*(_classify(dataset, name) for name in dataset.columns))
-    junk = F.when(F.col("class") == JUNK, F.get(F.array(*dataset.columns), "place"))
-    tallies = (
-        text.select("*", F.posexplode(classes).alias("place", "class"))
-        .groupBy("place", "class", junk.alias("junk"))
-        .count()
-    )
+    # These rows count nothing, but give every column its line even if the extract is empty.
     every_column = extract.sparkSession.range(len(dataset.columns), numPartitions=1).toDF("place")
     counts = [
         F.sum(F.when(F.col("class") == number, F.col("count")).otherwise(0)).alias(f"{name}_count")
@@ -32,7 +25,8 @@ def coercion_losses(extract: DataFrame, dataset: Dataset) -> DataFrame:
     commonest = F.min(F.when(F.col("class") == JUNK, F.struct(-F.col("count"), "junk")))
     column_name = F.get(F.lit(dataset.required_columns), F.col("place").cast("int"))
     return (
-        tallies.unionByName(every_column, allowMissingColumns=True)
+        _tally_cells(extract, dataset)
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy(column_name.alias("column_name"))
         .agg(*counts, commonest["junk"].alias("top_junk"))
     )
@@ -76,6 +70,20 @@ def _text(extract: DataFrame, dataset: Dataset) -> DataFrame:
     return picked.select(*(F.col(name).cast("string") for name in dataset.columns))
 
 
+def _tally_cells(extract: DataFrame, dataset: Dataset) -> DataFrame:
+    """The ``count`` of cells by their column's ``place``, their ``class`` and any ``junk`` text."""
+    classes = F.array(*(_classify(dataset, name) for name in dataset.columns))
+    junk = F.when(F.col("class") == JUNK, F.elt(F.col("place") + 1, *dataset.columns))
+    # A plain explode would make Spark compute the classes again, to test them for being empty.
+    return (
+        _text(extract, dataset)
+        .withColumn("classes", classes)
+        .select("*", F.posexplode_outer("classes").alias("place", "class"))
+        .groupBy("place", "class", junk.alias("junk"))
+        .count()
+    )
+
+
 def _classify(dataset: Dataset, name: str) -> Column:
     cell, data_type = F.col(name), dataset.schema[name].dataType
     return (

@@ -105,7 +105,7 @@ def _read_kind(spark: SparkSession, kind: _Kind, required: Sequence[str]) -> Dat
         unescapedQuoteHandling="BACK_TO_DELIMITER",
         columnNameOfCorruptRecord="irregular",
     )
-    is_too_long = F.size(csv_text.cells(F.col("irregular"))) > width
+    is_too_long = F.size(csv_text.written_cells(F.col("irregular"))) > width
     failure = F.raise_error(F.format_string("Record with too many cells: '%s'", "irregular"))
 
     def checked(name: str) -> Column:

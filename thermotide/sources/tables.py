@@ -130,8 +130,7 @@ class Table:
         placed = rows.withColumn(name, self.layout.value)
         ordered = placed.sortWithinPartitions(name, *self.layout.order)
         ordered.write.partitionBy(name).parquet(self.versions.uri(folder))
-        partitions = [part for part in self.versions.children(folder) if part.startswith(name)]
-        return [f"{folder}/{part}" for part in partitions], written.get["rows"]
+        return self.versions.partitions_in(folder), written.get["rows"]
 
     def _publish(self, base: Version, folders: Sequence[str], progress: Mapping[str, int]) -> None:
         self.versions.publish(Version(base.number + 1, folders, self.schema.jsonValue(), progress))

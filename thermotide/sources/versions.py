@@ -74,12 +74,20 @@ class Versions:
             raise ConcurrentWriteError(f"{self.location} already has a version {version.number}")
 
     def superseded(self) -> list[str]:
-        """The written folders of which the current version uses nothing.
+        """The written folders, and partitions in them, that the current version doesn't use.
 
-        A write that is still under way is among them, so expire only those of a certain age.
+        A running job may still be writing or reading one, so let some time pass before it expires.
         """
-        used = {folder.split("/")[1] for folder in self.current().folders}
-        return [self.uri(f"data/{name}") for name in self.children("data") if name not in used]
+        used = set(self.current().folders)
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        written = []
+        for folder in (f"data/{name}" for name in self.children("data")):
+            written += self.partitions_in(folder) if folder in partly_used else [folder]
+        return [self.uri(folder) for folder in written if folder not in used]
+
+    def partitions_in(self, folder: str) -> list[str]:
+        """The ``name=value`` folders of a partitioned write, relative to the location."""
+        return [f"{folder}/{child}" for child in self.children(folder) if "=" in child]
 
     def new_folder(self) -> str:
         """An unused folder to write to, relative to the location."""

@@ -57,14 +57,17 @@ def stage_as_they_land(files: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def stage_batch(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch. The ledger is written last, so a repeat redoes all or nothing."""
-    book = ledger(warehouse)
-    if book.progress("batch_id") == batch_id:
+    """Apply one micro-batch.
+
+    The ledger is written last. Until then a repeat of the batch finds the same winners and writes
+    the same partitions again; from then on it does nothing.
+    """
+    if ledger(warehouse).progress("batch_id") == batch_id:
         return
     files = spread(files)
     judged = materialise(verdicts(files).withColumn("batch_id", F.lit(batch_id).cast("long")))
     winners, seen = materialise_observing(
-        _new_current_versions(book.read(), judged),
+        _new_current_versions(ledger(warehouse).read(), judged),
         displaced=F.collect_set("displaced_batch"),
         size=lookup_bytes(["file_id", *PATH]),
     )
@@ -78,7 +81,7 @@ def stage_batch(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
         table.replace_partitions(rows, [*seen["displaced"], batch_id])
 
     map_in_parallel(warehouse.spark, replace_rows, DATASETS)
-    book.append(judged, {"batch_id": batch_id})
+    ledger(warehouse).append(judged, {"batch_id": batch_id})
 
 
 def path_status(warehouse: Warehouse) -> DataFrame:
@@ -102,13 +105,13 @@ def path_status(warehouse: Warehouse) -> DataFrame:
 
 def _new_current_versions(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived files that become their path's current version, and whose batch they displace."""
-    age = F.struct("landed_at", "file_id")
+    recency = F.struct("landed_at", "file_id")
     holders = newest_accepted(earlier).select(
-        *PATH, age.alias("holder"), F.col("batch_id").alias("displaced_batch")
+        *PATH, recency.alias("holder"), F.col("batch_id").alias("displaced_batch")
     )
     return (
         newest_accepted(arrived)
         .join(holders, PATH, "left")
-        .where(F.col("holder").isNull() | (age > F.col("holder")))
+        .where(F.col("holder").isNull() | (recency > F.col("holder")))
         .select(*PATH, "file_id", "displaced_batch")
     )
