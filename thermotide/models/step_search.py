@@ -9,9 +9,9 @@ from thermotide.operators.matrices import on_grid
 # A step needs this many years between it and any other step or an end of the series.
 MIN_SEGMENT = 5
 
-# A step counts if its F statistic and its size in °C reach these. The usual critical value of about
-# 10 assumes independent years, but the differences between similar places drift.
-MIN_STATISTIC = 35.0
+# A step counts if its F statistic and its size in °C reach these. The statistic's bar is well above
+# the usual 10, as a needless adjustment does more harm than a small step that is missed.
+MIN_STATISTIC = 25.0
 MIN_SHIFT = 0.2
 
 # Values that lie further than this many °C from their neighbours in time are spikes.
@@ -64,8 +64,17 @@ def _significant_step(target: np.ndarray, design: np.ndarray, is_free: np.ndarra
     shift = pull / np.maximum(novelty, 1e-6)
     explained = np.where(is_free & (np.abs(shift) >= MIN_SHIFT), pull * shift, 0)
     best = explained.argmax()
-    noise = (residual @ residual - explained[best]) / (len(target) - basis.shape[1] - 1)
-    return best if explained[best] > MIN_STATISTIC * max(noise, 1e-12) else None
+    step = np.arange(len(target)) < best
+    remainder = residual - shift[best] * (step - basis @ (basis.T @ step))
+    noise = _long_run_variance(remainder, fitted_terms=basis.shape[1] + 1)
+    return best if explained[best] > MIN_STATISTIC * noise else None
+
+
+def _long_run_variance(residual: np.ndarray, fitted_terms: int) -> float:
+    """The variance, raised where successive years are alike, so that a drift passes for no step."""
+    squares = max(residual @ residual, 1e-10)
+    persistence = np.clip(residual[1:] @ residual[:-1] / squares, 0, 0.9)
+    return squares / (len(residual) - fitted_terms) * (1 + persistence) / (1 - persistence)
 
 
 def _without_spikes(values: np.ndarray) -> np.ndarray:
