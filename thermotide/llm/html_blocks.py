@@ -1,7 +1,7 @@
 """Cut a page into blocks of text, each with the tags that lead up to it, in one tolerant pass.
 
-Elements that say they are furniture (menus, adverts, forms, comments and so on) lose their words,
-and count as a single tag.
+Elements that say they are furniture (adverts, forms, comments and so on) and runs of bare links
+lose their words, and count as a single tag.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 # HTML element names by the part they play.
@@ -25,7 +26,7 @@ _WIDGETS = set("audio button canvas label object select svg template video".spli
 _BLOCK_LEVEL = _PARAGRAPHS | _CONTAINERS | _FURNITURE
 _ENDED_BY_SIBLING = set("a dd dt li td th tr".split())
 
-# Words in class, id and role attributes that name furniture, and names that mark the article.
+# Words in class, id and role attributes that name furniture.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|adsense|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
     r"contentinfo|cookies?|copyright|dialog|discussion|foot|footer|masthead|menu|modal|nav|navbar|"
@@ -33,8 +34,11 @@ _FURNITURE_NAME = re.compile(
     r"sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
+_OWN_HEADER_NAME = re.compile(r"(?:article|entry|post|story)[-_]+header")
 _STATE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
-_ARTICLE_NAME = re.compile(r"(?<!\S)(?:main|(?:article|entry|post|story)[-_]?(?:body|content))(?!\S)")
+
+# Adjacent blocks that hold nothing but this many links are a menu, whatever they are called.
+_MENU_LINKS = 3
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -45,77 +49,105 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSED = re.compile(r"""(?<![^\s"'])/\Z""")
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,}")
 
 
 @dataclass
 class Block:
-    """Text between two block-level tags. ``lead`` names the kinds of tag since the last block."""
+    """Text between two block-level tags.
+
+    Attributes:
+        lead: The kinds of tag since the last block: paragraph, container or furniture.
+        article: Numbers the innermost ``article`` or ``main`` element around it; 0 for none.
+    """
 
     lead: list[str] = field(default_factory=list)
     text: str = ""
     inline_tags: int = 0
     links: int = 0
     has_plain_words: bool = False
-    in_article: bool = False
+    is_title: bool = False
+    article: int = 0
+
+    @property
+    def words(self) -> int:
+        return self.text.count(" ") + 1
+
+    @property
+    def is_links(self) -> bool:
+        return self.links > 0 and not self.has_plain_words and not self.is_title
 
 
 class _Element(NamedTuple):
     """An open element, with what it and its ancestors say about the text inside."""
 
     name: str = ""
+    number: int = 0
     hidden: bool = False
-    in_article: bool = False
+    article: int = 0
     in_link: bool = False
     in_byline: bool = False
 
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks that hold text, in page order, with references decoded and spaces collapsed."""
-    blocks = _read(html, _FURNITURE)
-    if not blocks and re.search(r"<(?:h1|article|main)\b", html, re.IGNORECASE):
-        # Some frameworks wrap the whole page in one form.
-        return _read(html, _FURNITURE - {"form"})
-    return blocks
-
-
-def _read(html: str, furniture: set[str]) -> list[Block]:
+    blocks, wrappers = _read(html, spared=set())
+    if not blocks and wrappers:
+        # Some pages lie wholly in one form, or in an element that is named after its sidebar.
+        blocks, _ = _read(html, spared=wrappers)
+
+    kept, lead = [], []
+    for is_links, run in groupby(blocks, lambda block: block.is_links):
+        run = list(run)
+        if is_links and sum(block.links for block in run) >= _MENU_LINKS:
+            lead = [*run[0].lead, "furniture"]
+        else:
+            run[0].lead += lead
+            kept += run
+    return kept
+
+
+def _read(html: str, spared: set[int]) -> tuple[list[Block], set[int]]:
+    """The blocks, and the numbers of the forms and divisions around the first title or article."""
     blocks, block, pieces = [], Block(), []
-    stack, open_names = [_Element()], Counter()
+    stack, open_names, wrappers = [_Element()], Counter(), {}
     parts = _MARKUP.split(html) + [None, "/", "html", ""]
-    for text, closing, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+    tags = zip(parts[::5], parts[2::5], parts[3::5], parts[4::5])
+    for number, (text, closing, name, attributes) in enumerate(tags, 1):
         around = stack[-1]
         if text and not around.hidden and not around.in_byline:
             text = unescape(_OVERLONG_NUMBER.sub("&#0", text)) if "&" in text else text
             pieces.append(text)
-            block.in_article = around.in_article
+            block.article, block.is_title = around.article, open_names["h1"] > 0
             block.has_plain_words |= not around.in_link and any(map(str.isalnum, text))
         if name is None:
             continue
 
         name = name.lower()
         for _ in range(_ended_by(name, bool(closing), stack, open_names)):
-            open_names[stack.pop().name] -= 1
-        was_hidden = around.hidden if closing else stack[-1].hidden
-        if not closing and name not in _VOID and not attributes.endswith((" /", '"/', "'/")):
-            stack.append(_opened(name, attributes, stack[-1], furniture))
+            around = stack.pop()
+            open_names[around.name] -= 1
+        is_unseen = around.hidden if closing else stack[-1].hidden
+        if not closing and name not in _VOID and not _SELF_CLOSED.search(attributes):
+            stack.append(_opened(name, number, attributes, stack[-1], number in spared))
             open_names[name] += 1
-        hidden = stack[-1].hidden
-        if was_hidden and (hidden or name == around.name or not pieces) and name != "html":
+            if name in ("h1", "article", "main") and name not in wrappers:
+                wrappers[name] = {each.number for each in stack if each.name in ("div", "form")}
+        if is_unseen and name != "html":
             continue
 
         if name not in _BLOCK_LEVEL:
             block.inline_tags += 1
             block.links += name == "a" and not closing
             continue
-        block.text = " ".join("".join(pieces).split())
-        pieces = []
+        block.text, pieces = " ".join("".join(pieces).split()), []
         if block.text:
             blocks.append(block)
             block = Block()
         kind = "paragraph" if name in _PARAGRAPHS else "container"
-        block.lead.append("furniture" if hidden else kind)
-    return blocks
+        block.lead.append("furniture" if stack[-1].hidden else kind)
+    return blocks, set().union(*wrappers.values())
 
 
 def _ended_by(name: str, closing: bool, stack: list[_Element], open_names: Counter) -> int:
@@ -129,24 +161,26 @@ def _ended_by(name: str, closing: bool, stack: list[_Element], open_names: Count
     return next(depth for depth, element in enumerate(reversed(stack), 1) if element.name == name)
 
 
-def _opened(name: str, attributes: str, parent: _Element, furniture: set[str]) -> _Element:
-    if parent.hidden:
-        return _Element(name, hidden=True)
+def _opened(name: str, number: int, attributes: str, parent: _Element, is_spared: bool) -> _Element:
+    if parent.hidden or is_spared:
+        return parent._replace(name=name, number=number)
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     # A heading's id is usually made from its words, and the page's classes describe all of it.
-    keys = ("class", "role", "itemprop") + (() if name in _HEADINGS else ("id",))
+    keys = ("class", "role") + (() if name in _HEADINGS else ("id",))
     names = " ".join(values[key] for key in keys if key in values)
     names = "" if name in ("html", "body", "main") else _STATE_NAME.sub("", names)
 
     is_header = name == "header" or bool(_HEADER_NAME.search(names))
+    is_own_header = is_header and bool(parent.article or _OWN_HEADER_NAME.search(names))
     hidden = (
-        (not parent.in_article if is_header else name in furniture or name in _WIDGETS)
+        (not is_own_header and (is_header or name in _FURNITURE or name in _WIDGETS))
         or bool(_FURNITURE_NAME.search(names))
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )
-    is_article = name in ("article", "main") or bool(_ARTICLE_NAME.search(names))
+    is_article = name in ("article", "main") or values.get("role") in ("article", "main")
+    in_link = parent.in_link or (name == "a" and "href" in values)
     # Of an article's own header, only the heading is text.
     in_byline = (parent.in_byline or is_header) and name not in _HEADINGS
-    in_link = parent.in_link or (name == "a" and "href" in values)
-    return _Element(name, hidden, parent.in_article or is_article, in_link, in_byline)
+    article = number if is_article else parent.article
+    return _Element(name, number, hidden, article, in_link, in_byline)

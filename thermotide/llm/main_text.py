@@ -1,9 +1,11 @@
 """The main text of web pages, as their maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 A page is a sequence of words, which score above zero, and tags, which score below. A linear scan
-finds the contiguous region with the highest sum. The weights are log-likelihood ratios that Spark
-counts on labelled pages, for each kind of token and each *zone*: inside or outside the element that
-a page marks as its article, or anywhere on a page that marks none.
+finds the contiguous region with the highest sum. Spark counts on labelled pages how likely each kind
+of token is to lie in the main text. A word scores that probability, and a tag its logarithm.
+
+Tokens are counted by *zone*: inside or outside the element that a page marks as its article, or
+anywhere on a page that marks none.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,36 +24,40 @@ from thermotide.llm.html_blocks import Block, read_blocks
 
 Weights = Mapping[tuple[str, str], float]
 
-# What each kind of token scores until labelled pages say otherwise.
+# How likely each kind of token is to lie in the main text, until labelled pages say otherwise.
+# An insert is furniture between two blocks of one container.
 _UNMARKED = {
-    "word": 1.0,
+    "word": 0.9,
     "link word": 0.1,
-    "inline": -0.1,
-    "paragraph": -0.25,
-    "container": -5.0,
-    "furniture": -5.0,
-    "link tag": -3.0,
+    "inline": 0.9,
+    "paragraph": 0.9,
+    "insert": 0.5,
+    "link tag": 0.1,
+    "container": 0.002,
+    "furniture": 0.002,
 }
-_WORDS = ("word", "link word")
-_LEAST_WEIGHT = 0.001
-DEFAULT_WEIGHTS: Weights = {
-    (zone, kind): weight
+_PRIORS = {
+    (zone, kind): probability
     for kind, usual in _UNMARKED.items()
-    for zone, weight in (
-        ("unmarked", usual),
-        ("inside", max(usual, -_LEAST_WEIGHT)),
-        ("outside", min(usual, _LEAST_WEIGHT)),
-    )
+    for zone, probability in (("unmarked", usual), ("inside", 0.999), ("outside", 0.001))
 }
 
-# A weight is half learned, half default once its token has been seen this often.
-_EVIDENCE_TOKENS = 50
+# A prior counts as this many tokens, and no probability gets closer than this to 0 or 1.
+_PRIOR_TOKENS = 50
+_CERTAINTY = 1e-4
+
+# An element that holds the page's title counts this many times its words. It is believed to be the
+# article if it then has this share of the page's words.
+_TITLE_FACTOR = 8
+_ARTICLE_SHARE = 0.25
+
 
-# Added to a token's share of each class, which keeps a rare token from outweighing a paragraph.
-_SHARE_FLOOR = 0.01
+def _weight(kind: str, probability: float) -> float:
+    probability = min(max(probability, _CERTAINTY), 1 - _CERTAINTY)
+    return probability if kind.endswith("word") else math.log(probability)
 
-# Adjacent blocks that hold nothing but this many links are a menu, wherever they stand.
-_MENU_LINKS = 3
+
+DEFAULT_WEIGHTS: Weights = {token: _weight(token[1], prior) for token, prior in _PRIORS.items()}
 
 
 def label_by_markup(pages: DataFrame, html: str = "html", sample_pages: int = 5000) -> DataFrame:
@@ -61,15 +66,16 @@ def label_by_markup(pages: DataFrame, html: str = "html", sample_pages: int = 50
     They are drawn from about ``sample_pages`` pages.
     """
 
-    def marked_text(batch: pa.Array) -> pa.Array:
-        texts = (
-            " ".join(block.text for block in read_blocks(page) if block.in_article)
-            for page in batch.to_pylist()
-        )
-        return pa.array(texts, pa.string())
+    def marked_text(page: str) -> str:
+        blocks = read_blocks(page)
+        article = _marked_article(blocks)
+        return " ".join(block.text for block in blocks if block.article == article)
+
+    def marked_texts(batch: pa.Array) -> pa.Array:
+        return pa.array(map(marked_text, batch.to_pylist()), pa.string())
 
     sample = training_sample(pages.select(text_or_empty(html).alias("html")), sample_pages)
-    label = batched(marked_text, F.col("html"), "string").alias("main_text")
+    label = batched(marked_texts, F.col("html"), "string").alias("main_text")
     return with_fields(sample, F.struct(label)).where(F.col("main_text") != "")
 
 
@@ -81,22 +87,15 @@ def fit_weights(labelled: DataFrame, html: str = "html", main_text: str = "main_
     """
     pairs = labelled.select(text_or_empty(html).alias("html"), text_or_empty(main_text).alias("text"))
     tallies = pairs.mapInArrow(_tally, "zone string, kind string, is_main boolean, count long")
-    counts, sizes = Counter(), Counter()
+    main, seen = Counter(), Counter()
     for zone, kind, is_main, count in tallies.groupBy("zone", "kind", "is_main").sum().collect():
-        counts[zone, kind, is_main] = count
-        sizes[is_main] += count if zone == "unmarked" else 0
-
-    weights = {}
-    for (zone, kind), default in DEFAULT_WEIGHTS.items():
-        main, other = (counts[zone, kind, is_main] for is_main in (True, False))
-        ratio = math.log(
-            (main / max(sizes[True], 1) + _SHARE_FLOOR) / (other / max(sizes[False], 1) + _SHARE_FLOOR)
-        )
-        trust = (main + other) / (main + other + _EVIDENCE_TOKENS)
-        weight = trust * ratio + (1 - trust) * default
-        is_word = kind in _WORDS
-        weights[zone, kind] = max(weight, _LEAST_WEIGHT) if is_word else min(weight, -_LEAST_WEIGHT)
-    return weights
+        main[zone, kind] += count * is_main
+        seen[zone, kind] += count
+
+    def probability(token: tuple[str, str], prior: float) -> float:
+        return prior + (main[token] - prior * seen[token]) / (seen[token] + _PRIOR_TOKENS)
+
+    return {token: _weight(token[1], probability(token, prior)) for token, prior in _PRIORS.items()}
 
 
 def with_main_text(
@@ -129,30 +128,38 @@ def best_region(scores: Sequence[float]) -> range:
 
 def _main_text(html: str, weights: Weights) -> str:
     blocks = read_blocks(html)
-    steps = _tokens(blocks, marked=any(block.in_article for block in blocks))
+    steps = _tokens(blocks, _marked_article(blocks))
     region = best_region([sum(weights[token] * count for token, count in step) for step in steps])
-    kept = []
-    chosen = blocks[region.start // 2 : region.stop // 2]
-    for is_prose, run in groupby(chosen, lambda block: block.has_plain_words):
-        run = list(run)
-        if is_prose or sum(block.links for block in run) < _MENU_LINKS:
-            kept += run
-    return " ".join(block.text for block in kept)
+    return " ".join(block.text for block in blocks[region.start // 2 : region.stop // 2])
+
+
+def _marked_article(blocks: Sequence[Block]) -> int | None:
+    """The one marked element to believe, as teasers and comments are often marked as well."""
+    words = Counter()
+    for block in blocks:
+        words[block.article] += block.words
+    least = _ARTICLE_SHARE * words.total()
+    for titled in {block.article for block in blocks if block.is_title}:
+        words[titled] *= _TITLE_FACTOR
+    return next((number for number, count in words.most_common() if number and count >= least), None)
 
 
-def _tokens(blocks: Sequence[Block], marked: bool) -> Iterator[list[tuple[tuple[str, str], int]]]:
+def _tokens(blocks: Sequence[Block], article: int | None) -> Iterator[list[tuple[tuple, int]]]:
     """Two counted lists of tokens for each block: the tags before it, then its own tokens."""
-    zones = ("outside", "inside") if marked else ("unmarked", "unmarked")
-    was_in_article = False
+    zones = ("outside", "inside") if article else ("unmarked", "unmarked")
+    was_inside = False
     for block in blocks:
-        is_links = block.links > 0 and not block.has_plain_words
-        between, within = zones[was_in_article and block.in_article], zones[block.in_article]
-        yield [((between, "link tag" if is_links else kind), 1) for kind in block.lead]
+        is_inside = block.article == article
+        between, within = zones[was_inside and is_inside], zones[is_inside]
+        if "container" in block.lead:
+            yield [((between, kind), 1) for kind in block.lead if kind != "paragraph"]
+        else:
+            yield [((between, kind.replace("furniture", "insert")), 1) for kind in block.lead]
         yield [
-            ((within, "link word" if is_links else "word"), block.text.count(" ") + 1),
-            ((within, "link tag" if is_links else "inline"), block.inline_tags),
+            ((within, "link word" if block.is_links else "word"), block.words),
+            ((within, "link tag" if block.is_links else "inline"), block.inline_tags),
         ]
-        was_in_article = block.in_article
+        was_inside = is_inside
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +169,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.to_pylist():
             blocks = read_blocks(page["html"])
             region = _region_of(page["text"], blocks)
-            for marked in {False, any(block.in_article for block in blocks)} if region else ():
-                for at, step in enumerate(_tokens(blocks, marked)):
+            for article in {None, _marked_article(blocks)} if region else ():
+                for at, step in enumerate(_tokens(blocks, article)):
                     for token, count in step:
                         counts[*token, at in region] += count
     if counts:
