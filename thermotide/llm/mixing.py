@@ -2,11 +2,12 @@
 
 A document with ``t`` tokens, posteriors ``p`` and sampling rate ``r`` is expected to give domain
 ``d`` ``r * t * p[d]`` tokens. The rates minimise the squared gaps between these totals and the
-targets, subject to ``r >= 0``, by projected gradient descent. Each gap is weighted by the inverse of
-the domain's natural size and each rate by its tokens, which makes a step of 1 safe for any corpus.
+targets, subject to ``r >= 0``, by projected gradient descent with momentum (Beck and Teboulle, 2009).
+Each gap is weighted by the inverse of the domain's natural size and each rate by its tokens, which
+makes a step of 1 safe for any corpus.
 
-A step is one Spark aggregate that returns one gap for each domain. A document's rate follows from
-its posteriors and the gaps so far, so no state is stored or shuffled for it. All is Spark SQL.
+A step is one Spark aggregate that returns one total for each domain. A document's rate follows from
+its posteriors and the steps so far, so no state is stored or shuffled for it. All is Spark SQL.
 """
 
 from __future__ import annotations
@@ -14,35 +15,51 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.llm.columns import number_array, stored, total, uniform, with_fields
+from thermotide.llm.columns import stored, total, uniform, with_fields
 from thermotide.llm.domains import DomainModel, with_posteriors
 
 _log = logging.getLogger(__name__)
 
 
+class Step(NamedTuple):
+    """How much of its last move a rate repeats, and each domain's relative excess at that point."""
+
+    momentum: float
+    excess: tuple[float, ...]
+
+    def as_sql(self) -> str:
+        excess = ", ".join(f"{value}D" for value in self.excess)
+        return f"named_struct('momentum', {self.momentum}D, 'excess', array({excess}))"
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The descent that leads to each document's rate, and the tokens by domain that it yields."""
 
     start: float
-    gradients: tuple[tuple[float, ...], ...] = ()
+    steps: tuple[Step, ...] = ()
     target_tokens: tuple[float, ...] = ()
     expected_tokens: tuple[float, ...] = ()
 
     def rate(self, posteriors: Column) -> Column:
         """Take every step from the starting rate, projecting onto ``r >= 0`` after each."""
 
-        def step(rate: Column, gradient: Column) -> Column:
-            slope = total(F.zip_with(posteriors, gradient, lambda share, gap: share * gap))
-            return F.greatest(rate - slope, F.lit(0.0))
+        def take(state: Column, step: Column) -> Column:
+            slope = total(F.zip_with(posteriors, step.excess, lambda share, excess: share * excess))
+            moved = state.rate + step.momentum * (state.rate - state.before) - slope
+            return F.struct(F.greatest(moved, F.lit(0.0)).alias("rate"), state.rate.alias("before"))
 
-        gradients = F.array(*map(number_array, self.gradients)).cast("array<array<double>>")
-        return F.aggregate(gradients, F.lit(float(self.start)), step)
+        start = F.lit(float(self.start))
+        if not self.steps:
+            return start
+        steps = F.expr(f"array({', '.join(step.as_sql() for step in self.steps)})")
+        return F.aggregate(steps, F.struct(start.alias("rate"), start.alias("before")), take).rate
 
 
 def fit_mixture(
@@ -68,22 +85,29 @@ def fit_mixture(
 
     budget = epochs * sum(natural)
     targets = tuple(budget * weight / sum(usable) for weight in usable)
-    mixture = Mixture(epochs, (), targets, tuple(epochs * size for size in natural))
-    for _ in range(max_steps):
-        before = mixture.expected_tokens
-        gradient = tuple(
-            round((got - wanted) / size, 9) if size else 0.0
-            for got, wanted, size in zip(before, targets, natural)
-        )
-        mixture = replace(mixture, gradients=(*mixture.gradients, gradient))
-        after = _domain_tokens(memberships, mixture.rate(F.col("posteriors")), len(weights))
-        mixture = replace(mixture, expected_tokens=after)
-        if math.dist(after, targets) <= tolerance * budget:
-            return mixture
-        if math.dist(after, before) <= tolerance * budget / max_steps:
+    steps, run = (), 0
+    before = now = tuple(epochs * size for size in natural)
+
+    def excess(totals: Sequence[float]) -> tuple[float, ...]:
+        gaps = zip(totals, targets, natural)
+        return tuple(round((got - wanted) / size, 9) if size else 0.0 for got, wanted, size in gaps)
+
+    def loss(totals: Sequence[float]) -> float:
+        return sum(size * gap**2 for size, gap in zip(natural, excess(totals)))
+
+    while math.dist(now, targets) > tolerance * budget:
+        is_settled = steps and math.dist(now, before) <= tolerance * budget / max_steps
+        if is_settled or len(steps) == max_steps:
+            _log.warning("The mix holds %s tokens by domain, not %s.", now, targets)
             break
-    _log.warning("The mix holds %s tokens by domain, not %s.", mixture.expected_tokens, targets)
-    return mixture
+        # The totals are linear in the rates, so those of the point ahead take no pass of their own.
+        momentum = max(run - 1, 0) / (run + 2)
+        ahead = [new + momentum * (new - old) for new, old in zip(now, before)]
+        steps += (Step(momentum, excess(ahead)),)
+        rate = Mixture(epochs, steps).rate(F.col("posteriors"))
+        before, now = now, _domain_tokens(memberships, rate, len(weights))
+        run = run + 1 if loss(now) < loss(before) else 0
+    return Mixture(epochs, steps, targets, now)
 
 
 def with_rates(
