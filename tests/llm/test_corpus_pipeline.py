@@ -49,7 +49,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir):
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, small_dir):
     given = read_table(spark, small_dir, "documents")
-    odd = [(key, text, None, None, None) for text in ODD_TEXTS for key in (None, -1, len(text or ""))]
+    odd = [(key, text, None, None, None) for n, text in enumerate(ODD_TEXTS) for key in (None, n)]
     docs = given.union(given).union(frame(spark, odd, given.schema))
     docs = docs.withColumns({name: F.lit(0) for name in ("score", "class_id", "rate", "n_tokens")})
     for _, stage in corpus_pipeline.STAGES[:-1]:

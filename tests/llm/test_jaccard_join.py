@@ -98,10 +98,8 @@ def test_prefixes_shorten_as_links_get_weaker(spark):
 
 def test_prefixes_match_as_often_as_the_recall_assumes():
     wholes = [prose(seed, 104).split() for seed in range(400)]
-    left, right = (
-        minhash.tree_paths(minhash.shingle(pa.array(" ".join(text[:end]) for text in wholes), 5), 32)
-        for end in (104, 84)
-    )
+    sides = (pa.array(" ".join(words[:end]) for words in wholes) for end in (104, 84))
+    left, right = (minhash.tree_paths(minhash.shingle(texts, 5), 32) for texts in sides)
     for depth in (1, 5, 8):
         matched = lsh_forest.prefixes(left, depth) == lsh_forest.prefixes(right, depth)
         assert matched.mean() == pytest.approx(0.8**depth, abs=0.015)

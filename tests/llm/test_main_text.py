@@ -66,13 +66,14 @@ CASES = {
         f"<main><article>{STORY}<article>{CHATTER}</article></article><article>{SECOND}</article>",
         STORY_TEXT,
     ),
-    "beside a marked teaser": (f"<div><div>{STORY}</div></div><article>Read on</article>", STORY_TEXT),
+    "beside a marked teaser": (f"<div><div>{STORY}</div></div><article>More</article>", STORY_TEXT),
     "lists and tables": (
         "<main><ul><li>one<li>two</ul><table><tr><td>three<td>four</table>five<br>six</main>",
         "one two three four five six",
     ),
     "references and inline markup": (
-        "<P title='a > b'>caf&eacute; &amp;amp; &#x41;&#66; &lt;p&gt;\n\t un<B>bold</B>ed 1 < 2</P>",
+        "<P title='a > b'>caf&eacute; &amp;amp; &#x41;&#66; &lt;p&gt;"
+        "\n\t un<B>bold</B>ed 1 < 2</P>",
         "café &amp; AB <p> unbolded 1 < 2",
     ),
     "code and hidden parts": (
@@ -95,7 +96,8 @@ def extracted(request, spark, medium_dir):
     weights = DEFAULT_WEIGHTS
     if request.param != "default":
         given_pages = queries.read_table(spark, medium_dir, "pages")
-        weights = fit_weights(label_by_markup(pages if "here" in request.param.split() else given_pages))
+        examples = pages if request.param == "learned here" else given_pages
+        weights = fit_weights(label_by_markup(examples))
     texts = with_main_text(pages.withColumn("text", F.lit("mine")), weights).drop("html")
     return dict(zip(CASES, (text for _, text in tuples(texts))))
 

@@ -27,7 +27,8 @@ ROWS = [
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, text, domain) for text in (None, "") for domain in ("news", "verse", None)]
-    return fit_domain_model(frame(spark, ROWS + odd, LABELLED), [*SYLLABLES, "verse"], sample_rows=400)
+    labelled = frame(spark, ROWS + odd, LABELLED)
+    return fit_domain_model(labelled, [*SYLLABLES, "verse"], sample_rows=400)
 
 
 def fitted_rates(spark, tokens, posteriors, weights, **options):

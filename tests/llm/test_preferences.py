@@ -22,7 +22,7 @@ def encoding():
 
 
 def table(spark, conversations):
-    rows = [(key, at, *turn) for key, turns in conversations.items() for at, turn in enumerate(turns)]
+    rows = [(key, n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)]
     return frame(spark, rows, TURNS)
 
 
@@ -38,9 +38,9 @@ def test_the_prompt_is_rendered_once_and_only_replies_are_trained(spark, encodin
     shared = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "2+2?")]
     chosen = [("assistant", "4"), ("user", "Sure?"), ("assistant", "Yes")]
     rejected = [("assistant", "5"), ("user", "Sure?")]
-    pairs = split_at_divergence(table(spark, {1: shared + chosen}), table(spark, {1: shared + rejected}))
+    pairs = split_at_divergence(*(table(spark, {1: shared + end}) for end in (chosen, rejected)))
     (row,) = format_preferences(pairs, encoding).collect()
-    assert (row.prompt, row.chosen, row.rejected) == tuple(map(rendered, (shared, chosen, rejected)))
+    assert [row.prompt, row.chosen, row.rejected] == [*map(rendered, (shared, chosen, rejected))]
     assert all(encoding.decode(row[f"{name}_ids"]) == row[name] for name in pairs.columns[2:])
     assert trained_text(encoding, row.chosen_ids, row.chosen_mask) == "4<|im_end|>Yes<|im_end|>"
     assert trained_text(encoding, row.rejected_ids, row.rejected_mask) == "5<|im_end|>"

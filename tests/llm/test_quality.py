@@ -54,7 +54,7 @@ def test_scores_are_those_of_the_textbook_formula(spark, documents):
 
     labels = frame(spark, [*MARKS, MARKS[0], (None, 1), (60, None), (61, 7), (999, 0)], LABELS)
     model = fit_quality_model(documents, labels, pooling=0.4, shrinkage=0.9)
-    scores = [score for _, score in tuples(with_quality(documents, model).select("doc_id", "score"))]
+    scores = [score for _, _, score, _ in tuples(with_quality(documents, model))]
     expected = np.exp(log_joint(good) - np.logaddexp(log_joint(good), log_joint(bad)))
     assert scores == pytest.approx(expected, rel=1e-6, abs=1e-300)
 
@@ -62,7 +62,7 @@ def test_scores_are_those_of_the_textbook_formula(spark, documents):
 def test_statistics_of_a_text_worked_out_by_hand():
     found = dict(zip(NAMES, statistics(pa.array(["other", "Go go go go,\n4 $.", ""]))[1]))
     assert np.expm1([found.pop("words"), found.pop("word_length")]) == pytest.approx([6, 2])
-    of_characters = ("upper_case", "digits", "sentence_marks", "clause_marks", "symbols", "line_ends")
+    of_characters = "upper_case digits sentence_marks clause_marks symbols line_ends".split()
     expected = dict.fromkeys(of_characters, 1 / 17) | {
         "short_words": 5 / 6,
         "distinct_words": 5 / 6,

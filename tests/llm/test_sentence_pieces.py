@@ -19,6 +19,8 @@ from thermotide.llm.piece_model import load_piece_model
 from thermotide.llm.sentence_pieces import decode, encode
 from thermotide.llm.viterbi import Segmenter
 
+ALPHABET = "aeinst .=-*é日\r\N{WATER WAVE}"
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -47,12 +49,13 @@ def test_the_given_documents_get_the_library_ids_and_come_back(spark, medium_dir
 
 
 def test_odd_and_repeated_texts_get_the_library_ids_and_come_back(spark, model, library):
-    texts = [*ODD_TEXTS, " " * 75 + "x", "<s></s><unk><0x41>", "a;\r\n}\r\r\r", prose(1, 100_000)] * 2
+    texts = [*ODD_TEXTS, " " * 75 + "x", "<s></s><unk><0x41>", "a;\r\n}\r\r\r", prose(1, 100_000)]
+    texts *= 2
     rows = frame(spark, enumerate(texts), DOCUMENTS).withColumn("token_ids", F.lit("mine"))
     encoded = encode(rows, model)
     assert encoded.columns == ["doc_id", "text", "token_ids", "n_tokens"]
     found = tuples(decode(encoded, model).select("doc_id", "token_ids", "decoded"))
-    assert found == [(key, library.encode(text or ""), text or "") for key, text in enumerate(texts)]
+    assert found == [(n, library.encode(text or ""), text or "") for n, text in enumerate(texts)]
 
 
 def test_the_space_mark_reads_as_a_space(spark, model, library):
@@ -61,7 +64,7 @@ def test_the_space_mark_reads_as_a_space(spark, model, library):
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(words=st.lists(st.text("aeinst .=-*é日\r\N{WATER WAVE}", min_size=1, max_size=40), min_size=1))
+@given(words=st.lists(st.text(ALPHABET, min_size=1, max_size=40), min_size=1))
 def test_the_best_path_is_what_merging_gives(model, library, words):
     found = Segmenter(model).segment(pa.array([" " + word for word in words]))
     assert found.to_pylist() == library.encode(words)
@@ -89,7 +92,8 @@ def test_any_ids_decode_as_in_the_library(spark, model, library):
     random = Random(2)
     lists = [[random.randrange(random.choice((259, 32_000))) for _ in range(8)] for _ in range(300)]
     lists += [[], [1, 2], [1, 272, 2], [0, 272], [35, 272], [28705, 272]]
-    rows = frame(spark, enumerate([*lists, None, [None, -1, 32_000]]), "n long, token_ids array<int>")
+    invalid = [None, [None, -1, 32_000]]
+    rows = frame(spark, enumerate(lists + invalid), "n long, token_ids array<int>")
     found = [text for _, text in tuples(decode(rows, model).drop("token_ids"))]
     assert found == library.decode([*lists, [], [0, 0, 0]])
 

@@ -22,7 +22,7 @@ def spark_hash(values: list[bytes]) -> int:
 
 
 def positions_by_definition(text: str | None, k: int, s: int) -> list[int]:
-    tokens = re.findall(r"[^\s฀-໿⺀-鿿]{1,32}|\S", text or "", re.ASCII)
+    tokens = re.findall(r"[^\s\u0E00-\u0EFF\u2E80-\u9FFF]{1,32}|\S", text or "", re.ASCII)
     padded = [token.encode() for token in [""] * (k - 1) + tokens + [""] * (k - 1)]
     inner = [spark_hash(padded[at : at + s]) for at in range(len(padded) - s + 1)]
     windows = [inner[at : at + k - s + 1] for at in range(len(padded) - k + 1)] if tokens else []
@@ -46,7 +46,8 @@ def test_likeness_falls_with_the_edits(spark):
     text = prose(2, 2000)
     pairs = [(text, text.replace(" ", "\n")), (None, " "), (text, edited(text, 1, 10))]
     pairs += [(text, edited(text, 1, 200)), (text, prose(3, 2000)), (text, "")]
-    rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n long, text string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = frame(spark, numbered, "n long, text string, b string")
     rows = with_fingerprints(with_fingerprints(rows), text="b", name="others")
     own, others = F.col("anchors"), F.col("others")
     found = tuples(rows.select("n", likeness(own, others), as_text(own) == as_text(others)))
@@ -57,7 +58,8 @@ def test_likeness_falls_with_the_edits(spark):
 
 def test_a_passage_is_located_in_any_surroundings(spark):
     passage = " ".join(f"word{number}" for number in range(13))
-    texts = [f"{prose(1, 70)} {passage} {prose(2, 30)}", f"{passage} x {passage}", prose(3, 99), None]
+    texts = [f"{prose(1, 70)} {passage} {prose(2, 30)}", f"{passage} x {passage}"]
+    texts += [prose(3, 99), None]
     passages = frame(spark, [(7, passage), (8, None)], DOCUMENTS)
     found = locate(passages, frame(spark, enumerate(texts), DOCUMENTS))
     assert [row[:3] for row in tuples(found)] == [(7, 0, 70), (7, 1, 0), (7, 1, 14)]

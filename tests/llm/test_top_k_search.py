@@ -37,7 +37,8 @@ def by_brute_force(rows, asking, k: int) -> list[tuple]:
 
 def searched(spark, rows, asking, k: int) -> list[tuple]:
     indexed = frame(spark, rows, EMBEDDINGS).withColumn("id", F.lit("mine")).repartition(4)
-    return tuples(search(build_index(quantise(indexed)), quantise(frame(spark, asking, EMBEDDINGS)), k))
+    index = build_index(quantise(indexed))
+    return tuples(search(index, quantise(frame(spark, asking, EMBEDDINGS)), k))
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -74,8 +75,10 @@ def test_ties_copies_and_odd_vectors_across_many_tiles(spark, monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(300, 6))
     vectors[::3] = 3 * vectors[0]
     rows = list(enumerate(vectors.tolist(), -100))
-    rows += [rows[0], (300, [0.0] * 6), (301, []), (302, [9.0]), (303, [1.0] * 40), (304, [1e5] * 6)]
-    unusable = [(400, None), (401, [1.0, None]), (402, [math.nan]), (403, [-math.inf]), (None, [9.0])]
+    rows += [rows[0], (300, [0.0] * 6), (301, []), (302, [9.0])]
+    rows += [(303, [1.0] * 40), (304, [1e5] * 6)]
+    unusable = [(400, None), (401, [1.0, None]), (402, [math.nan]), (403, [-math.inf])]
+    unusable += [(None, [9.0])]
     asking = rows[:20] + rows[-5:]
     found = searched(spark, rows + unusable, asking + asking[:2] + unusable, 5)
     assert found == by_brute_force(rows, asking, 5)

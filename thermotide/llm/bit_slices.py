@@ -24,7 +24,7 @@ def unpack(bitmaps: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Segment:
-    """Vectors in order of ``ids``, as ``slices[bit, dimension]`` of their excess over ``floors``."""
+    """Vectors sorted by ``ids``, as ``slices[bit, dimension]`` of their excess over ``floors``."""
 
     ids: np.ndarray
     floors: np.ndarray
@@ -73,7 +73,8 @@ def _weighted_sum(slices: np.ndarray, queries: np.ndarray) -> np.ndarray:
     sums, carries = [], [np.zeros((1, len(queries), words), np.uint64)]
     while carries or len(sums) < width + len(picks) - 1:
         place = len(sums)
-        terms = [choices[place - at][pick] for at, pick in enumerate(picks) if 0 <= place - at < width]
+        shifts = range(max(place - width + 1, 0), min(place + 1, len(picks)))
+        terms = [choices[place - shift][picks[shift]] for shift in shifts]
         total, carries = _add_bitmaps(np.concatenate(terms + carries))
         sums.append(total)
     return np.stack(sums)

@@ -42,7 +42,7 @@ def fit_domain_model(
     Rows with another label or none are ignored. A domain without any labelled word is left out of
     the model. What is collected is one count for each domain and bucket.
     """
-    examples = labelled.select(F.col(label).cast("string").alias("domain"), F.col(text).alias("text"))
+    examples = labelled.select(F.col(label).cast("string"), text).toDF("domain", "text")
     examples = training_sample(examples.where(F.col("domain").isin(*domains)), sample_rows)
     words = examples.select("domain", F.explode(_words("text")).alias("word"))
     tallies = words.groupBy("domain", _bucket(F.col("word"), buckets)).count()

@@ -80,7 +80,7 @@ def drop_near_duplicates(
 
 
 def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each ``id`` once, with its ``version``, its shingles' ``digest`` and ``size``, and ``paths``."""
+    """Each ``id`` once, with ``version``, ``paths``, and its shingles' ``digest`` and ``size``."""
 
     def sign(batch: pa.Array) -> pa.Array:
         shingles = minhash.shingle(batch, forest.shingle_words)

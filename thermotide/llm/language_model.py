@@ -1,9 +1,9 @@
 """Train the maximum-entropy language model on a whole corpus, and score texts with it.
 
-Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). The texts are dealt at random
-into rounds and shards. In each round every shard descends from the broadcast weights, and Spark
-averages their changes block by block, so only one table of fixed size is ever collected. The deal
-follows from the rows alone, so neither a retry nor the layout of the input changes the model.
+Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). The texts are dealt into
+rounds and shards. In each round every shard descends from the broadcast weights, and Spark averages
+their changes block by block, so only one table of fixed size is ever collected. The deal follows
+from a hash of the rows, so neither a retry nor the layout of the input changes the model.
 """
 
 from __future__ import annotations

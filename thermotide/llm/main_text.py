@@ -1,8 +1,8 @@
 """The main text of web pages, as their maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 A page is a sequence of words, which score above zero, and tags, which score below. A linear scan
-finds the contiguous region with the highest sum. Spark counts on labelled pages how likely each kind
-of token is to lie in the main text. A word scores that probability, and a tag its logarithm.
+finds the contiguous region with the highest sum. Spark counts on labelled pages how likely each
+kind of token is to lie in the main text. A word scores that probability, and a tag its logarithm.
 
 Tokens are counted by *zone*: inside or outside the element that a page marks as its article, or
 anywhere on a page that marks none.
@@ -85,7 +85,7 @@ def fit_weights(labelled: DataFrame, html: str = "html", main_text: str = "main_
     A page whose main text is null, empty or not a run of its blocks is ignored. With no usable
     page, the result is ``DEFAULT_WEIGHTS``.
     """
-    pairs = labelled.select(text_or_empty(html).alias("html"), text_or_empty(main_text).alias("text"))
+    pairs = labelled.select(text_or_empty(html), text_or_empty(main_text)).toDF("html", "text")
     tallies = pairs.mapInArrow(_tally, "zone string, kind string, is_main boolean, count long")
     main, seen = Counter(), Counter()
     for zone, kind, is_main, count in tallies.groupBy("zone", "kind", "is_main").sum().collect():
@@ -111,7 +111,8 @@ def with_main_text(
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array((_main_text(page, weights) for page in batch.to_pylist()), pa.string())
 
-    return with_fields(pages, F.struct(batched(extract, text_or_empty(html), "string").alias("text")))
+    text = batched(extract, text_or_empty(html), "string")
+    return with_fields(pages, F.struct(text.alias("text")))
 
 
 def best_region(scores: Sequence[float]) -> range:
@@ -141,7 +142,8 @@ def _marked_article(blocks: Sequence[Block]) -> int | None:
     least = _ARTICLE_SHARE * words.total()
     for titled in {block.article for block in blocks if block.is_title}:
         words[titled] *= _TITLE_FACTOR
-    return next((number for number, count in words.most_common() if number and count >= least), None)
+    believed = (number for number, count in words.most_common() if number and count >= least)
+    return next(believed, None)
 
 
 def _tokens(blocks: Sequence[Block], article: int | None) -> Iterator[list[tuple[tuple, int]]]:

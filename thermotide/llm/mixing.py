@@ -2,9 +2,9 @@
 
 A document with ``t`` tokens, posteriors ``p`` and sampling rate ``r`` is expected to give domain
 ``d`` ``r * t * p[d]`` tokens. The rates minimise the squared gaps between these totals and the
-targets, subject to ``r >= 0``, by projected gradient descent with momentum (Beck and Teboulle, 2009).
-Each gap is weighted by the inverse of the domain's natural size and each rate by its tokens, which
-makes a step of 1 safe for any corpus.
+targets, subject to ``r >= 0``, by projected gradient descent with momentum (Beck and Teboulle,
+2009). Each gap is weighted by the inverse of the domain's natural size and each rate by its tokens,
+which makes a step of 1 safe for any corpus.
 
 A step is one Spark aggregate that returns one total for each domain. A document's rate follows from
 its posteriors and the steps so far, so no state is stored or shuffled for it. All is Spark SQL.
@@ -136,7 +136,7 @@ def mix(
     tokens and are drawn at the rate of the prior. Rows with equal key and text, null or not, each
     count and get equal numbers of copies. An empty table stays empty.
     """
-    packed = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(key).alias("key"))
+    packed = documents.select(F.struct("*"), key, text).toDF("row", "key", "text")
     memberships = with_posteriors(packed, model).withColumn("draw", F.xxhash64("key", "text"))
     memberships = stored(memberships.drop("key", "text"))
     shares = [weights.get(domain, 0.0) for domain in model.domains]

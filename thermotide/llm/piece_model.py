@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 # How SentencePiece writes a space.
-SPACE_MARK = "▁"
+SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # The base of the polynomial hash of a piece's code points, modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15

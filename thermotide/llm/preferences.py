@@ -65,15 +65,16 @@ def split_at_divergence(
 
     def turns_of(side: str, rows: DataFrame) -> DataFrame:
         position = F.col("turn").cast("long")
+        turn = F.struct(position.alias("position"), "role", text_or_empty("text").alias("text"))
         return rows.select(
             F.col(key).alias("key"),
             F.greatest(F.floor(position / turns_per_row), F.lit(0)).alias("part"),
-            F.struct(position, "role", text_or_empty("text").alias("text")).alias(side),
+            turn.alias(side),
         )
 
     def in_order(side: str) -> Column:
         turns = F.sort_array(F.collect_set(side))
-        return F.transform(turns, lambda turn: F.struct(turn.role.alias("role"), turn.text.alias("text")))
+        return F.transform(turns, lambda turn: turn.dropFields("position"))
 
     turns = turns_of("chosen", chosen).unionByName(
         turns_of("rejected", rejected), allowMissingColumns=True
@@ -103,8 +104,8 @@ def format_preferences(
 ) -> DataFrame:
     """Render and tokenise the result of :func:`split_at_divergence`.
 
-    ``prompt``, ``chosen`` and ``rejected`` become text, so that the prompt and a completion together
-    are that whole conversation. Added, or replaced, are ``prompt_turns``, the ``_ids`` of all three,
+    ``prompt``, ``chosen`` and ``rejected`` become text, so that the prompt and a completion make up
+    that whole conversation. Added, or replaced, are ``prompt_turns``, the ``_ids`` of all three,
     a ``_mask`` for both completions, and ``is_trainable``: false if either mask has no 1, as for
     equal conversations. A marker that occurs in a text is tokenised as ordinary text.
     """
@@ -113,17 +114,16 @@ def format_preferences(
     def tokenise(batch: pa.Array) -> pa.Array:
         columns = {}
         for name in ("prompt", *_SIDES):
-            encoded = [_encode(turns, shared.value, template) for turns in batch.field(name).tolist()]
+            lists = batch.field(name).to_pylist()
+            encoded = [_encode(turns, shared.value, template) for turns in lists]
             columns[f"{name}_ids"], columns[f"{name}_mask"] = zip(*encoded)
         arrays = [pa.array(columns[name], pa.list_(pa.int32())) for name in _TOKEN_COLUMNS]
         return pa.StructArray.from_arrays(arrays, _TOKEN_COLUMNS)
 
     schema = ", ".join(f"{name} array<int>" for name in _TOKEN_COLUMNS)
     tokenised = with_fields(pairs, batched(tokenise, F.struct("prompt", *_SIDES), schema))
-    facts = F.struct(
-        F.size("prompt").alias("prompt_turns"),
-        (F.array_contains("chosen_mask", 1) & F.array_contains("rejected_mask", 1)).alias("is_trainable"),
-    )
+    is_trainable = F.array_contains("chosen_mask", 1) & F.array_contains("rejected_mask", 1)
+    facts = F.struct(F.size("prompt").alias("prompt_turns"), is_trainable.alias("is_trainable"))
     texts = {name: _rendered(F.col(name), template) for name in ("prompt", *_SIDES)}
     return with_fields(tokenised, facts).withColumns(texts)
 

@@ -105,9 +105,10 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, text: str = "tex
 
 
 def _score(model: QualityModel, text: str) -> Column:
-    return batched(
-        lambda texts: pa.array(model.probabilities(statistics(texts))), text_or_empty(text), "double"
-    )
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(statistics(texts)))
+
+    return batched(score, text_or_empty(text), "double")
 
 
 def _statistics_as_lists(texts: pa.Array) -> pa.Array:

@@ -32,8 +32,8 @@ def encode(
 ) -> DataFrame:
     """Add ``token_ids``, the same that SentencePiece gives the whole text, and ``n_tokens``.
 
-    ``with_decoded`` also adds ``decoded``, the ids turned back into text in the same pass. It equals
-    the text, except that SentencePiece reads its own space mark (U+2581) as a space.
+    ``with_decoded`` also adds ``decoded``, the ids turned back into text in the same pass. It
+    equals the text, except that SentencePiece reads its own space mark (U+2581) as a space.
 
     A null or empty text has no tokens. Every row is encoded on its own, and columns of those names
     are replaced.
@@ -56,12 +56,13 @@ def encode(
 def decode(rows: DataFrame, model: PieceModel, token_ids: str = "token_ids") -> DataFrame:
     """Add or replace ``decoded``, the text that the ids spell.
 
-    A null list is empty. Control ids spell nothing. A null id, or one that the model lacks, reads as
-    the unknown piece. Each byte that is not part of a valid character becomes U+FFFD.
+    A null list is empty. Control ids spell nothing. A null id, or one that the model lacks, reads
+    as the unknown piece. Each byte that is not part of a valid character becomes U+FFFD.
     """
     shared = broadcast(rows.sparkSession, model)
     ids = F.coalesce(F.col(token_ids).cast("array<long>"), F.array())
-    return rows.withColumn("decoded", batched(lambda some: _decode(some, shared.value), ids, "string"))
+    decoded = batched(lambda lists: _decode(lists, shared.value), ids, "string")
+    return rows.withColumn("decoded", decoded)
 
 
 class _Encoder:
@@ -118,4 +119,5 @@ def _decode(token_ids: pa.Array, model: PieceModel) -> pa.Array:
         return spelled.cast(pa.string())
     except pa.ArrowInvalid:
         texts = (raw.decode(errors="surrogateescape") for raw in spelled.to_pylist())
-        return pa.array([_STRAY_BYTE.sub("�", text) for text in texts], pa.string())
+        mended = [_STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in texts]
+        return pa.array(mended, pa.string())

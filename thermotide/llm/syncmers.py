@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from thermotide.llm.columns import let, text_or_empty, with_fields
 
 # A token is a word of up to 32 characters, or one character of Thai, Lao, Chinese or Japanese.
-_TOKEN = r"[^\s฀-໿⺀-鿿]{1,32}|\S"
+_TOKEN = r"[^\s\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]{1,32}|\S"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,8 @@ class Syncmers:
 
         def anchor(at: Column) -> Column:
             covering = _from(inner, at, [*range(0, last, self.s), last])
-            return F.struct((at - (self.k - 1)).alias("position"), F.xxhash64(*covering).alias("hash"))
+            position = at - (self.k - 1)
+            return F.struct(position.alias("position"), F.xxhash64(*covering).alias("hash"))
 
         starts = F.sequence(F.lit(0), F.size(inner) - last - 1)
         return F.transform(F.filter(starts, is_closed), anchor)

@@ -88,4 +88,5 @@ def _kind(character: str) -> int:
         return _CLAUSE
     if character.isupper():
         return _UPPER
-    return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(unicodedata.category(character)[0], _SYMBOL)
+    category = unicodedata.category(character)[0]
+    return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(category, _SYMBOL)

@@ -55,11 +55,12 @@ def build_index(vectors: DataFrame) -> DataFrame:
             sizes = np.frexp(pc.list_value_length(batch["vector"]).to_numpy())[1]
             for size in np.unique(sizes):
                 rows = batch.filter(sizes == size)
-                longest = pc.max(pc.list_value_length(rows["vector"])).as_py()
-                segment = Segment.of(rows["id"].to_numpy(), _matrix(rows["vector"], max(longest, 1)))
-                yield pa.record_batch({name: [part.tobytes()] for name, part in vars(segment).items()})
+                longest = pc.max(pc.list_value_length(rows["vector"])).as_py() or 1
+                parts = vars(Segment.of(rows["id"].to_numpy(), _matrix(rows["vector"], longest)))
+                yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
 
-    return vectors.select("id", "vector").mapInArrow(build, "ids binary, floors binary, slices binary")
+    schema = "ids binary, floors binary, slices binary"
+    return vectors.select("id", "vector").mapInArrow(build, schema)
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 5, skip_own: bool = True) -> DataFrame:
@@ -131,6 +132,7 @@ def _search_tile(segments: pa.Table, queries: pa.Table, k: int, skip_own: bool)
 
 
 def _best_of(matches: pa.Table, k: int) -> pa.Table:
-    ordered = matches.sort_by([("query_id", "ascending"), ("score", "descending"), ("id", "ascending")])
+    order = [("query_id", "ascending"), ("score", "descending"), ("id", "ascending")]
+    ordered = matches.sort_by(order)
     query_ids = ordered["query_id"].to_numpy()
     return ordered.filter(np.arange(len(ordered)) - np.searchsorted(query_ids, query_ids) < k)

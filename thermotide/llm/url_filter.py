@@ -69,9 +69,9 @@ def with_verdicts(
     characters wins, then the one with the longer host, then block. With none, ``default`` holds.
     Rules without a host are ignored, and a null path is empty and so fits every path.
 
-    The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
-    path from there to a ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Every
-    row is judged on its own. A list whose trie would pass ``TRIE_BYTES`` is joined instead.
+    The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and
+    the path from there to a ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
+    Every row is judged on its own. A list whose trie would pass ``TRIE_BYTES`` is joined instead.
     """
     entries = rules.select(
         _lower(text_or_empty("host")).alias("host"), text_or_empty("path").alias("path"), "verdict"

@@ -86,7 +86,7 @@ class Segmenter:
         return np.where(allowed, 0.0, -np.inf)
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """:meth:`_stay_apart`, remembered. An entry holds a pair, and its verdict as the last bit."""
+        """:meth:`_stay_apart`, remembered. An entry is a pair with its verdict as last bit."""
         size = len(self.model.scores)
         pairs = left.astype(np.int64) * size + right
         entries = self._verdicts[pairs % _REMEMBERED_PAIRS]

@@ -1,6 +1,6 @@
 """Exact word counts of a corpus, split into a bounded head and a tail that stays in Spark.
 
-Tokens are words between ASCII white space, with A to Z lower-cased, and one end token for each text.
+Tokens are words between ASCII white space, with A to Z lower-cased, and one end token per text.
 """
 
 from __future__ import annotations
