@@ -14,6 +14,7 @@ from tests.llm.samples import DOCUMENTS, ODD_TEXTS, given_rows, prose
 from thermotide.llm import queries
 from thermotide.llm.quality import drop_low_quality, fit_quality_model, with_quality
 from thermotide.llm.text_statistics import NAMES, statistics
+from thermotide.operators import joins
 
 LABELS = "doc_id long, quality int"
 
@@ -40,7 +41,9 @@ def test_held_out_labels_are_predicted(spark, large_dir):
         assert tested.count(label) / len(tested) >= least_recall
 
 
-def test_scores_are_those_of_the_textbook_formula(spark, documents):
+@pytest.mark.parametrize("limit", [10**6, -1], ids=["labels broadcast", "labels shuffled"])
+def test_scores_are_those_of_the_textbook_formula(spark, documents, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     points = statistics(pa.array([text or "" for text in GOOD + BAD + ODD_TEXTS]))
     good, bad = points[: len(GOOD)], points[len(GOOD) : len(MARKS)]
     pooled = sum(np.cov(rows.T, bias=True) * len(rows) for rows in (good, bad)) / len(MARKS)

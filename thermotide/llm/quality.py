@@ -6,7 +6,6 @@ moments of all labelled texts, so fitting collects two small matrices whatever t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise_observing
 from thermotide.llm.batches import batched
 from thermotide.llm.columns import text_or_empty, with_fields
 from thermotide.llm.text_statistics import NAMES, statistics
-from thermotide.operators.joins import lookup_join
+from thermotide.operators import joins
 
 # Keeps a statistic that never varies in training from deciding everything later.
 _LEAST_VARIANCE = 0.01
@@ -77,15 +77,22 @@ def fit_quality_model(
         raise ValueError("pooling must be in [0, 1] and shrinkage in (0, 1].")
     known = labels.select(F.col(key).alias("id"), F.col(label).alias("label"))
     known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
-    # The statistics come first, so that the join shuffles a few numbers and not the texts.
-    point = batched(_statistics_as_lists, text_or_empty(text), "array<double>")
-    points = documents.select(F.col(key).alias("id"), point.alias("point"))
-    examples = lookup_join(points, known, ["id"]).select(F.col("label").cast("int"), "point")
-
-    partial = examples.mapInArrow(_moments, "cell long, value double")
+    known, seen = materialise_observing(known, size=joins.lookup_bytes(known.columns))
+    known = joins.broadcast_if_small(known, seen["size"])
+    texts = documents.select(key, text_or_empty(text)).toDF("id", "text")
+    # With few labels, only their texts are described. With many, numbers are shuffled, not texts.
+    if seen["size"] <= joins.BROADCAST_BYTES:
+        examples = _described(joins.lookup_join(texts, known, ["id"]))
+    else:
+        examples = joins.lookup_join(_described(texts), known, ["id"])
+
+    # A leading 1 puts the counts and the plain sums among the sums of products.
     moments = np.zeros((2, len(NAMES) + 1, len(NAMES) + 1))
-    for cell, value in partial.groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
+    terms = examples.select("label", F.array_prepend("point", 1.0).alias("point"))
+    terms = terms.select("*", F.posexplode("point").alias("row", "value"))
+    products = [F.sum(F.col("value") * F.col("point")[at]) for at in range(len(NAMES) + 1)]
+    for mark, row, *sums in terms.groupBy("label", "row").agg(*products).collect():
+        moments[int(mark), row] = sums
     return _from_moments(moments, pooling, shrinkage)
 
 
@@ -111,19 +118,15 @@ def _score(model: QualityModel, text: str) -> Column:
     return batched(score, text_or_empty(text), "double")
 
 
-def _statistics_as_lists(texts: pa.Array) -> pa.Array:
-    points = pa.FixedSizeListArray.from_arrays(pa.array(statistics(texts).ravel()), len(NAMES))
-    return points.cast(pa.list_(pa.float64()))
+def _described(rows: DataFrame) -> DataFrame:
+    """The rows with a ``point``, their statistics, in place of their ``text``."""
 
+    def as_lists(texts: pa.Array) -> pa.Array:
+        points = pa.FixedSizeListArray.from_arrays(pa.array(statistics(texts).ravel()), len(NAMES))
+        return points.cast(pa.list_(pa.float64()))
 
-def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells of each class's sum of outer products. A leading 1 adds counts and plain sums."""
-    for batch in batches:
-        points = batch["point"].flatten().to_numpy().reshape(-1, len(NAMES))
-        points = np.column_stack([np.ones(len(points)), points])
-        good = batch["label"].to_numpy() == 1
-        sums = np.stack([rows.T @ rows for rows in (points[~good], points[good])])
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+    point = batched(as_lists, F.col("text"), "array<double>")
+    return with_fields(rows, F.struct(point.alias("point"))).drop("text")
 
 
 def _from_moments(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
