@@ -51,9 +51,9 @@ def uniform(*keys: Column | str) -> Column:
 
 
 def training_sample(rows: DataFrame, expected_rows: int) -> DataFrame:
-    """All rows or, if there are more, about ``expected_rows`` of them, drawn by their content."""
+    """The distinct rows or, if there are more, about ``expected_rows``, drawn by their content."""
     share = expected_rows / max(rows.count(), 1)
-    return rows.where(uniform(*rows.columns) < share)
+    return rows.where(uniform(*rows.columns) < share).distinct()
 
 
 def stored(rows: DataFrame) -> DataFrame:
