@@ -7,12 +7,22 @@ import math
 from datetime import date
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, spark_settings, tuples
-from thermotide.datasets import SEA_LEVEL
-from thermotide.operators.conform import MissingColumnsError, conform
-from thermotide.sources.csv_files import MalformedCsvError, read_published_csv
+from tests.made_up import moment
+from thermotide.datasets import LANDED_FILES_SCHEMA, SEA_LEVEL, TEMPERATURE
+from thermotide.landing.loads import verdicts
+from thermotide.landing.parsing import good_records
+from thermotide.operators.conform import MissingColumnsError, conform, normalise
+from thermotide.plans.refresh import ingest
+from thermotide.sources.csv_files import read_published_csv
+from thermotide.sources.csv_records import MalformedCsvError, read_lines
+
+HEADER = ",".join(TEMPERATURE.required_columns) + "\n"
 
 
 @pytest.fixture
@@ -32,9 +42,10 @@ def test_each_file_is_bound_by_its_own_header(read):
         "reordered [copy] 100%+.csv": "extra,b,a,b\nx,4,3,ignored\n",
         "marked.csv": "\N{BYTE ORDER MARK}a,b\r\n\r\n5,6\r\n",
         "packed.csv.gz": "b,a\n8,7",
-        "header only.csv": "a,b\n",
+        "header only.csv": "\N{BYTE ORDER MARK}\n\na,b\n",
+        "long header.csv": '"two\nlines",a,b\nx,9,0\n',
     }
-    assert tuples(read(files)) == [("1", "2"), ("3", "4"), ("5", "6"), ("7", "8")]
+    assert tuples(read(files)) == [("1", "2"), ("3", "4"), ("5", "6"), ("7", "8"), ("9", "0")]
 
 
 def test_quotes_white_space_and_short_records(read):
@@ -49,6 +60,66 @@ def test_a_large_file_is_split_between_tasks(spark, read):
         assert_same_rows(rows, [(str(n), f"x,{n}") for n in range(1000)])
 
 
+def test_a_large_file_with_quoted_line_ends_is_split_between_tasks(spark, read, tmp_path):
+    cells = [f'x\n\n"{n}",\r\n' * (n % 4) for n in range(1, 1000)] + ["long\n" * 2000]
+    records = (f'{n},"{cell.replace(chr(34), 2 * chr(34))}"\r\n' for n, cell in enumerate(cells))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows = read({"f.csv": "a,b\n" + "".join(records)})
+        assert read_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 10
+        assert_same_rows(rows, [(str(n), cell or None) for n, cell in enumerate(cells)])
+
+
+@pytest.mark.parametrize(
+    ("records", "entities"),
+    [
+        ('"a\nb",A,1990,1\n5" gauge,A,1991,2\n', ["a\nb", '5" gauge']),
+        ("a\rb,A,1990,1\r\n", ["a\rb"]),
+        ("\n \n\r\n", [" "]),
+    ],
+)
+def test_ingest_keeps_every_record(lake, tmp_path, records, entities):
+    (tmp_path / "f.csv").write_bytes((HEADER + records).encode())
+    ingest(lake, TEMPERATURE, str(tmp_path / "f.csv"))
+    assert_same_rows(lake.read(TEMPERATURE).select("entity"), zip(entities))
+
+
+def test_a_stray_quote_cannot_hide_an_open_one_from_ingest(lake, tmp_path):
+    (tmp_path / "old.csv").write_text(HEADER + "Old,O,1990,1\n")
+    ingest(lake, TEMPERATURE, str(tmp_path / "old.csv"))
+    records = '5" gauge,A,1990,1\n"never closed,A,1991,2\nB,B,1992,3\nC,C,1993,4\n'
+    (tmp_path / "new.csv").write_text(HEADER + records)
+    with pytest.raises(MalformedCsvError, match="new.csv"):
+        ingest(lake, TEMPERATURE, str(tmp_path / "new.csv"))
+    assert tuples(lake.read(TEMPERATURE)) == [("Old", "O", "1990", "1.0")]
+
+
+@settings(
+    max_examples=3,
+    deadline=None,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+@given(random=st.randoms(use_true_random=True))
+def test_files_are_read_as_landed_contents_are(spark, tmp_path_factory, random):
+    pieces = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", " ", "x", "\N{WATER WAVE}", HEADER]
+    contents = [HEADER + "".join(random.choices(pieces, k=25)) + "x" for _ in range(60)]
+    rows = [(n, "temperature", f"{n}.csv", moment(0), text) for n, text in enumerate(contents)]
+    landed, folder = frame(spark, rows, LANDED_FILES_SCHEMA), tmp_path_factory.mktemp("csv")
+    sound = [row.file_id for row in verdicts(landed).where("verdict = 'accepted'").collect()]
+    for number in sound:
+        (folder / f"{number}.csv").write_bytes(contents[number].encode())
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "32",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.maxPartitionNum": "8",
+    }
+    with spark_settings(spark, small_splits):
+        read = read_published_csv(spark, str(folder), TEMPERATURE.required_columns)
+        expected = good_records(landed.where(F.col("file_id").isin(sound)), TEMPERATURE)
+        assert_same_rows(normalise(read, TEMPERATURE), expected.select(TEMPERATURE.columns))
+
+
 def test_a_record_that_repeats_the_header_is_a_record(read):
     assert tuples(read({"f.csv": "a,b\n1,2\na,b\n"})) == [("1", "2"), ("a", "b")]
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.functions import csv_text
 from thermotide.operators.conform import require_columns
+from thermotide.operators.joins import broadcast_if_small, lookup_bytes, lookup_join
+from thermotide.sources.csv_records import as_records, join_quoted_lines, read_lines
 
 # Quotes are escaped by doubling them, and white space is data.
 _DIALECT = {
@@ -25,19 +28,6 @@ _DIALECT = {
 _RECORDS_PER_FILE = 2_000_000
 
 
-class MalformedCsvError(ValueError):
-    """A file has a quote that never closes."""
-
-
-class _Kind(NamedTuple):
-    """Files that can be read alike: they share a header, and whether cells span lines."""
-
-    header: list[str]
-    spans_lines: bool
-    has_unclosed_quote: bool
-    paths: list[str]
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with the header."""
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
@@ -52,64 +42,73 @@ def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_published_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """The required columns, as text, of a file, folder or pattern of CSV files from elsewhere.
 
-    Cells bind to their own file's header. Short records are padded; long ones fail the job.
+    Cells bind to their own file's header. Short records are padded; long ones fail the job. Only a
+    line feed, with or without a return before it, ends a record, and only empty lines are skipped.
 
-    Spark binds all files by one header, and can either split files or honour quoted line ends. So
-    a quick pass over the lines first sorts the files into kinds, and each kind is read its own way.
+    Spark's own reader binds all files by one header, and can either split files or honour quoted
+    line ends. So a first pass over the lines finds each file's header, and the few files whose
+    lines have to be joined into records.
     """
-    kinds = _kinds_of_files(spark, path)
-    if not kinds:
-        require_columns([], required)
-    for kind in kinds:
-        require_columns(kind.header, required)
-        if kind.has_unclosed_quote:
-            raise MalformedCsvError(f"A quote never closes in {kind.paths[0]}")
-    return reduce(DataFrame.union, (_read_kind(spark, kind, required) for kind in kinds))
-
-
-def _kinds_of_files(spark: SparkSession, path: str) -> list[_Kind]:
-    """Only headers and paths are collected, and Spark has had to list the paths anyway."""
-    line = F.col("value")
-    is_record = ~line.isin("", csv_text.BYTE_ORDER_MARK)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("uri"), line, F.when(is_record, place).alias("place")
+    lines = read_lines(spark, path)
+    records = as_records(lines)
+    files, any_spans_lines = _checked(_survey(records, required), required)
+    if any_spans_lines:
+        spanning = files.where("spans_lines")
+        joined = join_quoted_lines(lookup_join(lines, spanning, ["uri"], "left_semi"))
+        joined = materialise(as_records(joined))
+        records = lookup_join(records, spanning, ["uri"], "left_anti").unionByName(joined)
+        files = files.where("NOT spans_lines").union(_survey(joined, required))
+        files, _ = _checked(files, required)
+
+    # A header is known by its text, so records that repeat it are taken out with it and put back.
+    text, first = F.col("text"), F.col("first_record")
+    data = lookup_join(records.drop("place"), files, ["uri"], where=text != first)
+    repeats = files.withColumn("text", F.explode(F.array_repeat(first, F.col("copies") - 1)))
+    return _bound(data.unionByName(repeats), required)
+
+
+def _survey(records: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per file: its ``first_record``, the ``copies`` of that, and the columns that it names."""
+    text = F.col("text")
+    names_all = reduce(and_, (text.contains(name.partition('"')[0]) for name in required))
+    kinds = records.groupBy("uri", F.when(names_all, text)).agg(
+        F.min(F.struct("place", "text")).alias("first"),
+        F.count("*").alias("count"),
+        F.bool_or(csv_text.has_open_quote(text)).alias("spans_lines"),
     )
-    spans_lines = F.bool_or(csv_text.has_open_quote(line))
-    quotes = F.sum(F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'))))
-    files = lines.groupBy("uri").agg(
-        F.min_by(line, "place").alias("first_line"),
-        spans_lines.alias("spans_lines"),
-        (spans_lines & (quotes % 2 == 1)).alias("has_unclosed_quote"),
+    files = kinds.groupBy("uri").agg(
+        F.min("first")["text"].alias("first_record"),
+        F.min_by("count", "first").try_cast("int").alias("copies"),
+        F.bool_or("spans_lines").alias("spans_lines"),
     )
-    kinds = (
-        files.withColumn("header", csv_text.header(F.col("first_line")))
-        .groupBy("header", "spans_lines", "has_unclosed_quote")
-        .agg(F.collect_list(_literal_path(F.col("uri"))))
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in required))
+    named = files.withColumn("header", csv_text.cells(F.col("first_record")))
+    return named.withColumns({"places": places, "width": F.size("header")})
+
+
+def _checked(files: DataFrame, required: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The survey as a lookup, and whether any file's cells span lines. Raises for a bad header."""
+    lacks_columns = F.array_contains("places", -1) & ~F.col("spans_lines")
+    files, seen = materialise_observing(
+        files,
+        size=lookup_bytes(files.columns),
+        spans_lines=F.bool_or("spans_lines"),
+        bad_header=F.min(F.when(lacks_columns, F.col("header"))),
     )
-    return [_Kind(*row) for row in kinds.collect()]
-
+    if seen["bad_header"] or not seen["size"]:
+        require_columns(seen["bad_header"] or [], required)
+    return broadcast_if_small(files, seen["size"]), seen["spans_lines"]
 
-def _literal_path(uri: Column) -> Column:
-    """A file's URI as a path in which Spark will find neither an escape nor a wildcard."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"[\\*?\[\]{}]", r"\\$0")
 
+def _bound(records: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The required cells of each record, wherever its file has them. An empty cell is null."""
+    failure = F.raise_error(F.format_string("Record with too many cells: '%s'", "text"))
 
-def _read_kind(spark: SparkSession, kind: _Kind, required: Sequence[str]) -> DataFrame:
-    width = len(kind.header)
-    schema = ", ".join([*(f"_{position} string" for position in range(width)), "irregular string"])
-    reader = spark.read.schema(schema).options(
-        **_DIALECT,
-        multiLine=kind.spans_lines,
-        unescapedQuoteHandling="BACK_TO_DELIMITER",
-        columnNameOfCorruptRecord="irregular",
-    )
-    is_too_long = F.size(csv_text.written_cells(F.col("irregular"))) > width
-    failure = F.raise_error(F.format_string("Record with too many cells: '%s'", "irregular"))
-
-    def checked(name: str) -> Column:
-        cell = F.col(f"_{kind.header.index(name)}")
-        return F.when(is_too_long, failure).otherwise(cell).alias(name)
+    def cell(number: int) -> Column:
+        written = F.get("cells", F.col("places")[number])
+        return F.when(F.size("cells") > F.col("width"), failure).otherwise(written)
 
-    return reader.csv(kind.paths).select(*map(checked, required))
+    split = records.withColumn("cells", csv_text.written_cells(F.col("text")))
+    written = split.select(*(cell(number).alias(f"_{number}") for number in range(len(required))))
+    bare = written.withColumns({name: csv_text.unquoted(F.col(name)) for name in written.columns})
+    return bare.select(*(F.nullif(name, F.lit("")) for name in written.columns)).toDF(*required)
