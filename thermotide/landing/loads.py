@@ -66,7 +66,7 @@ def newest_accepted(judged: DataFrame) -> DataFrame:
 
 def staging_with_origin(warehouse: Warehouse, dataset: Dataset) -> Table:
     """The staging table, together with the file and record that each row came from."""
-    return warehouse.table(warehouse.staging(dataset).name, record_schema(dataset))
+    return warehouse.staging(dataset, record_schema(dataset))
 
 
 def load_last_good_versions(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -69,12 +69,12 @@ def hemisphere_temperature(warehouse: Warehouse, years: Years = None) -> DataFra
 
 
 def hemisphere_bars(warehouse: Warehouse, years: Years = None) -> DataFrame:
-    """One row per year with the height of each hemisphere's bar. Repeated years stack up."""
+    """One row per year with the height of each hemisphere's bar; the mean if it repeats."""
     return (
         read_mart(warehouse, TEMPERATURE, years, HEMISPHERES)
         .groupBy("year")
         .pivot("entity", list(HEMISPHERES))
-        .sum("anomaly_5yr_avg")
+        .avg("anomaly_5yr_avg")
         .toDF("year", "northern", "southern")
         .orderBy("year")
     )

@@ -6,9 +6,13 @@ it stored there. The command line calls the same jobs with lasting locations.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise
 from thermotide.datasets import (
     BLEND,
     DATASETS,
@@ -21,6 +25,7 @@ from thermotide.datasets import (
     Dataset,
 )
 from thermotide.functions.measures import present
+from thermotide.functions.periods import year_of
 from thermotide.operators.changes import PRECEDENCE
 from thermotide.operators.conform import conform
 from thermotide.operators.series import last_per_period
@@ -113,6 +118,22 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_counts(warehouse, counts)
 
 
+def publish_to_catalog(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish two releases in turn under lasting catalog names, and report what the names showed.
+
+    The older release is the given staging, the newer one comes from the extracts. Unless the
+    warehouse has a prefix of its own, the databases are ``climate_staging`` and ``climate_mart``.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    warehouse = replace(warehouse, catalog=warehouse.catalog or "climate")
+    _store_release(inputs, warehouse)
+    older = materialise(_seen_by_name(warehouse, "older"))
+    refresh(Lake.scratch(spark), warehouse, {each: inputs.extract(each) for each in DATASETS})
+    return older.union(_seen_by_name(warehouse, "newer"))
+
+
 def global_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line chart from the stored mart: the world's smoothed anomaly by year."""
     return dashboard.global_temperature(_with_marts(Inputs(spark, data_dir), TEMPERATURE))
@@ -177,11 +198,7 @@ def append_new_years(spark: SparkSession, data_dir: str) -> DataFrame:
     Years that staging already has keep their values, even if the extracts revise them.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-
-    def store_release(dataset: Dataset) -> None:
-        _store_with_mart(warehouse, dataset, warehouse.staging(dataset), inputs.staged(dataset))
-
-    map_in_parallel(spark, store_release, DATASETS)
+    _store_release(inputs, warehouse)
     incremental.load_new_years(warehouse, {each: inputs.extract(each) for each in DATASETS})
     return dashboard.read_marts(warehouse)
 
@@ -263,6 +280,34 @@ def _updated_mart(inputs: Inputs, dataset: Dataset) -> DataFrame:
     return warehouse.mart(dataset).read()
 
 
+def _store_release(inputs: Inputs, warehouse: Warehouse) -> None:
+    def store(dataset: Dataset) -> None:
+        _store_with_mart(warehouse, dataset, warehouse.staging(dataset), inputs.staged(dataset))
+
+    map_in_parallel(inputs.spark, store, DATASETS)
+
+
+def _seen_by_name(warehouse: Warehouse, release: str) -> DataFrame:
+    """Each entity's rows and years in staging and the marts, as read through the catalog."""
+    tables = [(warehouse.staging(each), year_of(each)) for each in DATASETS]
+    tables += [(warehouse.mart(each), F.col("year")) for each in DATASETS]
+    years = (
+        warehouse.spark.table(table.view.full_name).select(
+            F.lit(table.view.full_name).alias("table_name"), "entity", year.alias("year")
+        )
+        for table, year in tables
+    )
+    return (
+        reduce(DataFrame.union, years)
+        .groupBy(F.lit(release).alias("release_name"), "table_name", "entity")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+        )
+    )
+
+
 def _store_with_mart(
     warehouse: Warehouse, dataset: Dataset, staging: Table, staged: DataFrame
 ) -> None:

@@ -1,7 +1,7 @@
 -- uses: hemisphere_temperature_trend
 SELECT
     year,
-    sum(anomaly_5yr_avg) FILTER (entity = 'Northern Hemisphere') AS northern,
-    sum(anomaly_5yr_avg) FILTER (entity = 'Southern Hemisphere') AS southern
+    avg(anomaly_5yr_avg) FILTER (entity = 'Northern Hemisphere') AS northern,
+    avg(anomaly_5yr_avg) FILTER (entity = 'Southern Hemisphere') AS southern
 FROM hemisphere_temperature_trend
 GROUP BY year

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from thermotide.checkpoints import scratch_folder
 from thermotide.datasets import INDICATOR_MART_SCHEMA, PUBLISHED_AT, UPDATE_ID, Dataset
 from thermotide.functions.periods import year_of
+from thermotide.sources.catalog import CatalogView
 from thermotide.sources.csv_files import read_written_csv, write_csv
 from thermotide.sources.tables import Layout, Table, counted, decade_layout
 from thermotide.sources.versions import Version, Versions
@@ -67,15 +68,32 @@ class Lake(_Store):
         return self._versions(dataset.name)
 
 
+@dataclass(frozen=True)
 class Warehouse(_Store):
-    """The staging tables, the marts and whatever else the jobs keep."""
+    """The staging tables, the marts and whatever else the jobs keep.
+
+    With a ``catalog`` prefix, staging and the marts also get lasting names in the session's
+    catalog, in the databases ``<prefix>_staging`` and ``<prefix>_mart``.
+    """
 
-    def table(self, name: str, schema: StructType, layout: Layout | None = None) -> Table:
-        return Table(self.spark, self.location(name), schema, layout)
+    catalog: str | None = None
 
-    def staging(self, dataset: Dataset) -> Table:
-        """The typed copy of a release, as a full load writes it: without partitions or order."""
-        return self.table(dataset.staging_name, dataset.schema)
+    def table(
+        self,
+        name: str,
+        schema: StructType,
+        layout: Layout | None = None,
+        view: CatalogView | None = None,
+    ) -> Table:
+        return Table(self.spark, self.location(name), schema, layout, view)
+
+    def staging(self, dataset: Dataset, schema: StructType | None = None) -> Table:
+        """The typed copy of a release, as a full load writes it: without partitions or order.
+
+        A load that adds columns of its own passes their ``schema``.
+        """
+        view = self._view("staging", dataset.staging_name, dataset.schema)
+        return self.table(dataset.staging_name, schema or dataset.schema, view=view)
 
     def updatable_staging(self, dataset: Dataset) -> Table:
         """The same table as updates see it: by decade, and with the update behind each row.
@@ -83,19 +101,20 @@ class Warehouse(_Store):
         The two further columns are null in the rows that came from a full load.
         """
         schema = StructType([*dataset.schema, UPDATE_ID, PUBLISHED_AT])
-        return self.table(dataset.staging_name, schema, decade_layout(year_of(dataset)))
+        layout, view = decade_layout(year_of(dataset)), self.staging(dataset).view
+        return self.table(dataset.staging_name, schema, layout, view)
 
     def mart(self, dataset: Dataset) -> Table:
-        """A dataset's annual facts: by decade, with each entity's rows together."""
-        return self.annual_table(dataset.mart_name, dataset.mart_schema)
+        """A dataset's annual facts: by decade, each file with a range of entities."""
+        return self._mart(dataset.mart_name, dataset.mart_schema, "entity", "year")
 
     def indicator_mart(self) -> Table:
         """The annual facts of all further indicators, laid out like the other marts."""
-        layout = decade_layout(F.col("year"), ("entity", "indicator_name", "year"))
-        return self.table("fact_indicators", INDICATOR_MART_SCHEMA, layout)
+        order = ("entity", "indicator_name", "year")
+        return self._mart("fact_indicators", INDICATOR_MART_SCHEMA, *order)
 
     def annual_table(self, name: str, schema: StructType) -> Table:
-        """A table by ``entity`` and ``year`` that is laid out like the marts."""
+        """A table by ``entity`` and ``year`` that is partitioned like the marts."""
         return self.table(name, schema, decade_layout(F.col("year"), ("entity", "year")))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -115,3 +134,10 @@ class Warehouse(_Store):
         for name in names:
             self.read(name).createOrReplaceTempView(name)
         return names
+
+    def _mart(self, name: str, schema: StructType, *order: str) -> Table:
+        layout = decade_layout(F.col("year"), order, clustered=True)
+        return self.table(name, schema, layout, self._view("mart", name, schema))
+
+    def _view(self, layer: str, name: str, schema: StructType) -> CatalogView | None:
+        return CatalogView(f"{self.catalog}_{layer}", name, schema.names) if self.catalog else None

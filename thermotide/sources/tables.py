@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotide.functions.periods import year_bucket
+from thermotide.parallel import in_parallel
+from thermotide.sources.catalog import CatalogView
 from thermotide.sources.in_memory import no_rows
 from thermotide.sources.versions import Version, Versions
 
@@ -19,31 +23,42 @@ Progress = Mapping[str, int] | None
 
 @dataclass(frozen=True, eq=False)
 class Layout:
-    """Partition by the whole number ``value``, stored as ``name``, and sort files by ``order``."""
+    """Partition by the whole number ``value``, stored as ``name``, and sort files by ``order``.
+
+    Each task writes the rows that it has, one file per partition. If ``clustered``, the rows are
+    first shuffled into ranges of partition and order. Then there are about as many files as tasks
+    plus partitions, and their statistics let a filter on the order's first column skip most.
+    """
 
     name: str
     value: Column
     order: Sequence[str] = ()
+    clustered: bool = False
 
 
-def decade_layout(year: Column, order: Sequence[str] = ()) -> Layout:
+def decade_layout(year: Column, order: Sequence[str] = (), clustered: bool = False) -> Layout:
     """Decades let a range of years skip folders; sorting lets a filter skip pages of a file."""
-    return Layout("year_bucket", year_bucket(year), order)
+    return Layout("year_bucket", year_bucket(year), order, clustered)
 
 
 class Table:
     """A table whose every change is all or nothing. One job writes to it at a time.
 
-    Writing never shuffles. Each task sorts the rows that it has and writes one file per partition,
-    so rows that were computed together, such as an entity's facts, are stored together.
+    Given a ``view``, that is moved to the table's rows after every change.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, layout: Layout | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        layout: Layout | None = None,
+        view: CatalogView | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.layout = layout
+        self.view = view
         self.versions = Versions(spark, location)
 
     @property
@@ -61,6 +76,15 @@ class Table:
         """The partitions that hold rows."""
         return {_partition_of(folder) for folder in self.versions.current().folders} - {None}
 
+    def running_digests(self, partitions: Sequence[int]) -> dict[int, int]:
+        """For each partition, a number that changes with its rows and those of any before it."""
+        folders, digest, digests = self.versions.current().folders, hashlib.blake2b(), {}
+        for partition in partitions:
+            own = (folder for folder in folders if _partition_of(folder) == partition)
+            digest.update("".join(own).encode())
+            digests[partition] = int.from_bytes(digest.digest()[:8])
+        return digests
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, which stay readable while the table changes.
 
@@ -120,20 +144,43 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write to a new folder. Returns the folders that hold rows, and the number of those."""
-        folder = self.versions.new_folder()
-        rows, written = counted(_under_schema(rows, self.schema))
+        folder, rows = self.versions.new_folder(), _under_schema(rows, self.schema)
         if self.layout is None:
+            rows, written = counted(rows)
             rows.write.parquet(self.versions.uri(folder))
             count = written.get["rows"]
             return ([folder] if count else []), count
-        name = self.layout.name
+        name, order = self.layout.name, self.layout.order
         placed = rows.withColumn(name, self.layout.value)
-        ordered = placed.sortWithinPartitions(name, *self.layout.order)
+        if self.layout.clustered:
+            # The task's number keeps a flood of equal rows as spread out as it came.
+            placed = placed.withColumn("_task", F.spark_partition_id())
+            placed = placed.repartitionByRange(name, *order, "_task").drop("_task")
+        # Counting comes after the shuffle, whose sampling pass would count the rows again.
+        placed, written = counted(placed)
+        ordered = placed.sortWithinPartitions(name, *order)
         ordered.write.partitionBy(name).parquet(self.versions.uri(folder))
         return self.versions.partitions_in(folder), written.get["rows"]
 
     def _publish(self, base: Version, folders: Sequence[str], progress: Mapping[str, int]) -> None:
+        shown = folders
+        if self.view and not folders:
+            # A view takes its columns from a file, so an empty table gets one without rows.
+            shown = [self.versions.new_folder("_empty")]
+            no_rows(self.spark, self.schema).write.parquet(self.versions.uri(shown[0]))
         self.versions.publish(Version(base.number + 1, folders, self.schema.jsonValue(), progress))
+        if self.view:
+            self.view.point_to(self.spark, self.versions.absolute_location(), shown)
+
+
+def replace_together(rows_by_table: Mapping[Table, DataFrame]) -> None:
+    """Replace several tables. None changes before the rows of all have been written."""
+    tables = list(rows_by_table)
+    bases = [table.versions.current() for table in tables]
+    writes = (partial(table._write, rows) for table, rows in rows_by_table.items())
+    written = in_parallel(tables[0].spark, *writes)
+    for table, base, (folders, _) in zip(tables, bases, written, strict=True):
+        table._publish(base, folders, {})
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

@@ -89,9 +89,13 @@ class Versions:
         """The ``name=value`` folders of a partitioned write, relative to the location."""
         return [f"{folder}/{child}" for child in self.children(folder) if "=" in child]
 
-    def new_folder(self) -> str:
+    def new_folder(self, parent: str = "data") -> str:
         """An unused folder to write to, relative to the location."""
-        return f"data/{uuid.uuid4().hex}"
+        return f"{parent}/{uuid.uuid4().hex}"
+
+    def absolute_location(self) -> str:
+        """The location in a form that means the same to every session."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toString()
 
     def children(self, folder: str) -> list[str]:
         """The names in a folder, in order; none if it doesn't exist."""
