@@ -129,6 +129,21 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def opened_partitions() -> Iterator[dict[str, set[int | None]]]:
+    """By table, the partitions whose files are among the inputs of any read in the meantime."""
+    opened, read = defaultdict(set), Table.read
+
+    def noting_read(table: Table, partitions=None) -> DataFrame:
+        rows = read(table, partitions)
+        values = (Path(file).parent.name.partition("=")[2] for file in rows.inputFiles())
+        opened[table.name].update(int(value) if value else None for value in values)
+        return rows
+
+    with mock.patch.object(Table, "read", noting_read):
+        yield opened
+
+
 class Stopped(Exception):
     """Stands for the sudden end of a job."""
 

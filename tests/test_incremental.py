@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +15,7 @@ from tests.helpers import (
     extract_schema,
     files_by_partition,
     frame,
+    opened_partitions,
     rewritten_partitions,
     stopping_after_change_of,
     tuples,
@@ -21,10 +23,9 @@ from tests.helpers import (
 from tests.made_up import moment
 from thermotide.datasets import SEA_LEVEL, TEMPERATURE
 from thermotide.operators import joins
-from thermotide.operators.changes import Delta, arrival_batches, has_key
+from thermotide.operators.changes import arrival_batches, has_key
 from thermotide.plans import history, incremental
 from thermotide.plans.marts import RULES, build_mart, temperature_facts
-from thermotide.plans.repair import Reach
 from thermotide.sources.inputs import Inputs
 
 DENSE = [("Dense", "D", year, year / 1000) for year in range(1950, 2010)]
@@ -61,6 +62,8 @@ def assert_mart_follows_staging(warehouse, dataset):
         ("Dense", 1972, 1.972, set()),
         ("Sparse", 1902, 5.0, {1900, 1970, 2030, -1}),
         ("Sparse", 2031, None, {2030, -1}),
+        ("Sparse", 1700, 5.0, {-1, 1860, 1900, 1970}),
+        ("Sparse", 2200, 5.0, {-1}),
         ("New", 2044, 5.0, {2040}),
     ],
 )
@@ -74,12 +77,52 @@ def test_an_update_rewrites_only_the_decades_that_it_changes(
     assert rewritten_partitions(before, warehouse.mart(TEMPERATURE)) == rewritten
 
 
-def test_a_repair_needs_no_more_history_than_the_rule_looks_back_on(spark, warehouse):
+def test_a_repair_opens_no_decade_before_its_changes(spark, warehouse):
     start(warehouse, TEMPERATURE, DENSE + SPARSE)
-    delta = Delta.of(temperature_feed(spark, (1, 1, "Dense", 1995, 5.0)), TEMPERATURE)
-    reach = Reach.of(delta, warehouse.mart(TEMPERATURE))
-    assert reach.needed_buckets[:2] == [-1, 1980]
-    assert_same_rows(reach.needed_rows(warehouse.staging(TEMPERATURE).read()), DENSE[30:])
+    earlier = temperature_feed(spark, (1, 1, "Sparse", 1861, None), (2, 2, "Sparse", 1911, 3.0))
+    incremental.apply_updates(warehouse, TEMPERATURE, earlier)
+    changes = [(3, 3, "New", 1995, 5.0), (4, 4, "Sparse", 2001, 4.0), (5, 5, "Dense", 1990, 0.1)]
+    with opened_partitions() as opened:
+        incremental.apply_updates(warehouse, TEMPERATURE, temperature_feed(spark, *changes))
+    assert opened["stg_temperature"] == opened["fact_temperature"] == {-1, 1990, 2000, 2030}
+    assert opened["fact_temperature_carried_values"] == {1980}
+    assert_mart_follows_staging(warehouse, TEMPERATURE)
+
+
+def test_a_full_load_outdates_the_carried_values_and_the_applied_updates(spark, warehouse):
+    feed = temperature_feed(spark, (1, 1, "Dense", 1990, 5.0))
+    for rows in (DENSE, [(*row[:3], -row[3]) for row in DENSE[::7]]):
+        start(warehouse, TEMPERATURE, rows)
+        incremental.apply_feed(warehouse, TEMPERATURE, feed)
+        assert warehouse.staging(TEMPERATURE).read().where("year = 1990").first()[3] == 5.0
+        assert_mart_follows_staging(warehouse, TEMPERATURE)
+
+
+@pytest.mark.parametrize(
+    ("statement", "dataset", "table"),
+    [
+        ("upsert_sea_level_staging", SEA_LEVEL, "stg_sea_level"),
+        ("incremental_fact_temperature", TEMPERATURE, "fact_temperature"),
+        ("incremental_fact_sea_level", SEA_LEVEL, "fact_sea_level"),
+        ("temperature_revision_history", TEMPERATURE, "temperature_history"),
+    ],
+)
+def test_two_shuffled_deliveries_give_the_result_of_one(
+    spark, warehouse, odd_dir, statement, dataset, table
+):
+    inputs = Inputs(spark, odd_dir)
+    start(warehouse, dataset, inputs.staged(dataset))
+    job = {
+        "stg_sea_level": partial(incremental.merge_feed, warehouse, dataset),
+        "temperature_history": partial(history.record_revisions, warehouse),
+    }.get(table, partial(incremental.apply_feed, warehouse, dataset))
+    feed, expected = inputs.updates(dataset), by_sql(statement, odd_dir)
+    job(feed.where("xxhash64(update_id) > 0"), batches=1)
+    job(feed, batches=1)
+    assert_same_rows(warehouse.read(table).select(expected.schema.names), expected)
+    before = warehouse.superseded(), warehouse.read(table).inputFiles()
+    job(feed)
+    assert (warehouse.superseded(), warehouse.read(table).inputFiles()) == before
 
 
 def test_the_first_update_builds_an_absent_mart_from_all_of_staging(spark, warehouse):
@@ -132,11 +175,8 @@ def test_updates_too_many_to_broadcast_give_the_same_mart(spark, warehouse, odd_
 
 def test_batches_follow_arrival_and_hold_every_update_once(spark):
     feed = temperature_feed(spark, *((9 - n, n, "A", 2000, 0.0) for n in range(9)))
-    batches = list(arrival_batches(feed, 3))
-    ids = [{row.update_id for row in batch.collect()} for batch, _ in batches]
+    ids = [{row.update_id for row in batch.collect()} for batch in arrival_batches(feed, 3)]
     assert ids == [{9, 8, 7}, {6, 5, 4}, {3, 2, 1}]
-    ((rest, _),) = arrival_batches(feed, 1, since=batches[1][1])
-    assert {row.update_id for row in rest.collect()} == ids[2]
 
 
 def test_new_years_are_added_once_despite_a_stop(spark, warehouse):

@@ -27,12 +27,14 @@ class Delta:
     Attributes:
         rows: The rows, each with the dataset's whole key.
         buckets: The decade buckets that they fall into; none if there are no rows.
+        first_year: The earliest year among them, if there are any.
         key_bytes: The measured size of their keys, which decides whether those are broadcast.
     """
 
     rows: DataFrame
     dataset: Dataset
     buckets: list[int]
+    first_year: int | None
     key_bytes: int
 
     @classmethod
@@ -40,6 +42,7 @@ class Delta:
         rows, seen = materialise_observing(
             rows,
             buckets=F.collect_set(year_bucket(year_of(dataset))),
+            first_year=F.min(year_of(dataset)),
             key_bytes=lookup_bytes(dataset.key),
         )
         return cls(rows, dataset, **seen)
@@ -83,19 +86,11 @@ def merge_updates(stored: DataFrame, winners: Delta) -> DataFrame:
     return original.unionByName(greatest_row(rivals, winners.dataset.key, PRECEDENCE))
 
 
-def arrival_batches(
-    updates: DataFrame, count: int, since: int | None = None
-) -> Iterator[tuple[DataFrame, int]]:
-    """Cut a feed into at most ``count`` equal spans of ``received_at``, the earliest first.
-
-    Yields each batch with its last instant, in microseconds since 1970. Pass that as ``since`` to
-    resume. The instant itself is read again, as more updates may have arrived within it.
-    """
+def arrival_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Cut a feed into at most ``count`` equal spans of ``received_at``, the earliest first."""
     if count < 1:
         raise ValueError(f"A feed can't be cut into {count} batches.")
     received = F.col("received_at")
-    if since is not None:
-        updates = updates.where(received >= _instant(since))
     bounds = updates.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received)))
     first, last = bounds.first()
     if first is None:
@@ -103,7 +98,7 @@ def arrival_batches(
     span = (last - first) // count + 1
     for start in range(first, last + 1, span):
         end = min(start + span - 1, last)
-        yield updates.where(received.between(_instant(start), _instant(end))), end
+        yield updates.where(received.between(_instant(start), _instant(end)))
 
 
 def _instant(micros: int) -> Column:

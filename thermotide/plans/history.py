@@ -19,14 +19,15 @@ from thermotide.datasets import (
     described,
 )
 from thermotide.functions.measures import present
-from thermotide.operators.changes import Delta, arrival_batches, has_key
+from thermotide.operators.changes import Delta, has_key
 from thermotide.operators.skew import (
     CROWDED_ROWS,
     by_group_size,
     look_back_in_slices,
     value_positions,
 )
-from thermotide.plans.incremental import DEFAULT_BATCHES, FEED_POSITION
+from thermotide.plans.feed_ledger import unapplied_batches
+from thermotide.plans.incremental import DEFAULT_BATCHES
 from thermotide.sources.stores import Warehouse
 from thermotide.sources.tables import Table
 
@@ -60,7 +61,7 @@ def record_revisions(warehouse: Warehouse, feed: DataFrame, batches: int = DEFAU
     """
     logged = warehouse.annual_table("temperature_publications", LOG_SCHEMA).prepare()
     history = history_table(warehouse).prepare()
-    for updates, until in arrival_batches(feed, batches, history.progress(FEED_POSITION)):
+    for updates in unapplied_batches(warehouse, history, feed, batches):
         keyed = updates.where(has_key(KEY))
         keys = Delta.of(keyed.select(*KEY).distinct(), TEMPERATURE)
         if keys.is_empty:
@@ -68,7 +69,7 @@ def record_revisions(warehouse: Warehouse, feed: DataFrame, batches: int = DEFAU
         logged.append(keyed)
         derived = versions(keys.touched(logged.read(keys.buckets)))
         kept = keys.untouched(history.read(keys.buckets))
-        history.replace_partitions(kept.unionByName(derived), keys.buckets, {FEED_POSITION: until})
+        history.replace_partitions(kept.unionByName(derived), keys.buckets)
 
 
 def versions(updates: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keep staging and the marts current without a full refresh: from a feed, or by new years.
 
-Every step gives the same tables when it is repeated, and a table records how far it has come in
-the same change that brings the rows. So a stopped job is simply started again.
+Every step gives the same tables when it is repeated, and an update is noted as applied only after
+it has been. So a stopped job is simply started again.
 """
 
 from __future__ import annotations
@@ -13,42 +13,35 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise_observing
 from thermotide.datasets import MISSING_LABEL, Dataset
 from thermotide.functions.periods import year_of
-from thermotide.operators.changes import (
-    PRECEDENCE,
-    Delta,
-    arrival_batches,
-    has_key,
-    merge_updates,
-    winning_updates,
-)
+from thermotide.operators.changes import PRECEDENCE, Delta, has_key, merge_updates, winning_updates
 from thermotide.operators.conform import normalise
 from thermotide.operators.joins import lookup_join, never_broadcast
 from thermotide.operators.selection import where_computed
 from thermotide.parallel import in_parallel, map_in_parallel
+from thermotide.plans.carried_values import carried_values
+from thermotide.plans.feed_ledger import unapplied_batches
 from thermotide.plans.marts import RULES
 from thermotide.plans.repair import Reach, repair_mart
 from thermotide.sources.extracts import Extract, read_extract
 from thermotide.sources.stores import Warehouse
-from thermotide.sources.tables import Progress, Table
+from thermotide.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_BATCHES = 3
 
-# The name under which tables record the last arrival that the batch jobs have applied to them.
-FEED_POSITION = "feed_received_at"
-
 
 def merge_feed(
     warehouse: Warehouse, dataset: Dataset, feed: DataFrame, batches: int = DEFAULT_BATCHES
 ) -> None:
     """Merge what has arrived since the last run into staging alone, in order of arrival."""
     set_aside_keyless(warehouse, dataset, feed)
-    since = warehouse.staging(dataset).progress(FEED_POSITION)
-    for updates, until in arrival_batches(feed, batches, since):
-        upsert_staging(warehouse, winners_of(updates, dataset), {FEED_POSITION: until})
+    staging = warehouse.updatable_staging(dataset)
+    for updates in unapplied_batches(warehouse, staging, feed, batches):
+        upsert_staging(warehouse, winners_of(updates, dataset))
 
 
 def apply_feed(
@@ -56,24 +49,28 @@ def apply_feed(
 ) -> None:
     """Apply what has arrived since the last run to staging and the mart, in order of arrival."""
     set_aside_keyless(warehouse, dataset, feed)
-    since = warehouse.mart(dataset).progress(FEED_POSITION)
-    for updates, until in arrival_batches(feed, batches, since):
-        apply_updates(warehouse, dataset, updates, {FEED_POSITION: until})
+    for updates in unapplied_batches(warehouse, warehouse.mart(dataset), feed, batches):
+        apply_updates(warehouse, dataset, updates)
 
 
-def apply_updates(
-    warehouse: Warehouse, dataset: Dataset, updates: DataFrame, progress: Progress = None
-) -> None:
-    """Apply one batch of updates to staging and then to the mart, creating either if need be."""
+def apply_updates(warehouse: Warehouse, dataset: Dataset, updates: DataFrame) -> None:
+    """Apply one batch of updates to staging and then to the mart, creating either if need be.
+
+    The first batch after a full load lays staging out by decade and derives the carried values from
+    it. Later ones open no decade before their first change.
+    """
     staging, mart = warehouse.updatable_staging(dataset), warehouse.mart(dataset)
     winners = winners_of(updates, dataset)
+    upsert_staging(warehouse, winners)
     if not mart.partitions():
-        upsert_staging(warehouse, winners)
-        mart.append(RULES[dataset].facts(staging.read()), progress)
-    elif not winners.is_empty:
-        upsert = partial(upsert_staging, warehouse, winners)
-        reach, _ = in_parallel(warehouse.spark, partial(Reach.of, winners, mart), upsert)
-        repair_mart(mart, staging.read(reach.needed_buckets), reach, progress)
+        mend = partial(mart.append, RULES[dataset].facts(staging.read()))
+    elif winners.is_empty:
+        return
+    else:
+        reach = Reach.of(winners)
+        carried = carried_values(warehouse, dataset, before=reach.first_decade)
+        mend = partial(repair_mart, mart, reach.values_since(staging, carried), reach)
+    in_parallel(warehouse.spark, mend, partial(carried_values, warehouse, dataset))
 
 
 def winners_of(updates: DataFrame, dataset: Dataset) -> Delta:
@@ -82,12 +79,12 @@ def winners_of(updates: DataFrame, dataset: Dataset) -> Delta:
     return Delta.of(winning_updates(shaped, dataset.key), dataset)
 
 
-def upsert_staging(warehouse: Warehouse, winners: Delta, progress: Progress = None) -> None:
+def upsert_staging(warehouse: Warehouse, winners: Delta) -> None:
     """Merge winning updates into staging, rewriting only the decades that they fall into."""
     staging = warehouse.updatable_staging(winners.dataset).prepare()
     if not winners.is_empty:
         merged = merge_updates(staging.read(winners.buckets), winners)
-        staging.replace_partitions(merged, winners.buckets, progress)
+        staging.replace_partitions(merged, winners.buckets)
 
 
 def keyless_updates(warehouse: Warehouse, dataset: Dataset) -> Table:
@@ -99,8 +96,11 @@ def set_aside_keyless(warehouse: Warehouse, dataset: Dataset, updates: DataFrame
     """Add to :func:`keyless_updates` those that it doesn't have yet, once each."""
     table = keyless_updates(warehouse, dataset).prepare()
     keyless = updates.where(~has_key(dataset.key)).distinct()
-    added = table.append(keyless.join(table.read(), "update_id", "left_anti"))
-    log.info("%s: set aside %d updates", table.name, added)
+    unknown = keyless.join(table.read(), "update_id", "left_anti")
+    unknown, seen = materialise_observing(unknown, count=F.count("*"))
+    if seen["count"]:
+        table.append(unknown)
+    log.info("%s: set aside %d updates", table.name, seen["count"])
 
 
 def load_new_years(warehouse: Warehouse, extracts: Mapping[Dataset, Extract]) -> None:
@@ -117,7 +117,8 @@ def load_new_years(warehouse: Warehouse, extracts: Mapping[Dataset, Extract]) ->
     def load(new: Delta) -> None:
         staging, mart = warehouse.staging(new.dataset), warehouse.mart(new.dataset)
         # Staging comes last: until it has the rows, a rerun finds them again and mends the mart.
-        repair_mart(mart, staging.read().unionByName(new.rows), Reach.of(new, mart))
+        reach = Reach.of(new)
+        repair_mart(mart, reach.all_values(staging.read().unionByName(new.rows)), reach)
         appended = staging.append(new.rows)
         log.info("%s: appended %d rows", staging.name, appended)
 

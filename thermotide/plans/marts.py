@@ -30,8 +30,9 @@ FLOODED_SERIES_ROWS = 20_000
 
 
 def valid_measurements(staged: DataFrame) -> DataFrame:
-    """The temperature rows that have both a year and a value."""
-    return staged.where(F.col("year").isNotNull() & F.col(ANOMALY).isNotNull() & ~F.isnan(ANOMALY))
+    """The year, entity and anomaly of the temperature rows that have both a year and a value."""
+    is_valid = F.col("year").isNotNull() & F.col(ANOMALY).isNotNull() & ~F.isnan(ANOMALY)
+    return staged.where(is_valid).select("year", "entity", ANOMALY)
 
 
 def temperature_facts(staged: DataFrame) -> DataFrame:
@@ -39,7 +40,10 @@ def temperature_facts(staged: DataFrame) -> DataFrame:
 
     The mean counts rows, not years: it reaches across gaps, and repeated years each take a place.
     """
-    measured = valid_measurements(staged).select("year", "entity", ANOMALY)
+    return _smoothed(valid_measurements(staged))
+
+
+def _smoothed(measured: DataFrame) -> DataFrame:
     smoothed = trailing_mean(
         measured, ["entity"], "year", ANOMALY, SMOOTHING_ROWS, crowded_rows=FLOODED_SERIES_ROWS
     )
@@ -61,7 +65,11 @@ def sea_level_facts(staged: DataFrame) -> DataFrame:
 
     Levels are cumulative, so the last reading describes a year better than a sum or a mean would.
     """
-    changes = year_end_levels(staged).withColumn("change", change("level", by_year("entity")))
+    return _with_changes(year_end_levels(staged))
+
+
+def _with_changes(levels: DataFrame) -> DataFrame:
+    changes = levels.withColumn("change", change("level", by_year("entity")))
     return changes.select(
         "year",
         "entity",
@@ -74,19 +82,24 @@ class Rule(NamedTuple):
     """How a dataset's mart follows from its staged rows. One entity never affects another.
 
     Attributes:
-        facts: Computes the mart.
-        kept_rows: Gives one row with ``entity`` and ``year`` per fact, without the windows' cost.
-        look_back: On how many earlier facts of its entity a fact depends.
+        kept_rows: Gives one row per fact: its ``entity``, its ``year`` and its unrounded value.
+        value: The name of that value.
+        derive: Turns those rows into the facts.
+        look_back: On how many earlier values of its entity a fact depends.
     """
 
-    facts: Callable[[DataFrame], DataFrame]
     kept_rows: Callable[[DataFrame], DataFrame]
+    value: str
+    derive: Callable[[DataFrame], DataFrame]
     look_back: int
 
+    def facts(self, staged: DataFrame) -> DataFrame:
+        return self.derive(self.kept_rows(staged))
+
 
 RULES = {
-    TEMPERATURE: Rule(temperature_facts, valid_measurements, look_back=SMOOTHING_ROWS - 1),
-    SEA_LEVEL: Rule(sea_level_facts, year_end_levels, look_back=1),
+    TEMPERATURE: Rule(valid_measurements, ANOMALY, _smoothed, look_back=SMOOTHING_ROWS - 1),
+    SEA_LEVEL: Rule(year_end_levels, "level", _with_changes, look_back=1),
 }
 
 

@@ -10,70 +10,67 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.checkpoints import materialise, materialise_observing
+from thermotide.checkpoints import materialise
 from thermotide.datasets import Dataset
-from thermotide.functions.periods import CATCH_ALL_BUCKET, DECADE_BUCKETS, year_bucket, year_of
+from thermotide.functions.periods import (
+    CATCH_ALL_BUCKET,
+    DECADE_BUCKETS,
+    FIRST_YEAR,
+    LAST_YEAR,
+    decade,
+    year_bucket,
+    year_of,
+)
 from thermotide.operators.changes import Delta
-from thermotide.operators.joins import broadcast_if_small, lookup_bytes, lookup_join
+from thermotide.operators.joins import broadcast_if_small, lookup_join
 from thermotide.plans.marts import RULES
-from thermotide.sources.tables import Progress, Table
+from thermotide.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_BEYOND = LAST_YEAR + 1
+
 
 @dataclass(frozen=True)
 class Reach:
     """The part of each touched entity's series that a repair has to do with.
 
     Attributes:
-        entities: Per touched ``entity``, the bucket of its first change, ``first_changed``, and the
-            first one whose staged rows are needed to recompute it, ``first_needed``.
-        changed_buckets: The buckets in which any fact may change.
-        needed_buckets: The buckets from which any staged row is needed.
+        entities: Per touched ``entity``, the decade of its first change, ``first_changed``.
+        first_decade: The least of those. Years beyond the decades count as just before or after.
     """
 
     dataset: Dataset
     entities: DataFrame
-    changed_buckets: list[int]
-    needed_buckets: list[int]
+    first_decade: int
 
     @classmethod
-    def of(cls, delta: Delta, mart: Table) -> Reach:
-        """The reach of a delta that is not empty.
-
-        One decade before the first change is enough if the mart has sufficient facts there for the
-        rule to look back on. Otherwise the entity's whole history is needed.
-        """
-        dataset, first_changed = delta.dataset, F.col("first_changed")
-        starts = delta.rows.groupBy("entity").agg(
-            F.min(year_bucket(year_of(dataset))).alias("first_changed")
-        )
-        decades_before = mart.read([bucket - 10 for bucket in delta.buckets]).select(
-            "entity", (year_bucket(F.col("year")) + 10).alias("first_changed"), "year"
-        )
-        facts_before = lookup_join(
-            decades_before, broadcast_if_small(starts, delta.key_bytes), starts.columns, "left_semi"
-        )
-        has_enough = F.count("year") >= RULES[dataset].look_back
-        first_needed = F.when(has_enough, first_changed - 10).otherwise(CATCH_ALL_BUCKET)
-        entities, seen = materialise_observing(
-            starts.unionByName(facts_before, allowMissingColumns=True)
-            .groupBy("entity", "first_changed")
-            .agg(first_needed.alias("first_needed")),
-            changed=F.min("first_changed"),
-            needed=F.min("first_needed"),
-            size=lookup_bytes(["entity", "first_changed", "first_needed"]),
-        )
-        entities = broadcast_if_small(entities, seen["size"])
-        return cls(dataset, entities, _buckets_from(seen["changed"]), _buckets_from(seen["needed"]))
-
-    def needed_rows(self, staged: DataFrame) -> DataFrame:
-        """The staged rows that the reached facts are computed from."""
-        is_needed = _is_from(year_of(self.dataset), F.col("first_needed"))
-        return lookup_join(staged, self.entities, ["entity"], "left_semi", is_needed)
+    def of(cls, delta: Delta) -> Reach:
+        """The reach of a delta that is not empty."""
+        year = F.least(F.greatest(year_of(delta.dataset), F.lit(FIRST_YEAR)), F.lit(_BEYOND))
+        starts = delta.rows.groupBy("entity").agg(F.min(decade(year)).alias("first_changed"))
+        entities = broadcast_if_small(materialise(starts), delta.key_bytes)
+        first_year = min(max(delta.first_year, FIRST_YEAR), _BEYOND)
+        return cls(delta.dataset, entities, first_year - first_year % 10)
+
+    @property
+    def buckets(self) -> list[int]:
+        """The buckets in which any fact may change. The catch-all holds the latest years too."""
+        return [CATCH_ALL_BUCKET, *(each for each in DECADE_BUCKETS if each >= self.first_decade)]
+
+    def all_values(self, staged: DataFrame) -> DataFrame:
+        """The values behind all facts of the touched entities."""
+        touched = lookup_join(staged, self.entities, ["entity"], "left_semi")
+        return RULES[self.dataset].kept_rows(touched)
+
+    def values_since(self, staging: Table, carried: Table) -> DataFrame:
+        """Those of :meth:`all_values` from the first decade on, and the carried ones before it."""
+        earlier = sorted(each for each in carried.partitions() if each < self.first_decade)
+        before = lookup_join(carried.read(earlier[-1:]), self.entities, ["entity"], "left_semi")
+        return self.all_values(staging.read(self.buckets)).unionByName(before.drop("through"))
 
     def reached_facts(self, facts: DataFrame) -> DataFrame:
         return self._filter_facts(facts, "left_semi")
@@ -82,26 +79,19 @@ class Reach:
         return self._filter_facts(facts, "left_anti")
 
     def _filter_facts(self, facts: DataFrame, how: str) -> DataFrame:
-        is_reached = _is_from(F.col("year"), F.col("first_changed"))
+        bucket = year_bucket(F.col("year"))
+        is_reached = (bucket >= F.col("first_changed")) | (bucket == CATCH_ALL_BUCKET)
         return lookup_join(facts, self.entities, ["entity"], how, is_reached)
 
 
-def repair_mart(
-    mart: Table, staged: DataFrame, reach: Reach, progress: Progress = None
-) -> list[int]:
-    """Bring a mart in line with ``staged`` within ``reach``. Returns the buckets rewritten.
-
-    ``staged`` must hold at least the rows of ``reach.needed_buckets``.
-    """
-    recomputed = RULES[reach.dataset].facts(reach.needed_rows(staged))
-    fresh = materialise(reach.reached_facts(recomputed))
-    changed = differing_buckets(reach.reached_facts(mart.read(reach.changed_buckets)), fresh)
+def repair_mart(mart: Table, values: DataFrame, reach: Reach) -> list[int]:
+    """Bring a mart in line with the reach's ``values``. Returns the buckets rewritten."""
+    fresh = materialise(reach.reached_facts(RULES[reach.dataset].derive(values)))
+    changed = differing_buckets(reach.reached_facts(mart.read(reach.buckets)), fresh)
     if changed:
         kept = reach.other_facts(mart.read(changed))
         replacing = fresh.where(year_bucket(F.col("year")).isin(changed))
-        mart.replace_partitions(kept.unionByName(replacing), changed, progress)
-    else:
-        mart.record(progress)
+        mart.replace_partitions(kept.unionByName(replacing), changed)
     log.info("%s: rewrote buckets %s", mart.name, changed)
     return changed
 
@@ -118,13 +108,3 @@ def differing_buckets(old: DataFrame, new: DataFrame) -> list[int]:
 
     balances = hashed(old, -1).union(hashed(new, 1)).groupBy("bucket").agg(F.sum("hash"))
     return sorted(bucket for bucket, balance in balances.collect() if balance != 0)
-
-
-def _is_from(year: Column, first_bucket: Column) -> Column:
-    """True from a bucket on. The catch-all holds the latest years too, so it always counts."""
-    bucket = year_bucket(year)
-    return (bucket >= first_bucket) | (bucket == CATCH_ALL_BUCKET)
-
-
-def _buckets_from(first_bucket: int) -> list[int]:
-    return [CATCH_ALL_BUCKET, *(bucket for bucket in DECADE_BUCKETS if bucket >= first_bucket)]
