@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, series_by_sql, tuples
 from thermotide.analysis.annual import CleanSeries
@@ -93,3 +94,14 @@ def test_families_beat_a_split_by_recent_warmth_and_repeat(spark, warehouse, dat
     assert distances.sum() <= 0.95 * scatter(vectors, by_warmth).sum()
     assert warehouse.read("warming_families").count() == 6 * len(YEARS)
     assert_same_rows(profiles.families(computed.repartition(3), warehouse), rows)
+
+
+def test_a_few_unusual_profiles_among_many_copies_get_families(spark, warehouse):
+    unusual = F.array(*(F.sin(year * F.col("id") + 1) for year in YEARS))
+    vector = F.when(F.col("id") < 20, unusual).otherwise(F.array_repeat(F.lit(0.1), 28))
+    computed = spark.range(30_000).select(F.format_string("%05d", "id").alias("entity"), vector)
+    computed = computed.toDF("entity", "vector")
+    _, groups, distances = zip(*tuples(profiles.families(computed, warehouse)), strict=True)
+    vectors = np.array([vector for _, vector in tuples(computed)])
+    assert set(groups) == set(range(6))
+    assert sum(distances) <= 0.9 * np.square(vectors - vectors.mean(axis=0)).sum()

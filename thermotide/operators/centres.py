@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,15 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.operators.matrices import sample_vectors
+from thermotide.operators.matrices import draw_vectors, sum_over_batches
 from thermotide.operators.selection import first_rows
 
-# These bound all that is collected or sent to the tasks, however many vectors there are.
-MAX_CENTRES = 16_384
-SAMPLES_PER_CENTRE = 8
 TRIAL_QUERIES = 400
 
-PLACEMENT_PASSES = 8
+# Spark passes that move the centres of each level. Rough places only cost a few more probes.
+PLACEMENT_PASSES = 2
 
 # Similarities are computed this many at a time.
 BLOCK_CELLS = 4_000_000
@@ -32,28 +30,34 @@ BLOCK_CELLS = 4_000_000
 
 @dataclass(frozen=True)
 class Centres:
-    """About sqrt(n) centres for n vectors, none of them empty.
+    """About sqrt(n) centres for n vectors, in about as many regions as a region has centres.
+
+    A vector's *home* is the nearest centre of its nearest region, so finding it takes the fourth
+    root of n in comparisons. Ten billion vectors of 28 components have 22 MB of centres.
 
     Attributes:
-        directions: The centres as rows of unit length.
-        sample: The vectors that they were placed on.
+        regions: The regions' directions, as rows of unit length.
+        directions: The centres' directions, likewise.
+        parents: The region of each centre.
     """
 
+    regions: np.ndarray
     directions: np.ndarray
-    sample: np.ndarray
+    parents: np.ndarray
 
     @classmethod
-    def place(cls, points: DataFrame, point_count: int) -> Centres:
-        """Spherical k-means on a sample of rows with an ``entity`` and a unit ``vector``."""
-        count = min(math.isqrt(point_count), MAX_CENTRES)
-        sample = sample_vectors(points, count * SAMPLES_PER_CENTRE, seed=0)
-        directions = sample[:count]
-        for _ in range(PLACEMENT_PASSES):
-            # A trace of its old direction keeps a centre in place that attracts no vector.
-            sums = directions * 1e-6
-            np.add.at(sums, most_similar(sample, directions, 1)[:, 0], sample)
-            directions = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        return cls(directions[np.unique(most_similar(sample, directions, 1))], sample)
+    def place(cls, points: DataFrame, point_count: int) -> tuple[Centres, np.ndarray]:
+        """Spherical k-means on all rows with an ``entity`` and a unit ``vector``, level by level.
+
+        Also returns how many vectors are at home in each centre, which is never none.
+        """
+        seeds = draw_vectors(points, math.isqrt(point_count), seed=0)
+        coarse = seeds[: math.isqrt(len(seeds))]
+        regions = cls._within(seeds[:1], coarse)._moved(points).directions
+        centres = cls._within(regions, seeds)._moved(points)
+        sizes = centres._sums(points)[:, 0]
+        used = replace(centres, directions=centres.directions[sizes > 0])
+        return replace(used, parents=centres.parents[sizes > 0]), sizes[sizes > 0]
 
     def __len__(self) -> int:
         return len(self.directions)
@@ -67,15 +71,36 @@ class Centres:
 
         return F.pandas_udf(batch, "array<bigint>")("vector")
 
-    def shares(self, count: int) -> np.ndarray:
-        """For each centre, the estimated share of vectors that have it among their nearest."""
-        chosen = most_similar(self.sample, self.directions, count)
-        return np.bincount(chosen.ravel(), minlength=len(self)) / len(self.sample)
+    def home(self) -> Column:
+        """The number of the centre that is home to each row's ``vector``."""
+
+        def batch(vectors: pd.Series) -> pd.Series:
+            return pd.Series(self.homes(np.stack(vectors)))
+
+        return F.pandas_udf(batch, "bigint")("vector")
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        settled = np.unique(self.parents)
+        regions = settled[most_similar(vectors, self.regions[settled], 1)[:, 0]]
+        homes = np.empty(len(vectors), np.int64)
+        for region in np.unique(regions):
+            (own,), inside = np.nonzero(self.parents == region), regions == region
+            homes[inside] = own[most_similar(vectors[inside], self.directions[own], 1)[:, 0]]
+        return homes
+
+    def visits(self, points: DataFrame, count: int) -> np.ndarray:
+        """For each centre, how many vectors have it among their ``count`` nearest."""
+
+        def term(batch: pd.DataFrame) -> np.ndarray:
+            chosen = most_similar(np.stack(batch["vector"]), self.directions, count)
+            return np.bincount(chosen.ravel(), minlength=len(self))
+
+        return sum_over_batches(points.select("vector"), term, (len(self),))
 
     def probes_needed(self, points: DataFrame, matches: int, recall: float) -> int:
         """How many centres a query must probe to meet this share of its best ``matches``."""
-        trials = sample_vectors(points, TRIAL_QUERIES, seed=1)
-        scan = partial(_trial_matches, trials=trials, directions=self.directions, count=matches)
+        trials = draw_vectors(points, TRIAL_QUERIES, seed=1)
+        scan = partial(_trial_matches, trials=trials, centres=self, count=matches)
         vectors = points.select("vector")
         found = vectors.mapInPandas(scan, "trial int, similarity double, probes int")
         exact = first_rows(found, "trial", [F.desc("similarity"), F.col("probes")], matches)
@@ -84,6 +109,29 @@ class Centres:
         # No centre is empty, so as many probes as matches always yield enough of them.
         return min(len(self), max(matches, math.ceil(needed or 0)))
 
+    @classmethod
+    def _within(cls, regions: np.ndarray, directions: np.ndarray) -> Centres:
+        return cls(regions, directions, most_similar(directions, regions, 1)[:, 0])
+
+    def _moved(self, points: DataFrame) -> Centres:
+        centres = self
+        for _ in range(PLACEMENT_PASSES):
+            # A trace of its old direction keeps a centre in place that attracts no vector.
+            sums = centres._sums(points)[:, 1:] + centres.directions * 1e-6
+            centres = replace(centres, directions=sums / np.linalg.norm(sums, axis=1)[:, None])
+        return centres
+
+    def _sums(self, points: DataFrame) -> np.ndarray:
+        """For each centre, the number of vectors at home in it and then their sum."""
+        shape = (len(self), self.directions.shape[1] + 1)
+
+        def term(batch: pd.DataFrame) -> np.ndarray:
+            vectors, sums = np.stack(batch["vector"]), np.zeros(shape)
+            np.add.at(sums, self.homes(vectors), np.column_stack([np.ones(len(vectors)), vectors]))
+            return sums
+
+        return sum_over_batches(points.select("vector"), term, shape)
+
 
 def most_similar(asked: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
     """For each asked unit vector, the positions of the most similar offered ones, in no order."""
@@ -96,10 +144,10 @@ def most_similar(asked: np.ndarray, offered: np.ndarray, count: int) -> np.ndarr
 
 
 def _trial_matches(
-    batches: Iterator[pd.DataFrame], trials: np.ndarray, directions: np.ndarray, count: int
+    batches: Iterator[pd.DataFrame], trials: np.ndarray, centres: Centres, count: int
 ) -> Iterator[pd.DataFrame]:
     """Each trial's best matches in each batch, and how many probes it takes to reach them."""
-    probes_to_reach = (-trials @ directions.T).argsort(axis=1).argsort(axis=1) + 1
+    probes_to_reach = (-trials @ centres.directions.T).argsort(axis=1).argsort(axis=1) + 1
     for batch in batches:
         offered = np.stack(batch["vector"])
         best = most_similar(trials, offered, count)
@@ -108,6 +156,6 @@ def _trial_matches(
             {
                 "trial": trial,
                 "similarity": (trials[trial] * found).sum(axis=1),
-                "probes": probes_to_reach[trial, most_similar(found, directions, 1)[:, 0]],
+                "probes": probes_to_reach[trial, centres.homes(found)],
             }
         )

@@ -1,7 +1,9 @@
-"""K-means that starts well.
+"""K-means that starts well, by k-means|| (Bahmani et al., 2012).
 
-A single random start, which is all that MLlib offers, can end in a poor local optimum. Here many
-starts compete on a small sample, and only the winner is refined by Spark passes over all vectors.
+A single random start, which is all that MLlib offers, can end in a poor local optimum. Here a few
+Spark passes draw candidates from all vectors, favouring those far from any drawn before, and count
+the vectors that each stands for. Many starts compete on these weighted candidates, and the winner
+is refined by further passes over all vectors.
 """
 
 from __future__ import annotations
@@ -12,12 +14,13 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.operators.matrices import sample_vectors, sum_over_batches
+from thermotide.operators.matrices import draw_vectors, sum_over_batches
 
-SAMPLES_PER_CLUSTER = 100
+DRAWS = 3
+CANDIDATES_PER_CLUSTER = 30
 STARTS = 20
 
 # Refinement ends when a pass lowers the total squared distance by less than this share.
@@ -27,61 +30,82 @@ TOLERANCE = 2e-3
 def k_means(points: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """Add the ``cluster``, counted from 0, of each row with an ``entity`` and a ``vector``.
 
-    ``points`` is read once per pass, so materialise it. Its partitioning doesn't matter.
+    There are ``count`` clusters unless there are fewer distinct vectors. ``points`` is read once
+    per pass, so materialise it. Its partitioning doesn't matter.
     """
-    sample = sample_vectors(points, count * SAMPLES_PER_CLUSTER, seed)
-    if not len(sample):
+    per_draw = count * CANDIDATES_PER_CLUSTER
+    candidates = draw_vectors(points, per_draw, seed)
+    if not len(candidates):
         return points.withColumn("cluster", F.lit(0))
+    for draw in range(1, DRAWS):
+        candidates = _with_far_vectors(points, candidates, per_draw, seed + draw)
 
     def totals_over_all(centres: np.ndarray) -> np.ndarray:
         def term(batch: pd.DataFrame) -> np.ndarray:
-            return _totals(np.stack(batch["vector"]), centres)
+            return _totals(np.stack(batch["vector"]), np.ones(len(batch)), centres)
+
+        return sum_over_batches(points.select("vector"), term, (len(centres), centres.shape[1] + 2))
+
+    weights, random = totals_over_all(candidates)[:, 0], np.random.default_rng(seed)
+    starts = (_far_apart(candidates, weights, count, random) for _ in range(STARTS))
+    trials = [_refine(start, partial(_totals, candidates, weights)) for start in starts]
+    centres, _ = min(trials, key=lambda trial: trial[1])
+    for attempt in range(count):
+        centres, _ = _refine(centres, totals_over_all)
+        reseeded = _with_far_vectors(points, centres, count - len(centres), seed + DRAWS + attempt)
+        if len(reseeded) == len(centres):
+            break
+        centres = reseeded
+    return points.withColumn("cluster", _per_vector(np.argmin, centres).cast("int"))
+
 
-        return sum_over_batches(points.select("vector"), term, _totals(sample, centres).shape)
+def _with_far_vectors(points: DataFrame, centres: np.ndarray, most: int, seed: int) -> np.ndarray:
+    """Add vectors that are drawn in proportion to their squared distance from these centres."""
+    drawn = draw_vectors(points, most, seed, _per_vector(np.min, centres)) if most else []
+    return np.vstack([centres, *drawn])
 
-    random = np.random.default_rng(seed)
-    starts = (_far_apart(sample, count, random) for _ in range(STARTS))
-    trials = [_refine(start, partial(_totals, sample)) for start in starts]
-    best_start, _ = min(trials, key=lambda trial: trial[1])
-    centres, _ = _refine(best_start, totals_over_all)
 
-    def nearest(vectors: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(vectors), centres).argmin(axis=1))
+def _per_vector(reduce: Callable[..., np.ndarray], centres: np.ndarray) -> Column:
+    """A reduction of the squared distances from each row's ``vector`` to all centres."""
 
-    return points.withColumn("cluster", F.pandas_udf(nearest, "int")("vector"))
+    def batch(vectors: pd.Series) -> pd.Series:
+        distances = _squared_distances(np.stack(vectors), centres)
+        return pd.Series(reduce(distances, axis=1), dtype=float)
+
+    return F.pandas_udf(batch, "double")("vector")
 
 
 def _refine(
     centres: np.ndarray, totals_for: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, float]:
-    """Lloyd's iteration. Returns the centres and the last total squared distance."""
+    """Lloyd's iteration. Returns the centres that keep members, and the last squared distance."""
     last_cost = math.inf
     while True:
         totals = totals_for(centres)
-        sizes, cost, sums = totals[:, :1], totals[:, 1].sum(), totals[:, 2:]
-        centres = np.where(sizes > 0, sums / sizes.clip(1), centres)
+        totals = totals[totals[:, 0] > 0]
+        centres, cost = totals[:, 2:] / totals[:, :1], totals[:, 1].sum()
         if cost >= last_cost * (1 - TOLERANCE):
             return centres, cost
         last_cost = cost
 
 
-def _totals(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each centre, of the vectors nearest to it: their number, squared distances and sum."""
+def _totals(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre, of the vectors nearest to it: their weight, squared distances and sum."""
     distances = _squared_distances(vectors, centres)
-    is_member = distances.argmin(axis=1) == np.arange(len(centres))[:, None]
-    return is_member @ np.column_stack([np.ones(len(vectors)), distances.min(axis=1), vectors])
+    shares = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
+    return shares @ np.column_stack([np.ones(len(vectors)), distances.min(axis=1), vectors])
 
 
-def _far_apart(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def _far_apart(
+    candidates: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
     """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007); fewer if vectors run out."""
-    centres = sample[random.integers(len(sample), size=1)]
-    while len(centres) < count:
-        gaps = _squared_distances(sample, centres).min(axis=1)
-        if not gaps.any():
-            break
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    return centres
+    centres, odds = [], weights
+    while len(centres) < count and odds.any():
+        centres.append(random.choice(candidates, p=odds / odds.sum()))
+        odds = weights * _squared_distances(candidates, np.array(centres)).min(axis=1)
+    return np.array(centres)
 
 
 def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None, :] - centres) ** 2).sum(axis=2)
+    return np.column_stack([np.square(vectors - centre).sum(axis=1) for centre in centres])

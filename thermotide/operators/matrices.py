@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.periods import FIRST_YEAR, LAST_YEAR
@@ -46,10 +46,20 @@ def gram(vectors: DataFrame, column: str, width: int) -> np.ndarray:
     return sum_over_batches(vectors.select(column), term, (width, width))
 
 
-def sample_vectors(points: DataFrame, size: int, seed: int) -> np.ndarray:
-    """At most ``size`` vectors as rows, chosen by a hash of their entities' names."""
-    chosen = points.orderBy(F.xxhash64("entity", F.lit(seed))).limit(size).select("vector")
-    return np.array([row.vector for row in chosen.collect()])
+def draw_vectors(
+    points: DataFrame, size: int, seed: int, weight: Column | None = None
+) -> np.ndarray:
+    """At most ``size`` distinct vectors as rows, drawn from all points in proportion to a weight.
+
+    A hash of its ``entity`` enters each point in one of ``size`` races and draws its time. Spark
+    finds the winners, so no more than those reach the caller however many tasks there are.
+    """
+    lot = F.xxhash64("entity", F.lit(seed))
+    chance = (F.shiftrightunsigned(F.xxhash64(lot), 11) + 1) / 2.0**53
+    time = F.try_divide(-F.log(chance), F.lit(1.0) if weight is None else weight)
+    entered = points.select(F.pmod(lot, F.lit(size)).alias("race"), time.alias("time"), "vector")
+    winners = entered.groupBy("race").agg(F.min_by("vector", "time")).dropna().collect()
+    return np.array(list(dict.fromkeys(tuple(vector) for _, vector in sorted(winners))))
 
 
 def leading_directions(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

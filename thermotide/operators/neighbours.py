@@ -11,7 +11,7 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,25 +78,26 @@ def _search(
     candidates: DataFrame, size: int, matches: int, recall: float, tile_rows: int
 ) -> DataFrame:
     """The best ``matches`` of each distinct point in each tile that it probes."""
-    centres = Centres.place(candidates, size)
+    centres, residents = Centres.place(candidates, size)
     probes = centres.probes_needed(candidates, matches, recall)
     log.info("%d vectors probe %d of %d centres", size, probes, len(centres))
 
-    def parts(depth: int) -> list[int]:
-        return np.ceil(centres.shares(depth) * size / tile_rows).clip(1).astype(int).tolist()
-
+    asking = candidates.where(F.col("place") == 1)
+    # A centre can't have more queries than there are, and if these fit one tile they go uncounted.
+    visits = centres.visits(asking, probes) if size > tile_rows else residents
+    parts = np.ceil(np.array([residents, visits]) / tile_rows).clip(1).astype(int)
     tiling = local_rows(
         candidates.sparkSession,
-        zip(range(len(centres)), parts(1), parts(probes), strict=True),
+        zip(range(len(centres)), *parts.tolist(), strict=True),
         "centre bigint, candidate_parts bigint, query_parts bigint",
     )
 
-    def tiled(rows: DataFrame, depth: int, side: str, other_side: str) -> DataFrame:
+    def tiled(rows: DataFrame, chosen: Column, side: str, other_side: str) -> DataFrame:
         """Put each row in one part of its own side, and copy it for every part of the other."""
         own_part = F.pmod(F.xxhash64("entity"), F.col(f"{side}_parts"))
         other_parts = F.sequence(F.lit(0), F.col(f"{other_side}_parts") - 1)
         return (
-            rows.withColumn("centres", centres.nearest(depth))
+            rows.withColumn("centres", chosen)
             .withColumn("centre", F.explode_outer("centres"))
             .join(F.broadcast(tiling), "centre")
             .withColumn(f"{side}_part", own_part)
@@ -107,10 +108,11 @@ def _search(
         return _best_in_tile(tile, matches)
 
     tile = ["centre", "candidate_part", "query_part"]
-    filed = tiled(candidates, 1, "candidate", "query").select(*tile, "entity", "vector")
-    queries = tiled(candidates.where(F.col("place") == 1), probes, "query", "candidate")
+    filed = tiled(candidates, F.array(centres.home()), "candidate", "query")
+    queries = tiled(asking, centres.nearest(probes), "query", "candidate")
     return (
-        filed.unionByName(queries.select(*tile, "point", "vector"), allowMissingColumns=True)
+        filed.select(*tile, "entity", "vector")
+        .unionByName(queries.select(*tile, "point", "vector"), allowMissingColumns=True)
         .groupBy(*tile)
         .applyInPandas(compare, "point string, neighbour string, similarity double")
     )
