@@ -16,6 +16,7 @@ from thermotide.models import queries
 from thermotide.models.composite import composite_curve
 from thermotide.models.projection import project_sea_level
 from thermotide.models.robust_trend import huber_trends
+from thermotide.plans.marts import annual_indicator_values
 
 LEVELS = "entity string, year bigint, level double"
 
@@ -129,7 +130,10 @@ def test_a_projection_continues_the_laws_that_made_the_past(spark):
         frame(spark, [(year, 7.0) for year in past], "year bigint, annual_value double"),
     )
     rows = {row[:3]: row for row in projected.collect()}
-    assert len(rows) == len(offsets) * 3 * len(range(2030, 2101, 10))
+    assert len(rows) == (len(offsets) + 1) * 3 * len(range(2030, 2101, 10))
+    assert {row.entity for row in rows.values() if row.is_pooled} == {"Short"}
+    short = rows["Short", "constant_emissions", 2100]
+    assert short.lower_level < 1.0 + level(2100) - level(2000) < short.upper_level
     for name, offset in offsets.items():
         cuts, steady, growth = (
             rows[name, scenario, 2100]
@@ -140,3 +144,26 @@ def test_a_projection_continues_the_laws_that_made_the_past(spark):
         assert steady.lower_level < offset + level(2100) < steady.upper_level
         assert soon.upper_level - soon.lower_level < steady.upper_level - steady.lower_level < 20
         assert cuts.projected_level < steady.projected_level < growth.projected_level
+
+
+def projection_inputs(spark, data_dir: str) -> list:
+    series = CleanSeries(spark, data_dir)
+    emissions = series.indicator_readings().where("indicator_name = 'co2_emissions'")
+    return [series.anomalies(), series.levels(), annual_indicator_values(emissions)]
+
+
+def test_bands_fitted_up_to_1999_hold_nine_in_ten_later_levels(spark, large_dir):
+    inputs = projection_inputs(spark, large_dir)
+    projected = project_sea_level(*(rows.where("year <= 1999") for rows in inputs))
+    tested = projected.join(inputs[1], ["entity", "year"]).where("year IN (2010, 2020)").toPandas()
+    tested["held"] = tested["level"].between(tested["lower_level"], tested["upper_level"])
+    shares = tested.groupby(["scenario", "year"])["held"].mean()
+    assert len(shares) == 6 and shares.between(0.85, 0.95).all(), shares.to_dict()
+
+
+def test_a_crowd_of_one_year_newcomers_removes_no_projection(spark, medium_dir):
+    anomalies, levels, emissions = projection_inputs(spark, medium_dir)
+    newcomers = frame(spark, [(f"new {n}", 2020, 1.0) for n in range(5000)], anomalies.schema)
+    projected = project_sea_level(anomalies.union(newcomers), levels, emissions)
+    entities = levels.where("year BETWEEN 1850 AND 2099").select("entity").distinct().count()
+    assert projected.dropna().count() == entities * 3 * len(range(2030, 2101, 10))

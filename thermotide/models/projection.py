@@ -1,31 +1,36 @@
 """Each entity's sea level to 2100 under the warming of each emission scenario.
 
 The sea is taken to rise at a rate that is linear in global warming (Rahmstorf, 2007), and that law
-is fitted for every entity. This extrapolates the past: it knows nothing of ice sheets that
-collapse, and its bands cover statistical uncertainty only.
+is fitted for every entity. A series errs the same way for decades on end, so the textbook bands of
+the fit are far too narrow. They are widened by a random walk, as fast as it takes for them to hold
+in *hindcasts*: the same projection made from earlier years. This still extrapolates the past, and
+knows nothing of ice sheets that collapse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from statistics import NormalDist
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from statistics import NormalDist, fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
-from thermotide.datasets import ENTITY, YEAR, described
+from thermotide.checkpoints import materialise_observing
+from thermotide.datasets import ENTITY, SEA_LEVEL, YEAR, described
+from thermotide.functions.periods import FIRST_YEAR, LAST_YEAR
 from thermotide.models.forecasts import with_spike_weight
 from thermotide.models.scenarios import (
-    MIN_YEARS,
     SCENARIOS,
     Climate,
+    YearlyMeans,
     future_climates,
+    means_by_year,
     past_climate,
-    well_covered_means,
 )
 from thermotide.operators.regression import PooledRegression
-from thermotide.parallel import in_parallel
+from thermotide.parallel import in_parallel, map_in_parallel
 from thermotide.sources.in_memory import local_rows, no_rows
 
 EMISSIONS_INDICATOR = "co2_emissions"
@@ -33,6 +38,14 @@ EMISSIONS_INDICATOR = "co2_emissions"
 # A rate that is linear in warming makes the level linear in accumulated warming and in time.
 MODEL = PooledRegression("level", {"heat": 5.0, "decades": 5.0})
 
+# With fewer sound levels than this, an entity's law is mostly that of all entities together.
+OWN_LAW_YEARS = 30
+
+# The typical residual variance counts as this many of an entity's own years.
+POOLED_YEARS = 5
+
+CLIMATE_SCHEMA = "year bigint, warming double, heat double, heat_error double, decades double"
+
 PROJECTION_SCHEMA = StructType(
     [
         ENTITY,
@@ -42,6 +55,7 @@ PROJECTION_SCHEMA = StructType(
         described("projected_level", DoubleType(), "Expected level, in the entity's own mm"),
         described("lower_level", DoubleType(), "Lower end of the band"),
         described("upper_level", DoubleType(), "Upper end of the band"),
+        described("is_pooled", BooleanType(), "The series is too short for a law of its own"),
     ]
 )
 
@@ -55,45 +69,99 @@ def project_sea_level(
 ) -> DataFrame:
     """One row of ``PROJECTION_SCHEMA`` per entity, scenario and tenth year to come.
 
-    ``emissions`` holds an ``annual_value`` per entity and year. Entities need 30 sound annual
-    levels, and nothing is projected from fewer than 30 years of anomalies.
+    ``emissions`` holds an ``annual_value`` per entity and year. Every entity with a level gets its
+    rows, unless there is no anomaly at all.
     """
     spark = levels.sparkSession
     warming, emitted = in_parallel(
         spark,
-        lambda: well_covered_means(anomalies, "anomaly"),
-        lambda: well_covered_means(emissions, "annual_value"),
+        lambda: means_by_year(anomalies, "anomaly"),
+        lambda: means_by_year(emissions, "annual_value"),
     )
-    if len(warming.years) < MIN_YEARS:
+    if not len(warming.years):
         return no_rows(spark, PROJECTION_SCHEMA)
-    past = local_rows(
-        spark,
-        ((climate.year, climate.heat, climate.decades) for climate in past_climate(warming)),
-        "year bigint, heat double, decades double",
-    )
-    history = with_spike_weight(levels).join(F.broadcast(past), "year")
-    level = MODEL.prediction()
-    variance = MODEL.prediction_variance() + (F.col("per_heat") * F.col("heat_error")) ** 2
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance)
+    history = with_spike_weight(levels).where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
+    history, seen = materialise_observing(history, first=F.min("year"))
+    futures = future_climates(warming, emitted, scenarios)
+
+    def hindcast(origin: int) -> DataFrame:
+        return _hindcast(history, warming.until(origin), emitted.until(origin), coverage)
+
+    # A hindcast starts every ten years through the later half of the record.
+    middle = (max(seen["first"] or LAST_YEAR, warming.years[0]) + warming.present) // 2
+    trials = map_in_parallel(spark, hindcast, range(warming.present - 10, middle - 1, -10))
+    variance = _textbook_variance() + _drift_per_decade(trials, coverage) * F.col("decades")
+    level, margin = MODEL.prediction(), _standard_errors(coverage) * F.sqrt(variance)
     return (
-        MODEL.fit(history, F.col("spike_weight"))
-        .where(F.col("weight") >= MIN_YEARS)
-        .select("*", F.inline(_as_literal(future_climates(warming, emitted, scenarios))))
+        _fit(_with_climate(history, past_climate(warming)))
+        .select("*", F.inline(_every_tenth_year(futures)))
         .withColumns(
             {
                 "global_anomaly": F.round("warming", 4),
                 "projected_level": F.round(level, 2),
                 "lower_level": F.round(level - margin, 2),
                 "upper_level": F.round(level + margin, 2),
+                "is_pooled": F.col("weight") < OWN_LAW_YEARS,
             }
         )
         .to(PROJECTION_SCHEMA)
     )
 
 
-def _as_literal(futures: Mapping[str, list[Climate]]) -> Column:
+def _fit(history: DataFrame) -> DataFrame:
+    """Each entity's model, with its residual variance drawn towards the typical one."""
+    fitted = MODEL.fit(history, F.col("spike_weight"))
+    variance, freedom = F.col("residual_variance"), F.greatest(F.col("weight") - 3, F.lit(0.0))
+    mean_log = F.try_divide(F.sum(freedom * F.log(variance)), F.sum(freedom))
+    (typical,) = fitted.where(variance.between(1e-9, 1e9)).agg(F.exp(mean_log)).first()
+    pooled = (freedom * variance + POOLED_YEARS * (typical or 0.0)) / (freedom + POOLED_YEARS)
+    return fitted.withColumn("residual_variance", pooled)
+
+
+def _standard_errors(coverage: float) -> float:
+    return NormalDist().inv_cdf((1 + coverage) / 2)
+
+
+def _textbook_variance() -> Column:
+    return MODEL.prediction_variance() + (F.col("per_heat") * F.col("heat_error")) ** 2
+
+
+def _drift_per_decade(trials: Sequence[DataFrame], coverage: float) -> float:
+    """The variance of the random walk with which the bands hold that share of the trials.
+
+    Its step is found for each horizon and averaged, or the near future would outvote the far.
+    """
+    if not trials:
+        return 0.0
+    # In tenths of a millimetre, the plausible spreads are few, which bounds the exact percentile.
+    spread = F.round(F.least(F.sqrt("drift"), F.lit(SEA_LEVEL.plausible_limit)), 1)
+    horizons = reduce(DataFrame.union, trials).groupBy(F.ceil("decades"))
+    needed = horizons.agg(F.percentile(spread, coverage)).collect()
+    return fmean([step for _, step in needed] or [0.0]) ** 2
+
+
+def _hindcast(
+    history: DataFrame, warming: YearlyMeans, emitted: YearlyMeans, coverage: float
+) -> DataFrame:
+    """For each level after these means end, the ``drift`` that a band needed to hold it."""
+    origin = warming.present
+    (future,) = future_climates(warming, emitted, {"as before": 0.0}).values()
+    fitted = _fit(_with_climate(history.where(F.col("year") <= origin), past_climate(warming)))
+    tested = _with_climate(history.where(F.col("spike_weight") == 1), future).join(fitted, "entity")
+    needed = ((F.col("level") - MODEL.prediction()) / _standard_errors(coverage)) ** 2
+    lacking = F.greatest(needed - _textbook_variance(), F.lit(0.0))
+    return tested.select("decades", (lacking / F.col("decades")).alias("drift"))
+
+
+def _with_climate(rows: DataFrame, climates: Sequence[Climate]) -> DataFrame:
+    """The rows of these years, which the calendar bounds, each with its year's climate."""
+    return rows.join(F.broadcast(local_rows(rows.sparkSession, climates, CLIMATE_SCHEMA)), "year")
+
+
+def _every_tenth_year(futures: Mapping[str, list[Climate]]) -> Column:
     def row(scenario: str, climate: Climate) -> Column:
         fields = {"scenario": scenario, **climate._asdict()}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    return F.array(*(row(name, climate) for name in futures for climate in futures[name]))
+    chosen = ((name, each) for name in futures for each in futures[name] if each.year % 10 == 0)
+    return F.array(*(row(name, climate) for name, climate in chosen))

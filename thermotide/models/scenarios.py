@@ -1,7 +1,8 @@
 """Global warming to 2100 under emission scenarios.
 
 Warming is taken to be linear in cumulative emissions (Matthews et al., 2009). Spark reduces both to
-yearly means over all entities, and the line is fitted to those 250 numbers at most.
+yearly means over all entities, and the line is fitted to those 250 numbers at most. Every year
+takes part, weighted by how many entities cover it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ HORIZON = 2100
 # The line is fitted to at least this many of the latest years.
 MIN_YEARS = 30
 
+# A year that this many entities cover counts half as much as one that all do.
+HALF_COVERAGE = 5
+
+# The present is the year by which this share of all values is in, so stray years can't move it.
+PRESENT_SHARE = 0.998
+
 # By what share emissions change from each year to the next, starting from their recent mean.
 SCENARIOS = {"rapid_cuts": -0.06, "constant_emissions": 0.0, "continued_growth": 0.015}
 
@@ -27,6 +34,15 @@ SCENARIOS = {"rapid_cuts": -0.06, "constant_emissions": 0.0, "continued_growth":
 class YearlyMeans(NamedTuple):
     years: np.ndarray
     values: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def present(self) -> int:
+        so_far = np.cumsum(self.counts)
+        return int(self.years[np.searchsorted(so_far, PRESENT_SHARE * so_far[-1])])
+
+    def until(self, year: int) -> YearlyMeans:
+        return YearlyMeans(*(column[self.years <= year] for column in self))
 
 
 class Climate(NamedTuple):
@@ -34,9 +50,9 @@ class Climate(NamedTuple):
 
     Attributes:
         warming: The mean anomaly, in °C.
-        heat: Warming added up since the last observed year, in degree-decades.
+        heat: Warming added up since the present, in degree-decades.
         heat_error: The standard error of that; 0 for the past.
-        decades: Time since the last observed year.
+        decades: Time since the present.
     """
 
     year: int
@@ -46,49 +62,59 @@ class Climate(NamedTuple):
     decades: float
 
 
-def well_covered_means(annual: DataFrame, value: str) -> YearlyMeans:
-    """The mean of each year that has at least a third as many entities as the fullest one."""
+def means_by_year(annual: DataFrame, value: str) -> YearlyMeans:
+    """The mean of each year of the calendar, and how many values it rests on."""
     in_range = annual.where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
     means = in_range.groupBy("year").agg(F.avg(value), F.count("*")).collect()
     years, values, counts = np.array(sorted(means), dtype=float).reshape(-1, 3).T
-    kept = (counts >= counts.max(initial=0) / 3) & np.isfinite(values)
-    return YearlyMeans(years[kept].astype(int), values[kept])
+    finite = np.isfinite(values)
+    return YearlyMeans(years[finite].astype(int), values[finite], counts[finite])
 
 
 def past_climate(warming: YearlyMeans) -> list[Climate]:
-    """Every year from the first observed one to the last, with gaps interpolated."""
-    years = np.arange(warming.years[0], warming.years[-1] + 1)
-    observed = np.interp(years, *warming)
-    heat = (np.cumsum(observed) - observed.sum()) / 10
-    return _climates(years, observed, heat, np.zeros(len(years)), (years - years[-1]) / 10)
+    """Every year of the calendar. Gaps are interpolated, and the ends are held."""
+    years, now = np.arange(FIRST_YEAR, LAST_YEAR + 1), warming.present
+    observed = np.interp(years, warming.years, warming.values)
+    heat = (np.cumsum(observed) - observed[years <= now].sum()) / 10
+    return _climates(years, observed, heat, np.zeros(len(years)), (years - now) / 10)
 
 
 def future_climates(
     warming: YearlyMeans, emissions: YearlyMeans, scenarios: Mapping[str, float]
 ) -> dict[str, list[Climate]]:
-    """For each scenario, every tenth year after the last observed one up to the ``HORIZON``.
+    """For each scenario, every year after the present up to the ``HORIZON``.
 
     Emissions may be in any unit. If there are none, they are taken to have been constant.
     """
-    now = warming.years[-1]
+    now = warming.present
     if not (emissions.values > 0).any():
-        emissions = YearlyMeans(np.array([now]), np.array([1.0]))
-    first = max(warming.years[0], min(emissions.years[0], now - MIN_YEARS + 1))
-    past, future = np.arange(first, now + 1), np.arange(now + 1, HORIZON + 1)
-    emitted = np.interp(past, *emissions) / emissions.values.max()
-    cumulative = np.cumsum(emitted) - emitted.sum()
-    line, covariance = np.polyfit(cumulative, np.interp(past, *warming), 1, cov=True)
+        emissions = YearlyMeans(np.array([now]), np.ones(1), np.ones(1))
+    years, future = np.arange(FIRST_YEAR, LAST_YEAR + 1), np.arange(now + 1, HORIZON + 1)
+    emitted = np.interp(years, emissions.years, emissions.values) / emissions.values.max()
+    cumulative = np.cumsum(emitted) - emitted[years <= now].sum()
+    fitted = warming.years >= min(emissions.years[0], now - MIN_YEARS + 1)
+    coverage = warming.counts / (warming.counts + HALF_COVERAGE)
+    line, covariance = _weighted_line(
+        cumulative[warming.years[fitted] - FIRST_YEAR], warming.values[fitted], coverage[fitted]
+    )
 
     def under(growth: float) -> list[Climate]:
-        to_come = np.cumsum(emitted[-5:].mean() * (1 + growth) ** (future - now))
+        to_come = np.cumsum(emitted[years <= now][-5:].mean() * (1 + growth) ** (future - now))
         design = np.column_stack([to_come, np.ones(len(future))])
         summed = np.cumsum(design, axis=0) / 10
         error = np.sqrt(np.abs((summed @ covariance * summed).sum(axis=1)))
-        yearly = _climates(future, design @ line, summed @ line, error, (future - now) / 10)
-        return [climate for climate in yearly if climate.year % 10 == 0]
+        return _climates(future, design @ line, summed @ line, error, (future - now) / 10)
 
     return {name: under(growth) for name, growth in scenarios.items()}
 
 
+def _weighted_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Slope and intercept by weighted least squares, and their covariance."""
+    design = np.column_stack([x, np.ones(len(x))])
+    inverse = np.linalg.pinv(design.T * weights @ design)
+    line = inverse @ (design.T * weights @ y)
+    return line, inverse * (weights @ (y - design @ line) ** 2) / max(len(x) - 2, 1)
+
+
 def _climates(*columns: np.ndarray) -> list[Climate]:
     return [Climate(*row) for row in zip(*(column.tolist() for column in columns), strict=True)]
