@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_same_rows, by_sql, frame
+from thermotide.datasets import NOT_PLACES
 from thermotide.models import queries
 from thermotide.models.homogenisation import homogenise
 
@@ -30,6 +31,8 @@ def result(spark):
         values[number] += 6 * (number == 7)
         kept = YEARS != 1921 + number
         rows += [(name, *row) for row in zip(YEARS[kept], values[kept], strict=True)]
+    jumping = regions[0] + random.normal(0, 0.08, len(YEARS)) + (YEARS >= 1990)
+    rows += [(name, *row) for name in NOT_PLACES[::3] for row in zip(YEARS, jumping, strict=True)]
     return homogenise(frame(spark, rows, "entity string, year bigint, anomaly double")).toPandas()
 
 
@@ -45,6 +48,23 @@ def test_earlier_segments_are_moved_onto_the_latest(result):
         assert row.homogenised_anomaly == row.temperature_anomaly + row.adjustment
 
 
+def test_aggregates_and_short_series_come_back_untested_and_unchanged(result):
+    untested = result[~result["is_tested"]]
+    assert set(untested["entity"]) == {"World", "nan", "short"}
+    assert not untested["adjustment"].any()
+
+
+def test_slow_oscillations_are_seldom_taken_for_steps(spark):
+    random, rows = np.random.default_rng(8), []
+    regions = random.normal(0, 0.3, (4, len(YEARS)))
+    for number in range(200):
+        wave = 0.2 * np.sin(2 * np.pi * (YEARS / random.uniform(30, 90) + random.random()))
+        values = regions[number % 4] + wave + random.normal(0, 0.1, len(YEARS))
+        rows += [(f"place {number}", *row) for row in zip(YEARS, values, strict=True)]
+    result = homogenise(frame(spark, rows, "entity string, year bigint, anomaly double"))
+    assert result.where("is_break").select("entity").distinct().count() <= 10
+
+
 def test_every_annual_anomaly_of_odd_rows_is_kept(spark, odd_dir):
     rows = queries.homogenise_temperature_series(spark, odd_dir).where("abs(adjustment) < 20")
     kept = rows.select("entity", "year", "temperature_anomaly")

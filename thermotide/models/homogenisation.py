@@ -19,10 +19,11 @@ from pyspark.sql.types import StructType
 
 from thermotide.analysis.annual import with_departures, yearly_means
 from thermotide.checkpoints import materialise, materialise_observing
+from thermotide.datasets import NOT_PLACES
 from thermotide.functions.vectorised import as_arrays, per_series
 from thermotide.models.step_search import SPIKE_LIMIT, readjust
 from thermotide.operators.joins import lookup_join, measured_lookup
-from thermotide.operators.matrices import YEARS, leading_directions, on_grid, sum_over_batches
+from thermotide.operators.matrices import YEARS, leading_directions, sum_over_batches
 from thermotide.operators.neighbours import nearest_neighbours
 from thermotide.operators.selection import where_computed
 from thermotide.sources.in_memory import no_rows
@@ -40,13 +41,17 @@ def homogenise(anomalies: DataFrame) -> DataFrame:
     """Every annual anomaly with its ``adjustment`` and the resulting ``homogenised_anomaly``.
 
     Earlier segments are moved onto the latest, so today's readings never change. ``is_break`` marks
-    the first year after each step. Series that can't be tested are returned as they are.
+    the first year after each step. Short series, those without neighbours, and aggregates such as
+    the world, which no one instrument measures, come back as they are, with ``is_tested`` false.
     """
     anomalies = materialise(anomalies)
     departures = with_departures(anomalies, yearly_means(anomalies))
     series = materialise(as_arrays(departures, "anomaly", "departure"))
-    links = materialise(_similar_entities(series.where(F.size("year") >= MIN_YEARS)))
-    return _as_rows(_with_adjustments(series, _adjust_until_stable(series, links)))
+    is_testable = (F.size("year") >= MIN_YEARS) & ~F.col("entity").isin(*NOT_PLACES)
+    links = materialise(_similar_entities(series.where(is_testable)))
+    tested = links.where(F.col("entity") == F.col("neighbour"))
+    marked = series.join(tested.select("entity", F.lit(True).alias("is_tested")), "entity", "left")
+    return _as_rows(_with_adjustments(marked, _adjust_until_stable(series, links)))
 
 
 def _similar_entities(series: DataFrame) -> DataFrame:
@@ -55,19 +60,15 @@ def _similar_entities(series: DataFrame) -> DataFrame:
     It is linked to itself as well, so that one join can fetch both its own series and its panel.
     """
 
-    def changes(years: pd.Series, departures: pd.Series) -> np.ndarray:
-        steps = np.diff(on_grid(years, departures, YEARS), axis=1)
-        return np.nan_to_num(steps).clip(-SPIKE_LIMIT, SPIKE_LIMIT)
-
     def products(batch: pd.DataFrame) -> np.ndarray:
-        matrix = changes(batch["year"], batch["departure"])
+        matrix = _yearly_changes(batch["year"], batch["departure"])
         return matrix.T @ matrix
 
-    summed = sum_over_batches(series.select("year", "departure"), products, (len(YEARS) - 1,) * 2)
+    summed = sum_over_batches(series.select("year", "departure"), products, (len(YEARS),) * 2)
     _, directions = leading_directions(summed, SIMILARITY_DIMENSIONS)
 
     def components(years: pd.Series, departures: pd.Series) -> pd.Series:
-        return pd.Series(list((changes(years, departures) @ directions).round(9)))
+        return pd.Series(list((_yearly_changes(years, departures) @ directions).round(9)))
 
     vector = F.pandas_udf(components, "array<double>")("year", "departure")
     vectors = series.select("entity", vector.alias("vector"))
@@ -76,6 +77,17 @@ def _similar_entities(series: DataFrame) -> DataFrame:
     return nearest_neighbours(vectors, PANEL_SIZE).select("entity", linked.alias("neighbour"))
 
 
+def _yearly_changes(years: pd.Series, departures: pd.Series) -> np.ndarray:
+    """A batch of series as the change into each year of ``YEARS``. Other years wrap around."""
+    rows = np.repeat(np.arange(len(years)), [len(each) for each in years])
+    matrix = np.zeros((len(years), len(YEARS)))
+    years, steps = np.concatenate(list(years)), np.diff(np.concatenate(list(departures)))
+    follows = (np.diff(rows) == 0) & (np.diff(years) == 1)
+    cells = rows[1:][follows], (years[1:][follows] - YEARS[0]) % len(YEARS)
+    np.add.at(matrix, cells, steps[follows].clip(-SPIKE_LIMIT, SPIKE_LIMIT))
+    return matrix
+
+
 def _adjust_until_stable(series: DataFrame, links: DataFrame) -> DataFrame:
     """The ``adjustment`` of each series that needs one.
 
@@ -138,4 +150,5 @@ def _as_rows(series: DataFrame) -> DataFrame:
         adjustment.alias("adjustment"),
         (F.col("value") + adjustment).alias("homogenised_anomaly"),
         F.coalesce(adjustment != adjustment_before, F.lit(False)).alias("is_break"),
+        F.col("is_tested").isNotNull().alias("is_tested"),
     )

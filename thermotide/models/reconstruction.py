@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.analysis.annual import with_departures, yearly_means
-from thermotide.checkpoints import materialise, materialise_observing
+from thermotide.checkpoints import materialise
 from thermotide.functions.vectorised import as_arrays, per_series
 from thermotide.models.evaluation import Evaluation, evaluate
 from thermotide.operators.joins import lookup_join
@@ -23,10 +23,6 @@ from thermotide.operators.matrices import YEARS, leading_directions, on_grid, su
 
 MIN_VISIBLE_YEARS = 30
 
-# Few entities can't support many patterns.
-MAX_PATTERNS = 8
-ENTITIES_PER_PATTERN = 20
-
 # However well the patterns fit, this share of the variance is taken to be noise.
 MIN_NOISE_SHARE = 0.1
 
@@ -36,21 +32,19 @@ def every_tenth_year() -> Column:
     return F.pmod(F.pmod("year", 10) + F.length("entity"), 10) == 0
 
 
-def reconstruct(anomalies: DataFrame, hidden: Column) -> Evaluation:
+def reconstruct(anomalies: DataFrame, hidden: Column, patterns: int = 8) -> Evaluation:
     """Predict every year that others have and an entity lacks, treating ``hidden`` rows as lacking.
 
-    The baseline is the year's mean plus the entity's mean departure.
+    ``patterns`` is the model's rank. The baseline is the year's mean plus the entity's mean
+    departure.
     """
     anomalies = materialise(anomalies)
     visible, held_out = anomalies.where(~hidden), anomalies.where(hidden)
     means = yearly_means(visible)
     series = as_arrays(with_departures(visible, means), "departure")
-    series, seen = materialise_observing(
-        series.where(F.size("year") >= MIN_VISIBLE_YEARS), size=F.count("*")
-    )
-    count = int(np.clip(seen["size"] // ENTITIES_PER_PATTERN, 2, MAX_PATTERNS))
+    series = materialise(series.where(F.size("year") >= MIN_VISIBLE_YEARS))
     fill = per_series(
-        partial(_fill, *_learn_patterns(series, count)),
+        partial(_fill, *_learn_patterns(series, patterns)),
         "offset double, year array<bigint>, regional array<double>",
     )
     baseline = F.col("yearly_mean") + F.col("offset")
