@@ -13,20 +13,23 @@ from tests.helpers import (
     by_sql,
     files_by_partition,
     frame,
+    opened_partitions,
     rewritten_partitions,
     stopping_after_change_of,
     tuples,
     write_tables,
 )
 from tests.made_up import moment, odd_tables
+from thermotide.datasets import DATASETS, LANDED_FILES_SCHEMA, TEMPERATURE
 from thermotide.sources.inputs import Inputs
-from thermotide.streaming import landed_files, sessions
+from thermotide.streaming import landed_files, monitoring, sessions
 from thermotide.streaming.job import STATE_SETTINGS
 from thermotide.streaming.wiring import STREAMS
 
 # Each stream, the statement of its result, and the table after whose change it is stopped.
 CASES = [
     ("landed_files", "stream_landed_files", "stg_landed_temperature"),
+    ("landed_files", "stream_landed_files", "landed_current_versions"),
     ("landed_files", "stream_landed_files", "landed_file_ledger"),
     ("distinct_updates", "stream_dedup_updates", None),
     ("temperature_mart", "stream_fact_temperature", "stg_temperature"),
@@ -114,3 +117,48 @@ def test_a_late_update_unites_sessions_and_leaves_settled_ones_alone(spark, ware
         ("A", moment(90.001), moment(90.001), 1, None),
     ]
     assert rewritten_partitions(before, table) == {max(before)}
+
+
+def test_the_twentieth_batch_of_files_touches_only_its_own_paths(spark, warehouse, monkeypatch):
+    def land(batch_id: int, *paths: str) -> None:
+        content = ",".join(TEMPERATURE.required_columns) + f"\nA,A,2000,{batch_id}"
+        rows = [
+            (100 * batch_id + n, "temperature", path, moment(batch_id), content)
+            for n, path in enumerate(paths)
+        ]
+        landed_files.stage_batch(warehouse, frame(spark, rows, LANDED_FILES_SCHEMA), batch_id)
+
+    monkeypatch.setattr(landed_files, "SHARD_RECORDS", 3)
+    current = landed_files.current_versions(warehouse).prepare()
+    staging, _ = (landed_files.landed_staging(warehouse, each).prepare() for each in DATASETS)
+    land(0, *"abcdefghijkl")
+    for batch_id in range(1, 19):
+        land(batch_id, f"path {batch_id}")
+    old = current.read().where("object_key = 'a'").select("shard", current.layout.value).first()
+    before = files_by_partition(staging), files_by_partition(current)
+    assert len(before[0]) > 19 and len(before[1]) > 10
+
+    with opened_partitions() as opened:
+        land(19, "a")
+    touched = {name: partitions for name, partitions in opened.items() if partitions}
+    assert touched == {staging.name: {old[0]}, current.name: {old[1]}}
+    assert rewritten_partitions(before[0], staging) == {old[0], 19 * landed_files.SHARDS_PER_BATCH}
+    assert rewritten_partitions(before[1], current) == {old[1]}
+    assert [row[3] for row in staging.read().where("object_key = 'a'").collect()] == [19.0]
+    assert staging.read().count() == 30
+
+
+def test_the_twentieth_batch_of_alerts_touches_only_its_own_weeks(spark, warehouse):
+    def alerts(*weeks: int):
+        rows = [(week, "A", None, 2.0, 1.0, moment(week * 7 * 24 * 60)) for week in weeks]
+        return frame(spark, rows, monitoring.ALERT_SCHEMA)
+
+    table = monitoring.alert_table(warehouse).prepare()
+    for week in range(19):
+        monitoring.add_alerts(table, alerts(week))
+    before = files_by_partition(table)
+    with opened_partitions() as opened:
+        monitoring.add_alerts(table, alerts(3, 19, 19))
+    assert opened == {table.name: {min(before) + 3}}
+    assert rewritten_partitions(before, table) == {min(before) + 19}
+    assert table.read().count() == 20

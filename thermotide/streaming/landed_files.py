@@ -1,18 +1,21 @@
 """Validate and stage CSV files as they land, each good version replacing the last of its path.
 
-Staged rows are partitioned by the micro-batch that loaded them. A new path is thus only appended,
-and a new version rewrites only the partition that holds the one which it displaces.
+Staged rows are partitioned by the micro-batch that loaded them and, within that, by a hash of their
+path into shards of bounded size. A new path is thus only appended, and a new version rewrites only
+the shard of the one that it displaces. A table of current versions, bucketed by path, names that
+shard. So a batch reads nothing that its paths don't touch, however long the stream has run.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from thermotide.checkpoints import materialise, materialise_observing
+from thermotide.checkpoints import materialise_observing
 from thermotide.datasets import DATASETS, LANDED_FILES_SCHEMA, Dataset, described
 from thermotide.landing.loads import ACCEPTED, PATH, newest_accepted, verdicts
 from thermotide.landing.parsing import FILE_COLUMNS, good_records, record_schema
@@ -24,6 +27,12 @@ from thermotide.sources.stores import Warehouse
 from thermotide.sources.tables import Layout, Table
 from thermotide.streaming.job import StreamJob
 
+PATH_BUCKETS = 32
+SHARD_RECORDS = 2_000_000
+SHARDS_PER_BATCH = 100_000
+
+SHARD = described("shard", LongType(), "The partition of staging that holds the file's records")
+CURRENT_SCHEMA = StructType([*(LANDED_FILES_SCHEMA[name] for name in FILE_COLUMNS), SHARD])
 BATCH_ID = described("batch_id", LongType(), "The micro-batch in which the file arrived")
 LEDGER_SCHEMA = StructType(
     [
@@ -40,10 +49,16 @@ def ledger(warehouse: Warehouse) -> Table:
     return warehouse.table("landed_file_ledger", LEDGER_SCHEMA)
 
 
+def current_versions(warehouse: Warehouse) -> Table:
+    """Each path's newest accepted file."""
+    layout = Layout("path_bucket", F.pmod(F.xxhash64(*PATH), F.lit(PATH_BUCKETS)), PATH, True)
+    return warehouse.table("landed_current_versions", CURRENT_SCHEMA, layout)
+
+
 def landed_staging(warehouse: Warehouse, dataset: Dataset) -> Table:
     """The typed records of each path's current version."""
-    schema = StructType([*record_schema(dataset), BATCH_ID])
-    layout = Layout("batch", F.col("batch_id"), ("object_key", "record_no"))
+    schema = StructType([*record_schema(dataset), SHARD])
+    layout = Layout("shard_no", F.col("shard"), ("object_key", "record_no"))
     return warehouse.table(f"stg_landed_{dataset.name}", schema, layout)
 
 
@@ -51,6 +66,7 @@ def stage_as_they_land(files: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the :func:`ledger` and both :func:`landed_staging` tables current."""
     for dataset in DATASETS:
         landed_staging(warehouse, dataset).prepare()
+    current_versions(warehouse).prepare()
     name = ledger(warehouse).prepare().name
     writer = files.writeStream.foreachBatch(partial(stage_batch, warehouse))
     return StreamJob(warehouse, name, writer, partial(path_status, warehouse))
@@ -59,17 +75,24 @@ def stage_as_they_land(files: DataFrame, warehouse: Warehouse) -> StreamJob:
 def stage_batch(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch.
 
-    The ledger is written last. Until then a repeat of the batch finds the same winners and writes
-    the same partitions again; from then on it does nothing.
+    Staging is written first. Until the current versions follow, a repeat of the batch finds the
+    same winners and writes the same shards again; from then on it finds none. The ledger is last.
     """
     if ledger(warehouse).progress("batch_id") == batch_id:
         return
-    files = spread(files)
-    judged = materialise(verdicts(files).withColumn("batch_id", F.lit(batch_id).cast("long")))
+    files, current = spread(files), current_versions(warehouse)
+    bucket = current.layout.value
+    judged, arrived = materialise_observing(
+        verdicts(files), buckets=F.collect_set(bucket), records=F.sum("record_count")
+    )
+    shards = min(math.ceil((arrived["records"] or 1) / SHARD_RECORDS), SHARDS_PER_BATCH)
+    shard = F.lit(batch_id * SHARDS_PER_BATCH).cast("long") + F.pmod(F.hash(*PATH), F.lit(shards))
     winners, seen = materialise_observing(
-        _new_current_versions(ledger(warehouse).read(), judged),
-        displaced=F.collect_set("displaced_batch"),
-        size=lookup_bytes(["file_id", *PATH]),
+        _new_current_versions(current.read(arrived["buckets"]), judged).withColumn("shard", shard),
+        buckets=F.collect_set(bucket),
+        shards=F.collect_set("shard"),
+        displaced=F.collect_set("displaced_shard"),
+        size=lookup_bytes(["file_id", "shard", *PATH]),
     )
 
     def replace_rows(dataset: Dataset) -> None:
@@ -77,11 +100,16 @@ def stage_batch(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
         own = broadcast_if_small(winners.where(F.col("dataset") == dataset.name), seen["size"])
         kept = lookup_join(table.read(seen["displaced"]), own, ["object_key"], "left_anti")
         loaded = good_records(files.join(own, "file_id", "left_semi"), dataset)
-        rows = kept.unionByName(loaded.withColumn("batch_id", F.lit(batch_id)))
-        table.replace_partitions(rows, [*seen["displaced"], batch_id])
+        loaded = loaded.withColumn("dataset", F.lit(dataset.name)).withColumn("shard", shard)
+        rows = kept.unionByName(loaded.drop("dataset")).hint("rebalance", "shard")
+        table.replace_partitions(rows, {*seen["displaced"], *seen["shards"]})
 
-    map_in_parallel(warehouse.spark, replace_rows, DATASETS)
-    ledger(warehouse).append(judged, {"batch_id": batch_id})
+    if seen["buckets"]:
+        map_in_parallel(warehouse.spark, replace_rows, DATASETS)
+        others = current.read(seen["buckets"]).join(winners, PATH, "left_anti")
+        versions = others.unionByName(winners.drop("displaced_shard"))
+        current.replace_partitions(versions, seen["buckets"])
+    ledger(warehouse).append(judged.withColumn("batch_id", F.lit(batch_id)), {"batch_id": batch_id})
 
 
 def path_status(warehouse: Warehouse) -> DataFrame:
@@ -103,15 +131,13 @@ def path_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _new_current_versions(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived files that become their path's current version, and whose batch they displace."""
+def _new_current_versions(current: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived files that become their path's current version, and the shard they displace."""
     recency = F.struct("landed_at", "file_id")
-    holders = newest_accepted(earlier).select(
-        *PATH, recency.alias("holder"), F.col("batch_id").alias("displaced_batch")
-    )
+    holders = current.select(*PATH, recency, "shard").toDF(*PATH, "holder", "displaced_shard")
     return (
         newest_accepted(arrived)
         .join(holders, PATH, "left")
         .where(F.col("holder").isNull() | (recency > F.col("holder")))
-        .select(*PATH, "file_id", "displaced_batch")
+        .select(*FILE_COLUMNS, "displaced_shard")
     )

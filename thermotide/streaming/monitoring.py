@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from thermotide.analysis.annual import readings
-from thermotide.datasets import DAY, ENTITY, UPDATE_ID, Dataset, described
+from thermotide.checkpoints import materialise_observing
+from thermotide.datasets import DAY, ENTITY, PUBLISHED_AT, UPDATE_ID, Dataset, described
 from thermotide.functions.measures import present
 from thermotide.functions.periods import HOUR, SECOND, floor_divide, utc_day
 from thermotide.operators.changes import has_key
 from thermotide.operators.joins import lookup_join, measured_lookup
 from thermotide.operators.stack import stack_datasets
 from thermotide.sources.stores import Warehouse
+from thermotide.sources.tables import Layout, Table
 from thermotide.streaming.job import StreamJob
 from thermotide.streaming.replays import without_replays
 
@@ -39,6 +41,7 @@ ALERT_SCHEMA = StructType(
         DAY,
         described("level", DoubleType(), "The incoming sea level, in mm"),
         described("staged_high", DoubleType(), "The entity's highest staged level, in mm"),
+        PUBLISHED_AT,
     ]
 )
 
@@ -77,21 +80,33 @@ def feed_health(feeds: Mapping[Dataset, DataFrame], warehouse: Warehouse) -> Str
     return StreamJob(warehouse, table.name, writer, table.read)
 
 
+def alert_table(warehouse: Warehouse) -> Table:
+    """The alerts, by the week of their publication."""
+    week = floor_divide(F.unix_micros("published_at"), 7 * 24 * HOUR)
+    return warehouse.table("record_alerts", ALERT_SCHEMA, Layout("week", week))
+
+
 def record_alerts(updates: DataFrame, staged: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Append to ``record_alerts`` each sea-level update above its entity's highest staged level.
+    """Add to the :func:`alert_table` each sea-level update above its entity's highest staged level.
 
     The highs are computed once per run. Replays are recognised among the stored alerts, which are
     far fewer than the updates, so the stream keeps no state.
     """
-    table = warehouse.table("record_alerts", ALERT_SCHEMA).prepare()
+    table = alert_table(warehouse).prepare()
     highest = F.max("level").alias("staged_high")
     highs = measured_lookup(readings(staged).groupBy("entity").agg(highest))
 
     def raise_alerts(batch: DataFrame, _batch_id: int) -> None:
         exceeds = F.col("level") > F.col("staged_high")
-        alerts = lookup_join(batch, highs, ["entity"], where=exceeds).distinct()
-        table.append(alerts.join(table.read(), "update_id", "left_anti"))
+        add_alerts(table, lookup_join(batch, highs, ["entity"], where=exceeds))
 
-    incoming = readings(updates.where(has_key(["entity"])), "update_id")
+    incoming = readings(updates.where(has_key(["entity"])), "update_id", "published_at")
     writer = incoming.writeStream.foreachBatch(raise_alerts)
-    return StreamJob(warehouse, table.name, writer, table.read)
+    return StreamJob(warehouse, table.name, writer, lambda: table.read().drop("published_at"))
+
+
+def add_alerts(table: Table, alerts: DataFrame) -> None:
+    """Append those that are new. A replay has its original's week, so no other week is read."""
+    alerts, seen = materialise_observing(alerts.distinct(), weeks=F.collect_set(table.layout.value))
+    if seen["weeks"]:
+        table.append(alerts.join(table.read(seen["weeks"]), "update_id", "left_anti"))
