@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.datasets import BLEND, LONG_SERIES, SEA_LEVEL, SPARSE_SERIES
@@ -12,6 +12,9 @@ from thermotide.operators.order_statistics import summarise_with_quantiles
 from thermotide.operators.selection import where_computed
 from thermotide.operators.series import by_day, with_local_median
 
+# This many equal levels in a row point to a stuck gauge.
+STUCK_LEVELS = 4
+
 
 def fallback_outcomes(staged: DataFrame) -> DataFrame:
     """For each entity and year, whether the mart takes the blend, the long series or nothing."""
@@ -64,23 +67,33 @@ def agreement(staged: DataFrame) -> DataFrame:
     return summary.select("entity", "pair_count", "mean_difference", *median, "rms_difference")
 
 
-def spikes(
+def with_spike_marks(
     daily: DataFrame, limit_mm: float = 200.0, neighbours: int = 5, min_levels: int = 5
 ) -> DataFrame:
-    """Daily levels that lie far from the median of themselves and their neighbours in time."""
+    """Add each daily level's ``local_median``, its ``deviation`` from that, and ``is_spike``."""
     smoothed = with_local_median(daily, "level", by_day("entity"), neighbours)
     compared = smoothed.withColumn("deviation", F.col("level") - F.col("local_median"))
     is_spike = (F.col("support") >= min_levels) & (F.abs("deviation") > limit_mm)
-    return where_computed(compared, is_spike).drop("support")
+    return compared.withColumn("is_spike", is_spike).drop("support")
+
+
+def spikes(daily: DataFrame, limit_mm: float = 200.0) -> DataFrame:
+    """Daily levels that lie far from the median of themselves and their neighbours in time."""
+    return where_computed(with_spike_marks(daily, limit_mm), F.col("is_spike")).drop("is_spike")
+
 
+def with_stuck_marks(daily: DataFrame, min_levels: int = STUCK_LEVELS) -> DataFrame:
+    """Add ``is_stuck``, true for all but the first level of each of the :func:`stuck_runs`."""
+    is_long = F.count("*").over(Window.partitionBy("entity", "run")) >= min_levels
+    is_stuck = is_long & F.col("moved").eqNullSafe(False)
+    return _with_runs(daily).withColumn("is_stuck", is_stuck).drop("moved", "run")
 
-def stuck_runs(daily: DataFrame, min_levels: int = 4) -> DataFrame:
+
+def stuck_runs(daily: DataFrame, min_levels: int = STUCK_LEVELS) -> DataFrame:
     """Stretches of successive daily levels that are all equal."""
-    series = by_day("entity")
     # The runs of an entity are grouped in the task that numbered them, without another shuffle.
     return (
-        daily.withColumn("moved", F.col("level") != F.lag("level").over(series))
-        .withColumn("run", F.count_if("moved").over(series))
+        _with_runs(daily)
         .groupBy("entity", "run")
         .agg(
             F.min("day").alias("first_day"),
@@ -91,3 +104,9 @@ def stuck_runs(daily: DataFrame, min_levels: int = 4) -> DataFrame:
         .where(F.col("day_count") >= min_levels)
         .drop("run")
     )
+
+
+def _with_runs(daily: DataFrame) -> DataFrame:
+    series = by_day("entity")
+    moves = daily.withColumn("moved", F.col("level") != F.lag("level").over(series))
+    return moves.withColumn("run", F.count_if("moved").over(series))

@@ -8,7 +8,7 @@ from thermotide.analysis.annual import CleanSeries
 from thermotide.datasets import DATASETS, SEA_LEVEL
 from thermotide.operators.stack import stack_datasets
 from thermotide.plans.marts import RULES
-from thermotide.quality import extracts, gate, gauges, keys, names
+from thermotide.quality import cleansing, extracts, gate, gauges, keys, names
 from thermotide.sources.inputs import Inputs
 from thermotide.sources.stores import Warehouse
 
@@ -30,7 +30,9 @@ def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_quality_gate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Check row counts, null rates and bounds of staging, and build only the marts that pass.
 
     A column fails if over 1% of its values are implausible or, for a key or the anomaly, over 5%
@@ -38,7 +40,20 @@ def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     staged = {dataset: inputs.staged(dataset) for dataset in DATASETS}
-    return gate.build_passing_marts(Warehouse.scratch(spark), staged)
+    return gate.build_passing_marts(warehouse or Warehouse.scratch(spark), staged)
+
+
+def cleanse_staging(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store staging without its bad rows and under unified names, and give every row its verdict.
+
+    Rows without a key or value, implausible and repeated ones, spikes and the readings of stuck
+    gauges go to a quarantine instead.
+    """
+    inputs = Inputs(spark, data_dir)
+    staged = {dataset: inputs.staged(dataset) for dataset in DATASETS}
+    return cleansing.cleanse(warehouse or Warehouse.scratch(spark), staged)
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
