@@ -85,6 +85,15 @@ def test_a_refresh_refuses_to_start_without_locations_or_extracts(run, tmp_path,
     assert refusal.value.code and not list(tmp_path.iterdir())
 
 
+def test_a_query_keeps_its_model_and_errors_where_it_is_told(run, warehouse):
+    run("query sea_level_from_temperature_model --inputs {inputs} --warehouse {warehouse}")
+    (errors,) = warehouse.read("sea_level_model_errors").collect()
+    assert errors.tested > 0 and errors.model_error > 0 and errors.baseline_error > 0
+    assert warehouse.read("sea_level_model").count() > 0
+    with pytest.raises(SystemExit, match="nothing to keep"):
+        run("query record_years --inputs {inputs} --warehouse {warehouse}")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

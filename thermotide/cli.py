@@ -41,6 +41,7 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL over stg_temperature, fact_sea_level and so on"},
     "--lake": {"required": True, "help": "where the normalised CSV is kept"},
     "--warehouse": {"required": True, "help": "where the tables are kept"},
+    "--catalog": {"metavar": "PREFIX", "help": "name tables in <PREFIX>_staging and <PREFIX>_mart"},
     "--inputs": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--temperature": {"metavar": "EXTRACT", "help": "the temperature extract"},
     "--sea-level": {"metavar": "EXTRACT", "help": "the sea-level extract"},
@@ -56,7 +57,7 @@ ARGUMENTS = {
 
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """The daily run: take the given extracts through lake and staging to their marts."""
-    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
     counts = refresh.refresh(lake, warehouse, _extracts(args), args.gated)
     refresh.store_counts(warehouse, counts).show()
 
@@ -68,13 +69,13 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
 
 def run_stage(spark: SparkSession, args: Namespace) -> None:
     """Replace one staging table by what the lake holds."""
-    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
     refresh.load_staging(lake, warehouse, DATASETS_BY_NAME[args.dataset])
 
 
 def run_mart(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one mart from its staging table."""
-    warehouse, dataset = Warehouse(spark, args.warehouse), DATASETS_BY_NAME[args.dataset]
+    warehouse, dataset = _warehouse(spark, args), DATASETS_BY_NAME[args.dataset]
     if args.gated:
         require_quality(warehouse.staging(dataset).read(), dataset)
     marts.build_mart(warehouse, dataset)
@@ -83,30 +84,30 @@ def run_mart(spark: SparkSession, args: Namespace) -> None:
 def run_indicators(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the mart of further indicators."""
     readings = Inputs(spark, args.inputs).indicator_readings()
-    marts.build_indicator_mart(Warehouse(spark, args.warehouse), readings)
+    marts.build_indicator_mart(_warehouse(spark, args), readings)
 
 
 def run_new_years(spark: SparkSession, args: Namespace) -> None:
     """Load only those years of the given extracts that staging lacks."""
-    incremental.load_new_years(Warehouse(spark, args.warehouse), _extracts(args))
+    incremental.load_new_years(_warehouse(spark, args), _extracts(args))
 
 
 def run_updates(spark: SparkSession, args: Namespace) -> None:
     """Apply what a dataset's feed has brought since the last run to its staging and mart."""
     dataset = DATASETS_BY_NAME[args.dataset]
     feed = Inputs(spark, args.inputs).updates(dataset)
-    incremental.apply_feed(Warehouse(spark, args.warehouse), dataset, feed, args.batches)
+    incremental.apply_feed(_warehouse(spark, args), dataset, feed, args.batches)
 
 
 def run_history(spark: SparkSession, args: Namespace) -> None:
     """Add what the temperature feed has brought since the last run to the revision history."""
     feed = Inputs(spark, args.inputs).updates(TEMPERATURE)
-    history.record_revisions(Warehouse(spark, args.warehouse), feed, args.batches)
+    history.record_revisions(_warehouse(spark, args), feed, args.batches)
 
 
 def run_landed(spark: SparkSession, args: Namespace) -> None:
     """Load downloaded files, and show what was rejected."""
-    warehouse, files = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs).landed_files()
+    warehouse, files = _warehouse(spark, args), Inputs(spark, args.inputs).landed_files()
     if args.lenient:
         loads.load_with_quarantine(warehouse, files).records.show()
     else:
@@ -115,7 +116,7 @@ def run_landed(spark: SparkSession, args: Namespace) -> None:
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
-    job = STREAMS[args.stream](Inputs(spark, args.inputs), Warehouse(spark, args.warehouse))
+    job = STREAMS[args.stream](Inputs(spark, args.inputs), _warehouse(spark, args))
     if args.every:
         job.follow(args.every).awaitTermination()
     else:
@@ -124,23 +125,27 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def run_chart(spark: SparkSession, args: Namespace) -> None:
     """Read the table behind a dashboard chart from the marts."""
-    _deliver(CHARTS[args.chart](Warehouse(spark, args.warehouse), args.years), args)
+    _deliver(CHARTS[args.chart](_warehouse(spark, args), args.years), args)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query. For one that reads only staging, the inputs may be a warehouse."""
-    _deliver(ready_made_queries()[args.query](spark, args.inputs), args)
+    query = ready_made_queries()[args.query]
+    if args.warehouse and "warehouse" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.query} has nothing to keep in a warehouse.")
+    kept_in = {"warehouse": _warehouse(spark, args)} if args.warehouse else {}
+    _deliver(query(spark, args.inputs, **kept_in), args)
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement on the staging tables and marts."""
-    Warehouse(spark, args.warehouse).create_views()
+    _warehouse(spark, args).create_views()
     _deliver(spark.sql(args.statement), args)
 
 
 def run_superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that no table uses any more, for a retention policy to expire by age."""
-    for store in (Lake(spark, args.lake), Warehouse(spark, args.warehouse)):
+    for store in (Lake(spark, args.lake), _warehouse(spark, args)):
         for folder in store.superseded():
             print(folder)
 
@@ -157,7 +162,7 @@ COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "landed": (run_landed, ["--inputs", "--warehouse", "--lenient"]),
     "stream": (run_stream, ["stream", "--inputs", "--warehouse", "--every"]),
     "chart": (run_chart, ["chart", "--warehouse", "--years", "--output", "--format"]),
-    "query": (run_query, ["query", "--inputs", "--output", "--format"]),
+    "query": (run_query, ["query", "--inputs", "--warehouse", "--output", "--format"]),
     "sql": (run_sql, ["statement", "--warehouse", "--output", "--format"]),
     "superseded": (run_superseded, ["--lake", "--warehouse"]),
 }
@@ -169,7 +174,10 @@ def build_parser() -> ArgumentParser:
     for name, (run, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(run), description=_summary(run))
         for argument in arguments:
-            command.add_argument(argument, **ARGUMENTS[argument])
+            added = command.add_argument(argument, **ARGUMENTS[argument])
+            if argument == "--warehouse":
+                added.required = run is not run_query
+                command.add_argument("--catalog", **ARGUMENTS["--catalog"])
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
@@ -187,6 +195,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     run(build_session(), args)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.catalog)
+
+
 def _extracts(args: Namespace) -> dict[Dataset, str]:
     extracts = {each: path for each in DATASETS if (path := getattr(args, each.name))}
     if not extracts:

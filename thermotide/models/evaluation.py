@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.checkpoints import materialise_observing
+from thermotide.sources.in_memory import local_rows
+from thermotide.sources.stores import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,13 @@ class Evaluation(NamedTuple):
     model_error: float | None
     baseline_error: float | None
 
+    def report(self, warehouse: Warehouse, table: str) -> DataFrame:
+        """Store the errors as a table of one row, and return the predictions."""
+        schema = "tested bigint, model_error double, baseline_error double"
+        warehouse.store(table, local_rows(warehouse.spark, [self[1:]], schema))
+        log.info("The errors are stored in %s", warehouse.location(table))
+        return self.rows
+
 
 def evaluate(name: str, rows: DataFrame, actual: str, baseline: str, predicted: str) -> Evaluation:
     """Materialise the predictions, measuring and logging both errors on the way."""

@@ -1,6 +1,7 @@
 """Ready-made model runs on the staging tables in a folder of input tables.
 
-Those that store a fitted model do so in a new warehouse in the session's shared folder.
+Those that take a warehouse keep their fitted model and their errors on held-out values there. By
+default that is a new one in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -30,14 +31,19 @@ def similar_warming_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(_profiles(spark, data_dir), count=5)
 
 
-def leading_warming_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def leading_warming_pattern(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How far each entity follows the temperature history that all of them share most strongly."""
-    return profiles.leading_pattern(_profiles(spark, data_dir), Warehouse.scratch(spark))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return profiles.leading_pattern(_profiles(spark, data_dir), warehouse)
 
 
-def warming_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def warming_profile_clusters(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The entities in six families with similar temperature histories, found by k-means."""
-    return profiles.families(_profiles(spark, data_dir), Warehouse.scratch(spark))
+    return profiles.families(_profiles(spark, data_dir), warehouse or Warehouse.scratch(spark))
 
 
 def homogenise_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +54,27 @@ def homogenise_temperature_series(spark: SparkSession, data_dir: str) -> DataFra
     return homogenise(CleanSeries(spark, data_dir).anomalies())
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_forecast(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each entity's anomalies of 2011 to 2020, forecast from the 30 years before.
 
     The actual values and the mean of those 30 years stand beside the forecast, for comparison.
     """
-    return forecasts.forecast_temperature(CleanSeries(spark, data_dir).anomalies()).rows
+    result = forecasts.forecast_temperature(CleanSeries(spark, data_dir).anomalies())
+    return result.report(warehouse or Warehouse.scratch(spark), "temperature_forecast_errors")
 
 
-def reconstruct_missing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconstruct_missing_anomalies(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Estimates of each entity's missing years from those that behave like it.
 
     A tenth of the known years is hidden and estimated too, which shows how good the estimates are.
     """
     anomalies = CleanSeries(spark, data_dir).anomalies()
-    return reconstruction.reconstruct(anomalies, reconstruction.every_tenth_year()).rows
+    result = reconstruction.reconstruct(anomalies, reconstruction.every_tenth_year())
+    return result.report(warehouse or Warehouse.scratch(spark), "reconstruction_errors")
 
 
 def robust_sea_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,22 +95,27 @@ def extreme_level_return_periods(spark: SparkSession, data_dir: str) -> DataFram
     return return_levels(CleanSeries(spark, data_dir).daily_levels())
 
 
-def sea_level_from_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sea_level_from_temperature_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Sea levels of 2011 to 2020, predicted from temperature and time by a model of earlier years.
 
     The actual levels and the last one known in 2010 stand beside the prediction, for comparison.
     """
-    pairs = CleanSeries(spark, data_dir).pairs()
-    return forecasts.predict_sea_level(pairs, Warehouse.scratch(spark)).rows
+    pairs, warehouse = CleanSeries(spark, data_dir).pairs(), warehouse or Warehouse.scratch(spark)
+    return forecasts.predict_sea_level(pairs, warehouse).report(warehouse, "sea_level_model_errors")
 
 
-def fallback_series_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_series_calibration(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The long sea-level series estimated from the sparse one, tested on every fifth year.
 
     This makes readings usable that the mart has to leave out, as they have only the sparse series.
     """
-    staged = Inputs(spark, data_dir).staged(SEA_LEVEL)
-    return calibrate_sparse_series(staged, Warehouse.scratch(spark)).rows
+    warehouse = warehouse or Warehouse.scratch(spark)
+    result = calibrate_sparse_series(Inputs(spark, data_dir).staged(SEA_LEVEL), warehouse)
+    return result.report(warehouse, "sparse_series_calibration_errors")
 
 
 def sea_level_projection_2100(spark: SparkSession, data_dir: str) -> DataFrame:
