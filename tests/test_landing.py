@@ -79,7 +79,7 @@ def test_columns_that_were_both_renamed_and_shuffled_are_recognised(spark):
         (32, "temperature", "unlearnt.csv", moment(0), "a,b\n1,2"),
         (33, "sea_level", "error.csv", moment(0), "<html>\n<p>Not found</p>"),
     ]
-    expected.append((33, 1, None))
+    expected += [(32, 1, None), (32, 2, None), (33, 1, None)]
     mapped = map_columns(frame(spark, files, LANDED_FILES_SCHEMA))
     assert_same_rows(mapped.select("file_id", "column_no", "mapped_column"), expected)
 
@@ -93,3 +93,10 @@ def test_columns_that_kept_their_name_in_a_changed_header_are_mapped_to_it(spark
     assert (held_out["mapped_column"] == held_out["found_name"]).mean() >= 0.95
     assert not mapped.dropna().duplicated(["file_id", "mapped_column"]).any()
     assert mapped["confidence"].between(0, 1).all()
+
+
+def test_without_any_intact_file_columns_come_back_unmapped(spark):
+    renamed = (1, "temperature", "a.csv", moment(0), "place,when\nWorld,2000\n")
+    mapped = map_columns(frame(spark, [renamed], LANDED_FILES_SCHEMA))
+    found = mapped.select("found_name", "mapped_column", "confidence")
+    assert tuples(found) == [("place", None, None), ("when", None, None)]

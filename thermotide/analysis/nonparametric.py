@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import zlib
-from bisect import bisect_right
 
 import numpy as np
 
 # Up to this length a series' slopes are simply listed. Beyond it their median is searched for.
 LISTED_LENGTH = 1500
 
+# Longer series are halved until their values can all be compared at once.
+_COMPARED_AT_ONCE = 256
+
 
 def kendall_tau(x: np.ndarray, y: np.ndarray) -> tuple[float]:
     """Kendall's tau-b; NaN if either series is constant."""
@@ -83,12 +85,11 @@ def _concordance(x: np.ndarray, y: np.ndarray) -> int:
 
 def _falls(values: np.ndarray) -> int:
     """In how many pairs the earlier value is strictly greater."""
-    seen, falls = [], 0
-    for value in values.tolist():
-        place = bisect_right(seen, value)
-        falls += len(seen) - place
-        seen.insert(place, value)
-    return falls
+    if len(values) <= _COMPARED_AT_ONCE:
+        return int(np.count_nonzero(np.triu(values[:, None] > values)))
+    earlier, later = np.array_split(values, 2)
+    across = np.searchsorted(np.sort(later), earlier).sum()
+    return _falls(earlier) + int(across) + _falls(later)
 
 
 def _tie_sizes(values: np.ndarray) -> np.ndarray:

@@ -34,10 +34,10 @@ def map_columns(files: DataFrame) -> DataFrame:
     ``mapped_column`` is null for an extra column, and no file maps two columns to the same one.
     ``confidence`` is the model's probability for that choice. Files with ``header_intact`` are
     mapped as well: a disagreement there hints at values under the wrong name. A dataset without
-    any intact file has nothing to learn from and gives no rows.
+    any intact file has nothing to learn from: its columns come back unmapped, without confidence.
     """
     columns = materialise(describe_columns(files).withColumn("steps", F.transform("shares", _step)))
-    rated = columns.join(F.broadcast(learn_roles(columns)), "dataset").withColumn(
+    rated = columns.join(F.broadcast(learn_roles(columns)), "dataset", "left").withColumn(
         "likelihoods", F.transform("weights", _likelihood)
     )
     chosen = F.coalesce("claimed_role", F.lit(EXTRA))
