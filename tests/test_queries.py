@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+from unittest import mock
 
 import pytest
 
@@ -21,12 +23,33 @@ UNSCALABLE = re.compile(
 
 
 @pytest.fixture(scope="class")
-def runs(request, spark):
+def checked_steps(spark):
+    """Check the plan of whatever is written or checkpointed, where most of the work is."""
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write
+
+    def checked(rows):
+        assert rows.isStreaming or not UNSCALABLE.search(plan_of(rows)), plan_of(rows)
+        return rows
+
+    with mock.patch.multiple(
+        frame_type,
+        checkpoint=lambda rows: checkpoint(checked(rows)),
+        write=property(lambda rows: write.fget(checked(rows))),
+    ):
+        yield
+
+
+@pytest.fixture(scope="class")
+def runs(request, spark, checked_steps):
     """The selected queries, started ahead of their tests. Tiny jobs leave most cores idle."""
+    turns = {name: Lock() for name in QUERIES}
 
     def run(name: str, data_dir: str):
-        result = QUERIES[name](spark, data_dir)
-        return plan_of(result), result.toArrow()
+        # Two runs of one query might publish under the same names.
+        with turns[name]:
+            result = QUERIES[name](spark, data_dir)
+            return plan_of(result), result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(4)
