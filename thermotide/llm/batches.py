@@ -18,18 +18,35 @@ Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 # Working arrays are some tens of times the text that they describe.
 SLICE_BYTES = 1024**2
 
+# Spark's own limit of 64 MB would be held several times over, on both sides of every worker.
+_BATCH_BYTES_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", str(3 * 1024**2))
+
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send small Arrow batches from now on, unless the session has chosen a size."""
+    name, value = _BATCH_BYTES_SETTING
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def slices(batches: Iterable[Batch], max_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
-    """The same rows in pieces of at most ``max_bytes``. A larger row is a piece of its own."""
+    """The :func:`halves` of all batches of a task."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > max_bytes:
-            half = len(batch) // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)], max_bytes)
-        elif len(batch):
-            yield batch
+        yield from halves(batch, max_bytes)
+    # Workers outlive their tasks, and Arrow would keep its peak from whatever they run next.
+    pa.default_memory_pool().release_unused()
+
+
+def halves(batch: Batch, max_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
+    """A batch halved into pieces of at most ``max_bytes``. A larger row is a piece of its own."""
+    if len(batch) > 1 and batch.nbytes > max_bytes:
+        yield from halves(batch.slice(0, len(batch) // 2), max_bytes)
+        yield from halves(batch.slice(len(batch) // 2), max_bytes)
+    elif len(batch):
+        yield batch
 
 
 def batched(
@@ -44,6 +61,7 @@ def batched(
         for piece in slices(batches, max_bytes):
             yield compute(piece)
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)(values)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from thermotide.llm.batches import offsets_of, owners_of, scramble, split_words
+from thermotide.llm.batches import halves, offsets_of, owners_of, scramble, split_words
 
 # A tree's path is one byte for each level, so that it fits a 64-bit integer.
 LEVELS = 8
@@ -32,6 +34,11 @@ class Shingles(NamedTuple):
 
 def shingle(texts: pa.Array, width: int) -> Shingles:
     """Each run of ``width`` lower-cased words. A shorter text, even an empty one, is one run."""
+    sets = [hashes for some in halves(texts) for hashes in _shingle_sets(some, width)]
+    return Shingles(np.concatenate(sets), np.array([len(hashes) for hashes in sets]))
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = split_words(pc.utf8_lower(texts))
     spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
@@ -46,8 +53,7 @@ def shingle(texts: pa.Array, width: int) -> Shingles:
         runs = scramble(runs + spaced[shift : shift + len(runs)])
 
     counts = np.maximum(words.per_text - width + 1, 1)
-    sets = [_distinct(runs[start : start + count]) for start, count in zip(starts, counts)]
-    return Shingles(np.concatenate(sets), np.array([len(hashes) for hashes in sets]))
+    return [_distinct(runs[start : start + count]) for start, count in zip(starts, counts)]
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
@@ -75,16 +81,19 @@ def agreement(paths: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def similarities(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarity of the texts numbered ``left`` to the others in ``right``."""
-    order = np.argsort(shingles.hashes)
-    hashes, owners = shingles.hashes[order], owners_of(shingles.sizes)[order]
-    repeats = np.append(False, hashes[1:] == hashes[:-1])
-    shared = repeats | np.append(repeats[1:], False)
-    columns, owners = np.cumsum(~repeats[shared]) - 1, owners[shared]
-
     common = np.zeros((len(left), len(right)))
-    cuts = np.flatnonzero(np.diff(columns // _COLUMNS)) + 1
-    for rows, places in zip(np.split(owners, cuts), np.split(columns % _COLUMNS, cuts)):
-        holds = np.zeros((len(shingles.sizes), places.max(initial=0) + 1), np.float32)
-        holds[rows, places] = 1
+    for rows, columns in _shared_shingles(shingles):
+        holds = np.zeros((len(shingles.sizes), columns[-1] + 1), np.float32)
+        holds[rows, columns] = 1
         common += holds[left] @ holds[right].T
     return common / (shingles.sizes[left, None] + shingles.sizes[right] - common)
+
+
+def _shared_shingles(shingles: Shingles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Which texts (rows) hold the shingles that several have, ``_COLUMNS`` shingles at a time."""
+    owners = owners_of(shingles.sizes).astype(np.int32)[np.argsort(shingles.hashes)]
+    repeats = np.append(False, np.diff(np.sort(shingles.hashes)) == 0)
+    shared = repeats | np.append(repeats[1:], False)
+    owners, is_new = owners[shared], ~repeats[shared]
+    for start, end in pairwise([*np.flatnonzero(is_new)[::_COLUMNS], len(owners)]):
+        yield owners[start:end], np.cumsum(is_new[start:end]) - 1

@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.llm.batches import batched, broadcast, cut_bytes, offsets_of, slices, utf8_bytes
+from thermotide.llm.batches import (
+    batched,
+    broadcast,
+    cut_bytes,
+    limit_batches,
+    offsets_of,
+    slices,
+    utf8_bytes,
+)
 from thermotide.llm.columns import text_or_empty, with_fields
 from thermotide.llm.piece_model import SPACE_MARK, PieceModel
 from thermotide.llm.viterbi import Segmenter
@@ -38,6 +46,7 @@ def encode(
     A null or empty text has no tokens. Every row is encoded on its own, and columns of those names
     are replaced.
     """
+    limit_batches(rows.sparkSession)
     shared = broadcast(rows.sparkSession, model)
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.checkpoints import materialise
-from thermotide.llm.batches import Words, offsets_of, scramble, slices, split_words, utf8_bytes
+from thermotide.llm.batches import (
+    Words,
+    limit_batches,
+    offsets_of,
+    scramble,
+    slices,
+    split_words,
+    utf8_bytes,
+)
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -82,6 +90,7 @@ def count_words(texts: DataFrame, head_words: int, endings: int) -> WordCounts:
         if tallies:
             yield from summed(tallies)
 
+    limit_batches(texts.sparkSession)
     partial = texts.select("text").mapInArrow(tally, "word string, count long, ending int")
     counts = partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
