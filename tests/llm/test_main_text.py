@@ -67,6 +67,15 @@ CASES = {
         STORY_TEXT,
     ),
     "beside a marked teaser": (f"<div><div>{STORY}</div></div><article>More</article>", STORY_TEXT),
+    "in sections before unnamed comments": (
+        f"<main><div><h1>Title</h1><p>{FIRST}</p>{'<div><p>One</p><p>two</p></div>' * 2}</div>"
+        f"<div>{f'<div><div>Reader</div><p>{prose(4, 30)}</p></div>' * 4}</div></main>",
+        f"Title {FIRST} One two One two",
+    ),
+    "laid out by a table": (
+        f"<table><tr><td>Our site<tr><td>{MENU}</td><td>{STORY}</td><td>Buy this now</table>",
+        STORY_TEXT,
+    ),
     "lists and tables": (
         "<main><ul><li>one<li>two</ul><table><tr><td>three<td>four</table>five<br>six</main>",
         "one two three four five six",

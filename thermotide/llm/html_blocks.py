@@ -20,7 +20,7 @@ _PARAGRAPHS = _HEADINGS | set(
     "address blockquote br caption dd dl dt figcaption figure hgroup hr li ol p pre summary "
     "table tbody td tfoot th thead tr ul".split()
 )
-_CONTAINERS = set("article body center details div head html main section".split())
+_CONTAINERS = set("article body center details div html main section".split())
 _FURNITURE = set("aside dialog fieldset footer form header menu nav".split())
 _WIDGETS = set("audio button canvas label object select svg template video".split())
 _BLOCK_LEVEL = _PARAGRAPHS | _CONTAINERS | _FURNITURE
@@ -58,7 +58,10 @@ class Block:
     """Text between two block-level tags.
 
     Attributes:
-        lead: The kinds of tag since the last block: paragraph, container or furniture.
+        lead: The kinds of tag since the last block: paragraph, furniture, container (a division or
+            cell around several blocks) or box (a division around one at most).
+        by_title: Whether it shares the smallest container of the first ``h1``.
+        after_menu: Whether a run of bare links was taken out just before it.
         article: Numbers the innermost ``article`` or ``main`` element around it; 0 for none.
     """
 
@@ -68,6 +71,8 @@ class Block:
     links: int = 0
     has_plain_words: bool = False
     is_title: bool = False
+    by_title: bool = False
+    after_menu: bool = False
     article: int = 0
 
     @property
@@ -104,6 +109,7 @@ def read_blocks(html: str) -> list[Block]:
             lead = [*run[0].lead, "furniture"]
         else:
             run[0].lead += lead
+            run[0].after_menu, lead = bool(lead), []
             kept += run
     return kept
 
@@ -112,6 +118,7 @@ def _read(html: str, spared: set[int]) -> tuple[list[Block], set[int]]:
     """The blocks, and the numbers of the forms and divisions around the first title or article."""
     blocks, block, pieces = [], Block(), []
     stack, open_names, wrappers = [_Element()], Counter(), {}
+    first_block, end_block, divisions = {}, {}, []
     parts = _MARKUP.split(html) + [None, "/", "html", ""]
     tags = zip(parts[::5], parts[2::5], parts[3::5], parts[4::5])
     for number, (text, closing, name, attributes) in enumerate(tags, 1):
@@ -125,10 +132,10 @@ def _read(html: str, spared: set[int]) -> tuple[list[Block], set[int]]:
             continue
 
         name = name.lower()
-        for _ in range(_ended_by(name, bool(closing), stack, open_names)):
-            around = stack.pop()
-            open_names[around.name] -= 1
-        is_unseen = around.hidden if closing else stack[-1].hidden
+        ended = [stack.pop() for _ in range(_ended_by(name, bool(closing), stack, open_names))]
+        for element in ended:
+            open_names[element.name] -= 1
+        is_unseen = (ended if closing and ended else stack)[-1].hidden
         if not closing and name not in _VOID and not _SELF_CLOSED.search(attributes):
             stack.append(_opened(name, number, attributes, stack[-1], number in spared))
             open_names[name] += 1
@@ -145,11 +152,32 @@ def _read(html: str, spared: set[int]) -> tuple[list[Block], set[int]]:
         if block.text:
             blocks.append(block)
             block = Block()
-        kind = "paragraph" if name in _PARAGRAPHS else "container"
+        kind = "paragraph" if name in _PARAGRAPHS else "box"
         block.lead.append("furniture" if stack[-1].hidden else kind)
+        first_block[number] = len(blocks)
+        for element in ended:
+            end_block[element.number] = len(blocks)
+        if (name in _CONTAINERS or name == "td") and not stack[-1].hidden:
+            own = ended[-1].number if closing and ended else number
+            divisions.append((own, block.lead, len(block.lead) - 1))
+
+    def span(number: int) -> range:
+        return range(first_block.get(number, len(blocks)), end_block.get(number, len(blocks)))
+
+    _mark_containers(blocks, [(span(number), *tag) for number, *tag in divisions])
     return blocks, set().union(*wrappers.values())
 
 
+def _mark_containers(blocks: list[Block], divisions: list[tuple[range, list[str], int]]) -> None:
+    """Given each division tag's blocks and its place in a lead, tell containers from boxes."""
+    containers = [division for division in divisions if len(division[0]) > 1]
+    for _, lead, place in containers:
+        lead[place] = "container"
+    title = next((at for at, block in enumerate(blocks) if block.is_title), -1)
+    for at in min((span for span, *_ in containers if title in span), key=len, default=()):
+        blocks[at].by_title = True
+
+
 def _ended_by(name: str, closing: bool, stack: list[_Element], open_names: Counter) -> int:
     """How many open elements a tag ends: its own, or a paragraph or item that was left open."""
     if not closing:

@@ -2,10 +2,11 @@
 
 A page is a sequence of words, which score above zero, and tags, which score below. A linear scan
 finds the contiguous region with the highest sum. Spark counts on labelled pages how likely each
-kind of token is to lie in the main text. A word scores that probability, and a tag its logarithm.
+kind of token is to lie in the main text. A word scores that probability, and a tag twice its
+logarithm.
 
-Tokens are counted by *zone*: inside or outside the element that a page marks as its article, or
-anywhere on a page that marks none.
+Tokens are counted by *zone*: inside or outside the element that a page marks as its article, by
+name or by putting its title there, or in parts of which the markup says nothing.
 """
 
 from __future__ import annotations
@@ -25,21 +26,25 @@ from thermotide.llm.html_blocks import Block, read_blocks
 Weights = Mapping[tuple[str, str], float]
 
 # How likely each kind of token is to lie in the main text, until labelled pages say otherwise.
-# An insert is furniture between two blocks of one container.
+# An insert is furniture between two blocks of one container, and an edge is a paragraph tag between
+# two of different containers.
 _UNMARKED = {
     "word": 0.9,
     "link word": 0.1,
     "inline": 0.9,
     "paragraph": 0.9,
     "insert": 0.5,
-    "link tag": 0.1,
+    "box": 0.3,
+    "edge": 0.3,
+    "link tag": 0.3,
     "container": 0.002,
     "furniture": 0.002,
 }
+_ZONES = ("inside", "unmarked", "outside")
 _PRIORS = {
     (zone, kind): probability
     for kind, usual in _UNMARKED.items()
-    for zone, probability in (("unmarked", usual), ("inside", 0.999), ("outside", 0.001))
+    for zone, probability in zip(_ZONES, (0.999, usual, 0.001))
 }
 
 # A prior counts as this many tokens, and no probability gets closer than this to 0 or 1.
@@ -54,7 +59,7 @@ _ARTICLE_SHARE = 0.25
 
 def _weight(kind: str, probability: float) -> float:
     probability = min(max(probability, _CERTAINTY), 1 - _CERTAINTY)
-    return probability if kind.endswith("word") else math.log(probability)
+    return probability if kind.endswith("word") else 2 * math.log(probability)
 
 
 DEFAULT_WEIGHTS: Weights = {token: _weight(token[1], prior) for token, prior in _PRIORS.items()}
@@ -129,7 +134,7 @@ def best_region(scores: Sequence[float]) -> range:
 
 def _main_text(html: str, weights: Weights) -> str:
     blocks = read_blocks(html)
-    steps = _tokens(blocks, _marked_article(blocks))
+    steps = _tokens(blocks, _zones(blocks))
     region = best_region([sum(weights[token] * count for token, count in step) for step in steps])
     return " ".join(block.text for block in blocks[region.start // 2 : region.stop // 2])
 
@@ -146,22 +151,31 @@ def _marked_article(blocks: Sequence[Block]) -> int | None:
     return next(believed, None)
 
 
-def _tokens(blocks: Sequence[Block], article: int | None) -> Iterator[list[tuple[tuple, int]]]:
+def _zones(blocks: Sequence[Block]) -> list[str]:
+    """The title's container counts if it holds much of the text and, unlike a page, no menu."""
+    article, titled = _marked_article(blocks), [block for block in blocks if block.by_title]
+    words, all_words = (sum(block.words for block in some) for some in (titled, blocks))
+    has_menu = any(block.after_menu for block in titled[1:])
+    is_telling = words >= _ARTICLE_SHARE * all_words and not has_menu
+
+    def zone(block: Block) -> str:
+        if article and block.article != article:
+            return "outside"
+        return "inside" if (block.by_title if is_telling else article) else "unmarked"
+
+    return list(map(zone, blocks))
+
+
+def _tokens(blocks: Sequence[Block], zones: Sequence[str]) -> Iterator[list[tuple[tuple, int]]]:
     """Two counted lists of tokens for each block: the tags before it, then its own tokens."""
-    zones = ("outside", "inside") if article else ("unmarked", "unmarked")
-    was_inside = False
-    for block in blocks:
-        is_inside = block.article == article
-        between, within = zones[was_inside and is_inside], zones[is_inside]
-        if "container" in block.lead:
-            yield [((between, kind), 1) for kind in block.lead if kind != "paragraph"]
-        else:
-            yield [((between, kind.replace("furniture", "insert")), 1) for kind in block.lead]
+    for block, before, within in zip(blocks, ["unmarked", *zones], zones):
+        between = max(before, within, key=_ZONES.index)
+        renamed = ("paragraph", "edge") if "container" in block.lead else ("furniture", "insert")
+        yield [((between, kind.replace(*renamed)), 1) for kind in block.lead]
         yield [
             ((within, "link word" if block.is_links else "word"), block.words),
             ((within, "link tag" if block.is_links else "inline"), block.inline_tags),
         ]
-        was_inside = is_inside
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +185,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.to_pylist():
             blocks = read_blocks(page["html"])
             region = _region_of(page["text"], blocks)
-            for article in {None, _marked_article(blocks)} if region else ():
-                for at, step in enumerate(_tokens(blocks, article)):
+            for zones in (_zones(blocks), ["unmarked"] * len(blocks)) if region else ():
+                for at, step in enumerate(_tokens(blocks, zones)):
                     for token, count in step:
                         counts[*token, at in region] += count
     if counts:
