@@ -66,15 +66,16 @@ DEFAULT_WEIGHTS: Weights = {token: _weight(token[1], prior) for token, prior in
 
 
 def label_by_markup(pages: DataFrame, html: str = "html", sample_pages: int = 5000) -> DataFrame:
-    """Labelled pages for free: ``html`` and ``main_text`` of pages that mark their own article.
+    """Labelled pages for free: ``html`` and ``main_text`` of pages whose markup leaves no doubt.
 
     They are drawn from about ``sample_pages`` pages.
     """
 
     def marked_text(page: str) -> str:
         blocks = read_blocks(page)
-        article = _marked_article(blocks)
-        return " ".join(block.text for block in blocks if block.article == article)
+        zones = _zones(blocks)
+        inside = (block.text for block, zone in zip(blocks, zones) if zone == "inside")
+        return "" if "unmarked" in zones else " ".join(inside)
 
     def marked_texts(batch: pa.Array) -> pa.Array:
         return pa.array(map(marked_text, batch.to_pylist()), pa.string())
