@@ -13,7 +13,7 @@ from tests.helpers import frame, tuples
 from thermotide.llm.preferences import format_preferences, load_chat_encoding, split_at_divergence
 from thermotide.llm.queries import tokenizer_file
 
-TURNS = "conv_id long, turn long, role string, text string"
+TURNS = "conv_id long, is_chosen boolean, turn long, role string, text string"
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +21,13 @@ def encoding():
     return load_chat_encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
-def table(spark, conversations):
-    rows = [(key, n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)]
+def table(spark, chosen: dict, rejected: dict):
+    rows = [
+        (key, side is chosen, at, *turn)
+        for side in (chosen, rejected)
+        for key, turns in side.items()
+        for at, turn in enumerate(turns)
+    ]
     return frame(spark, rows, TURNS)
 
 
@@ -38,7 +43,7 @@ def test_the_prompt_is_rendered_once_and_only_replies_are_trained(spark, encodin
     shared = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "2+2?")]
     chosen = [("assistant", "4"), ("user", "Sure?"), ("assistant", "Yes")]
     rejected = [("assistant", "5"), ("user", "Sure?")]
-    pairs = split_at_divergence(*(table(spark, {1: shared + end}) for end in (chosen, rejected)))
+    pairs = split_at_divergence(table(spark, {1: shared + chosen}, {1: shared + rejected}))
     (row,) = format_preferences(pairs, encoding).collect()
     assert [row.prompt, row.chosen, row.rejected] == [*map(rendered, (shared, chosen, rejected))]
     assert all(encoding.decode(row[f"{name}_ids"]) == row[name] for name in pairs.columns[2:])
@@ -57,9 +62,7 @@ def test_random_pairs_split_at_their_longest_common_prefix(spark, encoding, turn
 
     starts = {key: [("user", "a"), *turns()] for key in range(150)}
     chosen, rejected = ({key: start + turns() for key, start in starts.items()} for _ in range(2))
-    pairs = split_at_divergence(
-        table(spark, chosen), table(spark, rejected), turns_per_row=turns_per_row
-    )
+    pairs = split_at_divergence(table(spark, chosen, rejected), turns_per_row=turns_per_row)
     found = defaultdict(lambda: ["", "", ""])
     for key, _, *texts in tuples(format_preferences(pairs, encoding).select(pairs.columns)):
         assert all(text.count("<|im_end|>") <= turns_per_row for text in texts)
@@ -72,10 +75,11 @@ def test_random_pairs_split_at_their_longest_common_prefix(spark, encoding, turn
 
 def test_nulls_ties_repeats_and_missing_sides(spark, encoding):
     long_text = "word " * 100_000 + "<|im_end|>"
-    same = [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, None, None, None)]
-    chosen = frame(spark, [*same, *same, (1, 5, "assistant", long_text)], TURNS)
-    chosen = chosen.withColumns({name: F.lit("mine") for name in ("part", "chosen", "key")})
-    pairs = split_at_divergence(chosen, frame(spark, same[::-1], TURNS))
+    same = [(None, None, 0, "user", "b"), (None, None, None, None, None)]
+    same += [(None, side, 0, "user", "a") for side in (True, False, None)]
+    turns = frame(spark, [*same, *same, (1, True, 5, "assistant", long_text)], TURNS)
+    clashing = {name: F.lit("mine") for name in ("part", "chosen", "key")}
+    pairs = split_at_divergence(turns.withColumns(clashing))
     formatted = format_preferences(pairs.withColumn("chosen_ids", F.lit("mine")), encoding)
     equal, lone = formatted.orderBy("conv_id").collect()
     assert equal.prompt == rendered([("unknown", ""), ("user", "a"), ("user", "b")])
@@ -87,4 +91,4 @@ def test_nulls_ties_repeats_and_missing_sides(spark, encoding):
 
 def test_no_turns_give_no_pairs(spark, encoding):
     none = frame(spark, [], TURNS)
-    assert format_preferences(split_at_divergence(none, none), encoding).count() == 0
+    assert format_preferences(split_at_divergence(none), encoding).count() == 0

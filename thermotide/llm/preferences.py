@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from thermotide.llm.batches import batched, broadcast
 from thermotide.llm.columns import text_or_empty, with_fields
-from thermotide.operators.joins import lookup_join
+from thermotide.operators.joins import lookup_join, measured_lookup
 
 # How byte-level BPE vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,9 +50,9 @@ def load_chat_encoding(
 
 
 def split_at_divergence(
-    chosen: DataFrame, rejected: DataFrame, key: str = "conv_id", turns_per_row: int = 1024
+    turns: DataFrame, key: str = "conv_id", turns_per_row: int = 1024
 ) -> DataFrame:
-    """Pair two tables of ``key``, ``turn`` (position), ``role`` and ``text`` by their key.
+    """Pair up rows of ``key``, ``is_chosen``, ``turn`` (position), ``role`` and ``text``.
 
     Returns ``key``, ``part``, and three lists of turns: ``prompt``, the longest common prefix, and
     the rest of ``chosen`` and of ``rejected``. A pair is one row, part 0. So that no conversation
@@ -60,33 +60,25 @@ def split_at_divergence(
 
     Turns are equal if role and text are. Repeated rows count once, and turns with one number are
     ordered by role and text, after any without a number. A null text is empty, null is a key like
-    any other, and a side that is missing has no turns. Other columns are ignored.
+    any other, and a turn whose ``is_chosen`` is null belongs to both sides. A side that is missing
+    has no turns. Other columns are ignored.
     """
-
-    def turns_of(side: str, rows: DataFrame) -> DataFrame:
-        position = F.col("turn").cast("long")
-        turn = F.struct(position.alias("position"), "role", text_or_empty("text").alias("text"))
-        return rows.select(
-            F.col(key).alias("key"),
-            F.greatest(F.floor(position / turns_per_row), F.lit(0)).alias("part"),
-            turn.alias(side),
-        )
-
-    def in_order(side: str) -> Column:
-        turns = F.sort_array(F.collect_set(side))
-        return F.transform(turns, lambda turn: turn.dropFields("position"))
-
-    turns = turns_of("chosen", chosen).unionByName(
-        turns_of("rejected", rejected), allowMissingColumns=True
+    position = F.col("turn").cast("long")
+    turn = F.struct(position.alias("position"), "role", text_or_empty("text").alias("text"))
+    turns = turns.select(
+        F.col(key).alias("key"),
+        F.greatest(F.floor(position / turns_per_row), F.lit(0)).alias("part"),
+        F.when(~F.col("is_chosen").eqNullSafe(False), turn).alias("chosen"),
+        F.when(~F.col("is_chosen").eqNullSafe(True), turn).alias("rejected"),
     )
-    parts = turns.groupBy("key", "part").agg(*(in_order(side).alias(side) for side in _SIDES))
 
     # Only a continued conversation has to know whether an earlier part has diverged.
-    continued = parts.where(F.col("part") > 0)
-    forks = parts.where(F.col("chosen") != F.col("rejected"))
+    later = turns.where(F.col("part") > 0)
+    continued = lookup_join(turns, measured_lookup(later.select("key").distinct()), ["key"], "semi")
+    forks = _gathered(continued).where(F.col("chosen") != F.col("rejected"))
     forks = forks.groupBy("key").agg(F.min("part").alias("fork"))
-    parts = parts.where(F.col("part") == 0).unionByName(
-        lookup_join(continued, forks, ["key"], "left"), allowMissingColumns=True
+    parts = _gathered(turns.where(F.col("part") == 0)).unionByName(
+        lookup_join(_gathered(later), forks, ["key"], "left"), allowMissingColumns=True
     )
 
     agree = F.array_append(F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other)), False)
@@ -128,6 +120,14 @@ def format_preferences(
     return with_fields(tokenised, facts).withColumns(texts)
 
 
+def _gathered(turns: DataFrame) -> DataFrame:
+    def in_order(side: str) -> Column:
+        distinct = F.sort_array(F.collect_set(side))
+        return F.transform(distinct, lambda turn: turn.dropFields("position")).alias(side)
+
+    return turns.groupBy("key", "part").agg(*map(in_order, _SIDES))
+
+
 def _rendered(turns: Column, template: ChatTemplate) -> Column:
     def one(turn: Column) -> Column:
         role = F.coalesce(turn.role, F.lit(template.missing_role))
