@@ -11,7 +11,7 @@ unigram shares. So a model whose weights are all zero is the add-one unigram mod
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -81,7 +81,11 @@ class Vocabulary:
 
     def places(self, tokens: Words) -> np.ndarray:
         """Where each distinct token stands in the head, or -1."""
-        return pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
+        # Arrow hashes the set anew on every call, so the smaller side serves as the set.
+        codes = pc.index_in(self.words, tokens.distinct).fill_null(-1).to_numpy()
+        places = np.full(len(tokens.distinct), -1, np.int32)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        return places
 
     def events(self, tokens: Words, places: np.ndarray, table_rows: int) -> Iterator[Events]:
         """The decisions that spell the tokens, in order and in batches."""
@@ -134,7 +138,7 @@ class Weights:
 
     def log_gains(self, events: Events, log_shares: np.ndarray) -> np.ndarray:
         """For each token, the log of how much likelier its history makes it."""
-        odds, totals = self._odds(events, log_shares)
+        odds, totals = _odds(self._read(events), events, log_shares)
         chosen = odds[np.arange(len(odds)), events.outcomes]
         gains = np.log(chosen) - np.log(totals) - log_shares[events.nodes, events.outcomes]
         return gains.reshape(2, -1).sum(axis=0)
@@ -145,23 +149,47 @@ class Weights:
         A row's step shrinks with the root of its uses, and with its repeats within the batch, which
         would otherwise add up and overshoot.
         """
-        errors, totals = self._odds(events, log_shares)
-        errors /= totals[:, None]
-        errors[np.arange(len(errors)), events.outcomes] -= 1
-        # Scattering takes as long for a pair of weights as for one.
-        pairs = self.values.view(np.complex64)
-        columns = np.arange(pairs.shape[1])
-        for rows in events.rows:
-            before = self.uses[rows]
-            np.add.at(self.uses, rows, 1.0)
-            steps = -1 / (np.sqrt(before + _PRIOR_USES) / learning_rate + self.uses[rows] - before)
-            changes = (errors * steps.astype(np.float32)[:, None]).view(np.complex64)
-            cells = (rows * len(columns))[:, None] + columns
-            np.add.at(pairs.ravel(), cells.ravel(), changes.ravel())
-
-    def _odds(self, events: Events, log_shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = log_shares.take(events.nodes, axis=0)
-        for rows in events.rows:
-            logits += self.values.take(rows, axis=0)
-        odds = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+        read = list(self._read(events))
+        errors, totals = _odds(read, events, log_shares)
+        errors[np.arange(len(errors)), events.outcomes] -= totals
+
+        before = self.uses.take(events.rows)
+        np.add.at(self.uses, events.rows.ravel(), 1.0)
+        repeats = (self.uses.take(events.rows) - before).astype(np.float32)
+        damping = np.sqrt(before.astype(np.float32) + _PRIOR_USES) / learning_rate + repeats
+        for rows, current, steps in zip(events.rows, read, -1 / (damping * totals)):
+            _add_rows(self.values, rows, current, np.einsum("ij,i->ij", errors, steps))
+
+    def _read(self, events: Events) -> Iterator[np.ndarray]:
+        return (self.values.take(rows, axis=0) for rows in events.rows)
+
+
+def _odds(
+    weights: Iterable[np.ndarray], events: Events, log_shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of each decision's logits, and their sum."""
+    logits = log_shares.take(events.nodes, axis=0)
+    for rows in weights:
+        logits += rows
+    odds = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    return odds, np.einsum("ij->i", odds)
+
+
+def _add_rows(
+    table: np.ndarray, rows: np.ndarray, current: np.ndarray, changes: np.ndarray
+) -> None:
+    """A faster ``np.add.at(table, rows, changes)``, given the rows' ``current`` values.
+
+    One change to each row is written as a whole row. Only the others are scattered cell by cell,
+    and those in pairs, which take no longer than single cells.
+    """
+    places, writers = np.arange(len(rows), dtype=np.int16), np.empty(len(table), np.int16)
+    writers[rows] = places
+    overwritten = np.flatnonzero(writers.take(rows) != places)
+    whole_row = np.dtype((np.void, table.strides[0]))
+    current += changes
+    table.view(whole_row).put(rows, current.view(whole_row))
+
+    pairs = changes.take(overwritten, axis=0).view(np.complex64)
+    cells = (rows[overwritten] * pairs.shape[1])[:, None] + np.arange(pairs.shape[1])
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), pairs.ravel())
