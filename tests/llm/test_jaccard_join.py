@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, tuples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, edited, given_rows, prose
-from thermotide.llm import jaccard_join, lsh_forest, minhash, queries
+from thermotide.llm import lsh_forest, minhash, queries, tiles
 from thermotide.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from thermotide.llm.lsh_forest import Forest
 from thermotide.operators import joins
@@ -37,11 +38,14 @@ def by_brute_force(documents) -> list[tuple]:
 
 
 def corpus() -> list[tuple]:
-    """Copies, a crowd around the threshold, a long chain, a shared passage and odd texts."""
+    """Copies, a crowd around the threshold, a chain, a shared passage, templates, odd texts."""
     crowd, ribbon, passage = prose(1, 120), prose(2, 600).split(), prose(3, 60)
     texts = [edited(crowd, seed, seed % 4) for seed in range(80)]
     texts += [" ".join(ribbon[start : start + 104]) for start in range(0, 400, 10)]
     texts += [f"{passage} {prose(100 + seed, 25)}" for seed in range(30)]
+    for seed, extra in ((8, 1), (9, 8), (10, 8)):
+        texts += [f"{prose(seed, 44)} stamp{n // 2} {prose(n // 2, extra)}" for n in range(24)]
+    texts += [prose(9, 44)]
     texts += [prose(4, 50)] * 20 + [prose(4, 50).upper().replace(" ", "\n ")]
     texts += [" ".join(prose(5, 104).split()[:words]) for words in (104, 84)]
     texts += [" ".join(prose(6, 104).split()[:words]) for words in (104, 83)]
@@ -53,12 +57,45 @@ def corpus() -> list[tuple]:
 @pytest.mark.parametrize("is_cramped", [False, True], ids=["roomy", "in small tiles, shuffled"])
 def test_classes_and_links_are_those_of_all_pairs(spark, monkeypatch, is_cramped):
     if is_cramped:
-        monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 9)
+        monkeypatch.setattr(tiles, "BLOCK_TEXTS", 9)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     found = similarity_classes(frame(spark, corpus(), DOCUMENTS).repartition(3))
     assert tuples(found) == by_brute_force(corpus())
 
 
+def test_every_pair_is_counted_once_whatever_homes_the_leaves_take(spark, monkeypatch):
+    def scattered(leaves, depth: int):
+        home = F.greatest(F.xxhash64("id") % 60, F.lit(0))
+        nodes = F.transform("paths", lambda path: F.shiftright(path, 8 * (minhash.LEVELS - depth)))
+        groups = F.posexplode(F.array_prepend(nodes, home)).alias("place", "node")
+        members = leaves.select("id", "size", home.alias("home"), groups)
+        return members.withColumn("tree", F.col("place") - 1).drop("place")
+
+    monkeypatch.setattr(lsh_forest, "neighbourhoods", scattered)
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 9)
+    documents = [(key, text) for key, text in corpus() if len(text or "") < 5000]
+    found = similarity_classes(frame(spark, documents, DOCUMENTS), Forest(trees=12))
+    assert tuples(found) == by_brute_force(documents)
+
+
+def test_a_crowd_without_private_shingles_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 2)
+    ring = prose(2, 90).split()
+    documents = [(start, " ".join((ring * 2)[start : start + 90])) for start in range(0, 90, 10)]
+    found = similarity_classes(frame(spark, documents, DOCUMENTS))
+    assert tuples(found) == by_brute_force(documents)
+
+
+def test_crowds_from_one_template_or_passage_leave_one_text_to_compare(spark, monkeypatch):
+    tiling = mock.Mock(wraps=tiles.in_many_tiles)
+    monkeypatch.setattr(tiles, "in_many_tiles", tiling)
+    stamped = [f"{prose(1, 100)} stamp{n}" for n in range(5000)]
+    padded = [f"{prose(2, 60)} only{n} {prose(10 + n, 20)}" for n in range(5000)]
+    found = similarity_classes(frame(spark, enumerate(stamped + padded), DOCUMENTS))
+    assert tuples(found) == [(n, 0, 4999) if n < 5000 else (n, n, 0) for n in range(10_000)]
+    assert tuples(tiling.call_args.args[0].select("id", "copies")) == [(0, 5000)]
+
+
 def test_the_given_documents_lose_no_link(spark, medium_dir):
     documents = [(row["doc_id"], row["text"]) for row in given_rows(medium_dir, "documents")]
     assert tuples(queries.near_duplicate_classes(spark, medium_dir)) == by_brute_force(documents)

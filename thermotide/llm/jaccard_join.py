@@ -2,30 +2,25 @@
 
 1. Each document is reduced to a digest and a signature, and copies collapse into one leaf.
 2. An LSH forest gathers the leaves into groups of candidates.
-3. Groups are cut into tiles of bounded size, where the similarities are computed exactly.
-4. A tile reports each leaf's number of links and a spanning forest, never its pairs, and connected
-   components turn those into classes.
+3. Crowded groups are thinned out, exactly, by the shingles that only one of their texts has.
+4. Tiles of bounded size compute the exact similarities.
+5. Connected components turn the tiles' spanning forests into classes.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermotide.checkpoints import materialise
-from thermotide.llm import lsh_forest, minhash
+from thermotide.checkpoints import materialise, materialise_observing
+from thermotide.llm import crowds, lsh_forest, minhash, tiles
 from thermotide.llm.batches import batched
 from thermotide.llm.columns import text_or_empty, with_fields
-from thermotide.llm.lsh_forest import Forest
+from thermotide.llm.lsh_forest import GROUP, Forest
 from thermotide.operators.components import least_connected
 from thermotide.operators.joins import lookup_join, measured_lookup
 
-# A tile compares two blocks of a group, each of about this size at most.
-BLOCK_TEXTS = 512
-BLOCK_SHINGLES = 500_000
-
 
 def similarity_classes(
     documents: DataFrame, forest: Forest = Forest(), key: str = "doc_id", text: str = "text"
@@ -46,7 +41,8 @@ def similarity_classes(
     texts = texts.where(F.col("id").isNotNull()).withColumn("version", F.xxhash64("text"))
     signed = materialise(_signed(texts, forest))
     leaves = materialise(_collapse_copies(signed))
-    found = materialise(_verified_links(texts, leaves, forest))
+    depth = lsh_forest.matched_depth(leaves, forest)
+    found = _verified_links(_candidates(texts, leaves, depth), forest, depth)
 
     roots = least_connected(found.select("id", "root"))
     facts = (
@@ -86,10 +82,11 @@ def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
         shingles = minhash.shingle(batch, forest.shingle_words)
         paths = pa.array(minhash.tree_paths(shingles, forest.trees).ravel())
         paths = pa.FixedSizeListArray.from_arrays(paths, forest.trees).cast(pa.list_(pa.int64()))
-        fields = [pa.array(shingles.digests()), pa.array(shingles.sizes), paths]
+        fields = [shingles.digests(), pa.array(shingles.sizes), paths]
         return pa.StructArray.from_arrays(fields, ["digest", "size", "paths"])
 
-    signature = batched(sign, F.col("text"), "digest binary, size long, paths array<long>")
+    schema = f"digest {minhash.DIGEST}, size long, paths array<long>"
+    signature = batched(sign, F.col("text"), schema)
     first = F.min(F.struct("version", "digest", "size", "paths")).alias("first")
     return with_fields(texts, signature).groupBy("id").agg(first).select("id", "first.*")
 
@@ -100,69 +97,46 @@ def _collapse_copies(signed: DataFrame) -> DataFrame:
     return leaves.select("digest", "copies", "first.*")
 
 
-def _verified_links(texts: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
-    """For each tile and linked leaf in it: ``id``, its ``links`` there, and their ``root``."""
-    depth = lsh_forest.matched_depth(leaves, forest)
+def _candidates(texts: DataFrame, leaves: DataFrame, depth: int) -> DataFrame:
+    """The leaves that meet another, with ``text``, ``home``, and their groups in two lists."""
     members = materialise(lsh_forest.neighbourhoods(leaves, depth))
-    load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)
-    cuts = members.groupBy("tree", "node").agg(F.ceil(load).alias("blocks"))
+    loads = members.groupBy(*GROUP).agg((tiles.load() > 1).alias("is_crowded"))
     # A leaf is in one group for each tree at most, and in its home.
-    groups = F.collect_list(F.struct("tree", "node", "blocks")).alias("groups")
-    wanted = lookup_join(members, cuts, ["tree", "node"]).groupBy("id", "home").agg(groups)
-
-    candidates = (
-        texts.join(measured_lookup(wanted), "id")
-        .dropDuplicates(["id", "version"])
-        .join(leaves.select("id", "version", "copies", "paths"), ["id", "version"])
-        .select("id", "home", "copies", "paths", "text", F.inline("groups"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-    return candidates.groupBy("tree", "node", "low", "high").applyInArrow(
-        lambda tile: _verify_tile(tile, forest, depth), "id long, root long, links long"
+    group, is_crowded = F.struct(*GROUP), F.col("is_crowded")
+    wanted = lookup_join(members, loads, GROUP).groupBy("id", "home")
+    wanted = wanted.agg(
+        F.collect_list(F.when(~is_crowded, group)).alias("small"),
+        F.collect_list(F.when(is_crowded, group)).alias("crowded"),
     )
+    distinct = texts.join(measured_lookup(wanted), "id").dropDuplicates(["id", "version"])
+    return distinct.join(leaves, ["id", "version"])
+
 
+def _verified_links(candidates: DataFrame, forest: Forest, depth: int) -> DataFrame:
+    """Rows of ``id``, a ``root`` in its class, and ``links`` that add up to all of the leaf's."""
+    is_crowded = F.size("crowded") > 0
+    candidates, seen = materialise_observing(
+        candidates, shingles=F.sum(F.when(is_crowded, F.col("size")))
+    )
 
-def _verify_tile(tile: pa.Table, forest: Forest, depth: int) -> pa.Table:
-    tile = tile.sort_by("id")
-    due = _pairs_due(tile, depth)
-    linked = np.zeros_like(due)
-    left, right = np.flatnonzero(due.any(axis=1)), np.flatnonzero(due.any(axis=0))
-    if len(left):
-        shingles = minhash.shingle(tile["text"].combine_chunks(), forest.shingle_words)
-        alike = minhash.similarities(shingles, left, right)
-        linked[np.ix_(left, right)] = alike >= forest.threshold
-    linked &= due
-    linked = linked | linked.T
-    ids, links = tile["id"].to_numpy(), linked @ tile["copies"].to_numpy()
-    report = pa.table({"id": ids, "root": ids[_least_reachable(linked)], "links": links})
-    return report.filter(links > 0)
-
-
-def _pairs_due(tile: pa.Table, depth: int) -> np.ndarray:
-    """The pairs of rows that this tile, and no other, has to compare."""
-    blocks, homes = tile["block"].to_numpy(), tile["home"].to_numpy()
-    tree, low, high = (tile[name][0].as_py() for name in ("tree", "low", "high"))
-    due = (blocks == low)[:, None] & (blocks == high)
-    if low == high:
-        due = np.triu(due, 1)
-    if tree >= 0:
-        due &= homes[:, None] != homes
-        nodes = lsh_forest.prefixes(lsh_forest.path_matrix(tile["paths"].combine_chunks()), depth)
-        for earlier in nodes.T[:tree]:
-            due &= earlier[:, None] != earlier
-    return due
-
-
-def _least_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric adjacency matrix, the first row of its component."""
-    roots = np.arange(len(linked))
-    unseen = linked.any(axis=1)
-    while unseen.any():
-        root = unseen.argmax()
-        frontier = np.array([root])
-        while len(frontier):
-            roots[frontier], unseen[frontier] = root, False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return roots
+    def members(rows: DataFrame, groups: str) -> DataFrame:
+        return rows.select("*", F.inline(groups)).drop("small", "crowded")
+
+    placed = tiles.in_one_tile(members(candidates, "small"))
+    if not seen["shingles"]:
+        return materialise(tiles.verify(placed, forest, depth))
+
+    crowd, at_home = candidates.where(is_crowded), F.col("tree") < 0
+    crowded_home = F.when(F.array_min("crowded.tree") < 0, F.col("home"))
+    twins = crowds.thin_out(crowd.withColumn("home", crowded_home), seen["shingles"], forest)
+    # At home, the first twin stands for all. Elsewhere each has candidates of its own.
+    is_first = F.col("id") == F.col("twin")
+    thinned = members(crowd.join(twins, "id"), "crowded").where(is_first | ~at_home)
+    copies = F.when(at_home, F.col("twin_copies")).otherwise(F.col("copies"))
+    crowded = tiles.in_many_tiles(thinned.withColumn("copies", copies))
+    found = materialise(tiles.verify(placed.union(crowded.select(placed.columns)), forest, depth))
+
+    of_firsts = found.where(at_home).groupBy("id").sum("links").toDF("twin", "links")
+    links = F.col("twin_links") + F.zeroifnull(F.when(~is_first, F.col("links")))
+    of_twins = lookup_join(twins, of_firsts, ["twin"], "left").select("id", "twin", links)
+    return found.drop("tree").union(materialise(of_twins.where(of_twins[2] > 0)))

@@ -21,6 +21,9 @@ from thermotide.checkpoints import materialise
 from thermotide.llm.minhash import LEVELS, agreement
 from thermotide.operators.joins import lookup_join
 
+# The columns that name a group of candidates.
+GROUP = ("tree", "node")
+
 # Signatures misjudge a similarity by up to about this much.
 _ESTIMATE_MARGIN = 0.05
 
@@ -101,24 +104,24 @@ def neighbourhoods(leaves: DataFrame, depth: int) -> DataFrame:
 
     Returns ``id``, ``size``, ``home``, and the group as ``tree`` and ``node``.
     """
-    node, leaf = ["tree", "node"], Window.partitionBy("id")
+    leaf = Window.partitionBy("id")
     passes = leaves.select("id", "size", F.posexplode("paths").alias("tree", "path")).select(
         "id", "size", "tree", F.shiftright("path", _bits_below(depth)).alias("node")
     )
     members = passes.withColumn("home", F.col("id"))
     for how in ("inner", "left"):
-        offered = lookup_join(members, _mixed_nodes(members), node, how)
+        offered = lookup_join(members, _mixed_nodes(members), GROUP, how)
         nearest = F.min(F.coalesce("least", "home")).over(leaf)
         members = materialise(offered.withColumn("home", nearest).drop("least"))
 
     homes = members.select("id", "size", "home").distinct()
     homes = homes.withColumns({"tree": F.lit(-1), "node": F.col("home")})
-    return homes.unionByName(lookup_join(members, _mixed_nodes(members), node, "left_semi"))
+    return homes.unionByName(lookup_join(members, _mixed_nodes(members), GROUP, "left_semi"))
 
 
 def _mixed_nodes(members: DataFrame) -> DataFrame:
     """The nodes whose leaves have more than one home, with the ``least`` of these."""
-    spans = members.groupBy("tree", "node").agg(
+    spans = members.groupBy(*GROUP).agg(
         F.min("home").alias("least"), F.max("home").alias("greatest")
     )
     return spans.where(F.col("least") < F.col("greatest")).drop("greatest")

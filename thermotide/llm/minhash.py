@@ -16,6 +16,8 @@ from thermotide.llm.batches import halves, offsets_of, owners_of, scramble, spli
 # A tree's path is one byte for each level, so that it fits a 64-bit integer.
 LEVELS = 8
 
+DIGEST = "struct<plain: long, scrambled: long>"
+
 # Shingles compared by one matrix product.
 _COLUMNS = 2048
 
@@ -26,10 +28,11 @@ class Shingles(NamedTuple):
     hashes: np.ndarray
     sizes: np.ndarray
 
-    def digests(self) -> list[bytes]:
-        """128 bits for each text that are equal where the sets of shingles are."""
-        sets = np.split(self.hashes, offsets_of(self.sizes)[1:-1])
-        return [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets]
+    def digests(self) -> pa.Array:
+        """For each set, the exclusive or of its hashes, both as they are and scrambled."""
+        starts, forms = offsets_of(self.sizes)[:-1], (self.hashes, scramble(self.hashes))
+        folded = [np.bitwise_xor.reduceat(form, starts).view(np.int64) for form in forms]
+        return pa.StructArray.from_arrays(folded, ["plain", "scrambled"])
 
 
 def shingle(texts: pa.Array, width: int) -> Shingles:
