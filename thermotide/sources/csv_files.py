@@ -51,13 +51,13 @@ def read_published_csv(spark: SparkSession, path: str, required: Sequence[str])
     """
     lines = read_lines(spark, path)
     records = as_records(lines)
-    files, any_spans_lines = _checked(_survey(records, required), required)
+    files, any_spans_lines = _checked(_outline(records, required), required)
     if any_spans_lines:
         spanning = files.where("spans_lines")
         joined = join_quoted_lines(lookup_join(lines, spanning, ["uri"], "left_semi"))
         joined = materialise(as_records(joined))
         records = lookup_join(records, spanning, ["uri"], "left_anti").unionByName(joined)
-        files = files.where("NOT spans_lines").union(_survey(joined, required))
+        files = files.where("NOT spans_lines").union(_outline(joined, required))
         files, _ = _checked(files, required)
 
     # A header is known by its text, so records that repeat it are taken out with it and put back.
@@ -67,7 +67,7 @@ def read_published_csv(spark: SparkSession, path: str, required: Sequence[str])
     return _bound(data.unionByName(repeats), required)
 
 
-def _survey(records: DataFrame, required: Sequence[str]) -> DataFrame:
+def _outline(records: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file: its ``first_record``, the ``copies`` of that, and the columns that it names."""
     text = F.col("text")
     names_all = reduce(and_, (text.contains(name.partition('"')[0]) for name in required))
@@ -87,7 +87,7 @@ def _survey(records: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def _checked(files: DataFrame, required: Sequence[str]) -> tuple[DataFrame, bool]:
-    """The survey as a lookup, and whether any file's cells span lines. Raises for a bad header."""
+    """The outline as a lookup, and whether any cells span lines. Raises for a bad header."""
     lacks_columns = F.array_contains("places", -1) & ~F.col("spans_lines")
     files, seen = materialise_observing(
         files,
