@@ -86,6 +86,13 @@ def test_the_mixed_corpus_has_the_target_shares_whatever_its_layout(spark, model
     assert tuples(mix(documents.repartition(5), model, weights)) == rows
 
 
+def test_a_domain_that_is_all_but_absent_passes_its_weight_on(spark, caplog):
+    posteriors = np.array([[1 - 1e-12, 1e-12]] * 50 + [[0.8, 0.2]])
+    _, rates = fitted_rates(spark, np.array([1000] * 50 + [1]), posteriors, [1, 1])
+    assert rates[:-1] == pytest.approx(1, abs=0.01) and rates[-1] <= 10
+    assert "Domain 1 can give 2 of" in caplog.text
+
+
 def test_rows_without_tokens_or_domains_stay_as_they_are(spark, model):
     blank = frame(spark, [(None, None, None), (1, "", "law"), (1, "", "law")], LABELLED)
     assert tuples(mix(blank, model, {"law": 1})) == tuples(blank)

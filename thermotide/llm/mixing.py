@@ -68,23 +68,26 @@ def fit_mixture(
     epochs: float = 1.0,
     tolerance: float = 1e-4,
     max_steps: int = 100,
+    max_boost: float = 10.0,
 ) -> Mixture:
     """Fit rates for rows of ``n_tokens`` and ``posteriors``, which are read once for each step.
 
     The mix holds ``epochs`` times the corpus's tokens, shared out by ``weights``, one for each
     domain. Descent ends when no total is off, or no total still moves, by ``tolerance`` of the mix.
-    Targets that no rates can meet are approached as closely as possible, with a warning. A domain
-    without tokens passes its weight on to the others; if none is left, all rates are ``epochs``.
+    Targets that no rates can meet are approached as closely as possible, with a warning.
+
+    No domain is asked for more than ``max_boost`` times its natural share, or a few documents that
+    faintly resemble an absent one would be repeated without end. What it can't give is passed on to
+    the others. If no weighted domain has any tokens, all rates are ``epochs``.
     """
     if epochs <= 0 or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("epochs must be positive, and weights finite and not negative.")
     natural = _domain_tokens(memberships, F.lit(1.0), len(weights))
-    usable = [weight if size else 0.0 for weight, size in zip(weights, natural)]
-    if not any(usable):
+    if not any(weight and size for weight, size in zip(weights, natural)):
         return Mixture(epochs)
 
     budget = epochs * sum(natural)
-    targets = tuple(budget * weight / sum(usable) for weight in usable)
+    targets = _shared_out(budget, weights, [max_boost * epochs * size for size in natural])
     steps, run = (), 0
     before = now = tuple(epochs * size for size in natural)
 
@@ -145,6 +148,19 @@ def mix(
     return rated.select("row", repeats).select("row.*")
 
 
+def _shared_out(budget: float, weights: Sequence[float], limits: Sequence[float]) -> tuple:
+    """Shares in proportion to the weights, except that none passes its limit."""
+    shares = [0.0] * len(weights)
+    waiting = [at for at, weight in enumerate(weights) if weight]
+    waiting.sort(key=lambda at: limits[at] / weights[at])
+    for served, at in enumerate(waiting):
+        due = (budget - sum(shares)) * weights[at] / sum(weights[rest] for rest in waiting[served:])
+        shares[at] = min(due, limits[at])
+        if shares[at] < due:
+            _log.warning("Domain %d can give %.0f of its %.0f tokens.", at, shares[at], due)
+    return tuple(shares)
+
+
 def _domain_tokens(memberships: DataFrame, rate: Column, domains: int) -> tuple[float, ...]:
     """The tokens that each domain is expected to get at these rates."""
     drawn = memberships.select((rate * F.col("n_tokens")).alias("tokens"), "posteriors")
