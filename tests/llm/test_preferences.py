@@ -73,6 +73,25 @@ def test_random_pairs_split_at_their_longest_common_prefix(spark, encoding, turn
         assert found[key] == [rendered(prompt), *map(rendered, rest)]
 
 
+def test_turn_numbers_only_order_the_turns(spark):
+    rows = [(1, True, 10**9 * at, "user", text) for at, text in enumerate("abc")]
+    rows += [(1, False, 5000 + at, "user", text) for at, text in enumerate("abd")]
+    (pair,) = split_at_divergence(frame(spark, rows, TURNS)).collect()
+    said = ["".join(turn.text for turn in turns) for turns in pair[2:]]
+    assert (pair.part, said) == (0, ["ab", "c", "d"])
+
+
+@pytest.mark.parametrize("number", [7, None])
+def test_a_flood_of_turns_with_one_number_is_cut_into_parts(spark, number):
+    texts = [f"{n:04}" for n in range(1000)]
+    rows = [(1, None, number, "user", text) for text in texts if text != "0425"]
+    rows += [(1, True, number, "user", "0425"), (2, None, number, "user", "alone")]
+    *parts, other = tuples(split_at_divergence(frame(spark, rows * 2, TURNS), turns_per_row=50))
+    assert [part[1] for part in parts] == list(range(20)) and other[:2] == (2, 0)
+    found = [[turn["text"] for part in parts for turn in part[column]] for column in (2, 3, 4)]
+    assert found == [texts[:425], texts[425:], texts[426:]]
+
+
 def test_nulls_ties_repeats_and_missing_sides(spark, encoding):
     long_text = "word " * 100_000 + "<|im_end|>"
     same = [(None, None, 0, "user", "b"), (None, None, None, None, None)]

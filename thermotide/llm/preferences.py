@@ -15,9 +15,11 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.checkpoints import materialise
 from thermotide.llm.batches import batched, broadcast
 from thermotide.llm.columns import text_or_empty, with_fields
-from thermotide.operators.joins import lookup_join, measured_lookup
+from thermotide.operators.joins import lookup_join
+from thermotide.operators.skew import by_group_size, value_positions
 
 # How byte-level BPE vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,29 +58,22 @@ def split_at_divergence(
 
     Returns ``key``, ``part``, and three lists of turns: ``prompt``, the longest common prefix, and
     the rest of ``chosen`` and of ``rejected``. A pair is one row, part 0. So that no conversation
-    can outgrow a task, turns from ``turns_per_row`` on continue in further parts, to be appended.
+    can outgrow a task, a side's turns after its first ``turns_per_row`` continue in further parts,
+    to be appended.
 
-    Turns are equal if role and text are. Repeated rows count once, and turns with one number are
-    ordered by role and text, after any without a number. A null text is empty, null is a key like
-    any other, and a turn whose ``is_chosen`` is null belongs to both sides. A side that is missing
-    has no turns. Other columns are ignored.
+    Turns are equal if role and text are; their numbers only put them in order. Repeated rows count
+    once, and turns with one number are ordered by role and text, after any without a number. A null
+    text is empty, null is a key like any other, and a turn whose ``is_chosen`` is null belongs to
+    both sides. A side that is missing has no turns. Other columns are ignored.
     """
-    position = F.col("turn").cast("long")
-    turn = F.struct(position.alias("position"), "role", text_or_empty("text").alias("text"))
-    turns = turns.select(
-        F.col(key).alias("key"),
-        F.greatest(F.floor(position / turns_per_row), F.lit(0)).alias("part"),
-        F.when(~F.col("is_chosen").eqNullSafe(False), turn).alias("chosen"),
-        F.when(~F.col("is_chosen").eqNullSafe(True), turn).alias("rejected"),
-    )
-
-    # Only a continued conversation has to know whether an earlier part has diverged.
-    later = turns.where(F.col("part") > 0)
-    continued = lookup_join(turns, measured_lookup(later.select("key").distinct()), ["key"], "semi")
-    forks = _gathered(continued).where(F.col("chosen") != F.col("rejected"))
-    forks = forks.groupBy("key").agg(F.min("part").alias("fork"))
-    parts = _gathered(turns.where(F.col("part") == 0)).unionByName(
-        lookup_join(_gathered(later), forks, ["key"], "left"), allowMissingColumns=True
+    position = F.col("turn").cast("long").alias("position")
+    turn = F.struct(position, "role", text_or_empty("text").alias("text"))
+    parts = by_group_size(
+        turns.select(F.col(key).alias("key"), "is_chosen", turn.alias("turn")),
+        ["key"],
+        ordinary=_in_one_part,
+        crowded=lambda long_ones: _in_many_parts(long_ones, turns_per_row),
+        crowded_rows=turns_per_row,
     )
 
     agree = F.array_append(F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other)), False)
@@ -120,9 +115,27 @@ def format_preferences(
     return with_fields(tokenised, facts).withColumns(texts)
 
 
+def _in_one_part(turns: DataFrame) -> DataFrame:
+    first = F.lit(0).cast("long")
+    return _gathered(turns.withColumn("part", first)).withColumn("fork", first)
+
+
+def _in_many_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Cut each side by the ranks of its turns. ``fork`` is the first part whose sides differ."""
+    is_chosen = F.col("is_chosen")
+    sides = F.when(is_chosen.isNull(), F.lit([True, False])).otherwise(F.array(is_chosen))
+    distinct = turns.withColumn("is_chosen", F.explode(sides)).distinct()
+    ranked = value_positions(distinct, ["key", "is_chosen"], "turn")
+    cut = ranked.withColumn("part", F.floor(F.col("rows_below") / turns_per_row))
+    parts = materialise(_gathered(cut))
+    forks = parts.where(F.col("chosen") != F.col("rejected"))
+    return lookup_join(parts, forks.groupBy("key").min("part").toDF("key", "fork"), ["key"], "left")
+
+
 def _gathered(turns: DataFrame) -> DataFrame:
     def in_order(side: str) -> Column:
-        distinct = F.sort_array(F.collect_set(side))
+        belongs = ~F.col("is_chosen").eqNullSafe(side != "chosen")
+        distinct = F.sort_array(F.collect_set(F.when(belongs, F.col("turn"))))
         return F.transform(distinct, lambda turn: turn.dropFields("position")).alias(side)
 
     return turns.groupBy("key", "part").agg(*map(in_order, _SIDES))
