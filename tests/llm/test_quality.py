@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, given_rows, prose
 from thermotide.llm import queries
 from thermotide.llm.quality import drop_low_quality, fit_quality_model, with_quality
@@ -56,12 +56,33 @@ def test_scores_are_those_of_the_textbook_formula(spark, documents, monkeypatch,
         return np.log(len(rows) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2
 
     labels = frame(spark, [*MARKS, MARKS[0], (None, 1), (60, None), (61, 7), (999, 0)], LABELS)
-    model = fit_quality_model(documents, labels, pooling=0.4, shrinkage=0.9)
+    model = fit_quality_model(documents, labels, poolings=[0.4], shrinkages=[0.9])
     scores = [score for _, _, score, _ in tuples(with_quality(documents, model))]
     expected = np.exp(log_joint(good) - np.logaddexp(log_joint(good), log_joint(bad)))
     assert scores == pytest.approx(expected, rel=1e-6, abs=1e-300)
 
 
+def test_cross_validation_takes_the_better_shrinkage_wherever_it_stands(spark, medium_dir):
+    given = queries.read_table(spark, medium_dir, "documents")
+    labels = queries.read_table(spark, medium_dir, "labels")
+
+    def factor(*shrinkages: float) -> np.ndarray:
+        return fit_quality_model(given, labels, [0.3], shrinkages).classes[1].inverse_factor
+
+    # Shrunk all the way, the classes share one covariance, and a plane can't surround good texts.
+    assert factor(1.0, 0.03) == pytest.approx(factor(0.03))
+    assert factor(0.03, 1.0) == pytest.approx(factor(0.03))
+
+
+def test_held_out_labels_sway_no_score(spark, small_dir, tmp_path):
+    labels = queries.read_table(spark, small_dir, "labels")
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    flipped = F.when(is_held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    queries.read_table(spark, small_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(*(queries.quality_scores(spark, each) for each in (small_dir, tmp_path)))
+
+
 def test_statistics_of_a_text_worked_out_by_hand():
     found = dict(zip(NAMES, statistics(pa.array(["other", "Go go go go,\n4 $.", ""]))[1]))
     assert np.expm1([found.pop("words"), found.pop("word_length")]) == pytest.approx([6, 2])

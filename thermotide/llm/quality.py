@@ -1,24 +1,32 @@
 """A quality classifier: regularised quadratic discriminant analysis (Friedman, 1989).
 
 Good and bad texts are each modelled as a Gaussian over the statistics of a text. Spark sums the
-moments of all labelled texts, so fitting collects two small matrices whatever the corpus's size.
+moments of all labelled texts, so fitting collects a few small matrices whatever the corpus's size.
+How far the covariances are shrunk is chosen by cross-validation on those same labels.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.checkpoints import materialise_observing
+from thermotide.checkpoints import materialise, materialise_observing
 from thermotide.llm.batches import batched
 from thermotide.llm.columns import text_or_empty, with_fields
 from thermotide.llm.text_statistics import NAMES, statistics
 from thermotide.operators import joins
 
+# What cross-validation chooses from. The strongest come first, and so win ties.
+POOLINGS = (0.9, 0.6, 0.3, 0.1, 0.0)
+SHRINKAGES = (0.3, 0.1, 0.03, 0.01)
+FOLDS = 5
+
 # Keeps a statistic that never varies in training from deciding everything later.
 _LEAST_VARIANCE = 0.01
 
@@ -58,42 +66,32 @@ class QualityModel:
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
-    pooling: float = 0.3,
-    shrinkage: float = 0.03,
+    poolings: Sequence[float] = POOLINGS,
+    shrinkages: Sequence[float] = SHRINKAGES,
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
 ) -> QualityModel:
     """Learn from every document that ``labels`` marks as 0 (bad) or 1 (good).
 
-    Each class's covariance moves by ``pooling`` towards that of both, and then by ``shrinkage``
-    towards the diagonal of overall variances.
+    Each class's covariance moves by one of ``poolings`` towards that of both, and then by one of
+    ``shrinkages`` towards the diagonal of overall variances. The pair with the least squared error
+    over ``FOLDS`` folds is taken. Copies of a text share a fold, so none vouches for another.
 
     Null keys and other labels are ignored. A repeated label counts once; a repeated document counts
     each time, and one with both labels counts for both. Unless both classes occur, the model gives
     every text the smoothed share of good ones, which is 0.5 for no labels at all.
     """
-    if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
-        raise ValueError("pooling must be in [0, 1] and shrinkage in (0, 1].")
-    known = labels.select(F.col(key).alias("id"), F.col(label).alias("label"))
-    known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
-    known, seen = materialise_observing(known, size=joins.lookup_bytes(known.columns))
-    known = joins.broadcast_if_small(known, seen["size"])
+    choices = list(product(poolings, shrinkages))
+    if not choices or not all(0 <= pooled <= 1 and 0 < shrunk <= 1 for pooled, shrunk in choices):
+        raise ValueError("poolings must be in [0, 1] and shrinkages in (0, 1], and neither empty.")
+    known = labels.select(key, label).toDF("id", "label")
     texts = documents.select(key, text_or_empty(text)).toDF("id", "text")
-    # With few labels, only their texts are described. With many, numbers are shuffled, not texts.
-    if seen["size"] <= joins.BROADCAST_BYTES:
-        examples = _described(joins.lookup_join(texts, known, ["id"]))
-    else:
-        examples = joins.lookup_join(_described(texts), known, ["id"])
-
-    # A leading 1 puts the counts and the plain sums among the sums of products.
-    moments = np.zeros((2, len(NAMES) + 1, len(NAMES) + 1))
-    terms = examples.select("label", F.array_prepend("point", 1.0).alias("point"))
-    terms = terms.select("*", F.posexplode("point").alias("row", "value"))
-    products = [F.sum(F.col("value") * F.col("point")[at]) for at in range(len(NAMES) + 1)]
-    for mark, row, *sums in terms.groupBy("label", "row").agg(*products).collect():
-        moments[int(mark), row] = sums
-    return _from_moments(moments, pooling, shrinkage)
+    examples = materialise(_examples(texts, known))
+    moments = _moments_by_fold(examples)
+    errors = _validation_errors(examples, moments, choices)
+    # Rounded, so that the order in which tasks add up cannot decide between equally good choices.
+    return _from_moments(moments.sum(axis=0), *choices[errors.round(6).argmin()])
 
 
 def with_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -118,15 +116,62 @@ def _score(model: QualityModel, text: str) -> Column:
     return batched(score, text_or_empty(text), "double")
 
 
+def _examples(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``point``, ``label`` and ``fold`` of each labelled text."""
+    known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct()
+    known, seen = materialise_observing(known, size=joins.lookup_bytes(known.columns))
+    known = joins.broadcast_if_small(known, seen["size"])
+    # With few labels, only their texts are described. With many, numbers are shuffled, not texts.
+    if seen["size"] <= joins.BROADCAST_BYTES:
+        examples = _described(joins.lookup_join(texts, known, ["id"]))
+    else:
+        examples = joins.lookup_join(_described(texts), known, ["id"])
+    fold = F.pmod(F.xxhash64("point"), F.lit(FOLDS)).alias("fold")
+    return examples.select("point", F.col("label").cast("int"), fold)
+
+
 def _described(rows: DataFrame) -> DataFrame:
     """The rows with a ``point``, their statistics, in place of their ``text``."""
+    point = batched(lambda texts: _as_lists(statistics(texts)), F.col("text"), "array<double>")
+    return with_fields(rows, F.struct(point.alias("point"))).drop("text")
 
-    def as_lists(texts: pa.Array) -> pa.Array:
-        points = pa.FixedSizeListArray.from_arrays(pa.array(statistics(texts).ravel()), len(NAMES))
-        return points.cast(pa.list_(pa.float64()))
 
-    point = batched(as_lists, F.col("text"), "array<double>")
-    return with_fields(rows, F.struct(point.alias("point"))).drop("text")
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    rows = pa.FixedSizeListArray.from_arrays(pa.array(matrix.ravel()), matrix.shape[1])
+    return rows.cast(pa.list_(pa.float64()))
+
+
+def _moments_by_fold(examples: DataFrame) -> np.ndarray:
+    """Sums of products by fold and label. A leading 1 puts the counts and plain sums among them."""
+    width = len(NAMES) + 1
+    terms = examples.withColumn("point", F.array_prepend("point", 1.0))
+    terms = terms.select("*", F.posexplode("point").alias("row", "value"))
+    products = [F.sum(F.col("value") * F.col("point")[at]) for at in range(width)]
+    moments = np.zeros((FOLDS, 2, width, width))
+    for fold, mark, row, *sums in terms.groupBy("fold", "label", "row").agg(*products).collect():
+        moments[fold, mark, row] = sums
+    return moments
+
+
+def _validation_errors(
+    examples: DataFrame, moments: np.ndarray, choices: Sequence[tuple[float, float]]
+) -> np.ndarray:
+    """Each choice's sum of squared errors, with every example scored by the other folds' model."""
+    others = (np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(FOLDS))
+    models = [[_from_moments(rest, *choice) for choice in choices] for rest in others]
+
+    def squared_errors(batch: pa.Array) -> pa.Array:
+        points = batch.field("point").flatten().to_numpy().reshape(len(batch), -1)
+        marks, folds = (batch.field(name).to_numpy() for name in ("label", "fold"))
+        scores = np.empty((len(batch), len(choices)))
+        for fold, candidates in enumerate(models):
+            unseen = points[folds == fold]
+            scores[folds == fold] = np.stack([each.probabilities(unseen) for each in candidates], 1)
+        return _as_lists(np.square(scores - marks[:, None]))
+
+    errors = examples.select(batched(squared_errors, F.struct("*"), "array<double>").alias("error"))
+    sums = (F.zeroifnull(F.sum(F.col("error")[at])) for at in range(len(choices)))
+    return np.array(errors.agg(*sums).first())
 
 
 def _from_moments(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
