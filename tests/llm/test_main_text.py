@@ -62,6 +62,42 @@ CASES = {
         f"<div class='content-sidebar-wrap'>{STORY}<div class='sidebar'>{CHATTER}</div></div>",
         STORY_TEXT,
     ),
+    "in a form after a skip link": (
+        f"<a href='#top'>Skip</a><div class=header><h1>Site</h1></div><form><div>{STORY}</div>",
+        STORY_TEXT,
+    ),
+    "marked, in a wrapper named after the sidebar": (
+        f"<h1>Site</h1><div class='content-sidebar-wrap'><main>{STORY}</main>"
+        f"<aside>{CHATTER}</aside></div>",
+        STORY_TEXT,
+    ),
+    "in an article named like furniture": (
+        f"<p>Welcome</p><article class='post sponsored'>{STORY}</article>",
+        STORY_TEXT,
+    ),
+    "open to comments": (
+        f"<p>{CHATTER}</p><article class='post comments-open'>{STORY}</article>",
+        STORY_TEXT,
+    ),
+    "after a header that is left open": (f"<header>Site<main>{STORY}</main>", STORY_TEXT),
+    "untitled, between a site's title and long comments": (
+        f"<div class=header><h1>Site</h1></div><div><p>{FIRST}</p></div>"
+        f"<section class=comments><article>{CHATTER}</article></section>",
+        FIRST,
+    ),
+    "named in camel case and by roles": (
+        f"<div class=hasSidebar>{STORY}<div class=userComments><p>{CHATTER}</div>"
+        "<p id=cookieNotice>Accept<p role=search>Find<p style='visibility: hidden'>No</div>",
+        STORY_TEXT,
+    ),
+    "after self-closed scripts and titles": (
+        f"<script src='a.js'/><svg><title/></svg><article>{STORY}</article>",
+        STORY_TEXT,
+    ),
+    "with a comment in its code": (
+        "<main><pre><code>x = 1 <span class='token comment'># one</span></code></pre></main>",
+        "x = 1 # one",
+    ),
     "among marked teasers": (
         f"<main><article>{STORY}<article>{CHATTER}</article></article><article>{SECOND}</article>",
         STORY_TEXT,
@@ -152,7 +188,9 @@ def test_the_scan_finds_the_greatest_sum(scores):
     assert sum(scores[at] for at in best_region(scores)) == max(sums)
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<b>x", "</i>", "&#9"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "<script ", "<b>x", "</i>", "&#9", "<form><h1>"]
+)
 def test_broken_markup_is_read_in_linear_time(piece):
     started = time.process_time()
     read_blocks(piece * 100_000 + "9" * 5000)

@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import groupby
+from itertools import accumulate, groupby, takewhile
 from typing import NamedTuple
 
 # HTML element names by the part they play.
@@ -25,17 +25,24 @@ _FURNITURE = set("aside dialog fieldset footer form header menu nav".split())
 _WIDGETS = set("audio button canvas label object select svg template video".split())
 _BLOCK_LEVEL = _PARAGRAPHS | _CONTAINERS | _FURNITURE
 _ENDED_BY_SIBLING = set("a dd dt li td th tr".split())
+_WRAPPERS = set("article div form section".split())
+_LANDMARKS = ("main", "h1", "article")
 
 # Words in class, id and role attributes that name furniture.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|adsense|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
-    r"contentinfo|cookies?|copyright|dialog|discussion|foot|footer|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|reply|share|"
-    r"sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
+    r"(?<![a-z])(?:ads?|adsense|advert\w*|banner|breadcrumbs?|comment(?:s|list)?|complementary|"
+    r"consent|contentinfo|cookies?|copyright|dialog|discussion|foot|footer|masthead|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|reply|"
+    r"share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])"
 )
+_FURNITURE_ROLES = set("alertdialog menubar search tooltip".split())
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _OWN_HEADER_NAME = re.compile(r"(?:article|entry|post|story)[-_]+header")
-_STATE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+_STATE_NAME = re.compile(
+    r"(?<![a-z])(?:(?:has|no|with|without|tag|category)[-_]\S*|comments[-_](?:open|closed))"
+)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Adjacent blocks that hold nothing but this many links are a menu, whatever they are called.
 _MENU_LINKS = 3
@@ -43,7 +50,8 @@ _MENU_LINKS = 3
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*+>|\Z)"
+    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>])"
+    r"(?:[^<>]*+(?<=/)>|.*?(?:</\1\s*+>|\Z))"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -95,12 +103,19 @@ class _Element(NamedTuple):
     in_byline: bool = False
 
 
+class _Wrapper(NamedTuple):
+    """A hidden element around a ``landmark``, and its share of all the page's text."""
+
+    number: int
+    landmark: str
+    share: float
+
+
 def read_blocks(html: str) -> list[Block]:
     """The blocks that hold text, in page order, with references decoded and spaces collapsed."""
     blocks, wrappers = _read(html, spared=set())
-    if not blocks and wrappers:
-        # Some pages lie wholly in one form, or in an element that is named after its sidebar.
-        blocks, _ = _read(html, spared=wrappers)
+    if spared := _misnamed(wrappers, blocks):
+        blocks, _ = _read(html, spared)
 
     kept, lead = [], []
     for is_links, run in groupby(blocks, lambda block: block.is_links):
@@ -114,11 +129,24 @@ def read_blocks(html: str) -> list[Block]:
     return kept
 
 
-def _read(html: str, spared: set[int]) -> tuple[list[Block], set[int]]:
-    """The blocks, and the numbers of the forms and divisions around the first title or article."""
+def _misnamed(wrappers: list[_Wrapper], blocks: list[Block]) -> set[int]:
+    """The elements that only look like furniture. The less else a page has, the more are believed.
+
+    Some pages lie wholly in one form, or in an element that is named after its sidebar.
+    """
+    has_story = any(block.is_title or block.article for block in blocks)
+    return {
+        number
+        for number, landmark, share in wrappers
+        if not blocks or landmark == "main" or (landmark == "h1" and share > 0.5 and not has_story)
+    }
+
+
+def _read(html: str, spared: set[int]) -> tuple[list[Block], list[_Wrapper]]:
+    """The blocks, and the hidden elements that might hold the article."""
     blocks, block, pieces = [], Block(), []
-    stack, open_names, wrappers = [_Element()], Counter(), {}
-    first_block, end_block, divisions = {}, {}, []
+    stack, open_names, hiders = [_Element()], Counter(), {name: set() for name in _LANDMARKS}
+    first_block, end_block, end_tag, divisions = {}, {}, {}, []
     parts = _MARKUP.split(html) + [None, "/", "html", ""]
     tags = zip(parts[::5], parts[2::5], parts[3::5], parts[4::5])
     for number, (text, closing, name, attributes) in enumerate(tags, 1):
@@ -135,12 +163,15 @@ def _read(html: str, spared: set[int]) -> tuple[list[Block], set[int]]:
         ended = [stack.pop() for _ in range(_ended_by(name, bool(closing), stack, open_names))]
         for element in ended:
             open_names[element.name] -= 1
+            end_tag[element.number] = number
         is_unseen = (ended if closing and ended else stack)[-1].hidden
         if not closing and name not in _VOID and not _SELF_CLOSED.search(attributes):
-            stack.append(_opened(name, number, attributes, stack[-1], number in spared))
+            # In code, a span's class tells its colour, and "comment" is one of those.
+            is_spared = number in spared or (name == "span" and open_names["code"] > 0)
+            stack.append(_opened(name, number, attributes, stack[-1], is_spared))
             open_names[name] += 1
-            if name in ("h1", "article", "main") and name not in wrappers:
-                wrappers[name] = {each.number for each in stack if each.name in ("div", "form")}
+            if name in hiders:
+                _add_hidden(stack, hiders[name])
         if is_unseen and name != "html":
             continue
 
@@ -165,7 +196,29 @@ def _read(html: str, spared: set[int]) -> tuple[list[Block], set[int]]:
         return range(first_block.get(number, len(blocks)), end_block.get(number, len(blocks)))
 
     _mark_containers(blocks, [(span(number), *tag) for number, *tag in divisions])
-    return blocks, set().union(*wrappers.values())
+    return blocks, _wrappers(hiders, parts[::5], end_tag) if any(hiders.values()) else []
+
+
+def _add_hidden(stack: list[_Element], found: set[_Element]) -> None:
+    """Add the hidden ones of the open elements, visiting none that was added before."""
+    found.update(takewhile(lambda each: each.hidden and each not in found, reversed(stack)))
+
+
+def _wrappers(
+    hiders: dict[str, set[_Element]], texts: list[str], end_tag: dict[int, int]
+) -> list[_Wrapper]:
+    """No furniture may hold ``main``, so whatever does was left open. Others must be wrappers."""
+    before = [0, *accumulate(len(text.strip()) for text in texts)]
+
+    def share(number: int) -> float:
+        return (before[end_tag.get(number, -1)] - before[number]) / max(before[-1], 1)
+
+    return [
+        _Wrapper(element.number, landmark, share(element.number))
+        for landmark, elements in hiders.items()
+        for element in elements
+        if landmark == "main" or element.name in _WRAPPERS
+    ]
 
 
 def _mark_containers(blocks: list[Block], divisions: list[tuple[range, list[str], int]]) -> None:
@@ -191,8 +244,12 @@ def _ended_by(name: str, closing: bool, stack: list[_Element], open_names: Count
 
 def _opened(name: str, number: int, attributes: str, parent: _Element, is_spared: bool) -> _Element:
     if parent.hidden or is_spared:
-        return parent._replace(name=name, number=number)
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+        article = number if name == "article" else parent.article
+        return parent._replace(name=name, number=number, article=article)
+    values = {
+        key.lower(): _CAMEL_HUMP.sub("-", value).strip("\"'").lower()
+        for key, value in _ATTRIBUTE.findall(attributes)
+    }
     # A heading's id is usually made from its words, and the page's classes describe all of it.
     keys = ("class", "role") + (() if name in _HEADINGS else ("id",))
     names = " ".join(values[key] for key in keys if key in values)
@@ -204,7 +261,8 @@ def _opened(name: str, number: int, attributes: str, parent: _Element, is_spared
         (not is_own_header and (is_header or name in _FURNITURE or name in _WIDGETS))
         or bool(_FURNITURE_NAME.search(names))
         or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
+        or values.get("role") in _FURNITURE_ROLES
+        or bool(_INVISIBLE.search(values.get("style", "")))
     )
     is_article = name in ("article", "main") or values.get("role") in ("article", "main")
     in_link = parent.in_link or (name == "a" and "href" in values)
