@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, tuples
+from tests.helpers import frame, plan_of, tuples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, edited, given_rows, prose
 from thermotide.llm import lsh_forest, minhash, queries, tiles
 from thermotide.llm.jaccard_join import drop_near_duplicates, similarity_classes
@@ -113,6 +113,15 @@ def test_one_row_of_each_class_stays_whatever_its_columns(spark):
     assert [row[:2] for row in tuples(kept)] == tuples([*rows[2:6], (4, None)])
 
 
+@pytest.mark.parametrize("limit", [10**6, -1], ids=["keys broadcast", "keys shuffled"])
+def test_texts_are_shuffled_only_to_drop_very_many_copies(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    rows = [(key, prose(key // 2, 50)) for key in range(6)] + [(None, prose(0, 50))]
+    kept = drop_near_duplicates(frame(spark, rows, DOCUMENTS))
+    assert ("hashpartitioning" in plan_of(kept)) == (limit < 0)
+    assert tuples(kept) == tuples(rows[::2])
+
+
 def test_rows_that_share_a_key_are_one_document(spark):
     documents = frame(spark, [(1, prose(1, 50)), (1, prose(2, 50))] * 2, DOCUMENTS)
     assert tuples(similarity_classes(documents)) == [(1, 1, 0)]

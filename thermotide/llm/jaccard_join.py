@@ -20,6 +20,7 @@ from thermotide.llm.columns import text_or_empty, with_fields
 from thermotide.llm.lsh_forest import GROUP, Forest
 from thermotide.operators.components import least_connected
 from thermotide.operators.joins import lookup_join, measured_lookup
+from thermotide.operators.skew import by_group_size
 
 
 def similarity_classes(
@@ -64,15 +65,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each of the :func:`similarity_classes`.
 
-    It is the one of least key. Rows without a key belong to no class, and all stay.
+    It is the one of least key. Rows without a key belong to no class, and all stay. While the keys
+    to drop are few enough to broadcast, only rows that share their key are shuffled.
     """
+
+    def one_for_each_key(rows: DataFrame) -> DataFrame:
+        versions = Window.partitionBy(key).orderBy(F.xxhash64(text_or_empty(text)))
+        rank = "_" + max(rows.columns, key=len)
+        keyed = rows.where(F.col(key).isNotNull()).withColumn(rank, F.row_number().over(versions))
+        return keyed.where(keyed[-1] == 1).drop(rank).union(rows.where(F.col(key).isNull()))
+
     classes = similarity_classes(documents, forest, key, text)
-    firsts = classes.where(F.col(key) == F.col("class_id")).select(key)
-    versions = Window.partitionBy(key).orderBy(F.xxhash64(text_or_empty(text)))
-    rank = "_" + max(documents.columns, key=len)
-    keyed = documents.where(F.col(key).isNotNull()).withColumn(rank, F.row_number().over(versions))
-    kept = keyed.where(keyed[-1] == 1).drop(rank).join(firsts, keyed[key] == firsts[key], "semi")
-    return kept.union(documents.where(F.col(key).isNull()))
+    copies = measured_lookup(classes.where(F.col(key) != F.col("class_id")).select(key))
+    distinct = by_group_size(documents, [key], lambda rows: rows, one_for_each_key, crowded_rows=1)
+    return lookup_join(distinct, copies, [key], "left_anti")
 
 
 def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
