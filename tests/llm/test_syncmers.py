@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, plan_of, tuples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, edited, prose
 from thermotide.llm.syncmers import Syncmers, as_text, likeness, locate, with_fingerprints
+from thermotide.operators import joins
 
 
 def spark_hash(values: list[bytes]) -> int:
@@ -56,13 +57,16 @@ def test_likeness_falls_with_the_edits(spark):
     assert equal == (True, True, False, False, False, False)
 
 
-def test_a_passage_is_located_in_any_surroundings(spark):
+@pytest.mark.parametrize("limit", [10**6, -1], ids=["passages broadcast", "passages shuffled"])
+def test_a_passage_is_located_in_any_surroundings(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     passage = " ".join(f"word{number}" for number in range(13))
     texts = [f"{prose(1, 70)} {passage} {prose(2, 30)}", f"{passage} x {passage}"]
     texts += [prose(3, 99), None]
     passages = frame(spark, [(7, passage), (8, None)], DOCUMENTS)
     found = locate(passages, frame(spark, enumerate(texts), DOCUMENTS))
     assert [row[:3] for row in tuples(found)] == [(7, 0, 70), (7, 1, 0), (7, 1, 14)]
+    assert ("BroadcastHashJoin" in plan_of(found)) == (limit > 0)
 
 
 def test_no_documents_have_no_fingerprints(spark):

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.llm.columns import let, text_or_empty, with_fields
+from thermotide.operators.joins import lookup_join, measured_lookup
 
 # A token is a word of up to 32 characters, or one character of Thai, Lao, Chinese or Japanese.
 _TOKEN = r"[^\s\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]{1,32}|\S"
@@ -96,7 +97,8 @@ def locate(passages: DataFrame, documents: DataFrame, syncmers: Syncmers = Syncm
     Shared anchors that imply the same ``offset``, the document's token at which the passage would
     start, make one row: ``passage_id``, ``doc_id``, ``offset`` and ``n_anchors``. A shared run of
     ``2 * k - s - 1`` tokens is always found. An anchor that a passage repeats counts where it
-    first stands, so repetitive texts give no more rows than they have anchors.
+    first stands, so repetitive texts give no more rows than they have anchors. The documents'
+    anchors are shuffled only if those of the passages are too many to broadcast.
     """
 
     def anchors_of(rows: DataFrame, name: str) -> DataFrame:
@@ -104,6 +106,6 @@ def locate(passages: DataFrame, documents: DataFrame, syncmers: Syncmers = Syncm
 
     sought = anchors_of(passages, "passage_id").groupBy("passage_id", "hash")
     sought = sought.agg(F.min("position").alias("start")).where(F.col("start") >= 0)
-    hits = anchors_of(documents, "doc_id").join(sought, "hash")
+    hits = lookup_join(anchors_of(documents, "doc_id"), measured_lookup(sought), ["hash"])
     offset = (F.col("position") - F.col("start")).alias("offset")
     return hits.groupBy("passage_id", "doc_id", offset).agg(F.count("*").alias("n_anchors"))
