@@ -136,3 +136,9 @@ def test_the_sea_level_rule_reduces_to_years_before_it_shuffles(spark, small_dir
     plan = plan_of(sea_level_facts(Inputs(spark, small_dir).staged(SEA_LEVEL)))
     assert "partial_max" in plan.rpartition("Exchange")[2]
     assert "uhslc" not in plan and "IsNotNull(day)" in plan
+
+
+def test_a_lookup_join_leaves_columns_of_any_name_alone(spark):
+    rows = frame(spark, [(1, "mine"), (2, "other")], "key long, _lookup_key string")
+    lookup = frame(spark, [(1, "found")], "key long, value string")
+    assert_same_rows(joins.lookup_join(rows, lookup, ["key"]), [(1, "mine", "found")])

@@ -6,6 +6,7 @@ a form that lets adaptive execution split the hot key over many tasks.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -36,7 +37,7 @@ def lookup_join(
     has no shuffle of its own, so a plain join would not be split. Null-safe equality partitions by
     other expressions than a grouping does, which meets both conditions.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: f"_lookup_{key}_{uuid.uuid4().hex[:8]}" for key in keys}
     matches = reduce(and_, (F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys))
     condition = matches if where is None else matches & where
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
