@@ -89,8 +89,30 @@ def test_the_mixed_corpus_has_the_target_shares_whatever_its_layout(spark, model
 def test_a_domain_that_is_all_but_absent_passes_its_weight_on(spark, caplog):
     posteriors = np.array([[1 - 1e-12, 1e-12]] * 50 + [[0.8, 0.2]])
     _, rates = fitted_rates(spark, np.array([1000] * 50 + [1]), posteriors, [1, 1])
-    assert rates[:-1] == pytest.approx(1, abs=0.01) and rates[-1] <= 10
-    assert "Domain 1 can give 2 of" in caplog.text
+    assert rates == pytest.approx(1, abs=0.01)
+    assert "Domain 1 is absent" in caplog.text
+
+
+@pytest.mark.parametrize("rare", [10_000, 10], ids=["one in a hundred", "one in 100,000"])
+def test_rare_domains_reach_their_full_targets(spark, caplog, rare):
+    tokens, weights = np.array([10**6 - 3 * rare, rare, rare, rare]), [0.4, 0.2, 0.2, 0.2]
+    _, rates = fitted_rates(spark, tokens, np.eye(4), weights)
+    assert rates * tokens / 10**6 == pytest.approx(weights, abs=1e-4)
+    assert not caplog.text
+
+
+def test_a_domain_with_a_hundredth_of_the_texts_fills_a_fifth_of_the_mix(spark, model):
+    documents = frame(spark, ROWS[:2800] + ROWS[-28:], LABELLED)
+    tokens = Counter()
+    for _, text, domain in tuples(mix(documents, model, {"news": 0.8, "law": 0.2})):
+        tokens[domain] += len(text.split())
+    assert tokens["law"] / tokens.total() == pytest.approx(0.2, abs=0.01)
+
+
+def test_a_target_within_reach_is_met_though_its_domain_is_never_the_likeliest(spark):
+    tokens, posteriors = np.array([900, 100]), np.array([[1.0, 0.0], [0.6, 0.4]])
+    _, rates = fitted_rates(spark, tokens, posteriors, [0.8, 0.2], tolerance=1e-3)
+    assert (rates * tokens) @ posteriors == pytest.approx([800, 200], abs=1)
 
 
 def test_rows_without_tokens_or_domains_stay_as_they_are(spark, model):

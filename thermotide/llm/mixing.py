@@ -68,7 +68,6 @@ def fit_mixture(
     epochs: float = 1.0,
     tolerance: float = 1e-4,
     max_steps: int = 100,
-    max_boost: float = 10.0,
 ) -> Mixture:
     """Fit rates for rows of ``n_tokens`` and ``posteriors``, which are read once for each step.
 
@@ -76,18 +75,20 @@ def fit_mixture(
     domain. Descent ends when no total is off, or no total still moves, by ``tolerance`` of the mix.
     Targets that no rates can meet are approached as closely as possible, with a warning.
 
-    No domain is asked for more than ``max_boost`` times its natural share, or a few documents that
-    faintly resemble an absent one would be repeated without end. What it can't give is passed on to
-    the others. If no weighted domain has any tokens, all rates are ``epochs``.
+    A domain gets its full target however rare it is. Only an absent one passes its weight on to the
+    others, or a few documents that faintly resemble it would be repeated without end. A domain is
+    absent if no row with tokens has it as its likeliest, nor holds more of it than the mix should.
+    If all weighted domains are absent, all rates are ``epochs``.
     """
     if epochs <= 0 or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("epochs must be positive, and weights finite and not negative.")
-    natural = _domain_tokens(memberships, F.lit(1.0), len(weights))
-    if not any(weight and size for weight, size in zip(weights, natural)):
+    weights = _without_absent(memberships, weights)
+    if not any(weights):
         return Mixture(epochs)
 
+    natural = _domain_tokens(memberships, F.lit(1.0), len(weights))
     budget = epochs * sum(natural)
-    targets = _shared_out(budget, weights, [max_boost * epochs * size for size in natural])
+    targets = tuple(budget * weight / sum(weights) for weight in weights)
     steps, run = (), 0
     before = now = tuple(epochs * size for size in natural)
 
@@ -148,17 +149,22 @@ def mix(
     return rated.select("row", repeats).select("row.*")
 
 
-def _shared_out(budget: float, weights: Sequence[float], limits: Sequence[float]) -> tuple:
-    """Shares in proportion to the weights, except that none passes its limit."""
-    shares = [0.0] * len(weights)
-    waiting = [at for at, weight in enumerate(weights) if weight]
-    waiting.sort(key=lambda at: limits[at] / weights[at])
-    for served, at in enumerate(waiting):
-        due = (budget - sum(shares)) * weights[at] / sum(weights[rest] for rest in waiting[served:])
-        shares[at] = min(due, limits[at])
-        if shares[at] < due:
-            _log.warning("Domain %d can give %.0f of its %.0f tokens.", at, shares[at], due)
-    return tuple(shares)
+def _without_absent(memberships: DataFrame, weights: Sequence[float]) -> Sequence[float]:
+    """The weights, with 0 for each domain that is absent."""
+    if not any(weights):
+        return weights
+
+    def is_present(domain: int) -> Column:
+        share = F.get("posteriors", domain)
+        is_likeliest = share == F.array_max("posteriors")
+        return F.bool_or(is_likeliest | (share > weights[domain] / sum(weights)))
+
+    worded = memberships.where(F.col("n_tokens") > 0)
+    present = worded.agg(*map(is_present, range(len(weights)))).first()
+    for domain, weight in enumerate(weights):
+        if weight and not present[domain]:
+            _log.warning("Domain %d is absent and passes its weight on.", domain)
+    return [weight if found else 0.0 for weight, found in zip(weights, present)]
 
 
 def _domain_tokens(memberships: DataFrame, rate: Column, domains: int) -> tuple[float, ...]:
