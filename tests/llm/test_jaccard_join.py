@@ -131,15 +131,24 @@ def test_no_documents_have_no_classes(spark):
     assert similarity_classes(frame(spark, [], DOCUMENTS)).count() == 0
 
 
-def test_prefixes_shorten_as_links_get_weaker(spark):
-    def depth(edits: int) -> int:
-        originals = [prose(seed, 300) for seed in range(300)]
-        texts = pa.array(originals + [edited(text, 1, edits) for text in originals])
-        paths = minhash.tree_paths(minhash.shingle(texts, 5), Forest().trees).tolist()
-        leaves = frame(spark, enumerate(paths), "id long, paths array<long>")
-        return lsh_forest.matched_depth(leaves, Forest())
-
-    assert depth(edits=1) > depth(edits=6) == Forest().depth_for({0.8: 1})
+def test_prefixes_shorten_as_links_get_weaker():
+    forests = [Forest(threshold=threshold) for threshold in (0.95, 0.8, 0.6)]
+    assert [forest.depth for forest in forests] == [8, 5, 2]
+    assert all(forest.recall(forest.depth) >= forest.target_recall for forest in forests)
+
+
+def test_a_crowd_of_close_copies_hides_no_link_between_other_texts(spark):
+    wholes = [prose(seed, 104).split() for seed in range(100, 2100)]
+    sides = [[" ".join(words[:end]) for words in wholes] for end in (104, 84)]
+    left, right = (minhash.tree_paths(minhash.shingle(pa.array(side), 5), 32) for side in sides)
+    # A pair at the threshold that shares no whole path, so that only a shorter prefix finds it.
+    elusive = np.flatnonzero((left != right).all(axis=1))[0]
+    pair = [(key, side[elusive]) for key, side in enumerate(sides)]
+    template = prose(1, 300)
+    crowd = [(key, f"{template} stamp{key}") for key in range(2, 3002)]
+    found = tuples(similarity_classes(frame(spark, pair + crowd, DOCUMENTS)))
+    assert found[:2] == by_brute_force(pair) == [(0, 0, 1), (1, 0, 1)]
+    assert found[2:] == [(key, 2, 2999) for key, _ in crowd]
 
 
 def test_prefixes_match_as_often_as_the_recall_assumes():

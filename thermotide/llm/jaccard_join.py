@@ -31,7 +31,7 @@ def similarity_classes(
     Two documents are linked if their similarity is at least the forest's threshold. ``n_links``
     counts the documents linked to this one, copies included. A class is all that chains of links
     connect, and is named by its least key. No link is false; the forest's target recall bounds the
-    share that may be missed.
+    chance that any given one is missed.
 
     Words are split at white space and lower-cased. A text shorter than a shingle is one shingle, so
     it links only to the same words, and null and blank texts link to each other. Rows without a key
@@ -42,8 +42,7 @@ def similarity_classes(
     texts = texts.where(F.col("id").isNotNull()).withColumn("version", F.xxhash64("text"))
     signed = materialise(_signed(texts, forest))
     leaves = materialise(_collapse_copies(signed))
-    depth = lsh_forest.matched_depth(leaves, forest)
-    found = _verified_links(_candidates(texts, leaves, depth), forest, depth)
+    found = _verified_links(_candidates(texts, leaves, forest.depth), forest, forest.depth)
 
     roots = least_connected(found.select("id", "root"))
     facts = (

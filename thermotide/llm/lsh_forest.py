@@ -3,13 +3,12 @@
 Each tree is a prefix trie over one part of the signatures. A path is packed into an integer, so
 sorting the paths lays out the trie's leaves, and a node is the run of paths with one prefix. Two
 texts are candidates if they lie under one node in any tree. The prefix starts at full length and is
-shortened until the corpus's own links would be found at the target recall.
+shortened until a link right at the threshold would be found at the target recall. Closer links are
+found more surely, so the recall holds for each link, whatever else the corpus contains.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,15 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermotide.checkpoints import materialise
-from thermotide.llm.minhash import LEVELS, agreement
+from thermotide.llm.minhash import LEVELS
 from thermotide.operators.joins import lookup_join
 
 # The columns that name a group of candidates.
 GROUP = ("tree", "node")
 
-# Signatures misjudge a similarity by up to about this much.
-_ESTIMATE_MARGIN = 0.05
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -40,18 +36,18 @@ class Forest:
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Shingles need a word at least, and the threshold must be in (0, 1].")
-        if self.recall({self.threshold: 1}, depth=1) < self.target_recall:
+        if self.recall(depth=1) < self.target_recall:
             raise ValueError(f"{self.trees} trees cannot reach a recall of {self.target_recall}.")
 
-    def recall(self, links: Mapping[float, float], depth: int) -> float:
-        """The expected share of links, counted by similarity, that match a prefix this long."""
-        missed = sum(count * (1 - alike**depth) ** self.trees for alike, count in links.items())
-        return 1 - missed / sum(links.values())
+    def recall(self, depth: int) -> float:
+        """The chance that a link at the threshold matches a prefix this long in some tree."""
+        return 1 - (1 - self.threshold**depth) ** self.trees
 
-    def depth_for(self, links: Mapping[float, float]) -> int:
-        """Shorten the prefix level by level until such links reach the target recall."""
+    @property
+    def depth(self) -> int:
+        """The longest prefix at which every link reaches the target recall."""
         depth = LEVELS
-        while depth > 1 and self.recall(links, depth) < self.target_recall:
+        while self.recall(depth) < self.target_recall:
             depth -= 1
         return depth
 
@@ -70,31 +66,6 @@ def _bits_below(depth: int) -> int:
     return 8 * (LEVELS - depth)
 
 
-def matched_depth(leaves: DataFrame, forest: Forest) -> int:
-    """The longest prefix that reaches the target recall on these leaves (``id``, ``paths``).
-
-    Adjacent leaves of the first sorted trie show how alike the corpus's links are; each is weighted
-    by the inverse of its chance to be seen. One link right at the threshold is always assumed.
-    """
-    links = Counter({forest.threshold: 1.0})
-    shortest = forest.depth_for(links)
-
-    def adjacent_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = path_matrix(batch["paths"])
-            nodes = prefixes(paths[:, 0], shortest)
-            seen = np.flatnonzero(nodes[1:] == nodes[:-1])
-            yield pa.record_batch({"alike": agreement(paths[seen], paths[seen + 1])})
-
-    trie = leaves.select("id", "paths").orderBy(F.col("paths")[0], "id")
-    estimates = trie.mapInArrow(adjacent_leaves, "alike double")
-    likely = estimates.where(F.col("alike") >= forest.threshold - _ESTIMATE_MARGIN)
-    for estimate, count in likely.groupBy("alike").count().collect():
-        alike = max(estimate, forest.threshold)
-        links[alike] += count / alike**shortest
-    return forest.depth_for(links)
-
-
 def neighbourhoods(leaves: DataFrame, depth: int) -> DataFrame:
     """Groups of leaves such that every two candidates are together in at least one.
 

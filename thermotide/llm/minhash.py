@@ -77,11 +77,6 @@ def tree_paths(shingles: Shingles, trees: int) -> np.ndarray:
     return scramble(least).astype(np.uint8).view(np.int64)
 
 
-def agreement(paths: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Row by row, the share of equal bytes in two signatures: an estimate of their similarity."""
-    return (paths.view(np.uint8) == others.view(np.uint8)).mean(axis=1)
-
-
 def similarities(shingles: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact Jaccard similarity of the texts numbered ``left`` to the others in ``right``."""
     common = np.zeros((len(left), len(right)))
