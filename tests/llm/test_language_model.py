@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from random import Random
 
 import numpy as np
@@ -86,6 +87,23 @@ def test_the_model_does_not_depend_on_the_layout_of_its_input(chains, model):
     assert again.weights.values == pytest.approx(model.weights.values, abs=1e-6)
 
 
+def test_the_table_grows_with_the_training_tokens_up_to_its_bound(spark):
+    def weights(texts: int, **options):
+        documents = spark.range(texts).withColumn("text", F.lit(prose(1, 1023)))
+        return train_language_model(documents, key="id", classes=6, rounds=1, **options).weights
+
+    assert [weights(texts).table_rows for texts in (10, 2048)] == [2**15, 2**16]
+    assert weights(2048, max_table_bytes=4_800_000).values.nbytes == 4_800_000
+
+
+def test_weights_travel_whole_but_without_their_unused_rows(model):
+    packed = pickle.dumps(model.weights)
+    weights = pickle.loads(packed)
+    assert np.array_equal(weights.values, model.weights.values)
+    assert np.array_equal(weights.uses, model.weights.uses)
+    assert len(packed) < weights.values.nbytes / 2
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     none = frame(spark, [], DOCUMENTS)
     model = train_language_model(none, **SMALL)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
@@ -80,6 +81,20 @@ def broadcast(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+class _Streamed(_ByValue):
+    """Leaves the object's arrays to the outer pickler, which writes them straight to its file."""
+
+    def __reduce__(self) -> tuple:
+        arrays: list[pickle.PickleBuffer] = []
+        outline = cloudpickle.dumps(self.value, protocol=5, buffer_callback=arrays.append)
+        return partial(pickle.loads, buffers=arrays), (outline,)
+
+
+def broadcast_large(spark: SparkSession, model: Any) -> Broadcast:
+    """Like :func:`broadcast`, but without a second copy of the model's arrays in memory."""
+    return spark.sparkContext.broadcast(_Streamed(model))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

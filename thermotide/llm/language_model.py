@@ -2,7 +2,7 @@
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). The texts are dealt into
 rounds and shards. In each round every shard descends from the broadcast weights, and Spark averages
-their changes block by block, so only one table of fixed size is ever collected. The deal follows
+their changes block by block, so only one table of bounded size is ever collected. The deal follows
 from a hash of the rows, so neither a retry nor the layout of the input changes the model.
 """
 
@@ -10,24 +10,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide.checkpoints import materialise
-from thermotide.llm.batches import batched, broadcast, offsets_of, owners_of, slices
+from thermotide.llm.batches import batched, broadcast_large, offsets_of, owners_of, slices
 from thermotide.llm.columns import text_or_empty, with_fields
-from thermotide.llm.maxent import Vocabulary, Weights
+from thermotide.llm.maxent import FEATURES, Vocabulary, Weights
 from thermotide.llm.word_counts import SLICE_BYTES, WordCounts, count_words, tokenise
 
 # Shards hold about this many tokens while their number in a round stays within the bounds.
 SHARD_TOKENS = 4_000_000
 FEWEST_SHARDS, MOST_SHARDS = 4, 16_384
 
+# Each feature has a row of weights for this many training tokens, and never fewer than so many rows.
+TOKENS_PER_ROW = 32
+FEWEST_ROWS = 2**15
+
 # Rows of weights that are averaged together.
 _BLOCK_ROWS = 512
 _CHANGES = "block int, uses binary, change binary"
@@ -49,22 +54,27 @@ def train_language_model(
     key: str = "doc_id",
     text: str = "text",
     classes: int = 32,
-    table_rows: int = 2**15,
+    table_rows: int | None = None,
     head_words: int = 2**18,
     rounds: int = 3,
     learning_rate: float = 1.0,
+    max_table_bytes: int = 2**27,
 ) -> LanguageModel:
     """Learn from every token of every text, once.
 
-    ``classes``, ``table_rows`` (for each feature) and ``head_words`` bound what is broadcast: about
-    35 MB at most by default. A null text is empty, and repeated rows count each time. The key, null
-    or not, only helps to deal the rows. Without any rows, all outcomes are equally likely.
+    Unless ``table_rows`` (for each feature) is given, it grows with the training tokens until the
+    weights take ``max_table_bytes``. They are broadcast along with ``head_words`` words, and each
+    training task works on a copy. A null text is empty, and repeated rows count each time. The key,
+    null or not, only helps to deal the rows. Without any rows, all outcomes are equally likely.
     """
-    if classes % 2 or not 0 < classes < table_rows:
+    most_rows = _rows_within(max_table_bytes, classes) if table_rows is None else table_rows
+    if classes % 2 or not 0 < classes < most_rows:
         raise ValueError("classes must be even, positive and less than table_rows.")
     spark = documents.sparkSession
     texts = documents.select(F.xxhash64(key, text).alias("lot"), text_or_empty(text).alias("text"))
     counts = count_words(texts, head_words, endings=classes**2 // 2)
+    if table_rows is None:
+        table_rows = min(max(counts.tokens // TOKENS_PER_ROW, FEWEST_ROWS), most_rows)
     vocabulary, weights = Vocabulary.of(counts, classes), Weights.zeros(table_rows, classes)
 
     for number in range(rounds):
@@ -72,13 +82,14 @@ def train_language_model(
         shards = min(max(shards, FEWEST_SHARDS), MOST_SHARDS)
         shard = F.pmod(F.xxhash64("lot"), F.lit(shards)).cast("int")
         dealt = texts.where(F.pmod("lot", F.lit(rounds)) == number).repartitionById(shards, shard)
-        shared = broadcast(spark, (vocabulary, weights))
+        shared = broadcast_large(spark, (vocabulary, weights))
         changes = _descend(dealt.sortWithinPartitions("lot"), shared, learning_rate)
-        averages = changes.groupBy("block").applyInArrow(_average, _CHANGES)
-        for block, uses, change in averages.collect():
-            rows = slice(block, block + _BLOCK_ROWS)
-            weights.uses[rows] += np.frombuffer(uses, np.float32) / shards
-            weights.values[rows] += np.frombuffer(change, np.float16).reshape(-1, classes)
+        with _releasing_shuffles(spark):
+            averages = changes.groupBy("block").applyInArrow(_average, _CHANGES)
+            for block, uses, change in averages.collect():
+                rows = slice(block, block + _BLOCK_ROWS)
+                weights.uses[rows] += np.frombuffer(uses, np.float32) / shards
+                weights.values[rows] += np.frombuffer(change, np.float16).reshape(-1, classes)
         shared.destroy()
     return LanguageModel(counts, vocabulary, weights)
 
@@ -99,7 +110,7 @@ def score_texts(
     A null text is empty, and has only its end token. Repeated rows are each scored. Head words are
     looked up in the task, and only the others are joined to their counts.
     """
-    shared = broadcast(documents.sparkSession, (model.vocabulary, model.weights))
+    shared = broadcast_large(documents.sparkSession, (model.vocabulary, model.weights))
     in_head = batched(
         lambda texts: _score_head(texts, *shared.value), F.col("text"), _HEAD_SCORES, SLICE_BYTES
     )
@@ -128,6 +139,23 @@ def score_texts(
     return scored.select(*kept, "scores.*")
 
 
+def _rows_within(table_bytes: int, classes: int) -> int:
+    """How many rows of single-precision weights each feature can have in that many bytes."""
+    return table_bytes // (len(FEATURES) * max(classes, 1) * 4)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries built in here free their own shuffles when they end, so that these don't pile up."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _descend(shards: DataFrame, shared: Broadcast, learning_rate: float) -> DataFrame:
     """Train on each partition, and return how it used and changed each block of weights."""
 

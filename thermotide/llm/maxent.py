@@ -136,6 +136,20 @@ class Weights:
     def copy(self) -> Weights:
         return Weights(self.values.copy(), self.uses.copy())
 
+    def __reduce__(self) -> tuple:
+        """Pickle only the runs of used rows, which takes no copy. All other rows are zero."""
+        edges = np.flatnonzero(np.diff(self.uses > 0, prepend=False, append=False))
+        runs = [slice(start, end) for start, end in edges.reshape(-1, 2).tolist()]
+        parts = [(rows, self.values[rows], self.uses[rows]) for rows in runs]
+        return Weights._of_parts, (self.table_rows, self.values.shape[1], parts)
+
+    @classmethod
+    def _of_parts(cls, table_rows: int, classes: int, parts: Iterable[tuple]) -> Weights:
+        weights = cls.zeros(table_rows, classes)
+        for rows, values, uses in parts:
+            weights.values[rows], weights.uses[rows] = values, uses
+        return weights
+
     def log_gains(self, events: Events, log_shares: np.ndarray) -> np.ndarray:
         """For each token, the log of how much likelier its history makes it."""
         odds, totals = _odds(self._read(events), events, log_shares)
