@@ -1,7 +1,7 @@
 """The clean series that all analysis starts from.
 
 Staging holds repeated keys, placeholders and any number of rows per day. All but :func:`readings`
-reduce it, inside each task and before any shuffle, to one value per entity and year or day. From
+reduce it to one value per entity and year or day, crowded entities before any shuffle. From
 there on the calendar bounds every series, however many rows an entity had.
 """
 
@@ -14,6 +14,7 @@ from thermotide.datasets import ANOMALY, SEA_LEVEL, TEMPERATURE, WORLD
 from thermotide.functions.measures import LEVEL_SOURCES, finite, finite_level, is_within
 from thermotide.operators.joins import lookup_join, measured_lookup, never_broadcast
 from thermotide.operators.series import year_end_value
+from thermotide.operators.skew import aggregate_within
 from thermotide.operators.stack import stack_datasets
 from thermotide.sources.inputs import Inputs
 
@@ -51,8 +52,9 @@ def readings(sea_level: DataFrame, *kept: str) -> DataFrame:
 def daily_levels(sea_level: DataFrame) -> DataFrame:
     """One ``level`` per entity and day: the greatest finite blend, else that of the long series."""
     level = F.coalesce(*(F.max(finite(name)) for name in LEVEL_SOURCES))
-    days = sea_level.where(F.col("day").isNotNull()).groupBy("entity", "day")
-    return days.agg(level.alias("level")).where(F.col("level").isNotNull())
+    dated = sea_level.where(F.col("day").isNotNull())
+    days = aggregate_within(dated, ["entity"], "day", level.alias("level"))
+    return days.where(F.col("level").isNotNull())
 
 
 def with_world(rows: DataFrame, anomalies: DataFrame, how: str) -> DataFrame:

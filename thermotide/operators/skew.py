@@ -8,6 +8,7 @@ and let only the slices' edges or totals meet.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +24,9 @@ CROWDED_ROWS = 100_000
 # Up to this many crowded groups are told from the others. Beyond it, all are treated as crowded.
 LISTED_GROUPS = 1000
 
+# A task that holds all of its rows in memory is given about this many.
+TASK_ROWS = 500_000
+
 SLICE = "_slice"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -52,6 +56,29 @@ def by_group_size(
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
 
 
+def aggregate_within(
+    rows: DataFrame, keys: Sequence[str], time: str, *aggregates: Column
+) -> DataFrame:
+    """Aggregate by ``keys`` and ``time``, leaving each series whole in a task of bounded size.
+
+    Most series have hardly more rows than times. Reducing them before the shuffle would save little
+    and hold a whole file split in memory, so only crowded ones are. The tasks are counted by rows,
+    because Spark sizes its own by compressed bytes, of which a reading takes very few.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / TASK_ROWS))
+
+    def reduced(series: DataFrame) -> DataFrame:
+        return series.groupBy(*keys, time).agg(*aggregates)
+
+    def dealt(series: DataFrame) -> DataFrame:
+        return series.repartition(tasks, *keys)
+
+    return by_group_size(
+        rows, keys, lambda series: reduced(dealt(series)), lambda series: dealt(reduced(series))
+    )
+
+
 def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into evenly sized slices, numbered in ``SLICE``, that follow one another in order.
 

@@ -92,8 +92,12 @@ def with_stuck_marks(daily: DataFrame, min_levels: int = STUCK_LEVELS) -> DataFr
 def stuck_runs(daily: DataFrame, min_levels: int = STUCK_LEVELS) -> DataFrame:
     """Stretches of successive daily levels that are all equal."""
     # The runs of an entity are grouped in the task that numbered them, without another shuffle.
+    # Nearly every level is a run of its own, and would take up a group only to be dropped.
+    series = by_day("entity")
+    repeats = F.col("level").isin(F.lag("level").over(series), F.lead("level").over(series))
     return (
-        _with_runs(daily)
+        _with_runs(daily.withColumn("repeats", repeats))
+        .where(F.col("repeats") | F.lit(min_levels <= 1))
         .groupBy("entity", "run")
         .agg(
             F.min("day").alias("first_day"),
