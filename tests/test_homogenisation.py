@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, by_sql, frame
+from tests.helpers import assert_same_rows, by_sql, frame, spark_settings
 from thermotide.datasets import NOT_PLACES
+from thermotide.functions.vectorised import per_series
 from thermotide.models import queries
 from thermotide.models.homogenisation import homogenise
+from thermotide.operators.matrices import sum_over_batches
 
 YEARS = np.arange(1920, 2020)
 
@@ -65,6 +68,27 @@ def test_slow_oscillations_are_seldom_taken_for_steps(spark):
     assert result.where("is_break").select("entity").distinct().count() <= 10
 
 
+@pytest.fixture
+def long_series(spark):
+    """32 MB of series in one task, in a session that has chosen no size for Arrow's batches."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with spark_settings(spark, {setting: "64m"}):
+        spark.conf.unset(setting)
+        yield spark.range(2000, numPartitions=1).select(F.array_repeat("id", 2000).alias("values"))
+
+
+def test_a_worker_holds_only_a_few_series_at_a_time(long_series):
+    held = per_series(lambda values: (values.base.nbytes,), "bytes long")("values")
+    assert 16_000 < long_series.agg(F.max(held["bytes"])).first()[0] < 4 * 1024**2
+
+
+def test_sums_are_taken_over_a_few_series_at_a_time(long_series):
+    def term(batch):
+        return np.array([len(batch), np.stack(batch["values"]).nbytes > 4 * 1024**2])
+
+    assert sum_over_batches(long_series, term, (2,)).tolist() == [2000, 0]
+
+
 def test_every_annual_anomaly_of_odd_rows_is_kept(spark, odd_dir):
     rows = queries.homogenise_temperature_series(spark, odd_dir).where("abs(adjustment) < 20")
     kept = rows.select("entity", "year", "temperature_anomaly")

@@ -14,25 +14,17 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from thermotide.functions.vectorised import limit_batches
+
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 # Working arrays are some tens of times the text that they describe.
 SLICE_BYTES = 1024**2
 
-# Spark's own limit of 64 MB would be held several times over, on both sides of every worker.
-_BATCH_BYTES_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", str(3 * 1024**2))
-
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send small Arrow batches from now on, unless the session has chosen a size."""
-    name, value = _BATCH_BYTES_SETTING
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
-
-
 def slices(batches: Iterable[Batch], max_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
     """The :func:`halves` of all batches of a task."""
     for batch in batches:

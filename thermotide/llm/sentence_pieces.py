@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.functions.vectorised import limit_batches
 from thermotide.llm.batches import (
     batched,
     broadcast,
     cut_bytes,
-    limit_batches,
     offsets_of,
     slices,
     utf8_bytes,

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.checkpoints import materialise
+from thermotide.functions.vectorised import limit_batches
 from thermotide.llm.batches import (
     Words,
-    limit_batches,
     offsets_of,
     scramble,
     slices,

@@ -24,8 +24,8 @@ TRIAL_QUERIES = 400
 # Spark passes that move the centres of each level. Rough places only cost a few more probes.
 PLACEMENT_PASSES = 2
 
-# Similarities are computed this many at a time.
-BLOCK_CELLS = 4_000_000
+# Similarities are computed this many at a time. With their ranks they take 4 MB.
+BLOCK_CELLS = 250_000
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermotide.functions.periods import FIRST_YEAR, LAST_YEAR
+from thermotide.functions.vectorised import limit_batches
 
 # The years that matrices over the calendar have a column for.
 YEARS = np.arange(FIRST_YEAR, LAST_YEAR + 1)
@@ -29,6 +30,7 @@ def sum_over_batches(
         (cells,) = part.nonzero()
         yield pd.DataFrame({"cell": cells, "part": part[cells]})
 
+    limit_batches(rows.sparkSession)
     parts = rows.mapInPandas(partial_sum, "cell bigint, part double")
     sums = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
     total = np.zeros(shape)
