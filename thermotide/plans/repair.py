@@ -25,7 +25,7 @@ from thermotide.functions.periods import (
     year_of,
 )
 from thermotide.operators.changes import Delta
-from thermotide.operators.joins import broadcast_if_small, lookup_join
+from thermotide.operators.joins import lookup_join, measured_lookup
 from thermotide.plans.marts import RULES
 from thermotide.sources.tables import Table
 
@@ -52,9 +52,8 @@ class Reach:
         """The reach of a delta that is not empty."""
         year = F.least(F.greatest(year_of(delta.dataset), F.lit(FIRST_YEAR)), F.lit(_BEYOND))
         starts = delta.rows.groupBy("entity").agg(F.min(decade(year)).alias("first_changed"))
-        entities = broadcast_if_small(materialise(starts), delta.key_bytes)
         first_year = min(max(delta.first_year, FIRST_YEAR), _BEYOND)
-        return cls(delta.dataset, entities, first_year - first_year % 10)
+        return cls(delta.dataset, measured_lookup(starts), first_year - first_year % 10)
 
     @property
     def buckets(self) -> list[int]:
@@ -62,9 +61,12 @@ class Reach:
         return [CATCH_ALL_BUCKET, *(each for each in DECADE_BUCKETS if each >= self.first_decade)]
 
     def all_values(self, staged: DataFrame) -> DataFrame:
-        """The values behind all facts of the touched entities."""
-        touched = lookup_join(staged, self.entities, ["entity"], "left_semi")
-        return RULES[self.dataset].kept_rows(touched)
+        """The values behind all facts of the touched entities.
+
+        The rows are reduced first, so that a join that has to shuffle moves only one for each fact.
+        """
+        values = RULES[self.dataset].kept_rows(staged)
+        return lookup_join(values, self.entities, ["entity"], "left_semi")
 
     def values_since(self, staging: Table, carried: Table) -> DataFrame:
         """Those of :meth:`all_values` from the first decade on, and the carried ones before it."""
