@@ -60,8 +60,17 @@ class Delta:
         return self._filter(stored, "left_anti")
 
     def _filter(self, stored: DataFrame, how: str) -> DataFrame:
-        keys = broadcast_if_small(self.rows.select(*self.dataset.key), self.key_bytes)
-        return lookup_join(stored, keys, self.dataset.key, how)
+        """Match by entity and year, and within those by time.
+
+        A shuffle by the whole key would scatter each year's readings over all files. These would
+        then compress badly, and no later job could reduce them to years before its own shuffle.
+        """
+        time, year = F.col(self.dataset.time), year_of(self.dataset).alias("_year")
+        years = self.rows.groupBy("entity", year).agg(F.collect_set(time).alias("_times"))
+        lookup = broadcast_if_small(years, self.key_bytes)
+        is_listed = time.isNull() | F.array_contains("_times", time)
+        matched = lookup_join(stored.select("*", year), lookup, ["entity", "_year"], how, is_listed)
+        return matched.drop("_year")
 
 
 def has_key(keys: Sequence[str]) -> Column:
