@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, assert_same_table, frame, tuples
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, by_sql, prose
-from thermotide.llm import queries
+from thermotide.llm import queries, stored_weights
 from thermotide.llm.language_model import score_texts, train_language_model
 from thermotide.llm.word_counts import endings_of, tokenise
 
@@ -104,6 +105,25 @@ def test_weights_travel_whole_but_without_their_unused_rows(model):
     assert len(packed) < weights.values.nbytes / 2
 
 
+def test_the_calling_process_never_holds_the_table(chains):
+    tracemalloc.start()
+    try:
+        model = train_language_model(chains, table_rows=2**17, rounds=2)
+        assert score_texts(chains, model).where("score > base_score").count() == 2000
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < model.weights.values.nbytes / 2
+
+
+def test_a_folder_that_only_spark_reads_gives_the_same_model(chains, model, monkeypatch):
+    expected, weights = score_texts(chains, model), model.weights
+    monkeypatch.setattr(stored_weights, "_arrow_reaches", lambda folder: False)
+    again = train_language_model(chains, **SMALL)
+    assert np.array_equal(again.weights.values, weights.values)
+    assert_same_rows(score_texts(chains, again), expected, tolerance=0)
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     none = frame(spark, [], DOCUMENTS)
     model = train_language_model(none, **SMALL)

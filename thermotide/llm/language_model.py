@@ -1,8 +1,8 @@
 """Train the maximum-entropy language model on a whole corpus, and score texts with it.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). The texts are dealt into
-rounds and shards. In each round every shard descends from the broadcast weights, and Spark averages
-their changes block by block, so only one table of bounded size is ever collected. The deal follows
+rounds and shards. In each round every shard descends from the stored weights, and Spark averages
+their changes block by block and stores those in turn, so no weights are collected. The deal follows
 from a hash of the rows, so neither a retry nor the layout of the input changes the model.
 """
 
@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from thermotide.checkpoints import materialise
 from thermotide.llm.batches import batched, broadcast_large, offsets_of, owners_of, slices
 from thermotide.llm.columns import text_or_empty, with_fields
 from thermotide.llm.maxent import FEATURES, Vocabulary, Weights
+from thermotide.llm.stored_weights import CHANGES, StoredWeights
 from thermotide.llm.word_counts import SLICE_BYTES, WordCounts, count_words, tokenise
 
 # Shards hold about this many tokens while their number in a round stays within the bounds.
@@ -35,7 +37,6 @@ FEWEST_ROWS = 2**15
 
 # Rows of weights that are averaged together.
 _BLOCK_ROWS = 512
-_CHANGES = "block int, uses binary, change binary"
 
 _HEAD_SCORES = "n_tokens long, log_counts double, gain double, tail array<string>"
 
@@ -46,7 +47,12 @@ class LanguageModel:
 
     counts: WordCounts
     vocabulary: Vocabulary
-    weights: Weights
+    stored: StoredWeights
+
+    @cached_property
+    def weights(self) -> Weights:
+        """The whole table in this process, for inspection. Scoring doesn't need it here."""
+        return self.stored.portable(self.counts.tail.sparkSession).load()
 
 
 def train_language_model(
@@ -63,8 +69,8 @@ def train_language_model(
     """Learn from every token of every text, once.
 
     Unless ``table_rows`` (for each feature) is given, it grows with the training tokens until the
-    weights take ``max_table_bytes``. They are broadcast along with ``head_words`` words, and each
-    training task works on a copy. A null text is empty, and repeated rows count each time. The key,
+    weights take ``max_table_bytes``. Each training task works on a copy of them, and ``head_words``
+    words are broadcast to all. A null text is empty, and repeated rows count each time. The key,
     null or not, only helps to deal the rows. Without any rows, all outcomes are equally likely.
     """
     most_rows = _rows_within(max_table_bytes, classes) if table_rows is None else table_rows
@@ -75,21 +81,18 @@ def train_language_model(
     counts = count_words(texts, head_words, endings=classes**2 // 2)
     if table_rows is None:
         table_rows = min(max(counts.tokens // TOKENS_PER_ROW, FEWEST_ROWS), most_rows)
-    vocabulary, weights = Vocabulary.of(counts, classes), Weights.zeros(table_rows, classes)
+    vocabulary, weights = Vocabulary.of(counts, classes), StoredWeights(table_rows, classes)
 
     for number in range(rounds):
         shards = math.ceil(counts.tokens / rounds / SHARD_TOKENS)
         shards = min(max(shards, FEWEST_SHARDS), MOST_SHARDS)
         shard = F.pmod(F.xxhash64("lot"), F.lit(shards)).cast("int")
         dealt = texts.where(F.pmod("lot", F.lit(rounds)) == number).repartitionById(shards, shard)
-        shared = broadcast_large(spark, (vocabulary, weights))
+        shared = broadcast_large(spark, (vocabulary, weights.portable(spark)))
         changes = _descend(dealt.sortWithinPartitions("lot"), shared, learning_rate)
         with _releasing_shuffles(spark):
-            averages = changes.groupBy("block").applyInArrow(_average, _CHANGES)
-            for block, uses, change in averages.collect():
-                rows = slice(block, block + _BLOCK_ROWS)
-                weights.uses[rows] += np.frombuffer(uses, np.float32) / shards
-                weights.values[rows] += np.frombuffer(change, np.float16).reshape(-1, classes)
+            averages = changes.groupBy("block").applyInArrow(_average, CHANGES)
+            weights = weights.changed_by(averages, shards)
         shared.destroy()
     return LanguageModel(counts, vocabulary, weights)
 
@@ -110,10 +113,14 @@ def score_texts(
     A null text is empty, and has only its end token. Repeated rows are each scored. Head words are
     looked up in the task, and only the others are joined to their counts.
     """
-    shared = broadcast_large(documents.sparkSession, (model.vocabulary, model.weights))
-    in_head = batched(
-        lambda texts: _score_head(texts, *shared.value), F.col("text"), _HEAD_SCORES, SLICE_BYTES
-    )
+    spark = documents.sparkSession
+    shared = broadcast_large(spark, (model.vocabulary, model.stored.portable(spark)))
+
+    def score_head(texts: pa.Array) -> pa.Array:
+        vocabulary, stored = shared.value
+        return _score_head(texts, vocabulary, stored.load())
+
+    in_head = batched(score_head, F.col("text"), _HEAD_SCORES, SLICE_BYTES)
     rows = documents.select(F.struct(*keep).alias("kept"), text_or_empty(text).alias("text"))
     rows = with_fields(rows, in_head).drop("text")
     rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
@@ -160,7 +167,9 @@ def _descend(shards: DataFrame, shared: Broadcast, learning_rate: float) -> Data
     """Train on each partition, and return how it used and changed each block of weights."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, start = shared.value
+        vocabulary, stored = shared.value
+        # Loading a copy frees the table with the task, while its worker may stay idle for long.
+        start = replace(stored).load()
         weights = start.copy()
         for batch in slices(batches, SLICE_BYTES):
             tokens = tokenise(batch["text"])
@@ -172,7 +181,7 @@ def _descend(shards: DataFrame, shared: Broadcast, learning_rate: float) -> Data
             if uses.any():
                 yield _change(block, uses, weights.values[rows] - start.values[rows])
 
-    return shards.mapInArrow(train, _CHANGES)
+    return shards.mapInArrow(train, CHANGES)
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,9 @@ _LOGIT_LIMIT = 60.0
 # A row's first steps are as small as if it had been used this often before.
 _PRIOR_USES = 16.0
 
+# Rows are read at random, and span the fewest cache lines if the table starts on such a boundary.
+_ALIGNMENT_BYTES = 128
+
 
 class Events(NamedTuple):
     """Softmax decisions, two for each token: among the classes (node 0), then within its class.
@@ -95,17 +98,26 @@ class Vocabulary:
         seen = {"unit": units[tokens.codes], "word": words[tokens.codes]}
         starts = offsets_of(tokens.per_text)[:-1]
         histories = np.stack([_history(seen[kind], lags, starts) for kind, lags in FEATURES])
-        histories = (histories % np.uint32(table_rows - self.classes)).astype(np.int32)
+        histories = _divided(histories, np.uint32(table_rows - self.classes))[1].view(np.int32)
         histories += np.arange(len(FEATURES), dtype=np.int32)[:, None] * table_rows
+        all_classes, all_members = _divided(seen["unit"], self.classes)
 
         for first in range(0, len(tokens.codes), BATCH_TOKENS):
             batch = slice(first, first + BATCH_TOKENS)
-            classes, members = np.divmod(seen["unit"][batch], self.classes)
-            nodes = np.concatenate([np.zeros_like(classes), classes + 1])
-            rows = np.tile(histories[:, batch], 2) + nodes
+            classes, members = all_classes[batch], all_members[batch]
+            # NumPy would convert indices of any other type each time that they are used.
+            nodes = np.concatenate([np.zeros_like(classes), classes + 1], dtype=np.intp)
+            rows = np.concatenate([histories[:, batch]] * 2, axis=1, dtype=np.intp)
+            rows += nodes
             yield Events(nodes, np.concatenate([classes, members]), rows)
 
 
+def _divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """A faster ``np.divmod``: NumPy vectorises division by one number, but not the remainder."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
 def _history(values: np.ndarray, lags: tuple[int, ...], starts: np.ndarray) -> np.ndarray:
     """For each token, a hash of the values that far back in its text; 0 stands before the start."""
     key, earlier = np.zeros(len(values), np.uint64), values.astype(np.uint32) + np.uint32(1)
@@ -127,14 +139,17 @@ class Weights:
     @classmethod
     def zeros(cls, table_rows: int, classes: int) -> Weights:
         rows = len(FEATURES) * table_rows
-        return cls(np.zeros((rows, classes), np.float32), np.zeros(rows))
+        cells = np.zeros(rows * classes + _ALIGNMENT_BYTES, np.float32)
+        first = -cells.ctypes.data % _ALIGNMENT_BYTES // cells.itemsize
+        return cls(cells[first : first + rows * classes].reshape(rows, classes), np.zeros(rows))
 
     @property
     def table_rows(self) -> int:
         return len(self.values) // len(FEATURES)
 
     def copy(self) -> Weights:
-        return Weights(self.values.copy(), self.uses.copy())
+        parts = [(slice(None), self.values, self.uses)]
+        return Weights._of_parts(self.table_rows, self.values.shape[1], parts)
 
     def __reduce__(self) -> tuple:
         """Pickle only the runs of used rows, which takes no copy. All other rows are zero."""
@@ -171,8 +186,8 @@ class Weights:
         np.add.at(self.uses, events.rows.ravel(), 1.0)
         repeats = (self.uses.take(events.rows) - before).astype(np.float32)
         damping = np.sqrt(before.astype(np.float32) + _PRIOR_USES) / learning_rate + repeats
-        for rows, current, steps in zip(events.rows, read, -1 / (damping * totals)):
-            _add_rows(self.values, rows, current, np.einsum("ij,i->ij", errors, steps))
+        for rows, current, steps, times in zip(events.rows, read, -1 / (damping * totals), repeats):
+            _add_rows(self.values, rows, current, np.einsum("ij,i->ij", errors, steps), times)
 
     def _read(self, events: Events) -> Iterator[np.ndarray]:
         return (self.values.take(rows, axis=0) for rows in events.rows)
@@ -190,16 +205,17 @@ def _odds(
 
 
 def _add_rows(
-    table: np.ndarray, rows: np.ndarray, current: np.ndarray, changes: np.ndarray
+    table: np.ndarray, rows: np.ndarray, current: np.ndarray, changes: np.ndarray, times: np.ndarray
 ) -> None:
     """A faster ``np.add.at(table, rows, changes)``, given the rows' ``current`` values.
 
-    One change to each row is written as a whole row. Only the others are scattered cell by cell,
-    and those in pairs, which take no longer than single cells.
+    ``times`` says how often each is among the rows. One change to each row is written as a whole
+    row. Only the others are scattered, in pairs of cells, which take no longer than single ones.
     """
-    places, writers = np.arange(len(rows), dtype=np.int16), np.empty(len(table), np.int16)
-    writers[rows] = places
-    overwritten = np.flatnonzero(writers.take(rows) != places)
+    (places,), writers = (times > 1).nonzero(), np.empty(len(table), np.int16)
+    repeated = rows.take(places)
+    writers.put(repeated, places)
+    overwritten = places[writers.take(repeated) != places]
     whole_row = np.dtype((np.void, table.strides[0]))
     current += changes
     table.view(whole_row).put(rows, current.view(whole_row))
